@@ -105,7 +105,7 @@ def unmatched_game_fandoms(games: DataFrame, fandoms: DataFrame) -> DataFrame:
     unmatched = materialize(lookup(keyed, _games_per_key(games).where(F.col("tag_norm") != ""), "tag_norm", "anti"))
     sizes = quantiles.histogram(unmatched, [], "fic_count")
     places = sizes.select("fic_count", (F.col("total") - F.col("running") + 1).alias("place"))
-    return lookup(unmatched, places, "fic_count").select(*unmatched.columns, "place")
+    return lookup(unmatched, places, "fic_count").select("fandom_name", "tag_norm", "fic_count", "place")
 
 
 def sample_matches(analysis: DataFrame, per_cell: int = 20, seed: int = 0) -> DataFrame:
