@@ -23,6 +23,11 @@ def range_bounds(text: Column | str) -> tuple[Column, Column]:
     return low, high
 
 
+def genres() -> Column:
+    """The distinct, non-empty entries of the comma-separated `genre`."""
+    return F.array_distinct(F.array_remove(F.split(F.trim("genre"), " *, *"), ""))
+
+
 def total_reviews() -> Column:
     return F.try_add("positive", "negative")
 

@@ -1,12 +1,11 @@
 """Publishing the main analysis."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from fangrid import report
-from fangrid.functions.games import is_paid
 from fangrid.plans import grid
 from fangrid.plans.fandoms import fandom_stats
+from fangrid.plans.quality import match_counts
 from fangrid.sources.files import write_parquet
 
 
@@ -18,20 +17,11 @@ def publish_analysis(
     exact: bool = True,
     by_main_title: bool = False,
     drop_empty_keys: bool = False,
-) -> dict[str, int]:
-    """From the three cleaned tables, write every matched game with its grid cell. Returns the match counts."""
+) -> DataFrame:
+    """From the three cleaned tables, write every matched game with its grid cell, and return that as stored."""
     matched = grid.matched_games(games, fandom_stats(works, fandom_tags), by_main_title, drop_empty_keys)
+    report.preview("match counts", match_counts(matched))
     report.preview("matches", matched.select("appid", "name", "name_norm", "fandom_name", "tag_norm", "fic_count"))
     cutoffs = grid.median_cutoffs(matched, exact)
     report.figures("medians", **cutoffs)
-
-    counts = Observation()
-    counted = matched.observe(
-        counts,
-        F.coalesce(F.sum("candidate_count"), F.lit(0)).alias("title_matches"),
-        F.count("*").alias("linked_games"),
-        F.count_if(is_paid()).alias("paid_games"),
-    )
-    write_parquet(grid.vote(counted, cutoffs), path)
-    report.figures("matches", **counts.get)
-    return counts.get
+    return write_parquet(grid.vote(matched, cutoffs), path)

@@ -2,42 +2,43 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fangrid import report
 from fangrid.plans import quality
 from fangrid.plans.cleaning import TAG_COLUMNS, WORK_COLUMNS, clean_games, clean_tags, clean_works
-from fangrid.sources.files import publish_parquet, write_csv, write_parquet
+from fangrid.sources.files import write_csv, write_parquet
 from fangrid.sources.sql_tables import register_csv_table
 
 
 def validate_inputs(raw_games: DataFrame, raw_works: DataFrame, raw_tags: DataFrame, path: str) -> DataFrame:
     """Write the faulty rows with the rule each breaks, and return the counts per rule."""
-    offending = publish_parquet(quality.offending_rows(raw_games, raw_works, raw_tags), path)
+    offending = write_parquet(quality.offending_rows(raw_games, raw_works, raw_tags), path)
     return quality.rule_counts(offending, raw_games, raw_works, raw_tags)
 
 
-def publish_games(raw: DataFrame, path: str) -> dict[str, int]:
-    """Write the cleaned games as Parquet, replacing earlier output. Returns the rows before and after."""
-    before = Observation()
-    games = clean_games(raw.observe(before, F.count("*").alias("games_raw")))
-    kept = write_parquet(games, path)
-    counts = {"games_raw": before.get["games_raw"], "games_cleaned": kept}
-    report.figures("dropped incomplete games", **counts)
+def publish_games(raw: DataFrame, path: str) -> DataFrame:
+    """Write the cleaned games as Parquet, replacing earlier output, and return them as stored."""
+    games = write_parquet(clean_games(raw), path)
+    report.row_counts("dropped incomplete games", before=raw, after=games)
     report.schema("cleaned games", games)
-    report.preview("cleaned games", raw.sparkSession.read.schema(games.schema).parquet(path), 10)
-    return counts
+    report.preview("cleaned games", games, 10)
+    return games
 
 
-def publish_works(raw: DataFrame, path: str, replace: bool = False) -> dict[str, int]:
-    """Write the cleaned works as CSV. Unless told to `replace`, an existing target is an error."""
-    return {"works_cleaned": write_csv(clean_works(raw), path, replace)}
+def publish_works(raw: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write the cleaned works as CSV and return them as stored. An existing target is an error unless `replace`."""
+    works = write_csv(clean_works(raw), path, replace)
+    report.row_counts("cleaned works", rows=works)
+    return works
 
 
-def publish_tags(raw: DataFrame, path: str, replace: bool = False) -> dict[str, int]:
-    """Write the fandom tags as CSV. Unless told to `replace`, an existing target is an error."""
-    return {"tags_cleaned": write_csv(clean_tags(raw), path, replace)}
+def publish_tags(raw: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write the fandom tags as CSV and return them as stored. An existing target is an error unless `replace`."""
+    tags = write_csv(clean_tags(raw), path, replace)
+    report.row_counts("cleaned tags", rows=tags)
+    return tags
 
 
 def register_cleaned_tables(spark: SparkSession, database: str, works_path: str, tags_path: str) -> DataFrame:

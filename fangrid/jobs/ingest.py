@@ -3,12 +3,12 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fangrid import report
 from fangrid.plans import export, lines, pages
-from fangrid.sources.files import publish_parquet, read_written_csv, write_csv, write_lines, write_parquet
+from fangrid.sources.files import write_csv, write_lines, write_parquet
 from fangrid.sources.schemas import TAGS_RAW, WORKS_RAW
 
 
@@ -20,9 +20,9 @@ def ingest_catalog(landed_pages: DataFrame, folder: str) -> DataFrame:
     """
     responses = pages.parse_responses(landed_pages)
     write_parquet(pages.failed_responses(responses), f"{folder}/quarantine")
-    failed = publish_parquet(pages.failed_pages(responses), f"{folder}/failed_pages")
+    failed = write_parquet(pages.failed_pages(responses), f"{folder}/failed_pages")
     report.preview("pages without a valid response", failed.orderBy("page"))
-    records = publish_parquet(pages.catalog_records(responses), f"{folder}/records")
+    records = write_parquet(pages.catalog_records(responses), f"{folder}/records")
     write_lines(records.select("record"), f"{folder}/games_jsonl")
     flat = export.flatten_records(records)
     with _names_told_apart_by_case(flat):
@@ -47,18 +47,14 @@ def _names_told_apart_by_case(df: DataFrame) -> Iterator[None]:
 
 def export_csv(table: DataFrame, path: str) -> DataFrame:
     """Write a flat CSV copy of a table, replacing earlier output, and return it as read back."""
-    flat = export.flatten_tables([table])
-    write_csv(flat, path, replace=True)
-    return read_written_csv(table.sparkSession, path, flat.columns)
+    return write_csv(export.flatten_tables([table]), path, replace=True)
 
 
 def _load(parsed: DataFrame, path: str) -> DataFrame:
     """One pass writes the table, `status=ok`, and the quarantine, `status=malformed`, which keeps the raw lines."""
-    counts = Observation()
     rows = parsed.withColumn("line", F.when(~lines.is_ok(), F.col("line")))
-    rows = rows.observe(counts, F.count_if(lines.is_ok()).alias("ok"), F.count_if(~lines.is_ok()).alias("quarantined"))
-    stored = publish_parquet(rows, path, partition_by=["status"])
-    report.figures("lines", **counts.get)
+    stored = write_parquet(rows, path, partition_by=["status"])
+    report.row_counts("lines", ok=stored.where(lines.is_ok()), quarantined=stored.where(~lines.is_ok()))
     return stored.drop("line")
 
 

@@ -19,7 +19,7 @@ from fangrid.sources.location import Location
 class Stages:
     """Runs each stage into its own subfolder, unless its receipt shows that it is up to date.
 
-    A receipt is written only after its stage has finished. Beside the row counts it records the state of the
+    A receipt is written only after its stage has finished. Beside the row count it records the state of the
     stage's inputs and output, so an output that is half written, damaged or older than an input is made again.
     """
 
@@ -27,16 +27,16 @@ class Stages:
         self._spark = spark
         self._folder = Location(spark, folder)
 
-    def run(self, name: str, sources: list[str], write: Callable[[str], dict[str, int]]) -> str:
-        """Bring one stage up to date and return its folder. `write` fills a folder and returns row counts."""
+    def run(self, name: str, sources: list[str], write: Callable[[str], DataFrame]) -> str:
+        """Bring one stage up to date and return its folder. `write` fills a folder and returns what it wrote."""
         output = self._folder / name
         read = [[source, Location(self._spark, source).signature()] for source in sources]
         receipt = self.receipt(name)
         if receipt and receipt["read"] == read and receipt["wrote"] == output.signature():
-            report.figures(f"{name} is up to date", **receipt["row_counts"])
+            report.figures(f"{name} is up to date", rows=receipt["rows"])
         else:
-            row_counts = write(output.path)
-            receipt = {"read": read, "wrote": output.signature(), "row_counts": row_counts}
+            rows = write(output.path).count()
+            receipt = {"read": read, "wrote": output.signature(), "rows": rows}
             self._receipt_file(name).write_text(json.dumps(receipt, indent=2))
         return output.path
 
@@ -57,10 +57,10 @@ def full_refresh(spark: SparkSession, pages_path: str, works_path: str, tags_pat
     raw_works = inputs.read_raw_works(spark, works_path)
     raw_tags = inputs.read_raw_tags(spark, tags_path)
 
-    def clean_catalog(path: str) -> dict[str, int]:
+    def clean_catalog(path: str) -> DataFrame:
         return publish_games(games_from_records(spark.read.parquet(f"{catalog}/records")), path)
 
-    def analyze(path: str) -> dict[str, int]:
+    def analyze(path: str) -> DataFrame:
         return publish_analysis(
             inputs.read_cleaned_games(spark, games),
             inputs.read_cleaned_works(spark, works),
@@ -68,11 +68,11 @@ def full_refresh(spark: SparkSession, pages_path: str, works_path: str, tags_pat
             path,
         )
 
-    def summarize(path: str) -> dict[str, int]:
-        return {"grid_cells": write_parquet(grid_report(spark.read.parquet(analysis)), path)}
+    def summarize(path: str) -> DataFrame:
+        return write_parquet(grid_report(spark.read.parquet(analysis)), path)
 
     stages = Stages(spark, folder)
-    catalog = stages.run("catalog", [pages_path], lambda path: {"records": ingest_catalog(pages, path).count()})
+    catalog = stages.run("catalog", [pages_path], lambda path: ingest_catalog(pages, path))
     games = stages.run("games_cleaned", [catalog], clean_catalog)
     works = stages.run("works_cleaned", [works_path], lambda path: publish_works(raw_works, path, replace=True))
     tags = stages.run("tags_cleaned", [tags_path], lambda path: publish_tags(raw_tags, path, replace=True))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fangrid.functions.games import grid_cell, is_paid, is_top_rated, paid_revenue
+from fangrid.functions.games import genres, grid_cell, is_paid, is_top_rated, paid_revenue
 from fangrid.functions.values import flag, ratio
 from fangrid.functions.works import is_long
 from fangrid.operators import quantiles
@@ -38,8 +38,7 @@ def threshold_sensitivity(
 
 def genre_grid(analysis: DataFrame, raw_games: DataFrame) -> DataFrame:
     """The grid within each genre. A game counts in every genre it names, or under null if it names none."""
-    genres = F.array_distinct(F.array_remove(F.transform(F.split("genre", ","), lambda name: F.trim(name)), ""))
-    games = analysis.join(raw_games.select("appid", "genre"), "appid").withColumn("genre", F.explode_outer(genres))
+    games = analysis.join(raw_games.select("appid", "genre"), "appid").withColumn("genre", F.explode_outer(genres()))
     cells = games.groupBy("genre", CELL).agg(
         F.count("*").alias("game_count"), F.avg(paid_revenue()).alias("avg_estimated_revenue")
     )

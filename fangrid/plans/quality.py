@@ -114,6 +114,13 @@ def row_counts(df: DataFrame, **stages: Column) -> DataFrame:
     return totals.select(labelled({stage: F.col(stage) for stage in stages}, "stage", "row_count"))
 
 
+def match_counts(linked: DataFrame) -> DataFrame:
+    """The pairs of a game and a fandom with equal keys, the games among them, and the paid ones."""
+    return row_counts(
+        linked, title_matches=F.sum("candidate_count"), linked_games=F.count("*"), paid_games=F.count_if(is_paid())
+    )
+
+
 def stage_row_counts(raw_games: DataFrame, raw_works: DataFrame, raw_tags: DataFrame) -> DataFrame:
     """The rows of the inputs, and after every step of cleaning, joining and deduplicating."""
     fandoms = materialize(fandom_stats(clean_works(raw_works), clean_tags(raw_tags)))
@@ -124,11 +131,6 @@ def stage_row_counts(raw_games: DataFrame, raw_works: DataFrame, raw_tags: DataF
         row_counts(raw_works, works_raw=every_row, works_cleaned=F.count_if(is_complete_work()), work_tokens=tokens),
         row_counts(raw_tags, tags_raw=every_row, tags_cleaned=F.count_if(is_named_tag())),
         row_counts(fandoms, work_fandom_pairs=F.sum("fic_count"), fandoms=every_row),
-        row_counts(
-            link_titles(clean_games(raw_games), fandoms),
-            title_matches=F.sum("candidate_count"),
-            linked_games=every_row,
-            paid_games=F.count_if(is_paid()),
-        ),
+        match_counts(link_titles(clean_games(raw_games), fandoms)),
     ]
     return reduce(DataFrame.unionByName, counts)

@@ -18,18 +18,28 @@ from fangrid.sources.scratch import materialize
 STORY_TAG_TYPES = ("Character", "Relationship", "Freeform")
 
 
-def fandom_tag_counts(works: DataFrame, raw_tags: DataFrame, tag_types: Sequence[str]) -> DataFrame:
-    """The `work_count` that each fandom tag shares with each tag of the given types.
+def fandoms_and_tags(
+    works: DataFrame, raw_tags: DataFrame, tag_types: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
+    """Each work's fandom tags as the array `fandom_id`, and its tags of the given types as the array `tag`.
 
-    Each fandom also has one row with a null `tag_id`, which counts all its works.
+    Equal works make one row, with their number as `weight`.
     """
     wanted = raw_tags.where(is_named_tag() | F.col("type").isin(*tag_types))
-    gathered = gather_tags(works, LookupTable(wanted.select("id", "type"), "id"))
-    sides = gathered.select(
+    return gather_tags(works, LookupTable(wanted.select("id", "type"), "id"), carry).select(
+        *carry,
         F.filter("matches", lambda tag: tag["type"] == "Fandom")["id"].alias("fandom_id"),
-        F.array_append(F.filter("matches", lambda tag: tag["type"] != "Fandom"), F.lit(None)).alias("tag"),
+        F.filter("matches", lambda tag: tag["type"] != "Fandom").alias("tag"),
         "weight",
     )
+
+
+def fandom_tag_counts(works: DataFrame, raw_tags: DataFrame, tag_types: Sequence[str]) -> DataFrame:
+    """The `work_count` that each fandom tag shares with each tag of the given types.
+
+    Each fandom also has one row with a null `tag_id`, which counts all its works.
+    """
+    sides = fandoms_and_tags(works, raw_tags, tag_types).withColumn("tag", F.array_append("tag", F.lit(None)))
     return count_across(sides, "fandom_id", "tag").select(
         "fandom_id",
         F.col("tag.type").alias("tag_type"),

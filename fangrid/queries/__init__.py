@@ -8,11 +8,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fangrid.queries import analysis, archive, cleaning, crossovers, ingest, links, maintenance, profiles, streams
+from fangrid.queries import (
+    analysis,
+    archive,
+    cleaning,
+    crossovers,
+    ingest,
+    links,
+    maintenance,
+    predictions,
+    profiles,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (ingest, cleaning, profiles, links, analysis, archive, crossovers, maintenance, streams)
+TOPICS = (ingest, cleaning, profiles, links, analysis, archive, crossovers, maintenance, streams, predictions)
 
 
 def all_queries() -> dict[str, Query]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fangrid.jobs import refresh
 from fangrid.jobs.analysis import publish_analysis
 from fangrid.plans import breakdowns, grid, statistics
 from fangrid.queries.dataset import Dataset
@@ -11,9 +12,13 @@ from fangrid.sources.scratch import new_path
 def joined_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: every matched game with its fandom, engagement votes and grid cell, as published."""
     data = Dataset(spark, data_dir)
-    path = new_path(spark, "joined_analysis")
-    publish_analysis(data.games, data.works, data.fandom_tags, path)
-    return spark.read.parquet(path)
+    return publish_analysis(data.games, data.works, data.fandom_tags, new_path(spark, "joined_analysis"))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid report, built stage by stage from the landed API pages and the archive's dump."""
+    paths = map(Dataset(spark, data_dir).path, ("catalog_pages", "works_raw", "tags_raw"))
+    return refresh.full_refresh(spark, *paths, new_path(spark, "refresh"))
 
 
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fangrid.plans import fandoms, synonyms, tagging, trends
 from fangrid.queries.dataset import Dataset
-from fangrid.sources.files import publish_parquet
+from fangrid.sources.files import write_parquet
 from fangrid.sources.scratch import new_path
 
 
@@ -21,7 +21,7 @@ def top_fandoms(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_fandom_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge table from works to fandoms, as stored."""
     data = Dataset(spark, data_dir)
-    return publish_parquet(fandoms.work_fandom_pairs(data.works, data.fandom_tags), new_path(spark, "pairs"))
+    return write_parquet(fandoms.work_fandom_pairs(data.works, data.fandom_tags), new_path(spark, "pairs"))
 
 
 def fandom_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from fangrid import report
 from fangrid.jobs import cleaning as jobs
 from fangrid.plans import cleaning, profiling, quality
 from fangrid.queries.dataset import Dataset
-from fangrid.sources.files import read_written_csv
 from fangrid.sources.scratch import new_path
 from fangrid.sources.sql_tables import ensure_database
 
@@ -15,23 +14,17 @@ SCRATCH_DATABASE = "fangrid_scratch"
 
 def clean_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete games with dollar prices, owner estimates, rating and revenue, as published in Parquet."""
-    path = new_path(spark, "games_cleaned")
-    jobs.publish_games(Dataset(spark, data_dir).raw_games, path)
-    return spark.read.schema(cleaning.GAME_SCHEMA).parquet(path)
+    return jobs.publish_games(Dataset(spark, data_dir).raw_games, new_path(spark, "games_cleaned"))
 
 
 def clean_works(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works that have a date, a word count and tags, as published in CSV."""
-    path = new_path(spark, "works_cleaned")
-    jobs.publish_works(Dataset(spark, data_dir).raw_works, path)
-    return read_written_csv(spark, path, cleaning.WORK_COLUMNS)
+    return jobs.publish_works(Dataset(spark, data_dir).raw_works, new_path(spark, "works_cleaned"))
 
 
 def clean_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The named fandom tags, as published in CSV."""
-    path = new_path(spark, "tags_cleaned")
-    jobs.publish_tags(Dataset(spark, data_dir).raw_tags, path)
-    return read_written_csv(spark, path, cleaning.TAG_COLUMNS)
+    return jobs.publish_tags(Dataset(spark, data_dir).raw_tags, new_path(spark, "tags_cleaned"))
 
 
 def register_cleaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:

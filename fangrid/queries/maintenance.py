@@ -6,7 +6,7 @@ from fangrid.jobs.appends import FandomStatsTable, WorksByYearTable
 from fangrid.jobs.upserts import FandomTagsTable, GamesTable
 from fangrid.plans import breakdowns, grid, snapshots
 from fangrid.queries.dataset import Dataset
-from fangrid.sources.files import publish_parquet
+from fangrid.sources.files import write_parquet
 from fangrid.sources.scratch import materialize, new_path
 
 
@@ -31,7 +31,7 @@ def upsert_fandom_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's prices with their validity periods and the players seen in each, as stored."""
     history = snapshots.price_history(Dataset(spark, data_dir).table("game_snapshots"))
-    return publish_parquet(history, new_path(spark, "price_history"))
+    return write_parquet(history, new_path(spark, "price_history"))
 
 
 def bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fangrid import report
 from fangrid.plans import profiling, sketches
 from fangrid.queries.dataset import Dataset
-from fangrid.sources.files import publish_parquet
+from fangrid.sources.files import write_parquet
 from fangrid.sources.scratch import new_path
 
 
@@ -61,7 +61,7 @@ def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of tags in use each year and so far, from one stored summary per year."""
     summaries = sketches.yearly_tag_summaries(Dataset(spark, data_dir).works)
-    return sketches.distinct_tags_by_year(publish_parquet(summaries, new_path(spark, "tag_summaries")))
+    return sketches.distinct_tags_by_year(write_parquet(summaries, new_path(spark, "tag_summaries")))
 
 
 def frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:

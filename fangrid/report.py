@@ -16,6 +16,11 @@ def figures(title: str, **values: object) -> None:
     log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in values.items()))
 
 
+def row_counts(title: str, **tables: DataFrame) -> None:
+    if wanted():
+        figures(title, **{name: table.count() for name, table in tables.items()})
+
+
 def schema(title: str, df: DataFrame) -> None:
     if wanted():
         log.info("%s:\n%s", title, df.schema.treeString().rstrip())

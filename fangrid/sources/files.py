@@ -1,15 +1,10 @@
-"""Writing Parquet, CSV and JSON Lines so that every value survives, and reading CSV back.
+"""Writing Parquet, CSV and JSON Lines so that every value survives, and reading CSV back."""
 
-Each writer reports and returns the number of rows it wrote, counted during the write.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fangrid import report
 from fangrid.sources.location import Location
 
 # RFC 4180 quoting: inner quotes are doubled, and backslashes and outer white space are ordinary text.
@@ -38,43 +33,35 @@ def _require_free_or_earlier_output(target: Location, partition_by: Sequence[str
         raise FileExistsError(f"{target.path} holds something other than an earlier output and was left alone")
 
 
-def _write(
-    df: DataFrame, path: str, replace: bool, save: Callable[[DataFrameWriter], None], partition_by: Sequence[str] = ()
-) -> int:
+def _writer(df: DataFrame, path: str, replace: bool, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     target = Location(df.sparkSession, path)
     if replace:
         _require_free_or_earlier_output(target, partition_by)
     elif target.exists():
         raise FileExistsError(f"{path} already exists and was left alone")
-    written = Observation()
-    save(df.observe(written, F.count("*").alias("rows")).write.mode("overwrite" if replace else "error"))
-    rows = written.get["rows"]
-    report.figures(f"wrote {path}", rows=rows)
-    return rows
-
-
-def write_parquet(df: DataFrame, path: str, replace: bool = True, partition_by: Sequence[str] = ()) -> int:
-    return _write(df, path, replace, lambda writer: writer.partitionBy(*partition_by).parquet(path), partition_by)
+    return df.write.mode("overwrite" if replace else "error").partitionBy(*partition_by)
 
 
-def publish_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table, replacing earlier output, and return it as stored."""
-    write_parquet(df, path, partition_by=partition_by)
+def write_parquet(df: DataFrame, path: str, replace: bool = True, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a table and return it as stored."""
+    _writer(df, path, replace, partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = False) -> int:
-    return _write(df, path, replace, lambda writer: writer.options(**CSV_DIALECT, lineSep="\n").csv(path))
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write CSV files with a header each, and return them as read back, every field as text."""
+    _writer(df, path, replace).options(**CSV_DIALECT, lineSep="\n").csv(path)
+    return read_written_csv(df.sparkSession, path, df.columns)
 
 
-def write_jsonl(df: DataFrame, path: str, replace: bool = True) -> int:
+def write_jsonl(df: DataFrame, path: str, replace: bool = True) -> None:
     """One JSON object per row, with nulls, nesting and non-ASCII text kept."""
-    return _write(df, path, replace, lambda writer: writer.json(path, ignoreNullFields=False))
+    _writer(df, path, replace).json(path, ignoreNullFields=False)
 
 
-def write_lines(lines: DataFrame, path: str, replace: bool = True) -> int:
+def write_lines(lines: DataFrame, path: str, replace: bool = True) -> None:
     """The values of a single text column, one per line."""
-    return _write(lines, path, replace, lambda writer: writer.text(path))
+    _writer(lines, path, replace).text(path)
 
 
 def text_schema(columns: Sequence[str]) -> StructType:

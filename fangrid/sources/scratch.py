@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fangrid.sources.location import Location
@@ -48,13 +48,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and evaluate some aggregates over all rows in the same pass."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    """Like `materialize`, and evaluate some aggregates over the stored rows.
+
+    An `Observation` would save this second look, but in Spark 4.1 it leaves the session unable to apply MLlib's
+    logistic models.
+    """
+    stored = materialize(df)
+    # What one task has written, one task can measure, without a shuffle.
+    rows = stored.coalesce(1) if len(stored.inputFiles()) == 1 else stored
+    return stored, rows.agg(*(value.alias(name) for name, value in measures.items())).collect()[0].asDict()
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows in the same pass."""
+    """Like `materialize`, and count the stored rows."""
     stored, measured = materialize_measured(df, rows=F.count("*"))
     return stored, measured["rows"]
