@@ -17,9 +17,10 @@ def game_segments(games: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
     usable = games.where(" AND ".join(f"{name} >= 0" for name in MEASURES))
     logs = usable.select("appid", *(F.log1p(name).alias(name) for name in LOG_MEASURES), "rating")
     spreads = {name: F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in MEASURES}
-    logs, measured = materialize_measured(logs, rows=F.count("*"), **spreads)
+    logs, measured = materialize_measured(logs, **spreads)
     points = logs.select("appid", *(_standardized(name, *measured[name]).alias(name) for name in MEASURES))
-    if not measured["rows"]:
+    if not any(deviation for _, deviation in measured.values()):
+        # K-means needs at least two different points.
         return points.select("appid", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     points = points.withColumn("features", array_to_vector(F.array(*MEASURES)))

@@ -7,7 +7,7 @@ model sees only the two titles and the tag's popularity, and so carries over to
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fangrid.functions import spellings
@@ -24,30 +24,34 @@ from fangrid.sources.scratch import materialize
 HELD_OUT_ONE_IN = 4
 
 
-def title_match_scores(games: DataFrame, works: DataFrame, raw_tags: DataFrame) -> DataFrame:
-    """Each game's candidate fandom tags with the `probability` of a match; `place` 1 is its likeliest.
+def best_title_matches(games: DataFrame, works: DataFrame, raw_tags: DataFrame) -> DataFrame:
+    """For each game that has a candidate, the likeliest fandom tag and the `probability` that it is the same title.
 
-    `root_id` is the candidate's final tag, which may bear the title in another language altogether.
+    `root_id` is that tag's final tag, which may bear the title in another language altogether.
     """
-    pairs = _candidates(_spelt(games.select("appid", "name")), _spelt(_fandoms(works, raw_tags)))
-    # A game has a few candidates per alias, so these windows are small.
-    of_the_game = Window.partitionBy("appid")
-    is_anchor = (F.col("game.whole") == F.col("fandom.whole")) & (F.col("root_medium") == spellings.GAME)
-    anchors = F.collect_set(F.when(is_anchor, F.col("root_id"))).over(of_the_game)
-    label = (
-        F.when(F.array_contains(anchors, F.col("root_id")), 1)
-        .when((F.size(anchors) > 0) | (F.col("root_medium") == spellings.OTHER_MEDIUM), 0)
-    )
+    spelt = _spelt(games.select("appid", "name"))
+    best = first_per_key(_score(spelt, works, raw_tags), ["title"], [F.desc("probability"), "fandom_id"])
+    return lookup(spelt.select("appid", "name", "title"), best, "title").drop("title")
+
+
+def scored_title_pairs(games: DataFrame, works: DataFrame, raw_tags: DataFrame) -> DataFrame:
+    """Every candidate pair of a distinct game `title` and a fandom tag, with its `probability`."""
+    return _score(_spelt(games.select("appid", "name")), works, raw_tags)
+
+
+def _score(games: DataFrame, works: DataFrame, raw_tags: DataFrame) -> DataFrame:
+    titles = first_per_key(games, ["title"], ["appid"]).select("title", F.col("spelling").alias("game"))
+    fandoms = _spelt(_fandoms(works, raw_tags)).drop("title")
+    pairs = _candidates(materialize(titles), fandoms.withColumnsRenamed({"name": "fandom_name", "spelling": "fandom"}))
     # A whole series is held out together, so that the test says something about titles not seen in training.
     held_out = F.pmod(F.xxhash64("game.keyword"), F.lit(HELD_OUT_ONE_IN)) == 0
-    examples = pairs.withColumn("label", label).select(
-        *("appid", "name", "fandom_id", "fandom_name", "root_id"),
+    examples = _spell_out_initials(_labelled(materialize(pairs))).select(
+        *("title", "fandom_id", "fandom_name", "root_id"),
         F.when(F.col("label").isNull(), "unlabelled").when(held_out, TEST).otherwise(TRAIN).alias("split"),
         "label",
         array_to_vector(F.array(*_features())).alias("features"),
     )
-    scored = fit_and_score(examples, "title match model", regParam=0.003, maxIter=30, tol=1e-4)
-    return scored.withColumn("place", F.row_number().over(of_the_game.orderBy(F.desc("probability"), "fandom_id")))
+    return fit_and_score(examples, "title match model", regParam=0.003, maxIter=30, tol=1e-4)
 
 
 def _fandoms(works: DataFrame, raw_tags: DataFrame) -> DataFrame:
@@ -57,28 +61,46 @@ def _fandoms(works: DataFrame, raw_tags: DataFrame) -> DataFrame:
     return tags.join(roots, "root_id").fillna(0, ["work_count"])
 
 
-def _spelt(titles: DataFrame) -> DataFrame:
-    spelt = materialize(spellings.with_spelling(titles, "name"))
-    return spelt.where(~F.col("spelling.whole").isin(*MEANINGLESS_KEYS))
+def _spelt(named: DataFrame) -> DataFrame:
+    spelt = materialize(spellings.with_spelling(named, "name")).withColumn("title", F.col("spelling.whole"))
+    return spelt.where(~F.col("title").isin(*MEANINGLESS_KEYS))
 
 
-def _aliases(titles: DataFrame) -> DataFrame:
-    listed = titles.select("*", F.posexplode(spellings.aliases(F.col("spelling"))).alias("form", "alias"))
-    return listed.where(F.length("alias") > 1)
+def _aliases(rows: DataFrame, spelling: str) -> DataFrame:
+    listed = rows.select("*", F.posexplode(spellings.aliases(F.col(spelling))).alias("form", "alias"))
+    return listed.where(F.col("alias") != "")
 
 
-def _candidates(games: DataFrame, fandoms: DataFrame) -> DataFrame:
-    """Pairs that share an alias.
+def _candidates(titles: DataFrame, fandoms: DataFrame) -> DataFrame:
+    """Each side looks its aliases up on the other, so the pairs grow with the titles and not with their square.
 
-    As in exact linking, an alias stands for the fandom with the most works, here one per form and medium.
+    A tag finds the game title that is spelt like its alias. A game title finds the tag that its alias stands for:
+    as in exact linking the one with the most works, here one per form and medium.
     """
-    by_works = [F.desc("work_count"), "fandom_id"]
-    leaders = first_per_key(_aliases(fandoms), ["alias", "form", "spelling.medium"], by_works)
-    theirs = leaders.withColumnsRenamed({"name": "fandom_name", "spelling": "fandom", "form": "their_form"})
-    shared = lookup(_aliases(games).withColumnRenamed("spelling", "game"), theirs, "alias")
-    # Initials count only against a title that is spelt that way, not against the initials of another.
-    both_initials = (F.col("form") == spellings.INITIALS_FORM) & (F.col("their_form") == spellings.INITIALS_FORM)
-    return first_per_key(shared.where(~both_initials), ["appid", "fandom_id"], ["alias"])
+    found_by_tags = lookup(_aliases(fandoms, "fandom").withColumn("title", F.col("alias")), titles, "title")
+    # Initials count against a title that is spelt that way, never against the initials of another.
+    spelt_out = _aliases(fandoms, "fandom").where(F.col("form") != spellings.INITIALS_FORM)
+    leaders = first_per_key(spelt_out, ["alias", "form", "fandom.medium"], [F.desc("work_count"), "fandom_id"])
+    found_by_titles = lookup(_aliases(titles, "game"), leaders.drop("form"), "alias")
+    return found_by_tags.unionByName(found_by_titles).drop("alias", "form").distinct()
+
+
+def _labelled(pairs: DataFrame) -> DataFrame:
+    is_anchor = (F.col("title") == F.col("fandom.whole")) & (F.col("root_medium") == spellings.GAME)
+    anchors = pairs.where(is_anchor).select("title", "root_id", F.lit(1).alias("matches")).distinct()
+    anchored = anchors.select("title", F.lit(True).alias("is_anchored")).distinct()
+    known = pairs.join(materialize(anchors), ["title", "root_id"], "left").join(materialize(anchored), "title", "left")
+    differs = F.col("is_anchored") | (F.col("root_medium") == spellings.OTHER_MEDIUM)
+    return known.withColumn("label", F.coalesce("matches", F.when(differs, 0)))
+
+
+def _spell_out_initials(pairs: DataFrame) -> DataFrame:
+    """Where one title is the other's initials, compare them as if spelt alike, and say so in `abbreviated`."""
+    game, fandom = F.col("game"), F.col("fandom")
+    either_way = (game["initials"] == fandom["core"]) | (game["core"] == fandom["initials"])
+    flagged = pairs.withColumn("abbreviated", either_way & (F.least(F.length("game.core"), F.length("fandom.core")) > 1))
+    spelt_alike = game.withField("medium", fandom["medium"])
+    return flagged.withColumn("fandom", F.when(F.col("abbreviated"), spelt_alike).otherwise(fandom))
 
 
 def _features() -> list[Column]:
@@ -93,7 +115,7 @@ def _features() -> list[Column]:
         *(flag(game[form] == fandom[form]) for form in ("whole", "core", "series", "number", "subtitle")),
         ratio(shared_words, F.size(game["words"])),
         ratio(shared_words, F.size(fandom["words"])),
-        flag((game["initials"] == fandom["core"]) | (game["core"] == fandom["initials"])),
+        flag(F.col("abbreviated")),
         flag(game["subtitle"] != ""),
         flag(fandom["subtitle"] != ""),
         flag(fandom["medium"] == spellings.GAME),

@@ -28,9 +28,9 @@ class LookupTable:
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `facts` to the table on its key; `how` is `inner`, `left`, `semi` or `anti`."""
-        if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.key, how)
-        return self._salted_join(facts, how)
+        joined = self._broadcast_join(facts, how) if self.is_small else self._salted_join(facts, how)
+        details = [name for name in self.rows.columns if name != self.key and how in ("inner", "left")]
+        return joined.select(*facts.columns, *details)
 
     def aggregate(self, facts: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregate the facts per key and `by`, keeping the keys in the table, with the table's columns.
@@ -42,12 +42,24 @@ class LookupTable:
             return self.join(facts).groupBy(*self.rows.columns, *by).agg(*aggregates)
         return facts.groupBy(self.key, *by).agg(*aggregates).join(self.rows, self.key)
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(F.col(self.key).cast(self.rows.schema[self.key].dataType))
+
+    def _broadcast_join(self, facts: DataFrame, how: str) -> DataFrame:
+        """Probe by the key's hash, which Spark does several times faster than by text, then compare the keys.
+
+        The comparison is a `between`, because Spark would make an equality part of the probe again.
+        """
+        table = self.rows.withColumn("_hash", self._key_hash()).withColumnRenamed(self.key, "_key")
+        is_match = (self._key_hash() == F.col("_hash")) & F.col(self.key).between(F.col("_key"), F.col("_key"))
+        return facts.join(F.broadcast(table), is_match, how)
+
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
         """Scatter the facts of each hot key over several salts, and repeat its table rows once per salt."""
         hot = F.broadcast(self._hot_keys(facts))
 
         def with_heat(side: DataFrame) -> DataFrame:
-            return side.withColumn("_hash", F.xxhash64(self.key)).join(hot, "_hash", "left")
+            return side.withColumn("_hash", self._key_hash()).join(hot, "_hash", "left")
 
         salts = F.coalesce("_salts", F.lit(1))
         scattered = with_heat(facts)
@@ -58,11 +70,11 @@ class LookupTable:
         scattered = scattered.select(*facts.columns, salt.alias("_salt"))
         every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
         repeated = with_heat(self.rows).select(*self.rows.columns, every_salt.alias("_salt"))
-        return scattered.join(repeated, [self.key, "_salt"], how).drop("_salt")
+        return scattered.join(repeated, [self.key, "_salt"], how)
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
         """The hashes of the hot keys, judged from a sample. A wrong guess costs time, never rows."""
-        key_hash = F.xxhash64(self.key).alias("_hash")
+        key_hash = self._key_hash().alias("_hash")
         sample = facts.select(key_hash).sample(SAMPLE_FRACTION, seed=0)
         counts, measured = materialize_measured(sample.groupBy("_hash").count(), rows=F.sum("count"))
         rows_per_salt = max(1.0, (measured["rows"] or 0) * HOT_SHARE)

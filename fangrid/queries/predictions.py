@@ -35,6 +35,6 @@ def tag_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a game and a fandom are the same title, across spellings, languages and namesakes."""
+    """Each game's likeliest fandom across spellings, languages and namesakes, and the chance that it is right."""
     data = Dataset(spark, data_dir)
-    return title_matching.title_match_scores(data.games, data.works, data.raw_tags)
+    return title_matching.best_title_matches(data.games, data.works, data.raw_tags)

@@ -1,6 +1,8 @@
 """Comparing results, and putting small tables on disk."""
 
+import csv
 import math
+import random
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -100,3 +102,22 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     columns, rows = run_sql(data_dir, statement(name))
     assert result.dtypes == columns
     assert_same_rows(result, rows)
+
+
+def file_states(folder: Path) -> dict[Path, tuple[int, int]]:
+    """The size and modification time of every file under a folder."""
+    return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in folder.rglob("*") if file.is_file()}
+
+
+def csv_records(folder: Path) -> list[dict[str, str]]:
+    """A CSV folder as Python's own reader sees it."""
+    records = []
+    for file in folder.glob("part-*"):
+        with file.open(newline="", encoding="utf-8") as text:
+            records += csv.DictReader(text)
+    return records
+
+
+def split_at_random(rows: Sequence, parts: int, seed: int = 0) -> list[list]:
+    shuffled = random.Random(seed).sample(rows, len(rows))
+    return [shuffled[part::parts] for part in range(parts)]
