@@ -16,7 +16,11 @@ from fangrid.plans import grid, profiling
 from fangrid.queries import all_queries
 from fangrid.session import build_session
 from fangrid.sources.files import write_parquet
-from fangrid.sources.schemas import GAME_SNAPSHOTS, TAG_UPDATES
+from fangrid.sources.schemas import GAME_SNAPSHOTS, TABLES, TAG_UPDATES
+from fangrid.streaming.base import StreamJob, read_stream
+from fangrid.streaming.catalog import CatalogStream, RatingFlipsStream, WeeklyPlayersStream
+from fangrid.streaming.engagement import GameEngagementStream
+from fangrid.streaming.works import CleanWorksStream, DailyWorksStream, FandomSpellsStream, FandomStatsStream
 
 REPORT_ROWS = 200
 
@@ -33,7 +37,7 @@ def ingest_catalog(spark: SparkSession, pages: str, output: str) -> None:
 
 def export_csv(spark: SparkSession, raw_games: str, output: str) -> None:
     """Export the raw catalog as flat CSV."""
-    report.row_counts("exported", games=ingest.export_csv(inputs.read_raw_games(spark, raw_games), output))
+    report.row_counts("exported", games=ingest.export_csv(inputs.read_all_fields(spark, raw_games), output))
 
 
 def load_games(spark: SparkSession, lines: str, output: str) -> None:
@@ -149,6 +153,55 @@ def add_works(spark: SparkSession, raw_works: str, tags: str, lines: str, output
         report.figures(name, had_new_files=table.add_files(inputs.read_lines(spark, lines)))
 
 
+def _run_streams(jobs: Sequence[StreamJob], every: str | None, **folders: str) -> None:
+    spark = jobs[0].spark
+    spark.streams.resetTerminated()
+    running = [
+        job.start(*(read_stream(spark, folders[name], TABLES[name]) for name in job.SOURCES), every=every)
+        for job in jobs
+    ]
+    # Raises as soon as one stream fails, even though the others would run for ever.
+    spark.streams.awaitAnyTermination()
+    for job, stream in zip(jobs, running):
+        stream.awaitTermination()
+        report.row_counts(job.path, rows=job.read())
+
+
+def stream_pages(spark: SparkSession, pages: str, output: str, *, every: str | None = None) -> None:
+    """Keep each game's first record current as pages land. Without --every, streams stop once caught up."""
+    _run_streams([CatalogStream(spark, output)], every, catalog_pages=pages)
+
+
+def stream_lines(spark: SparkSession, lines: str, output: str, *, every: str | None = None) -> None:
+    """Parse and clean the lines of works files as they land."""
+    _run_streams([CleanWorksStream(spark, output)], every, work_lines=lines)
+
+
+def stream_works(spark: SparkSession, raw_works: str, tags: str, output: str, *, every: str | None = None) -> None:
+    """Keep daily counts, fandom statistics and spells of activity current as works land."""
+    fandom_tags = inputs.read_cleaned_tags(spark, tags)
+    jobs = [
+        DailyWorksStream(spark, f"{output}/daily_works"),
+        FandomStatsStream(spark, f"{output}/fandom_stats", fandom_tags),
+        FandomSpellsStream(spark, f"{output}/fandom_spells", fandom_tags),
+    ]
+    _run_streams(jobs, every, works_raw=raw_works)
+
+
+def stream_snapshots(spark: SparkSession, snapshots: str, output: str, *, every: str | None = None) -> None:
+    """Keep weekly players and rating flips current as scrapes land."""
+    jobs = [WeeklyPlayersStream(spark, f"{output}/weekly_players"), RatingFlipsStream(spark, f"{output}/rating_flips")]
+    _run_streams(jobs, every, game_snapshots=snapshots)
+
+
+def stream_engagement(
+    spark: SparkSession, snapshots: str, raw_works: str, tags: str, output: str, *, every: str | None = None
+) -> None:
+    """Keep each game's engagement ratios current as scrapes and works land."""
+    job = GameEngagementStream(spark, output, inputs.read_cleaned_tags(spark, tags))
+    _run_streams([job], every, game_snapshots=snapshots, works_raw=raw_works)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None, rows: int = 20) -> None:
     """Run a named query over a folder of Parquet tables, show its first rows, and optionally write it."""
     result = all_queries()[name](spark, data_dir)
@@ -174,6 +227,11 @@ COMMANDS = (
     upsert_games,
     upsert_tags,
     add_works,
+    stream_pages,
+    stream_lines,
+    stream_works,
+    stream_snapshots,
+    stream_engagement,
     query,
 )
 

@@ -35,9 +35,17 @@ def members(marked_object: Column) -> Column:
     return F.from_json(marked_object, "map<string,string>")
 
 
+def _first_of_each_key(fields: Column) -> Column:
+    keys = F.map_keys(fields)
+    firsts = F.filter(F.map_entries(fields), lambda entry, at: F.array_position(keys, entry["key"]) == at + 1)
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(firsts)).otherwise(fields)
+
+
 def parse_object(json: Column | str) -> Column:
     """The members of plain JSON text; null unless the text is exactly one well-formed object.
 
+    Of members with the same key, the first counts.
+
     `from_json` ignores whatever follows the first value. Here the text becomes the first of two array elements,
     so trailing text either breaks the array or displaces the second element, whose unmarked key no input has.
     """
@@ -47,7 +55,7 @@ def parse_object(json: Column | str) -> Column:
     def sole_object(result: Column) -> Column:
         values = result["values"]
         whole = result["broken"].isNull() & F.get(values, 1)["end"].isNotNull()
-        return F.when(whole, F.get(values, 0))
+        return F.when(whole, _first_of_each_key(F.get(values, 0)))
 
     return F.transform(F.array(parsed), sole_object)[0]
 

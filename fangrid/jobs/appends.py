@@ -37,7 +37,7 @@ class WorksConsumer(ABC):
         """Add the good lines of every file not applied yet. Returns false if there is no such file."""
         names = landed.select("file_name").distinct().join(self.applied_files(), "file_name", "anti")
         new_files = LookupTable(names, "file_name")
-        if new_files.is_empty:
+        if not new_files.count:
             return False
         works = clean_works(lines.parse_csv_lines(new_files.join(landed, "semi"), WORKS_RAW))
         changes = {**self._changes(works, from_dump=False), self.APPLIED_FILES: new_files.rows}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fangrid import report
+from fangrid.parallel import side_by_side
 from fangrid.plans import export, lines, pages
 from fangrid.sources.files import write_csv, write_lines, write_parquet
 from fangrid.sources.schemas import TAGS_RAW, WORKS_RAW
@@ -19,9 +20,19 @@ def ingest_catalog(landed_pages: DataFrame, folder: str) -> DataFrame:
     responses that are not a JSON object, and `failed_pages` lists the pages that have no other.
     """
     responses = pages.parse_responses(landed_pages)
+    records, _ = side_by_side(
+        responses.sparkSession, lambda: _publish_records(responses, folder), lambda: _publish_failures(responses, folder)
+    )
+    return records
+
+
+def _publish_failures(responses: DataFrame, folder: str) -> None:
     write_parquet(pages.failed_responses(responses), f"{folder}/quarantine")
     failed = write_parquet(pages.failed_pages(responses), f"{folder}/failed_pages")
     report.preview("pages without a valid response", failed.orderBy("page"))
+
+
+def _publish_records(responses: DataFrame, folder: str) -> DataFrame:
     records = write_parquet(pages.catalog_records(responses), f"{folder}/records")
     write_lines(records.select("record"), f"{folder}/games_jsonl")
     flat = export.flatten_records(records)

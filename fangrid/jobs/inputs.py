@@ -73,6 +73,11 @@ def read_raw_games(spark: SparkSession, path: str) -> DataFrame:
     return parse_json_lines(lines).select(GAME_ANALYTICS.names)
 
 
+def read_all_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet, or JSON Lines with the schema inferred from all well-formed records."""
+    return spark.read.parquet(path) if _is_parquet(spark, path) else spark.read.json(path, mode="DROPMALFORMED")
+
+
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, CATALOG_PAGES.names)
 

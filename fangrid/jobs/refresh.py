@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from fangrid.jobs import inputs
 from fangrid.jobs.analysis import publish_analysis
 from fangrid.jobs.cleaning import publish_games, publish_tags, publish_works
 from fangrid.jobs.ingest import ingest_catalog
+from fangrid.parallel import side_by_side
 from fangrid.plans.grid import CELL, grid_report
 from fangrid.plans.lines import games_from_records
 from fangrid.sources.files import write_parquet
@@ -56,9 +58,19 @@ def full_refresh(spark: SparkSession, pages_path: str, works_path: str, tags_pat
     pages = inputs.read_pages(spark, pages_path)
     raw_works = inputs.read_raw_works(spark, works_path)
     raw_tags = inputs.read_raw_tags(spark, tags_path)
+    stages = Stages(spark, folder)
+
+    def prepare_games() -> str:
+        records = stages.run("catalog", [pages_path], partial(ingest_catalog, pages)) + "/records"
+        raw_games = games_from_records(spark.read.parquet(records))
+        return stages.run("games_cleaned", [records], partial(publish_games, raw_games))
 
-    def clean_catalog(path: str) -> DataFrame:
-        return publish_games(games_from_records(spark.read.parquet(f"{catalog}/records")), path)
+    games, works, tags = side_by_side(
+        spark,
+        prepare_games,
+        lambda: stages.run("works_cleaned", [works_path], partial(publish_works, raw_works, replace=True)),
+        lambda: stages.run("tags_cleaned", [tags_path], partial(publish_tags, raw_tags, replace=True)),
+    )
 
     def analyze(path: str) -> DataFrame:
         return publish_analysis(
@@ -71,10 +83,5 @@ def full_refresh(spark: SparkSession, pages_path: str, works_path: str, tags_pat
     def summarize(path: str) -> DataFrame:
         return write_parquet(grid_report(spark.read.parquet(analysis)), path)
 
-    stages = Stages(spark, folder)
-    catalog = stages.run("catalog", [pages_path], lambda path: ingest_catalog(pages, path))
-    games = stages.run("games_cleaned", [catalog], clean_catalog)
-    works = stages.run("works_cleaned", [works_path], lambda path: publish_works(raw_works, path, replace=True))
-    tags = stages.run("tags_cleaned", [tags_path], lambda path: publish_tags(raw_tags, path, replace=True))
     analysis = stages.run("joined_analysis", [games, works, tags], analyze)
     return spark.read.parquet(stages.run("grid_report", [analysis], summarize)).orderBy(CELL)

@@ -7,29 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fangrid import report
-from fangrid.sources.scratch import materialize_measured
 
 TRAIN = "train"
 TEST = "test"
 
+MAX_STEPS = 30
+TOLERANCE = 1e-4
+
 
 def fit_and_score(examples: DataFrame, name: str, **parameters: float | bool) -> DataFrame:
     """Learn `label` from `features` where `split` is train, and give every row its `probability` of label 1.
 
     With fewer than two labels to learn from, every row gets the smoothed share of label 1.
     """
-    is_training = F.col("split") == TRAIN
-    examples, seen = materialize_measured(
-        examples, rows=F.count_if(is_training), positive=F.count_if(is_training & (F.col("label") == 1))
-    )
-    if 0 < seen["positive"] < seen["rows"]:
-        model = LogisticRegression(family="binomial", **parameters).fit(examples.where(is_training))
+    training = examples.where(F.col("split") == TRAIN)
+    rows, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if 0 < positive < rows:
+        model = LogisticRegression(family="binomial", maxIter=MAX_STEPS, tol=TOLERANCE, **parameters).fit(training)
         scored = model.transform(examples).withColumn("probability", vector_to_array(F.col("probability"))[1])
     else:
-        scored = examples.withColumn("probability", F.lit((seen["positive"] + 1) / (seen["rows"] + 2)))
+        scored = examples.withColumn("probability", F.lit((positive + 1) / (rows + 2)))
     scored = scored.select(*examples.columns, "probability").drop("features")
     if report.wanted():
-        report.figures(name, training_rows=seen["rows"], held_out_area_under_roc=held_out_auc(scored))
+        report.figures(name, training_rows=rows, held_out_area_under_roc=held_out_auc(scored))
     return scored
 
 

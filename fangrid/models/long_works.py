@@ -28,12 +28,6 @@ def long_work_probabilities(works: DataFrame, held_out_from: date = HELD_OUT_FRO
         F.concat(distinct_tags(), traits).alias("terms"),
     )
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True)
+    hashed = hashing.transform(examples).drop("terms")
     # Without standardization the penalty holds rare tags near zero, where there is too little to learn from.
-    return fit_and_score(
-        hashing.transform(examples).drop("terms"),
-        "long-work classifier",
-        regParam=0.001,
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
-    )
+    return fit_and_score(hashed, "long-work classifier", regParam=0.001, standardization=False)

@@ -30,8 +30,8 @@ def fandom_themes(works: DataFrame, raw_tags: DataFrame, min_share: float = MIN_
     """Each fandom's mix of themes. A theme is named by its most used tag and labelled with its leading ones."""
     needed = max(MIN_WORKS, math.ceil(min_share * works.count()))
     free_tags = LookupTable(raw_tags.where(F.col("type") == "Freeform").select("id", "type", "name"), "id")
-    uses = free_tags.aggregate(held_tags(works, name="id"), [], F.count("*").alias("uses"))
-    vocabulary = materialize(uses.where(F.col("uses") >= needed))
+    uses = free_tags.sums(held_tags(works, name="id"), ["id"], uses=F.lit(1))
+    vocabulary = materialize(uses.where(F.col("uses") >= needed).join(free_tags.rows, "id"))
     relevant = raw_tags.where(is_named_tag()).unionByName(vocabulary, allowMissingColumns=True)
     described = materialize(fandoms_and_tags(works, relevant, ["Freeform"]).withColumn("tag", F.col("tag.id")))
 

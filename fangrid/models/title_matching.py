@@ -51,7 +51,7 @@ def _score(games: DataFrame, works: DataFrame, raw_tags: DataFrame) -> DataFrame
         "label",
         array_to_vector(F.array(*_features())).alias("features"),
     )
-    return fit_and_score(examples, "title match model", regParam=0.003, maxIter=30, tol=1e-4)
+    return fit_and_score(materialize(examples), "title match model", regParam=0.003)
 
 
 def _fandoms(works: DataFrame, raw_tags: DataFrame) -> DataFrame:

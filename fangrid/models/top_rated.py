@@ -41,4 +41,4 @@ def top_rated_probabilities(games: DataFrame) -> DataFrame:
     )
     assembled = VectorAssembler(inputCols=["numbers", "genre_flags"], outputCol="features").transform(sized)
     examples = assembled.select("appid", split.alias("split"), label.alias("label"), "features")
-    return fit_and_score(examples, "top-rated classifier", regParam=0.003, maxIter=30, tol=1e-4)
+    return fit_and_score(examples, "top-rated classifier", regParam=0.003)

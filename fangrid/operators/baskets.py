@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fangrid.functions.values import fingerprint
 from fangrid.operators.lookup import LookupTable
+from fangrid.parallel import task_slots
 from fangrid.settings import TILE_ITEMS
-from fangrid.sources.scratch import materialize, materialize_counted
+from fangrid.sources.scratch import materialize
 
 
 def gather(df: DataFrame, keys: Column, identity: Column, table: LookupTable, carry: Sequence[str] = ()) -> DataFrame:
@@ -21,32 +22,29 @@ def gather(df: DataFrame, keys: Column, identity: Column, table: LookupTable, ca
     """
     rows = df.withColumn("_row", fingerprint(identity))
     found = table.join(rows.select("_row", *carry, F.explode(keys).alias(table.key)))
-    grouped = found.groupBy("_row", *carry).agg(
-        F.collect_set(F.struct(*table.rows.columns)).alias("matches"), F.count("*").alias("found")
-    )
+    # Sorted, so that a task that is run again hands on exactly what it did before.
+    matches = F.sort_array(F.collect_set(F.struct(*table.rows.columns)))
+    grouped = found.groupBy("_row", *carry).agg(matches.alias("matches"), F.count("*").alias("found"))
     return grouped.select(*carry, "matches", F.expr("found div size(matches)").alias("weight"))
 
 
 def _tiles(items: str, size: int) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(size)), lambda start: F.slice(items, start, size))
+    cut = F.transform(F.sequence(F.lit(1), F.size(items), F.lit(size)), lambda start: F.slice(items, start, size))
+    return F.when(F.size(items) > size, cut).when(F.size(items) > 0, F.array(items))
 
 
 def count_across(baskets: DataFrame, left: str, right: str) -> DataFrame:
     """Sum `weight` for each item of the array `left` and item of the array `right` that share a row.
 
-    A row with very many combinations is cut into tiles, and these are dealt out to different tasks first.
+    Rows are first cut into tiles of bounded size and dealt out, so no task expands a very wide row on its own.
     """
     spark = baskets.sparkSession
     tile = TILE_ITEMS.get(spark)
-    baskets = baskets.select(left, right, "weight")
-    is_wide = F.size(left).cast("bigint") * F.size(right) > tile * tile
-    tiled = (
-        baskets.where(is_wide)
-        .withColumn(left, F.explode(_tiles(left, tile)))
+    pieces = (
+        baskets.select(F.explode(_tiles(left, tile)).alias(left), right, "weight")
         .withColumn(right, F.explode(_tiles(right, tile)))
-        .repartition(spark.sparkContext.defaultParallelism, left, right)
+        .repartition(task_slots(spark))
     )
-    pieces = baskets.where(~is_wide).unionByName(tiled)
     combinations = pieces.withColumn(left, F.explode(left)).withColumn(right, F.explode(right))
     return combinations.groupBy(left, right).agg(F.sum("weight").alias("weight"))
 
@@ -127,9 +125,9 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int) -> DataFrame:
             "weight",
         )
         counts = grown.groupBy("itemset").agg(F.sum("weight").alias("weight"))
-        frequent, found = materialize_counted(counts.where(F.col("weight") >= min_weight))
-        levels.append(frequent)
+        frequent = LookupTable(counts.where(F.col("weight") >= min_weight), "itemset")
+        levels.append(frequent.rows)
         # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
-        if found <= len(levels):
+        if frequent.count <= len(levels):
             return reduce(DataFrame.unionByName, levels)
-        growing = grown.join(frequent.select("itemset"), "itemset", "semi")
+        growing = frequent.join(grown, "semi")

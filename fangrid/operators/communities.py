@@ -12,10 +12,11 @@ from fangrid.operators.graph import both_directions
 from fangrid.operators.ordered import OrderedGroups
 from fangrid.sources.scratch import materialize, materialize_measured
 
-MIN_MODULARITY_GAIN = 0.005
+# Merging stops once a step adds no more than this share of all the modularity gained so far.
+MIN_GAIN_SHARE = 0.01
 
 
-def communities(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
+def communities(edges: DataFrame, min_gain_share: float = MIN_GAIN_SHARE) -> DataFrame:
     """Each `node` of the edges `a`, `b`, `weight` with its summed weight `strength` and a `community` label.
 
     Weights are whole numbers and ties go by id, so the same edges always give the same division.
@@ -23,18 +24,18 @@ def communities(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> Data
     arcs, measured = materialize_measured(both_directions(edges.select("a", "b", "weight")), total=F.sum("weight"))
     strengths = _strengths(arcs)
     labels = strengths.withColumn("community", F.col("node"))
-    step = 0
+    gains = []
     while measured["total"]:
         wishes = materialize(_best_neighbors(arcs, strengths, measured["total"]))
-        accepted = _accepted(_stars(wishes, step), measured["total"])
+        accepted = _accepted(_stars(wishes, len(gains)), measured["total"])
         merges, gained = materialize_measured(accepted, weight=F.sum("gain"))
         labels = _relabel(labels, "community", merges)
-        if 2 * (gained["weight"] or 0) / measured["total"] <= min_gain:
+        gains.append(gained["weight"] or 0)
+        if gains[-1] <= min_gain_share * sum(gains):
             break
         merged = _relabel(_relabel(arcs, "node", merges), "neighbor", merges)
         arcs = materialize(merged.groupBy("node", "neighbor").agg(F.sum("weight").alias("weight")))
         strengths = _strengths(arcs)
-        step += 1
     return labels
 
 

@@ -22,9 +22,9 @@ class LookupTable:
         sizes = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns)
         row_bytes = sum(sizes, F.lit(FIELD_OVERHEAD_BYTES * len(rows.columns)))
         self.key = key
-        self.rows, measured = materialize_measured(rows, size=F.sum(row_bytes))
-        self.is_empty = measured["size"] is None
-        self.is_small = self.is_empty or measured["size"] <= BROADCAST_BYTES.get(rows.sparkSession)
+        self.rows, measured = materialize_measured(rows, count=F.count("*"), size=F.sum(row_bytes))
+        self.count = measured["count"]
+        self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `facts` to the table on its key; `how` is `inner`, `left`, `semi` or `anti`."""
@@ -32,15 +32,22 @@ class LookupTable:
         details = [name for name in self.rows.columns if name != self.key and how in ("inner", "left")]
         return joined.select(*facts.columns, *details)
 
-    def aggregate(self, facts: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-        """Aggregate the facts per key and `by`, keeping the keys in the table, with the table's columns.
+    def sums(self, facts: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
+        """Sum `amounts` over the facts whose key is in the table, grouped `by` columns of either side."""
+        sums = (F.sum(name).alias(name) for name in amounts)
+        return self.partial_sums(facts, by, **amounts).groupBy(*by).agg(*sums)
 
-        A small table filters the facts first. A large one is joined afterwards, when even the hottest key is
-        down to one row per value of `by`, so `by` must have a bounded number of values, as months do.
+    def partial_sums(self, facts: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
+        """The joined rows that `sums` adds up.
+
+        A small table filters the facts as they are. A large one is joined only after summing them per key, when the
+        hottest key is down to one row per value of the facts' `by` columns. Those must be few, as months are.
         """
+        kept = [self.key, *(name for name in by if name not in self.rows.columns)]
+        rows = facts.select(*kept, *(amount.alias(name) for name, amount in amounts.items()))
         if self.is_small:
-            return self.join(facts).groupBy(*self.rows.columns, *by).agg(*aggregates)
-        return facts.groupBy(self.key, *by).agg(*aggregates).join(self.rows, self.key)
+            return self.join(rows)
+        return rows.groupBy(kept).agg(*(F.sum(name).alias(name) for name in amounts)).join(self.rows, self.key)
 
     def _key_hash(self) -> Column:
         return F.xxhash64(F.col(self.key).cast(self.rows.schema[self.key].dataType))
@@ -65,8 +72,10 @@ class LookupTable:
         scattered = with_heat(facts)
         if how in ("inner", "semi"):
             scattered = scattered.where(F.coalesce("_in_table", F.lit(True)))
-        # The partition id separates rows that are exact copies; like their content, it is the same on a retry.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
+        # A retried task must pick the same salts, so floats, whose sums vary with their order, play no part.
+        # The partition id separates rows that are exact copies.
+        stable = [name for name, kind in facts.dtypes if "double" not in kind and "float" not in kind]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *stable), salts)
         scattered = scattered.select(*facts.columns, salt.alias("_salt"))
         every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
         repeated = with_heat(self.rows).select(*self.rows.columns, every_salt.alias("_salt"))

@@ -1,7 +1,7 @@
 """Window functions over groups of any size.
 
-A plain window sorts each group in one task. Here the rows are cut into contiguous slices of their sort order,
-windows run inside a slice, and groups that cross a cut are completed from one summary row per slice.
+A plain window sorts each group in one task. Here a group that is too large for that is cut into contiguous slices
+of its sort order. Windows run inside a slice, and are completed from one summary row of each other slice.
 """
 
 import math
@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from fangrid.functions.values import column
 from fangrid.settings import SLICE_ROWS
-from fangrid.sources.scratch import materialize, materialize_counted
+from fangrid.sources.scratch import materialize, materialize_counted, materialize_measured
 
 SLICE = "_slice"
 GROUP = "_group"
 SUMMARY = "_summary"
 CARRY = "_carry"
 
+# The slice number of rows whose group is not cut.
+WHOLE = -1
+
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -32,17 +35,28 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    slices: int
+    has_cuts: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        rows, count = materialize_counted(df.withColumn(SLICE, F.lit(0)))
-        slices = math.ceil(count / SLICE_ROWS.get(df.sparkSession))
-        if slices > 1:
-            # Range boundaries come from a sample, so they are stored for all later readers to agree on.
-            ranges = rows.repartitionByRange(slices, *keys, *order)
-            rows = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-        return cls(rows, keys, order, slices)
+        limit = SLICE_ROWS.get(df.sparkSession)
+        rows, count = materialize_counted(df.withColumn(SLICE, F.lit(WHOLE)))
+        if count <= limit:
+            return cls(rows, keys, order)
+
+        hashed = rows.withColumn(GROUP, F.xxhash64(SLICE, *keys))
+        sizes = hashed.groupBy(GROUP).count()
+        large, measured = materialize_measured(sizes.where(F.col("count") > limit), rows=F.sum("count"))
+        if not measured["rows"]:
+            return cls(rows, keys, order)
+
+        # At most one hash per `limit` rows. A small group that shares the hash of a large one is merely cut too.
+        large = F.broadcast(large)
+        slices = max(math.ceil(measured["rows"] / limit), df.sparkSession.sparkContext.defaultParallelism)
+        ranges = hashed.join(large, GROUP, "semi").drop(GROUP).repartitionByRange(slices, *keys, *order)
+        # Range boundaries come from a sample, so they are stored for all later readers to agree on.
+        cut = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+        return cls(cut.unionByName(hashed.join(large, GROUP, "anti").drop(GROUP)), keys, order, has_cuts=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -79,10 +93,10 @@ class OrderedGroups:
 
     def _add(self, name: str, result: Column, summary: Column, carry: Column) -> "OrderedGroups":
         """`summary` condenses a group's rows in one slice; `carry` is what a slice needs from the others."""
-        if self.slices > 1:
+        if self.has_cuts:
             # Null keys are equal inside a struct, as they are in a window.
             grouped = self.sliced.withColumn(GROUP, F.struct(F.lit(0).alias("_any"), *self.keys))
-            summaries = grouped.groupBy(GROUP, SLICE).agg(summary.alias(SUMMARY))
+            summaries = grouped.where(F.col(SLICE) != WHOLE).groupBy(GROUP, SLICE).agg(summary.alias(SUMMARY))
             carries = summaries.select(GROUP, SLICE, carry.alias(CARRY)).where(F.col(CARRY).isNotNull())
             rows = grouped.join(materialize(carries), [GROUP, SLICE], "left")
         else:

@@ -6,12 +6,13 @@ expressions over its rows:
     histogram(games, ["genre"], "price").groupBy("genre").agg(lower_median("price"), mean("price"))
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fangrid.operators.ordered import OrderedGroups
+from fangrid.settings import SLICE_ROWS
 
 # Merging many partial sketches adds error, so this is four times what a rank error of n / 10,000 needs.
 SKETCH_ACCURACY = 40_000
@@ -76,3 +77,12 @@ def mean_rank() -> Column:
 def sketched_median(value: Column | str) -> Column:
     """Aggregate over plain rows, in bounded memory: an input value within n / 10,000 positions of the median."""
     return F.percentile_approx(value, 0.5, SKETCH_ACCURACY)
+
+
+def single_pass_median(stored: DataFrame, exact: bool) -> Callable[[str], Column] | None:
+    """A median aggregate over plain rows, if one will do: the sketch, or an exact one for rows that fit one task."""
+    if not exact:
+        return sketched_median
+    if stored.count() <= SLICE_ROWS.get(stored.sparkSession):
+        return lambda value: F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}`)")
+    return None

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fangrid.functions.values import ratio, to_number
+from fangrid.functions.values import flag, ratio, to_number
 from fangrid.functions.works import is_long, tag_tokens
 from fangrid.operators import quantiles
 from fangrid.operators.baskets import gather
@@ -48,10 +48,9 @@ def fandom_totals(works: DataFrame, fandoms: LookupTable) -> DataFrame:
     """Counts and sums per fandom name, from `named_fandoms`. Those of different works simply add up."""
     lengths = works.select(to_number("word_count").alias("words"), "tags")
     tokens = lengths.select("words", F.explode(tag_tokens()).alias("fandom_id"))
-    per_tag = fandoms.aggregate(
-        tokens, [], F.count("*").alias("uses"), F.sum("words").alias("words"), F.count("words").alias("measured")
-    )
-    return per_tag.groupBy("fandom_name").agg(
+    words = F.col("words")
+    parts = fandoms.partial_sums(tokens, [], uses=F.lit(1), words=words, measured=flag(words.isNotNull()))
+    return parts.groupBy("fandom_name").agg(
         F.sum("uses").alias("fic_count"),
         F.sum("words").alias("total_words"),
         F.sum("measured").alias("measured_count"),
@@ -79,7 +78,7 @@ def top_fandoms(fandoms: DataFrame, k: int = 20) -> DataFrame:
 
 def works_per_tag(works: DataFrame, fandoms: LookupTable) -> DataFrame:
     """The `work_count` of each fandom tag in use, each work once."""
-    return fandoms.aggregate(held_tags(works), [], F.count("*").alias("work_count"))
+    return fandoms.sums(held_tags(works), ["fandom_id"], work_count=F.lit(1))
 
 
 def fandom_profile(works: DataFrame, fandom_tags: DataFrame) -> DataFrame:

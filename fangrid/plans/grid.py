@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fangrid.functions.games import TOP_RATED_ABOVE, grid_cell, is_paid, is_top_rated, paid_revenue
 from fangrid.functions.values import flag, ratio
 from fangrid.operators import quantiles
+from fangrid.parallel import one_task_per_slot
 from fangrid.plans.cleaning import GAME_COLUMNS
 from fangrid.plans.fandoms import FANDOM_COLUMNS
 from fangrid.plans.linking import link_main_titles, link_titles
@@ -91,9 +92,9 @@ def engagement_medians(matched: DataFrame) -> DataFrame:
 
 def median_cutoffs(matched: DataFrame, exact: bool = True) -> dict[str, float | None]:
     """The three medians by ratio name. Sketched ones take a single pass and no shuffle of the games."""
-    if exact:
-        return dict(engagement_medians(matched).select("metric", "median_value").collect())
-    return matched.select([quantiles.sketched_median(name).alias(name) for name in RATIOS]).first().asDict()
+    if median := quantiles.single_pass_median(matched, exact):
+        return one_task_per_slot(matched).select([median(name).alias(name) for name in RATIOS]).first().asDict()
+    return dict(engagement_medians(matched).select("metric", "median_value").collect())
 
 
 def vote(
@@ -142,11 +143,12 @@ def bucket_counts(analysis: DataFrame) -> DataFrame:
 
 
 def _cell_statistics(games: DataFrame, value: str, label: str, exact: bool) -> DataFrame:
-    if exact:
+    if plain_median := quantiles.single_pass_median(games, exact):
+        rows = one_task_per_slot(games)
+        mean, median, count = F.avg(value), plain_median(value), F.count("*")
+    else:
         rows = quantiles.histogram(games, [CELL], value)
         mean, median, count = quantiles.mean(value), quantiles.lower_median(value), F.sum("rows")
-    else:
-        rows, mean, median, count = games, F.avg(value), quantiles.sketched_median(value), F.count("*")
     statistics = {"min": F.min(value), "max": F.max(value), "avg": mean, "median": median}
     named = (statistic.alias(f"{name}_{label}") for name, statistic in statistics.items())
     return _in_cell_order(rows.groupBy(CELL).agg(*named, count.alias("group_count")))

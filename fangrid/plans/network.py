@@ -8,7 +8,8 @@ from fangrid.operators.communities import communities
 from fangrid.operators.graph import nearest_sources
 from fangrid.operators.lookup import lookup
 from fangrid.operators.pagerank import pagerank
-from fangrid.plans.fandoms import fandom_lookup, gather_tags
+from fangrid.parallel import side_by_side
+from fangrid.plans.fandoms import fandom_lookup, fandom_stats, gather_tags
 from fangrid.plans.linking import link_titles
 from fangrid.sources.scratch import materialize
 
@@ -33,13 +34,21 @@ def crossovers(baskets: Baskets) -> DataFrame:
 
 def influence(baskets: Baskets) -> DataFrame:
     """The number of neighbors and the PageRank of each fandom that shares any work with another."""
-    return baskets.partner_counts().join(pagerank(baskets), "item").toDF("fandom_id", "neighbor_count", "score")
+    neighbors, scores = side_by_side(
+        baskets.members.sparkSession, lambda: materialize(baskets.partner_counts()), lambda: pagerank(baskets)
+    )
+    return neighbors.join(scores, "item").toDF("fandom_id", "neighbor_count", "score")
 
 
-def crossover_reach(baskets: Baskets, games: DataFrame, fandoms: DataFrame, fandom_tags: DataFrame) -> DataFrame:
+def crossover_reach(games: DataFrame, works: DataFrame, fandom_tags: DataFrame) -> DataFrame:
     """Each fandom's nearest fandom of a catalog game, through chains of connected fandoms."""
-    names = link_titles(games, fandoms, drop_empty_keys=True).select(F.col("fandom_name").alias("name")).distinct()
-    sources = lookup(fandom_tags.select(F.col("id").alias("node"), "name"), names, "name", "semi")
+
+    def game_fandoms() -> DataFrame:
+        linked = link_titles(games, fandom_stats(works, fandom_tags), drop_empty_keys=True)
+        names = linked.select(F.col("fandom_name").alias("name")).distinct()
+        return lookup(fandom_tags.select(F.col("id").alias("node"), "name"), names, "name", "semi")
+
+    baskets, sources = side_by_side(works.sparkSession, lambda: fandom_baskets(works, fandom_tags), game_fandoms)
     return nearest_sources(baskets.pairs(MIN_SHARED_WORKS), sources).toDF("fandom_id", "hops", "nearest_fandom_id")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fangrid.functions import json_text
 from fangrid.functions.values import DIGITS
+from fangrid.operators.lookup import lookup
 from fangrid.operators.ordered import OrderedGroups
 from fangrid.operators.picking import first_per_key
 from fangrid.sources.schemas import CATALOG_PAGES, require_columns
@@ -37,6 +38,20 @@ def failed_pages(responses: DataFrame) -> DataFrame:
     return page_attempts(responses).where(F.col("used_attempt").isNull()).select("page", "attempts")
 
 
+def failure_report(responses: DataFrame) -> DataFrame:
+    """Each failed response with a `reason`, and whether another attempt `recovered` its page."""
+    first_character = F.regexp_extract("payload", r"\S", 0)
+    reason = (
+        F.when(F.coalesce(first_character, F.lit("")) == "", "empty")
+        .when(first_character == "<", "markup")
+        .when(first_character == "{", "broken_object")
+        .otherwise("not_an_object")
+    )
+    failures = failed_responses(responses).select("page", "attempt", "fetched_at", reason.alias("reason"))
+    outcomes = page_attempts(responses).select("page", F.col("used_attempt").isNotNull().alias("recovered"))
+    return lookup(failures, outcomes, "page")
+
+
 def used_responses(responses: DataFrame) -> DataFrame:
     """Each page's first valid response."""
     used = page_attempts(responses).select("page", F.col("used_attempt").alias("attempt"))

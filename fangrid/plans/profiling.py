@@ -9,7 +9,7 @@ from fangrid.functions.values import ratio, to_number
 from fangrid.functions.works import LONG_WORK_ABOVE
 from fangrid.operators import quantiles
 from fangrid.operators.picking import top_per_group
-from fangrid.plans.cleaning import GAME_COLUMNS
+from fangrid.plans.cleaning import GAME_COLUMNS, flag_games, flag_works
 from fangrid.sources.literals import labelled, with_every_label
 from fangrid.sources.schemas import GAME_ANALYTICS
 from fangrid.sources.scratch import materialize_measured
@@ -100,6 +100,12 @@ def cleaned_archive(works: DataFrame, tags: DataFrame, raw_works: DataFrame, raw
     return _commonest_first(of_works.unionByName(compare("tags_cleaned", tags, raw_tags, ["canonical"])))
 
 
+def flag_frequencies(games: DataFrame, works: DataFrame) -> DataFrame:
+    """How many cleaned games are top rated or not, and how many cleaned works are long or not."""
+    of_games = _frequencies("games_cleaned", flag_games(games), ["is_top_rated"])
+    return _commonest_first(of_games.unionByName(_frequencies("works_cleaned", flag_works(works), ["is_long_fic"])))
+
+
 def _lengths(works: DataFrame) -> DataFrame:
     return works.select(to_number("word_count").alias("word_count"))
 

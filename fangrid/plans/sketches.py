@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fangrid.functions.works import distinct_tags
 from fangrid.operators.quantiles import SKETCH_ACCURACY, sketched_median
+from fangrid.parallel import one_task_per_slot
 from fangrid.plans.cleaning import dated_works, typed_works
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -28,12 +29,12 @@ def approximate_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     )
-    return df.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return one_task_per_slot(df).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def word_count_quantiles(works: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Sketched quantiles of the works' lengths, over all works and per language, from one scan."""
-    lengths = typed_works(works).where(F.col("word_count").isNotNull())
+    lengths = typed_works(one_task_per_slot(works)).where(F.col("word_count").isNotNull())
     groups = lengths.rollup("language_clean").agg(
         F.when(F.grouping("language_clean") == 1, "all").otherwise("language").alias("scope"),
         F.count("*").alias("value_count"),
@@ -46,7 +47,7 @@ def word_count_quantiles(works: DataFrame, percents: Sequence[int] = (25, 50, 75
 
 def yearly_tag_summaries(works: DataFrame) -> DataFrame:
     """Each year's number of works and a mergeable HyperLogLog `sketch` of their tags."""
-    years = dated_works(works).select(F.year("created_on").alias("creation_year"), "tags")
+    years = dated_works(one_task_per_slot(works)).select(F.year("created_on").alias("creation_year"), "tags")
     tokens = years.select("creation_year", F.posexplode_outer(distinct_tags()).alias("at", "token"))
     return tokens.groupBy("creation_year").agg(
         F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("work_count"),
@@ -83,7 +84,7 @@ def frequent_tags(works: DataFrame, min_share: float = 0.01, error_share: float
     if counters <= MAX_COUNTERS:
         most_listed = math.ceil(tokens_per_work / (listed_share - error_share))
         top = F.call_function("approx_top_k", F.col("tag_id"), F.lit(most_listed), F.lit(counters))
-        counts = tokens.agg(top.alias("top")).select(F.inline("top"))
+        counts = one_task_per_slot(tokens).agg(top.alias("top")).select(F.inline("top"))
     else:
         counts = tokens.groupBy("tag_id").count()
     return counts.toDF("tag_id", "estimated_works").where(F.col("estimated_works") >= listed_share * work_count)

@@ -81,7 +81,7 @@ def association_rules(
     work_count = works.count()
     needed = max(min_works, math.ceil(min_support * work_count))
     eligible = LookupTable(raw_tags.where(F.col("type").isin("Fandom", *STORY_TAG_TYPES)).select("id"), "id")
-    uses = eligible.aggregate(held_tags(works, name="id"), [], F.count("*").alias("uses"))
+    uses = eligible.sums(held_tags(works, name="id"), ["id"], uses=F.lit(1))
     common = LookupTable(uses.where(F.col("uses") >= needed).select("id"), "id")
     baskets = gather_tags(works, common).select(F.sort_array("matches.id").alias("items"), "weight")
     itemsets = frequent_itemsets(baskets, needed)

@@ -20,11 +20,11 @@ MAX_SPELL_GAP_DAYS = 30
 def monthly_activity(works: DataFrame, fandom_tags: DataFrame) -> DataFrame:
     """Each fandom's works and words per month, with the calendar month before and the running total."""
     months = dated_works(works).withColumn("month_start", F.trunc("created_on", "month"))
-    counts = fandom_lookup(fandom_tags).aggregate(
+    counts = fandom_lookup(fandom_tags).sums(
         held_tags(months, ["month_start", "word_count"]),
-        ["month_start"],
-        F.count("*").alias("work_count"),
-        F.sum("word_count").alias("total_words"),
+        ["fandom_id", "month_start"],
+        work_count=F.lit(1),
+        total_words=F.col("word_count"),
     )
     history = Window.partitionBy("fandom_id").orderBy("month_start")
     follows_directly = F.add_months(F.lag("month_start").over(history), 1) == F.col("month_start")
@@ -38,15 +38,17 @@ def monthly_activity(works: DataFrame, fandom_tags: DataFrame) -> DataFrame:
 def top_fandoms_per_year(works: DataFrame, fandom_tags: DataFrame, k: int = 20) -> DataFrame:
     """Each year's `k` leading fandoms, with their share of its works and their place the year before."""
     years = dated_works(works).withColumn("creation_year", F.year("created_on"))
-    counts = fandom_lookup(fandom_tags, F.col("name").alias("fandom_name")).aggregate(
-        held_tags(years, ["creation_year"]), ["creation_year"], F.count("*").alias("work_count")
-    )
-    ordered = OrderedGroups.of(counts.withColumn("rank", -F.col("work_count")), ["creation_year"], ["rank", "fandom_id"])
+    held = held_tags(years, ["creation_year"])
+    counts = fandom_lookup(fandom_tags).sums(held, ["fandom_id", "creation_year"], work_count=F.lit(1))
+    ranked = counts.withColumn("rank", -F.col("work_count"))
+    ordered = OrderedGroups.of(ranked, ["creation_year"], ["rank", "fandom_id"])
     places = ordered.running_sum("place", F.lit(1)).rows.withColumn("place", F.col("place").cast("int"))
     year_before = Window.partitionBy("fandom_id").orderBy("creation_year").rangeBetween(-1, -1)
     leaders = places.withColumn("previous_place", F.max("place").over(year_before)).where(F.col("place") <= k)
     one_row_per_year = years.groupBy("creation_year").agg(F.count("*").alias("year_works"))
-    return leaders.join(F.broadcast(one_row_per_year), "creation_year").select(
+    k_rows_per_year = leaders.join(F.broadcast(one_row_per_year), "creation_year")
+    names = fandom_tags.select(F.col("id").alias("fandom_id"), F.col("name").alias("fandom_name"))
+    return names.join(F.broadcast(k_rows_per_year), "fandom_id").select(
         "creation_year",
         "place",
         "fandom_id",
@@ -92,8 +94,8 @@ def activity_forecast(works: DataFrame, fandom_tags: DataFrame, months: int = FO
     dated = dated_works(works).withColumn("month", F.year("created_on") * 12 + F.month("created_on"))
     latest = dated.agg(F.max("month")).first()[0] or 0
     recent = dated.withColumn("month", F.col("month") - (latest - months)).where(F.col("month") >= 1)
-    sums = fandom_lookup(fandom_tags).aggregate(
-        held_tags(recent, ["month"]), [], F.count("*").alias("recent_works"), F.sum("month").alias("month_sum")
+    sums = fandom_lookup(fandom_tags).sums(
+        held_tags(recent, ["month"]), ["fandom_id"], recent_works=F.lit(1), month_sum=F.col("month")
     )
     works_seen = F.col("recent_works")
     tilt = 2 * F.col("month_sum") - (months + 1) * works_seen

@@ -36,6 +36,12 @@ def word_count_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.word_count_by_bucket(Dataset(spark, data_dir).analysis)
 
 
+def main_title_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid report when sequels also match their series and empty keys match nothing; each match counts."""
+    data = Dataset(spark, data_dir)
+    return grid.grid_report(grid.joined_analysis(data.games, data.fandoms, by_main_title=True))
+
+
 def engagement_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three cut-offs behind the engagement vote, and how many games lie above and on each."""
     data = Dataset(spark, data_dir)
@@ -68,7 +74,7 @@ def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_lengths_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan-work length per grid cell over the works themselves, instead of as a mean of means."""
     data = Dataset(spark, data_dir)
-    return breakdowns.work_lengths_by_bucket(data.analysis, data.works, data.fandom_tags)
+    return breakdowns.work_lengths_by_bucket(data.analysis, data.spread_works, data.fandom_tags)
 
 
 def fan_volume_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def work_fandom_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def fandom_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fandom's lifetime, languages, completion rate and exact word-count quantiles."""
     data = Dataset(spark, data_dir)
-    return fandoms.fandom_profile(data.works, data.fandom_tags)
+    return fandoms.fandom_profile(data.spread_works, data.fandom_tags)
 
 
 def fandom_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +56,19 @@ def works_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def fandom_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The characters, relationships and free tags that each fandom's writers use most."""
     data = Dataset(spark, data_dir)
-    return tagging.fandom_top_tags(data.works, data.raw_tags)
+    return tagging.fandom_top_tags(data.spread_works, data.raw_tags)
 
 
 def tag_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules that tell which tag tends to come with which others."""
     data = Dataset(spark, data_dir)
-    return tagging.association_rules(data.works, data.raw_tags)
+    return tagging.association_rules(data.spread_works, data.raw_tags)
 
 
 def similar_fandoms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fandom tags that probably mean the same thing, because their works feature the same characters."""
     data = Dataset(spark, data_dir)
-    return tagging.similar_fandoms(data.works, data.raw_tags)
+    return tagging.similar_fandoms(data.spread_works, data.raw_tags)
 
 
 def resolve_tag_mergers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +79,4 @@ def resolve_tag_mergers(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_fandom_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works per fandom after folding synonym tags into their final tag."""
     data = Dataset(spark, data_dir)
-    return synonyms.canonical_fandom_stats(data.works, data.raw_tags)
+    return synonyms.canonical_fandom_stats(data.spread_works, data.raw_tags)

@@ -19,7 +19,7 @@ def fandom_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def crossover_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fandom's nearest game fandom through chains of crossovers."""
     data = Dataset(spark, data_dir)
-    return network.crossover_reach(data.fandom_baskets, data.games, data.fandoms, data.fandom_tags)
+    return network.crossover_reach(data.games, data.spread_works, data.fandom_tags)
 
 
 def fandom_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fangrid.jobs.inputs import read_table
 from fangrid.operators.baskets import Baskets
+from fangrid.parallel import spread
 from fangrid.plans import cleaning, fandoms, grid, network
 from fangrid.sources.schemas import GAME_ANALYTICS, TABLES
 from fangrid.streaming.base import read_stream
@@ -47,6 +48,11 @@ class Dataset:
     def works(self) -> DataFrame:
         return cleaning.clean_works(self.raw_works)
 
+    @cached_property
+    def spread_works(self) -> DataFrame:
+        """The cleaned works, for queries that do much with each."""
+        return spread(self.works)
+
     @cached_property
     def fandom_tags(self) -> DataFrame:
         return cleaning.clean_tags(self.raw_tags)
@@ -61,4 +67,4 @@ class Dataset:
 
     @cached_property
     def fandom_baskets(self) -> Baskets:
-        return network.fandom_baskets(self.works, self.fandom_tags)
+        return network.fandom_baskets(self.spread_works, self.fandom_tags)

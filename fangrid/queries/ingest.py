@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fangrid.jobs import ingest
+from fangrid.parallel import spread
 from fangrid.plans import lines, pages
 from fangrid.queries.dataset import Dataset
 from fangrid.sources.scratch import new_path
@@ -18,6 +19,11 @@ def ingest_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.page_counts(pages.parse_responses(Dataset(spark, data_dir).table("catalog_pages")))
 
 
+def ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each failed API response failed, and whether its page still has to be fetched again."""
+    return pages.failure_report(pages.parse_responses(Dataset(spark, data_dir).table("catalog_pages")))
+
+
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games that a new scrape adds, lacks, renames, reprices or moves to another owners range."""
     data = Dataset(spark, data_dir)
@@ -31,13 +37,13 @@ def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A JSON Lines scrape as typed games, with broken lines marked and quarantined."""
-    landed = Dataset(spark, data_dir).table("game_lines")
+    landed = spread(Dataset(spark, data_dir).table("game_lines"))
     return ingest.load_game_lines(landed, new_path(spark, "games")).drop("file_name")
 
 
 def infer_game_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types found in a JSON Lines scrape, in the order of an export."""
-    return lines.infer_schema(Dataset(spark, data_dir).table("game_lines"))
+    return lines.infer_schema(spread(Dataset(spark, data_dir).table("game_lines")))
 
 
 def load_work_lines(spark: SparkSession, data_dir: str) -> DataFrame:

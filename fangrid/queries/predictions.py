@@ -14,7 +14,7 @@ def top_rated_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_work_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work's chance of being long, from its tags, language and completion."""
-    return long_works.long_work_probabilities(Dataset(spark, data_dir).works)
+    return long_works.long_work_probabilities(Dataset(spark, data_dir).spread_works)
 
 
 def game_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +25,13 @@ def game_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_fandom(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fandom for works that name none, learned from the characters and relationships of works that do."""
     data = Dataset(spark, data_dir)
-    return suggestions.suggest_fandoms(data.works, data.raw_tags)
+    return suggestions.suggest_fandoms(data.spread_works, data.raw_tags)
 
 
 def tag_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fandom's mix of the story themes learned from free tags."""
     data = Dataset(spark, data_dir)
-    return themes.fandom_themes(data.works, data.raw_tags)
+    return themes.fandom_themes(data.spread_works, data.raw_tags)
 
 
 def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

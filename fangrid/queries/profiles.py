@@ -48,6 +48,12 @@ def profile_word_count_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.word_count_modes(Dataset(spark, data_dir).works)
 
 
+def profile_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the top-rated flag divides the games, and the long-work flag the works."""
+    data = Dataset(spark, data_dir)
+    return profiling.flag_frequencies(data.games, data.works)
+
+
 def approx_game_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sketched median of each numeric column of the cleaned catalog."""
     return sketches.approximate_medians(Dataset(spark, data_dir).games, profiling.NUMERIC_GAME_COLUMNS)

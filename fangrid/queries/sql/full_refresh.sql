@@ -3,11 +3,6 @@ WITH records AS (
 ),
 games_raw AS (
     SELECT * FROM {{typed_game_records}} QUALIFY row_number() OVER (PARTITION BY appid ORDER BY page, entry_no) = 1
-)
-SELECT rating_engagement_combo, count(*) AS game_count, count(*) FILTER (price_usd > 0) AS paid_count,
-    avg(estimated_revenue) FILTER (price_usd > 0) AS avg_estimated_revenue,
-    quantile_disc(estimated_revenue, 0.5) FILTER (price_usd > 0) AS median_estimated_revenue,
-    avg(avg_word_count) AS avg_word_count_per_game, quantile_disc(avg_word_count, 0.5) AS median_word_count_per_game
-FROM {{joined_analysis}}
-GROUP BY 1
-ORDER BY 1
+),
+placed AS {{joined_analysis}}
+SELECT * FROM {{grid_report}}

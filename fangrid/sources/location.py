@@ -33,13 +33,17 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
 
+    def entry_count(self) -> int:
+        return len(self._fs.listStatus(self._hadoop_path))
+
     def signature(self) -> list[int] | None:
-        """File count, size and modification time, which change when the content is rewritten."""
+        """File count, size and time of writing. Object stores keep no time for folders, so Spark's marker's is used."""
         if not self.exists():
             return None
         summary = self._fs.getContentSummary(self._hadoop_path)
-        modified = self._fs.getFileStatus(self._hadoop_path).getModificationTime()
-        return [summary.getFileCount(), summary.getLength(), modified]
+        dated = self / "_SUCCESS" if self.is_folder() else self
+        written = self._fs.getFileStatus(dated._hadoop_path).getModificationTime() if dated.exists() else 0
+        return [summary.getFileCount(), summary.getLength(), written]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)

@@ -40,11 +40,14 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` now and return the stored rows."""
-    path = new_path(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, new_path(df.sparkSession, "step"))
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -53,9 +56,10 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     An `Observation` would save this second look, but in Spark 4.1 it leaves the session unable to apply MLlib's
     logistic models.
     """
-    stored = materialize(df)
+    path = new_path(df.sparkSession, "step")
+    stored = _store(df, path)
     # What one task has written, one task can measure, without a shuffle.
-    rows = stored.coalesce(1) if len(stored.inputFiles()) == 1 else stored
+    rows = stored.coalesce(1) if Location(df.sparkSession, path).entry_count() == 1 else stored
     return stored, rows.agg(*(value.alias(name) for name, value in measures.items())).collect()[0].asDict()
 
 

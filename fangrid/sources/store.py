@@ -11,6 +11,7 @@ before it, and so on, which keeps the folders to read few. Nothing is ever delet
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fangrid.parallel import side_by_side
 from fangrid.sources.literals import constant_rows
 from fangrid.sources.location import Location
 
@@ -47,9 +49,13 @@ class Table:
     partition_by: tuple[str, ...] = ()
     compact: bool = True
 
+    @cached_property
+    def struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return self.struct.fieldNames()
 
 
 class Commit(NamedTuple):
@@ -110,10 +116,12 @@ class TableStore:
         if any(commit.label == label for commit in earlier):
             return False
         commit = Commit(len(earlier) + 1, uuid.uuid4().hex, label)
+        writes = []
         for table in self.tables:
             absorbed = self._folders(table, earlier, after=commit.number - commit.span) if table.compact else []
             if table in changes or absorbed:
-                self._write(table, commit, changes.get(table), absorbed)
+                writes.append(partial(self._write, table, commit, changes.get(table), absorbed))
+        side_by_side(self.spark, *writes)
         (self.root / "_commits" / commit.marker).write_text("")
         return True
 
@@ -121,7 +129,7 @@ class TableStore:
         rows = self._scan(table, absorbed) if change is None else change.select(table.columns)
         if change is not None and absorbed:
             rows = rows.unionByName(self._scan(table, absorbed))
-        rows = table.fold(rows).to(StructType.fromDDL(table.schema))
+        rows = table.fold(rows).select([F.col(field.name).cast(field.dataType) for field in table.struct])
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root.path}/{table.name}/{commit.folder}")
 
     def _folders(self, table: Table, commits: list[Commit], after: int = 0) -> list[str]:

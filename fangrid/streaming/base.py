@@ -33,6 +33,9 @@ def latest_batch_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
 class StreamJob(ABC):
     """A stream whose output and checkpoint both live under `path`, so that it resumes where it stopped."""
 
+    # The tables whose streams `start` takes, in order.
+    SOURCES: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path

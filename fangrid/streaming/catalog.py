@@ -19,6 +19,7 @@ from fangrid.streaming.base import StoredStreamJob, latest_batch_by
 class CatalogStream(StoredStreamJob):
     """The first record of each game. Every valid attempt counts, and a late lower page replaces a stored record."""
 
+    SOURCES = ("catalog_pages",)
     GAMES = Table(
         "games",
         "appid string, page bigint, attempt int, entry_no int, name string, owners string, price string",
@@ -60,6 +61,7 @@ class WeeklyPlayersStream(StoredStreamJob):
     batch is checked only against the weeks it touches.
     """
 
+    SOURCES = ("game_snapshots",)
     SEEN = Table("seen", "appid bigint, fetched_at timestamp_ntz, week_start date", partition_by=("week_start",))
     WEEKS = Table(
         "weeks",
@@ -74,8 +76,9 @@ class WeeklyPlayersStream(StoredStreamJob):
         return snapshots.select(*SNAPSHOT_KEY, monday.alias("week_start"), "ccu", cents_to_usd("price").alias("price"))
 
     def _changes(self, batch: DataFrame, batch_id: int) -> Mapping[Table, DataFrame]:
-        arrived, touched = materialize_measured(batch.distinct(), weeks=F.collect_set("week_start"))
-        seen = self.store.read(self.SEEN).where(F.col("week_start").isin(list(touched["weeks"])))
+        week = F.unix_date("week_start")
+        arrived, touched = materialize_measured(batch.distinct(), weeks=F.collect_set(week))
+        seen = self.store.read(self.SEEN).where(week.isin(list(touched["weeks"])))
         new = arrived.join(seen, SNAPSHOT_KEY, "anti")
         one_snapshot_each = {
             "snapshot_count": F.lit(1),
@@ -99,6 +102,7 @@ class RatingFlipsStream(StoredStreamJob):
     anew, and stored ones that a late snapshot has made untrue are withdrawn.
     """
 
+    SOURCES = ("game_snapshots",)
     RATINGS = Table("ratings", "appid bigint, fetched_at timestamp_ntz, rating double")
     FLIPS = Table(
         "flips",

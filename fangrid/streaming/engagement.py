@@ -28,6 +28,7 @@ class GameEngagementStream(StoredStreamJob):
     rewrites the ratios of the games that it scraped or whose title gained works, and of no others.
     """
 
+    SOURCES = ("game_snapshots", "works_raw")
     GAMES = Table(
         "games",
         "appid bigint, fetched_at timestamp_ntz, tag_norm string, average_forever bigint, median_forever bigint,"

@@ -21,6 +21,7 @@ class CleanWorksStream(StreamJob):
     The output is partitioned by `outcome`: `clean` is the table, `malformed` and `incomplete` the quarantine.
     """
 
+    SOURCES = ("work_lines",)
     CLEAN = "clean"
     TEXT_COLUMNS = [*WORK_COLUMNS, "file_name", "line", "outcome"]
 
@@ -46,6 +47,7 @@ class CleanWorksStream(StreamJob):
 class FandomStatsStream(StoredStreamJob):
     """Each fandom's works and mean length. Batches are stored as sums, so their order cannot matter."""
 
+    SOURCES = ("works_raw",)
     TOTALS = Table("totals", fandoms.TOTALS_SCHEMA, summed_by("fandom_name"))
     TABLES = (TOTALS,)
 
@@ -70,6 +72,7 @@ class DailyWorksStream(StoredStreamJob):
     a work from years ago still updates its own day.
     """
 
+    SOURCES = ("works_raw",)
     KEYS = ("creation_date", "language_clean")
     DAYS = Table(
         "days",
@@ -102,6 +105,7 @@ class FandomSpellsStream(StoredStreamJob):
     batches instead, so a late work can still bridge two of them.
     """
 
+    SOURCES = ("works_raw",)
     SPELLS = Table("spells", "fandom_id string, first_date date, last_date date, work_count bigint", merge_spells)
     TABLES = (SPELLS,)
 
@@ -114,7 +118,7 @@ class FandomSpellsStream(StoredStreamJob):
 
     def _changes(self, batch: DataFrame, batch_id: int) -> Mapping[Table, DataFrame]:
         held = fandoms.held_tags(batch, ["first_date"])
-        days = self._fandoms.aggregate(held, ["first_date"], F.count("*").alias("work_count"))
+        days = self._fandoms.sums(held, ["fandom_id", "first_date"], work_count=F.lit(1))
         return {self.SPELLS: days.withColumn("last_date", F.col("first_date"))}
 
     def read(self) -> DataFrame:

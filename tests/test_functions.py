@@ -96,6 +96,11 @@ def test_only_exactly_one_well_formed_object_parses(spark):
     assert [text for text, is_object in parsed.items() if is_object] == good
 
 
+def test_a_repeated_key_counts_once(spark):
+    text = '{"a": 1, "b": 2, "a": 3}'
+    assert evaluate(spark, F.map_values(json_text.parse_object("x")), [text]) == {text: ["1", "2"]}
+
+
 def test_setting_a_member_keeps_everything_else(spark):
     record = {"appid": None, 'k"\\': "'q\"\n😀", "nested": {"appid": 0, "'": [None, "{}", 1.5]}, "big": 10**30, "": True}
     text = json.dumps(record)

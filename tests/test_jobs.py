@@ -249,3 +249,17 @@ def test_other_commands(spark, datasets, run, capsys):
     assert "fic_count" in run("query top_fandoms", datasets["sf0.001"], options=["--rows", "3"])
     run("list")
     assert "revenue_by_bucket" in capsys.readouterr().out
+
+
+def test_stream_commands(spark, datasets, run):
+    def rows(query):
+        return f"rows={len(sql_rows(datasets['sf0.001'], query))}"
+
+    path = Dataset(spark, datasets["sf0.001"]).path
+    run("clean-tags", "tags.csv", "tags")
+    assert rows("stream_ingest_catalog") in run("stream-pages", path("catalog_pages"), "pages")
+    assert rows("stream_clean_works") in run("stream-lines", path("work_lines"), "lines")
+    assert rows("stream_fandom_spells") in run("stream-works", path("works_raw"), "tags", "works")
+    assert rows("stream_weekly_players") in run("stream-snapshots", path("game_snapshots"), "snapshots")
+    both = path("game_snapshots"), path("works_raw")
+    assert rows("stream_game_engagement") in run("stream-engagement", *both, "tags", "engagement")
