@@ -11,7 +11,7 @@ deleted from each. This costs the square of a string's length, whatever the othe
 Each string takes whichever is cheaper for it, judged by counting the targets that share its parts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fangrid.sources.scratch import materialize, materialize_measured
@@ -20,38 +20,66 @@ MAX_EDITS = 2
 PARTS = MAX_EDITS + 1
 
 # Deletion variants are shuffled and sorted; one costs about as much as this many direct comparisons.
-COMPARISONS_PER_VARIANT = 8
-COMPARISONS_PER_TASK = 20_000_000
+COMPARISONS_PER_VARIANT = 30
+COMPARISONS_PER_SALT = 1_000_000
+COMPARISONS_PER_TASK = 100_000_000
 
 
 def within_two_edits(
     texts: DataFrame, targets: DataFrame, comparisons_per_variant: float = COMPARISONS_PER_VARIANT
 ) -> DataFrame:
     """Each `text` and `target` with a Levenshtein `distance` of at most 2. Both inputs hold distinct strings."""
-    parts = materialize(targets.select("target", F.explode(_target_parts()).alias("part")))
-    sharing = materialize(parts.groupBy("part").count())
-    candidates = _probe(texts).join(sharing, "part").groupBy("text").agg(F.sum("count").alias("candidates"))
+    sketched = targets.select("target", _bigrams("target").alias("target_bigrams"))
+    parts = materialize(sketched.withColumn("part", F.explode(_target_parts())))
+    sharing = materialize(parts.groupBy("part").agg(F.count("*").alias("candidates")))
+    probes = _probe(texts.select("text", _bigrams("text").alias("text_bigrams"))).join(sharing, "part")
+
     budget = comparisons_per_variant * F.pow(F.length("text"), 2) / 2
+    candidates = F.sum("candidates").over(Window.partitionBy("text"))
     planned, measured = materialize_measured(
-        candidates.withColumn("crowded", F.col("candidates") > budget),
+        probes.withColumns({"crowded": candidates > budget, "effort": F.least(budget / candidates, F.lit(1.0))}),
         crowded=F.count_if("crowded"),
-        work=F.sum(F.least("candidates", budget)),
+        work=F.sum(F.col("candidates") * F.col("effort")),
     )
     # The rows are few and the work per row is large, so the number of tasks follows the work.
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, int(measured["work"] or 0) // COMPARISONS_PER_TASK)
 
-    pairs = _probe(planned.where(~F.col("crowded")).repartition(tasks, "text")).join(parts, "part").drop("part")
+    pairs = _by_segments(planned.where(~F.col("crowded")), parts, tasks)
     if measured["crowded"]:
-        crowded = planned.where("crowded")
-        reachable = parts.join(materialize(_probe(crowded).select("part").distinct()), "part", "semi")
-        theirs = _variants(reachable.select("target").repartition(tasks, "target").distinct(), "target")
-        ours = _variants(crowded.repartition(tasks, "text"), "text")
-        # Size estimates ignore the expansion into variants, so a broadcast has to be ruled out.
-        pairs = pairs.unionByName(ours.join(theirs.hint("merge"), "variant").drop("variant"))
+        pairs = pairs.unionByName(_by_deletions(planned.where("crowded"), parts, tasks))
     compared = pairs.withColumn("distance", F.levenshtein("text", "target", MAX_EDITS))
     return compared.where(F.col("distance") >= 0).distinct()
 
 
+def _by_segments(probes: DataFrame, parts: DataFrame, tasks: int) -> DataFrame:
+    """Texts and targets that share a part. Each part is salted in proportion to the comparisons it causes."""
+    salts = materialize(probes.groupBy("part").agg(F.ceil(F.sum("candidates") / COMPARISONS_PER_SALT).alias("salts")))
+    ours = probes.join(salts, "part").withColumn("salt", F.pmod(F.xxhash64("text"), "salts") + 1)
+    theirs = parts.join(salts, "part").withColumn("salt", F.explode(F.sequence(F.lit(1), "salts")))
+    ours, theirs = (side.repartition(tasks, "part", "salt") for side in (ours, theirs))
+    # An edit destroys at most two bigrams, which rules out most pairs far faster than their distance would.
+    a, b = F.col("text_bigrams"), F.col("target_bigrams")
+    lost = F.greatest(F.bit_count(a.bitwiseAND(F.bitwise_not(b))), F.bit_count(b.bitwiseAND(F.bitwise_not(a))))
+    return ours.join(theirs.hint("merge"), ["part", "salt"]).where(lost <= 2 * MAX_EDITS).select("text", "target")
+
+
+def _by_deletions(probes: DataFrame, parts: DataFrame, tasks: int) -> DataFrame:
+    """Texts and targets that share a deletion variant. Only targets that share a part with some text can."""
+    reachable = parts.join(materialize(probes.select("part").distinct()), "part", "semi")
+    ours, theirs = (
+        _variants(side.select(string).repartition(tasks, string).distinct(), string)
+        for side, string in ((probes, "text"), (reachable, "target"))
+    )
+    # Size estimates ignore the expansion into variants, so a broadcast has to be ruled out.
+    return ours.join(theirs.hint("merge"), "variant").select("text", "target")
+
+
+def _bigrams(string: str) -> Column:
+    """The string's pairs of adjacent characters, each hashed to one of 64 bits."""
+    bit = f"shiftleft(1L, hash(substring({string}, at, 2)) & 63)"
+    return F.expr(f"aggregate(sequence(1, greatest(length({string}), 1)), 0L, (bits, at) -> bits | {bit})")
+
+
 def _part(string: str, target_length: Column, index: Column, shift: Column) -> Column:
     """A hash of the text found `shift` characters from where a target of that length has its `index`th part."""
     start, end = ((target_length * boundary / PARTS).cast("int") for boundary in (index, index + 1))
@@ -75,7 +103,7 @@ def _probe(texts: DataFrame) -> DataFrame:
         if abs(longer_by - shift) <= MAX_EDITS - index
     ]
     part = _part("text", F.length("text") - F.col("longer_by"), F.col("index"), F.col("shift"))
-    return texts.select("text", F.inline(F.array(*placements))).select("text", part.alias("part"))
+    return texts.select("*", F.inline(F.array(*placements))).select(*texts.columns, part.alias("part"))
 
 
 def _variants(strings: DataFrame, string: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, permutations, product
+from string import ascii_lowercase
 
 import duckdb
 import pytest
@@ -179,6 +180,13 @@ def test_a_hub_that_attracts_every_couple_takes_only_as_many_as_is_best(spark):
 @pytest.mark.parametrize("comparisons_per_variant", [0, 1, 1e9], ids=["deletions", "both", "segments"])
 def test_edit_join_misses_nothing(spark, rng, comparisons_per_variant):
     texts, targets = ({"".join(rng.choices("ab ", k=rng.randrange(11))) for _ in range(300)} for _ in range(2))
+    for _ in range(200):
+        title = "the " + "".join(rng.choices(ascii_lowercase, k=rng.randrange(30))) + " saga"
+        targets.add(title)
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(title) + 1)
+            title = title[:at] + rng.choice(["", "x", "7"]) + title[at + rng.randrange(2) :]
+        texts.add(title)
     expected = duckdb.connect().execute(
         "SELECT a, b, levenshtein(a, b) AS d FROM unnest($1) x(a), unnest($2) y(b) WHERE d <= 2",
         [list(texts), list(targets)],
