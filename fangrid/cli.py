@@ -15,7 +15,7 @@ from fangrid.jobs import analysis, appends, cleaning, ingest, inputs, refresh, u
 from fangrid.plans import grid, profiling
 from fangrid.queries import all_queries
 from fangrid.session import build_session
-from fangrid.sources.files import write_parquet
+from fangrid.sources.files import write_jsonl, write_parquet
 from fangrid.sources.schemas import GAME_SNAPSHOTS, TABLES, TAG_UPDATES
 from fangrid.streaming.base import StreamJob, read_stream
 from fangrid.streaming.catalog import CatalogStream, RatingFlipsStream, WeeklyPlayersStream
@@ -144,8 +144,9 @@ def upsert_tags(spark: SparkSession, raw_tags: str, updates: str, table: str, *,
 
 def add_works(spark: SparkSession, raw_works: str, tags: str, lines: str, output: str) -> None:
     """Add newly landed works files to the stored fandom statistics and the works table by year."""
+    fandom_tags = inputs.read_cleaned_tags(spark, tags)
     tables = {
-        "fandom_stats": appends.FandomStatsTable(spark, f"{output}/fandom_stats", inputs.read_cleaned_tags(spark, tags)),
+        "fandom_stats": appends.FandomStatsTable(spark, f"{output}/fandom_stats", fandom_tags),
         "works_by_year": appends.WorksByYearTable(spark, f"{output}/works_by_year"),
     }
     for name, table in tables.items():
@@ -202,10 +203,17 @@ def stream_engagement(
     _run_streams([job], every, game_snapshots=snapshots, works_raw=raw_works)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None, rows: int = 20) -> None:
-    """Run a named query over a folder of Parquet tables, show its first rows, and optionally write it."""
+def query(
+    spark: SparkSession, name: str, data_dir: str, *, output: str | None = None, as_jsonl: bool = False, rows: int = 20
+) -> None:
+    """Run a named query over a folder of Parquet tables and show its first rows, or write all to --output."""
     result = all_queries()[name](spark, data_dir)
-    report.preview(name, write_parquet(result, output) if output else result, rows)
+    if output is None:
+        report.preview(name, result, rows)
+    elif as_jsonl:
+        write_jsonl(result, output)
+    else:
+        write_parquet(result, output)
 
 
 COMMANDS = (

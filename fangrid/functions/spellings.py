@@ -5,7 +5,7 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fangrid.functions.titles import ASIDE
+from fangrid.functions.titles import without_asides
 
 GAME = "game"
 OTHER_MEDIUM = "other"
@@ -52,7 +52,7 @@ def with_spelling(df: DataFrame, title: str) -> DataFrame:
     folded = F.translate(F.lower(title), "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
     text, core, words, lead = map(F.col, ("_text", "_core", "_words", "_lead"))
     steps = (
-        df.withColumn("_text", F.regexp_replace(folded, ASIDE, ""))
+        df.withColumn("_text", without_asides(folded))
         .withColumn("_core", F.regexp_replace(F.substring_index(text, "|", -1), ADDITIONS, ""))
         .withColumns({"_words": _words(core), "_lead": _words(F.substring_index(core, ":", 1))})
     )

@@ -3,17 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An aside such as "(Video Game)", and a run of anything but lower-case ASCII letters and digits.
-ASIDE = r"\(.*?\)"
+# An aside such as "(Video Game)". An unclosed one is captured with the rest of its line, to be kept without
+# searching that line again from every further bracket.
+ASIDE = r"\(.*?\)|(\(.*)"
+
+# A run of anything but lower-case ASCII letters and digits.
 SEPARATORS = r"[^a-z0-9]+"
 
 # Keys that name no title: what is left of a non-Latin name, and the archive's stand-in for hidden names.
 MEANINGLESS_KEYS = ("", "withheld")
 
 
+def without_asides(text: Column) -> Column:
+    return F.regexp_replace(text, ASIDE, "$1")
+
+
 def title_key(title: Column | str) -> Column:
     """The title's lower-case ASCII words outside parentheses, joined by single spaces."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(title), ASIDE, ""), SEPARATORS, " "))
+    return F.trim(F.regexp_replace(without_asides(F.lower(title)), SEPARATORS, " "))
 
 
 def main_key(title: Column | str) -> Column:

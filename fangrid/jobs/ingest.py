@@ -21,7 +21,9 @@ def ingest_catalog(landed_pages: DataFrame, folder: str) -> DataFrame:
     """
     responses = pages.parse_responses(landed_pages)
     records, _ = side_by_side(
-        responses.sparkSession, lambda: _publish_records(responses, folder), lambda: _publish_failures(responses, folder)
+        responses.sparkSession,
+        lambda: _publish_records(responses, folder),
+        lambda: _publish_failures(responses, folder),
     )
     return records
 

@@ -19,7 +19,8 @@ FEATURE_BUCKETS = 2**16
 
 def long_work_probabilities(works: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """The chance of being long for every work with a valid date and length, learned from the earlier works."""
-    traits = F.array(F.concat_ws("=", F.lit("+language"), "language_clean"), F.concat_ws("=", F.lit("+"), "is_complete"))
+    # No tag holds a plus sign, so these terms cannot be mistaken for one.
+    traits = F.array(*(F.concat_ws("=", F.lit(f"+{name}"), name) for name in ("language_clean", "is_complete")))
     examples = dated_works(works).where(F.col("word_count").isNotNull())
     examples = examples.select(
         *("creation_date", "language", "complete", "tags"),

@@ -25,8 +25,8 @@ def game_segments(games: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
 
     points = points.withColumn("features", array_to_vector(F.array(*MEASURES)))
     clustered = KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points).transform(points)
-    means = clustered.groupBy("cluster").agg(F.min("appid").alias("first"), F.array(*map(F.avg, MEASURES)).alias("mean"))
-    segments = top_overall(means, ["first"], k)
+    mean = F.array(*map(F.avg, MEASURES)).alias("mean")
+    segments = top_overall(clustered.groupBy("cluster").agg(F.min("appid").alias("first"), mean), ["first"], k)
     squares = sum(F.pow(F.col(name) - F.col("mean")[at], 2) for at, name in enumerate(MEASURES))
     return clustered.join(F.broadcast(segments), "cluster").select(
         "appid", (F.col("place") - 1).alias("segment"), F.sqrt(squares).alias("distance")

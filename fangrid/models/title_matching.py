@@ -98,7 +98,8 @@ def _spell_out_initials(pairs: DataFrame) -> DataFrame:
     """Where one title is the other's initials, compare them as if spelt alike, and say so in `abbreviated`."""
     game, fandom = F.col("game"), F.col("fandom")
     either_way = (game["initials"] == fandom["core"]) | (game["core"] == fandom["initials"])
-    flagged = pairs.withColumn("abbreviated", either_way & (F.least(F.length("game.core"), F.length("fandom.core")) > 1))
+    several_letters = F.least(F.length("game.core"), F.length("fandom.core")) > 1
+    flagged = pairs.withColumn("abbreviated", either_way & several_letters)
     spelt_alike = game.withField("medium", fandom["medium"])
     return flagged.withColumn("fandom", F.when(F.col("abbreviated"), spelt_alike).otherwise(fandom))
 
@@ -107,7 +108,8 @@ def _features() -> list[Column]:
     game, fandom = F.col("game"), F.col("fandom")
 
     def closeness(form: str) -> Column:
-        return 1 - ratio(F.levenshtein(game[form], fandom[form]), F.greatest(F.length(game[form]), F.length(fandom[form])))
+        longer = F.greatest(F.length(game[form]), F.length(fandom[form]))
+        return 1 - ratio(F.levenshtein(game[form], fandom[form]), longer)
 
     shared_words = F.size(F.array_intersect(game["words"], fandom["words"]))
     features = [

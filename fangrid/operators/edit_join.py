@@ -76,8 +76,9 @@ def _by_deletions(probes: DataFrame, parts: DataFrame, tasks: int) -> DataFrame:
 
 def _bigrams(string: str) -> Column:
     """The string's pairs of adjacent characters, each hashed to one of 64 bits."""
-    bit = f"shiftleft(1L, hash(substring({string}, at, 2)) & 63)"
-    return F.expr(f"aggregate(sequence(1, greatest(length({string}), 1)), 0L, (bits, at) -> bits | {bit})")
+    characters, following = f"split({string}, '')", f"split(substring({string}, 2), '')"
+    bits = f"zip_with({characters}, {following}, (a, b) -> shiftleft(1L, hash(a, b) & 63))"
+    return F.expr(f"aggregate({bits}, 0L, (seen, bit) -> seen | bit)")
 
 
 def _part(string: str, target_length: Column, index: Column, shift: Column) -> Column:

@@ -20,20 +20,20 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     `members` has distinct rows of `owner` and `item`. Sets of fewer than `min_size` items are left out.
     """
     members = materialize(members.select("owner", "item"))
-    with_uses = lookup(members, members.groupBy("item").agg(F.count("*").alias("uses")), "item")
-    ordered = OrderedGroups.of(with_uses, ["owner"], ["uses", "item"])
+    ordered = OrderedGroups.of(lookup(members, _bundles(members), "item"), ["owner"], ["uses", "item"])
+    left = F.col("size") - F.col("position") + F.col("weight")
     ranked = materialize(
-        ordered.running_sum("position", F.lit(1))
-        .total("size", F.lit(1))
+        ordered.running_sum("position", "weight")
+        .total("size", "weight")
         .rows.where((F.col("size") >= min_size) & (F.col("uses") > 1))
-        .select("item", "owner", "size", (F.col("size") - F.col("position") + 1).alias("left"))
+        .select("item", "owner", "size", left.alias("left"), "weight")
     )
-    candidates = materialize(_candidates(ranked, threshold))
+    candidates = materialize(_candidates(ranked.drop("weight"), threshold))
     shared = (
-        candidates.join(ranked.select(F.col("owner").alias("small"), "item"), "small")
+        candidates.join(ranked.select(F.col("owner").alias("small"), "item", "weight"), "small")
         .join(ranked.select(F.col("owner").alias("large"), "item"), ["large", "item"])
         .groupBy("small", "large", "sizes")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("weight").alias("shared"))
     )
     union = F.col("sizes") - F.col("shared")
     return shared.where(F.col("shared") * threshold.denominator >= union * threshold.numerator).select(
@@ -44,6 +44,13 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
 
 
+def _bundles(members: DataFrame) -> DataFrame:
+    """Items with exactly the same owners are shared all or none, so one `item` of that `weight` stands for them."""
+    owners = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "owner")) for half in (0, 1))).alias("owners")
+    items = members.groupBy("item").agg(F.count("*").alias("uses"), owners)
+    return items.groupBy("uses", "owners").agg(F.min("item").alias("item"), F.count("*").alias("weight")).drop("owners")
+
+
 def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs that share an item with enough items `left`, from that one on, to reach the threshold."""
     p, q = threshold.numerator, threshold.denominator

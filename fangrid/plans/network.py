@@ -27,7 +27,8 @@ def crossovers(baskets: Baskets) -> DataFrame:
     """Connected fandoms, with how far their works overlap."""
     sizes = materialize(baskets.item_weights())
     pairs = materialize(baskets.pairs(MIN_SHARED_WORKS)).toDF("fandom_a", "fandom_b", "shared_works")
-    sized = pairs.join(sizes.toDF("fandom_a", "works_a"), "fandom_a").join(sizes.toDF("fandom_b", "works_b"), "fandom_b")
+    sizes_a, sizes_b = sizes.toDF("fandom_a", "works_a"), sizes.toDF("fandom_b", "works_b")
+    sized = pairs.join(sizes_a, "fandom_a").join(sizes_b, "fandom_b")
     jaccard = F.col("shared_works") / (F.col("works_a") + F.col("works_b") - F.col("shared_works"))
     return sized.select(*pairs.columns, "works_a", "works_b", jaccard.alias("jaccard"))
 

@@ -10,7 +10,7 @@ from fangrid.functions.works import LONG_WORK_ABOVE
 from fangrid.operators import quantiles
 from fangrid.operators.picking import top_per_group
 from fangrid.plans.cleaning import GAME_COLUMNS, flag_games, flag_works
-from fangrid.sources.literals import labelled, with_every_label
+from fangrid.sources.literals import with_every_label
 from fangrid.sources.schemas import GAME_ANALYTICS
 from fangrid.sources.scratch import materialize_measured
 

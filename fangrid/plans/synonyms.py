@@ -22,7 +22,8 @@ def _merger_links(raw_tags: DataFrame) -> DataFrame:
 def resolve_mergers(raw_tags: DataFrame) -> DataFrame:
     """Each tag's final tag and the moves to it; `status` is `resolved`, `dangling` or `cycle`."""
     links = _merger_links(raw_tags)
-    walks = follow_links(links.where("exists")).select(F.col("node").alias("id"), F.struct("root", "hops").alias("walk"))
+    walk = F.struct("root", "hops").alias("walk")
+    walks = follow_links(links.where("exists")).select(F.col("node").alias("id"), walk)
     stays = F.col("walk").isNull()
     ends = raw_tags.join(walks, "id", "left").select(
         "id",
@@ -37,7 +38,8 @@ def resolve_mergers(raw_tags: DataFrame) -> DataFrame:
 def fandom_roots(raw_tags: DataFrame) -> DataFrame:
     """Each fandom tag's `id`, `name` and final tag `root_id`. A tag whose chain loops is its own root."""
     walks = follow_links(_merger_links(raw_tags).where("exists")).withColumnRenamed("node", "id")
-    return clean_tags(raw_tags).join(walks, "id", "left").select("id", "name", F.coalesce("root", "id").alias("root_id"))
+    root_id = F.coalesce("root", "id").alias("root_id")
+    return clean_tags(raw_tags).join(walks, "id", "left").select("id", "name", root_id)
 
 
 def canonical_fandom_stats(works: DataFrame, raw_tags: DataFrame) -> DataFrame:

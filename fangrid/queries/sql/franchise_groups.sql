@@ -2,7 +2,8 @@ WITH RECURSIVE members AS MATERIALIZED (SELECT *, source || ':' || source_id AS
 links AS (
     SELECT member AS a, 'title key ' || title_key AS b FROM members WHERE title_key NOT IN ('', 'withheld')
     UNION ALL SELECT member, 'main key ' || main_key FROM members WHERE main_key NOT IN ('', 'withheld')
-    UNION ALL SELECT 'fandom:' || t.id, 'fandom:' || m.id FROM {{clean_tags}} t JOIN {{clean_tags}} m ON m.id = t.merger_id
+    UNION ALL SELECT 'fandom:' || t.id, 'fandom:' || m.id
+        FROM {{clean_tags}} t JOIN {{clean_tags}} m ON m.id = t.merger_id
 ),
 arcs AS MATERIALIZED (SELECT a, b FROM links UNION SELECT b, a FROM links),
 lowest(node, franchise_id) USING KEY (node) AS (

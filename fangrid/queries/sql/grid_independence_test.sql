@@ -1,6 +1,8 @@
 WITH cells AS (
-    SELECT count(*) FILTER (rating_engagement_combo = '00') AS n00, count(*) FILTER (rating_engagement_combo = '01') AS n01,
-        count(*) FILTER (rating_engagement_combo = '10') AS n10, count(*) FILTER (rating_engagement_combo = '11') AS n11
+    SELECT count(*) FILTER (rating_engagement_combo = '00') AS n00,
+        count(*) FILTER (rating_engagement_combo = '01') AS n01,
+        count(*) FILTER (rating_engagement_combo = '10') AS n10,
+        count(*) FILTER (rating_engagement_combo = '11') AS n11
     FROM {{joined_analysis}}
 )
 SELECT n00, n01, n10, n11, d / sqrt(m) AS phi, (n00 + n01 + n10 + n11) * d * d / m AS chi_square,

@@ -14,7 +14,8 @@ fields AS (
 SELECT field_name,
     (row_number() OVER (ORDER BY list_position(
         ['appid', 'name', 'developer', 'publisher', 'score_rank', 'owners', 'average_forever', 'average_2weeks',
-            'median_forever', 'median_2weeks', 'ccu', 'price', 'initialprice', 'discount', 'tags', 'languages', 'genre'],
+            'median_forever', 'median_2weeks', 'ccu', 'price', 'initialprice', 'discount', 'tags', 'languages',
+            'genre'],
         field_name
     ) NULLS LAST, field_name))::INT AS ordinal,
     present_count, null_count, kinds,

@@ -5,7 +5,8 @@ pairs AS (
     UNION SELECT 'normalized', appid, fandom_name FROM games JOIN fandoms ON name_norm = tag_norm
     UNION SELECT unnest(['normalized_non_empty', 'full_or_main']), appid, fandom_name
         FROM games JOIN fandoms ON name_norm = tag_norm AND name_norm <> ''
-    UNION SELECT 'full_or_main', appid, fandom_name FROM games JOIN fandoms ON game_main = fandom_main AND game_main <> ''
+    UNION SELECT 'full_or_main', appid, fandom_name
+        FROM games JOIN fandoms ON game_main = fandom_main AND game_main <> ''
 )
 SELECT strategy, count(appid) AS pair_count, count(DISTINCT appid) AS matched_games,
     count(DISTINCT fandom_name) AS matched_fandoms,

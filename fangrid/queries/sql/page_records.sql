@@ -1,7 +1,7 @@
 WITH members AS (
-    SELECT page, attempt, attempt = min(attempt) OVER (PARTITION BY page) AS is_used, key, type, value,
-        (row_number() OVER (PARTITION BY page, attempt ORDER BY id) - 1)::INT AS entry_no
-    FROM {{valid_responses}}, json_each(payload)
+    SELECT page, attempt, is_used, unnest(json_keys(payload)) AS key, unnest(json_extract(payload, '$.*')) AS value,
+        (generate_subscripts(json_keys(payload), 1) - 1)::INT AS entry_no
+    FROM (SELECT *, attempt = min(attempt) OVER (PARTITION BY page) AS is_used FROM {{valid_responses}})
 )
 SELECT
     CASE
@@ -12,4 +12,4 @@ SELECT
     page, attempt, entry_no, is_used, value,
     value ->> 'name' AS name, value ->> 'owners' AS owners, value ->> 'price' AS price
 FROM members
-WHERE type = 'OBJECT'
+WHERE json_type(value) = 'OBJECT'

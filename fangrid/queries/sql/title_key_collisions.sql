@@ -5,4 +5,6 @@ WITH contested AS (
     GROUP BY tag_norm
     HAVING count(*) > 1
 )
-SELECT contested.*, count(appid) AS game_count FROM contested LEFT JOIN {{keyed_games}} ON name_norm = tag_norm GROUP BY ALL
+SELECT contested.*, count(appid) AS game_count
+FROM contested LEFT JOIN {{keyed_games}} ON name_norm = tag_norm
+GROUP BY ALL

@@ -1 +1 @@
-SELECT *, unnest(string_split(tags, '+')) AS token FROM {{typed_works}}
+SELECT * EXCLUDE (tags), unnest(string_split(tags, '+')) AS token FROM {{typed_works}}

@@ -139,7 +139,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "works_raw": _with_repeats(rng, [_work(rng) for _ in range(700)]) + [names_everything],
         "tag_updates": _with_repeats(rng, [(*_tag(rng, number), day) for number, day in sorted(dumps)]),
         "game_snapshots": _with_repeats(rng, [(appid, at, *_figures(rng)) for appid, at in sorted(scrapes)]),
-        "catalog_pages": _with_repeats(rng, [(page, attempt, hours[page], _payload(rng)) for page, attempt in attempts]),
+        "catalog_pages": _with_repeats(rng, [(page, nth, hours[page], _payload(rng)) for page, nth in attempts]),
         "game_lines": _numbered(game_lines + game_lines[:3], "jsonl"),
         "work_lines": _csv_lines(rng, [_work(rng) for _ in range(150)], csv_header(WORKS_RAW)),
         "tag_lines": _csv_lines(rng, [_tag(rng, number) for number in range(80)], csv_header(TAGS_RAW)),

@@ -81,7 +81,8 @@ def test_frequent_tags(spark, folder):
     counts = Counter(tag for (tags,) in works for tag in set(tags.split("+")) - {""})
     found = dict(profiles.frequent_tags(spark, folder).collect())
     assert {tag for tag, count in counts.items() if count >= len(works) / 100} <= found.keys()
-    assert all(counts[tag] >= len(works) / 200 and abs(counts[tag] - n) <= len(works) / 1000 for tag, n in found.items())
+    assert all(counts[tag] >= len(works) / 200 for tag in found)
+    assert all(abs(counts[tag] - n) <= len(works) / 1000 for tag, n in found.items())
 
 
 def test_frequent_tags_when_every_work_has_very_many(spark):
@@ -90,7 +91,8 @@ def test_frequent_tags_when_every_work_has_very_many(spark):
 
 
 def test_revenue_intervals(spark, folder):
-    cells = grouped(sql_rows(folder, "joined_analysis", "rating_engagement_combo, if(price_usd > 0, estimated_revenue, NULL)"))
+    paid_revenue = "if(price_usd > 0, estimated_revenue, NULL)"
+    cells = grouped(sql_rows(folder, "joined_analysis", f"rating_engagement_combo, {paid_revenue}"))
     rows = analysis.revenue_confidence_intervals(spark, folder).collect()
     assert len(rows) == len(cells)
     for cell, n, median, low, high in rows:

@@ -42,6 +42,8 @@ def test_title_keys(spark):
         "a(x)b": "ab",
         "a (b": "a b",
         "a (b\nc) d": "a b c d",
+        "a (b $1\n(c) d": "a b 1 d",
+        "(" * 200_000 + "slow": "slow",
         "Café's": "caf s",
         " Moon-Keep™\t2 ": "moon keep 2",
         "İzmir": "i zmir",

@@ -93,7 +93,8 @@ def test_validation_writes_the_offending_rows(spark, data, tmp_path):
 def test_games_do_not_depend_on_batching_lateness_or_replays(spark, data, awkward, tmp_path, seed):
     table = GamesTable(spark, str(tmp_path))
     table.load_catalog(data.raw_games)
-    batches = [frame(spark, rows, schemas.GAME_SNAPSHOTS) for rows in split_at_random(TABLES["game_snapshots"], 8, seed)]
+    parts = split_at_random(TABLES["game_snapshots"], 8, seed)
+    batches = [frame(spark, rows, schemas.GAME_SNAPSHOTS) for rows in parts]
     assert all(table.merge(f"scrape {at}", batch) for at, batch in enumerate(batches))
     assert not table.merge("scrape 0", batches[0])
     assert table.merge("scrape 0, sent again under another name", batches[0])
@@ -103,7 +104,8 @@ def test_games_do_not_depend_on_batching_lateness_or_replays(spark, data, awkwar
 def test_older_dumps_applied_last_revive_no_tag(spark, data, awkward, tmp_path):
     table = FandomTagsTable(spark, str(tmp_path))
     for day in sorted({row[-1] for row in TABLES["tag_updates"]}, reverse=True) * 2:
-        table.merge(str(day), frame(spark, [row for row in TABLES["tag_updates"] if row[-1] == day], schemas.TAG_UPDATES))
+        dump = [row for row in TABLES["tag_updates"] if row[-1] == day]
+        table.merge(str(day), frame(spark, dump, schemas.TAG_UPDATES))
     table.load_dump(data.raw_tags)
     assert_matches_sql(table.read(), awkward, "upsert_fandom_tags")
 
@@ -229,12 +231,13 @@ def test_command_line_from_raw_files_to_the_grid(spark, datasets, landed, run):
     reported = run("analyze", "games", "works", "tags", "grid")
     assert all(part in reported for part in ("title_matches", "medians: ", "median_estimated_revenue"))
     assert_matches_sql(spark.read.parquet(str(landed / "grid")), datasets["sf0.001"], "joined_analysis")
-    assert "linked_games" in run("analyze", "games", "works", "tags", "grid", options=["--approximate", "--by-main-title"])
+    options = ["--approximate", "--by-main-title"]
+    assert "linked_games" in run("analyze", "games", "works", "tags", "grid", options=options)
     assert "had_new_files=True" in run("add-works", "works.csv", "tags", "new.csv", "tables")
     assert "had_new_files=True" not in run("add-works", "works.csv", "tags", "new.csv", "tables")
 
 
-def test_other_commands(spark, datasets, run, capsys):
+def test_other_commands(spark, datasets, landed, run, capsys):
     data = Dataset(spark, datasets["sf0.001"])
     assert "paid_count" in run("full-refresh", data.path("catalog_pages"), "works.csv", "tags.csv", "refresh")
     assert "ingested: games=" in run("ingest-catalog", data.path("catalog_pages"), "catalog")
@@ -247,6 +250,8 @@ def test_other_commands(spark, datasets, run, capsys):
     assert "merged=True" in run("upsert-games", "games.jsonl", data.path("game_snapshots"), "g", options=batch)
     assert "merged=True" in run("upsert-tags", "tags.csv", data.path("tag_updates"), "t", options=batch)
     assert "fic_count" in run("query top_fandoms", datasets["sf0.001"], options=["--rows", "3"])
+    run("query top_fandoms", datasets["sf0.001"], options=["--output", str(landed / "top"), "--as-jsonl"])
+    assert spark.read.json(str(landed / "top")).count() == 20
     run("list")
     assert "revenue_by_bucket" in capsys.readouterr().out
 

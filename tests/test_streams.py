@@ -79,7 +79,8 @@ def test_cleaned_lines_are_appended_once_and_the_rest_quarantined(spark, dataset
 
 
 def test_a_late_lower_page_replaces_a_record_and_failures_are_quarantined(spark, tmp_path):
-    inbox, job, now = Inbox(spark, tmp_path, "catalog_pages"), CatalogStream(spark, str(tmp_path / "job")), datetime.now()
+    inbox, job = Inbox(spark, tmp_path, "catalog_pages"), CatalogStream(spark, str(tmp_path / "job"))
+    now = datetime(2024, 4, 1)
     job.catch_up(inbox.land([(5, 1, now, '{"7": {"name": "later"}}'), (2, 1, now, "<html>")]))
     games = job.catch_up(inbox.land([(2, 2, now, '{"007": {"name": "first"}}'), (2, 1, now, "<html>")]))
     assert_same_rows(games, [("7", 2, 2, "first", None, None)])
