@@ -1,10 +1,12 @@
 """Joining a large, skewed table of facts to a table that describes its keys."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fangrid.operators.bloom import BloomFilter
 from fangrid.settings import BROADCAST_BYTES
 from fangrid.sources.scratch import materialize, materialize_measured
 
@@ -16,7 +18,10 @@ HOT_SHARE = 1e-4
 
 
 class LookupTable:
-    """A stored and measured table. It is broadcast if it is small enough, and joined with salt otherwise."""
+    """A stored and measured table, which is broadcast only if it is small enough.
+
+    Otherwise the facts are shuffled to it, with hot keys salted, after a Bloom filter has dropped what it can.
+    """
 
     def __init__(self, rows: DataFrame, key: str):
         sizes = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns)
@@ -47,7 +52,15 @@ class LookupTable:
         rows = facts.select(*kept, *(amount.alias(name) for name, amount in amounts.items()))
         if self.is_small:
             return self.join(rows)
-        return rows.groupBy(kept).agg(*(F.sum(name).alias(name) for name in amounts)).join(self.rows, self.key)
+        per_key = self._likely_matches(rows).groupBy(kept).agg(*(F.sum(name).alias(name) for name in amounts))
+        return per_key.join(self.rows, self.key)
+
+    @cached_property
+    def _bloom_filter(self) -> BloomFilter | None:
+        return BloomFilter.build(self.rows, self._key_hash(), self.count, BROADCAST_BYTES.get(self.rows.sparkSession))
+
+    def _likely_matches(self, facts: DataFrame) -> DataFrame:
+        return self._bloom_filter.apply(facts, self._key_hash()) if self._bloom_filter else facts
 
     def _key_hash(self) -> Column:
         return F.xxhash64(F.col(self.key).cast(self.rows.schema[self.key].dataType))
@@ -63,6 +76,8 @@ class LookupTable:
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
         """Scatter the facts of each hot key over several salts, and repeat its table rows once per salt."""
+        matches_only = how in ("inner", "semi")
+        facts = self._likely_matches(facts) if matches_only else facts
         hot = F.broadcast(self._hot_keys(facts))
 
         def with_heat(side: DataFrame) -> DataFrame:
@@ -70,7 +85,7 @@ class LookupTable:
 
         salts = F.coalesce("_salts", F.lit(1))
         scattered = with_heat(facts)
-        if how in ("inner", "semi"):
+        if matches_only:
             scattered = scattered.where(F.coalesce("_in_table", F.lit(True)))
         # A retried task must pick the same salts, so floats, whose sums vary with their order, play no part.
         # The partition id separates rows that are exact copies.

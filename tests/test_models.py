@@ -81,10 +81,10 @@ def test_identical_games_make_one_segment(spark):
 
 
 def test_suggestions(spark, datasets, dataset, either_plan):
-    clues, fandoms, works = defaultdict(set), defaultdict(set), {}
-    columns = "work, creation_date, tags, year(created_on) < 2023, token, type, name"
-    for work, *facts, token, tag_type, name in sql_rows(datasets[dataset], "work_tags", columns):
-        works[work] = facts
+    facts = sql_rows(datasets[dataset], "typed_works", "work, creation_date, tags, year(created_on) < 2023")
+    works = {row[0]: row[1:] for row in facts}
+    clues, fandoms = defaultdict(set), defaultdict(set)
+    for work, token, tag_type, name in sql_rows(datasets[dataset], "work_tags", "work, token, type, name"):
         if tag_type in ("Character", "Relationship"):
             clues[work].add(token)
         elif tag_type == "Fandom" and name is not None:

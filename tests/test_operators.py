@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from fangrid.operators import graph, quantiles
 from fangrid.operators.baskets import Baskets, count_across, frequent_itemsets
+from fangrid.operators.bloom import BloomFilter
 from fangrid.operators.communities import communities
 from fangrid.operators.edit_join import within_two_edits
 from fangrid.operators.lookup import LookupTable, lookup
 from fangrid.operators.ordered import SLICE, OrderedGroups
 from fangrid.operators.pagerank import pagerank
 from fangrid.operators.set_join import similar_sets
+from fangrid.settings import BROADCAST_BYTES
 from tests.brute_force import components, exact_pagerank, modularity, partition
 from tests.helpers import assert_same_rows, frame, spark_conf
 
@@ -28,12 +30,26 @@ def rng():
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_equals_a_plain_join(spark, either_plan, rng, how):
+@pytest.mark.parametrize("limit", ["1000000", "400", "0"], ids=["broadcast", "filtered and salted", "salted"])
+def test_lookup_equals_a_plain_join(spark, large_data_plans, rng, how, limit):
     keys = [rng.choice(["hot", "hot", "hot but absent", None, str(rng.randrange(60))]) for _ in range(3000)]
     facts = frame(spark, [(key, at % 5) for at, key in enumerate(keys)], "key string, value int").repartition(3)
     described = [("hot", 1), ("hot", 2), (None, 3), *((str(key), key) for key in range(0, 90, 2))]
     table = frame(spark, described, "key string, detail int")
-    assert_same_rows(lookup(facts, table, "key", how), facts.join(table, "key", how))
+    with spark_conf(spark, {BROADCAST_BYTES.key: limit}):
+        stored = LookupTable(table, "key")
+        assert_same_rows(stored.join(facts, how), facts.join(table, "key", how))
+        sums = stored.sums(facts, ["detail", "value"], rows=F.lit(1))
+        assert_same_rows(sums, facts.join(table, "key").groupBy("detail", "value").count())
+
+
+def test_bloom_filter_keeps_every_key_and_few_others_within_its_size(spark):
+    keys, key_hash = spark.range(5000), F.xxhash64("id")
+    bloom = BloomFilter.build(keys, key_hash, 5000, max_bytes=48_000)
+    assert bloom.table.count() <= 1000
+    assert bloom.apply(keys, key_hash).count() == 5000
+    assert bloom.apply(spark.range(5000, 105_000), key_hash).count() < 3000
+    assert BloomFilter.build(keys, key_hash, 5000, max_bytes=4800) is None
 
 
 def test_lookup_matches_keys_of_different_widths(spark, either_plan):

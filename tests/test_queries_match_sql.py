@@ -1,21 +1,42 @@
 """Every query with an exact result returns the columns, types and rows of its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fangrid.queries import all_queries
 from fangrid.queries.sql import has_statement
-from tests.helpers import assert_matches_sql, spark_conf
+from fangrid.settings import BROADCAST_BYTES
+from tests.helpers import LARGE_DATA_PLANS, assert_matches_sql, spark_conf
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if has_statement(name)}
 
+OTHER_SESSION = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Los_Angeles"}
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "awkward", "empty"])
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query(spark, datasets, name, dataset):
-    assert_matches_sql(EXACT_QUERIES[name](spark, datasets[dataset]), datasets[dataset], name)
+# Each case's dataset and session settings.
+CASES = {
+    "supplied": ("sf0.01", {}),
+    "awkward": ("awkward", {}),
+    "empty": ("empty", {}),
+    "large data plans": ("awkward", {**LARGE_DATA_PLANS, **OTHER_SESSION}),
+    "large data plans with Bloom filters": ("awkward", {**LARGE_DATA_PLANS, BROADCAST_BYTES.key: "480"}),
+}
+
+
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, spark, datasets):
+    """The comparison of each selected query. They run several at a time, as one leaves most cores idle."""
+    dataset, settings = CASES[request.param]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+
+    def compare(name):
+        assert_matches_sql(EXACT_QUERIES[name](spark, datasets[dataset]), datasets[dataset], name)
+
+    with spark_conf(spark, settings), ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_with_large_data_plans_and_other_session_settings(spark, datasets, large_data_plans, name):
-    with spark_conf(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(EXACT_QUERIES[name](spark, datasets["awkward"]), datasets["awkward"], name)
+def test_query(comparisons, name):
+    comparisons[name].result()
