@@ -276,8 +276,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     command, master = arguments.pop("command"), arguments.pop("master")
     if command is None:
-        for name, function in all_queries().items():
-            print(f"{name:30} {function.__doc__}")
+        print("\n".join(f"{name:30} {function.__doc__}" for name, function in all_queries().items()))
         return
     logging.basicConfig(format="%(message)s")
     report.log.setLevel(logging.INFO)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 MARK = "'"
 INTEGER = r"\A-?\d+\z"
 
+# Enough decimal places for the smallest double.
+MAX_DECIMALS = 325
+
 # What follows the opening quote of a string literal, up to its closing quote or the end of cut-off text.
 LITERAL_REST = r'((?:[^"\\]++|\\.)*+"?)'
 
@@ -91,9 +94,14 @@ def string_text(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """Any value as plain text: strings unescaped, nested values as compact JSON."""
-    nested = is_object(value) | value.startswith("[")
-    return F.when(is_string(value), string_text(value)).when(nested, unmark(value)).otherwise(value)
+    """Any value as plain text: strings unescaped, nested values as compact JSON, numbers without an exponent."""
+    every_digit = F.format_string(f"%.{MAX_DECIMALS}f", value.try_cast("double"))
+    return (
+        F.when(is_string(value), string_text(value))
+        .when(is_object(value) | value.startswith("["), unmark(value))
+        .when(value.contains("E"), F.regexp_replace(every_digit, r"(?<=\d)0+\z", ""))
+        .otherwise(value)
+    )
 
 
 def as_string(value: Column) -> Column:

@@ -35,7 +35,7 @@ def medium(title: Column | str) -> Column:
 
 def _words(text: Column) -> Column:
     digits = F.create_map(*(F.lit(item) for at, roman in enumerate(ROMAN_NUMERALS) for item in (roman, str(at + 2))))
-    words = F.array_remove(F.split(text, r"[^\p{L}\p{Nd}]+"), "")
+    words = F.array_remove(F.split(F.regexp_replace(text, r"[^\p{L}\p{Nd}]+", " "), " "), "")
     return F.transform(words, lambda word: F.coalesce(F.try_element_at(digits, word), word))
 
 

@@ -10,29 +10,29 @@ from fangrid.sources.scratch import new_path
 
 
 def joined_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: every matched game with its fandom, engagement votes and grid cell, as published."""
+    """The table behind all grid reports: each matched game with its fandom, ratios, votes and cell."""
     data = Dataset(spark, data_dir)
     return publish_analysis(data.games, data.works, data.fandom_tags, new_path(spark, "joined_analysis"))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid report, built stage by stage from the landed API pages and the archive's dump."""
+    """The grid report as a scheduled run would produce it, starting from nothing but the landed data."""
     paths = map(Dataset(spark, data_dir).path, ("catalog_pages", "works_raw", "tags_raw"))
     return refresh.full_refresh(spark, *paths, new_path(spark, "refresh"))
 
 
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of matched games in each grid cell."""
+    """How the matched games divide among the four cells."""
     return grid.bucket_counts(Dataset(spark, data_dir).analysis)
 
 
 def revenue_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline report: estimated revenue of the paid games in each grid cell."""
+    """What paid games are estimated to earn in each cell, the question that the project set out to answer."""
     return grid.revenue_by_bucket(Dataset(spark, data_dir).analysis)
 
 
 def word_count_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the fan works of the games in each grid cell are."""
+    """Whether fans write longer works about the games of some cells than of others."""
     return grid.word_count_by_bucket(Dataset(spark, data_dir).analysis)
 
 
@@ -43,60 +43,60 @@ def main_title_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three cut-offs behind the engagement vote, and how many games lie above and on each."""
+    """The bar that each ratio must clear to earn a vote. Many games on the bar make the vote lopsided."""
     data = Dataset(spark, data_dir)
     return grid.engagement_medians(grid.matched_games(data.games, data.fandoms))
 
 
 def approx_engagement_vote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid cells under sketched medians, which take a single pass over the matched games."""
+    """Each game's cell when the three bars are sketched in one pass, with the bars beside it."""
     data = Dataset(spark, data_dir)
     return grid.approximate_vote(grid.matched_games(data.games, data.fandoms))
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid and its revenue under other rating thresholds and vote rules."""
+    """Whether the findings survive other choices of the rating bar and of the number of votes."""
     return breakdowns.threshold_sensitivity(Dataset(spark, data_dir).analysis)
 
 
 def genre_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid and its revenue within each genre."""
+    """Whether the grid looks the same within each genre, or merely reflects the mix of genres."""
     data = Dataset(spark, data_dir)
     return breakdowns.genre_grid(data.analysis, data.raw_games)
 
 
 def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each publisher's revenue, reception, best seller and the fan works its games inspire."""
+    """One line per publisher that sets what its games earn against the fan writing they attract."""
     data = Dataset(spark, data_dir)
     return breakdowns.publisher_portfolio(data.games, data.fandoms)
 
 
 def work_lengths_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fan-work length per grid cell over the works themselves, instead of as a mean of means."""
+    """Length per cell with every work weighing the same, so that tiny fandoms do not dominate."""
     data = Dataset(spark, data_dir)
     return breakdowns.work_lengths_by_bucket(data.analysis, data.spread_works, data.fandom_tags)
 
 
 def fan_volume_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and rating from the games with the fewest fan works to those with the most."""
+    """Whether more fan works go with more revenue and better ratings, in ten steps of volume."""
     return breakdowns.fan_volume_deciles(Dataset(spark, data_dir).analysis)
 
 
 def engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of fan-work volume with each measure of commercial performance."""
+    """How closely the number of fan works tracks revenue, owners, rating and play, by value and by rank."""
     return statistics.engagement_correlations(Dataset(spark, data_dir).analysis)
 
 
 def grid_independence_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether being top rated and having high engagement go together."""
+    """Whether the four cell counts differ from chance, by a chi-square test with phi and the odds ratio."""
     return statistics.independence_test(Dataset(spark, data_dir).analysis)
 
 
 def revenue_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% confidence interval around each grid cell's median revenue."""
+    """How sure each cell's median revenue is, so that noise is not read as a difference."""
     return statistics.revenue_intervals(Dataset(spark, data_dir).analysis)
 
 
 def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How revenue varies with fan-work volume once rating and playtime are held equal."""
+    """What fan works add to explaining revenue beyond rating and playtime, as a log-linear fit."""
     return statistics.revenue_regression(Dataset(spark, data_dir).analysis)

@@ -9,74 +9,74 @@ from fangrid.sources.scratch import new_path
 
 
 def fandom_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and mean length of each fandom's works."""
+    """How much has been written for each fandom, the figure that games are measured against."""
     return Dataset(spark, data_dir).fandoms
 
 
 def top_fandoms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 fandoms with the most works."""
+    """The twenty largest fandoms, a first check that the archive was read sensibly."""
     return fandoms.top_fandoms(Dataset(spark, data_dir).fandoms)
 
 
 def work_fandom_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridge table from works to fandoms, as stored."""
+    """Works joined to their fandoms and stored, so that ad hoc questions need not split tag lists again."""
     data = Dataset(spark, data_dir)
     return write_parquet(fandoms.work_fandom_pairs(data.works, data.fandom_tags), new_path(spark, "pairs"))
 
 
 def fandom_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fandom's lifetime, languages, completion rate and exact word-count quantiles."""
+    """A fact sheet per fandom: when it was active, in how many languages, and how long and finished its works are."""
     data = Dataset(spark, data_dir)
     return fandoms.fandom_profile(data.spread_works, data.fandom_tags)
 
 
 def fandom_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fandom's new works per month, with the month before and the running total."""
+    """Each fandom's output month by month, to set against releases and price changes."""
     data = Dataset(spark, data_dir)
     return trends.monthly_activity(data.works, data.fandom_tags)
 
 
 def top_fandoms_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's 20 leading fandoms, with their share of its works and their place the year before."""
+    """A yearly chart of the twenty most written fandoms, showing who climbed and who fell."""
     data = Dataset(spark, data_dir)
     return trends.top_fandoms_per_year(data.works, data.fandom_tags)
 
 
 def fandom_activity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active fandom's trend over the last year, and its expected works in the next month."""
+    """Which fandoms are growing or fading, and the works to expect from each next month."""
     data = Dataset(spark, data_dir)
     return trends.activity_forecast(data.works, data.fandom_tags)
 
 
 def works_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive by year, language and completion, with every subtotal."""
+    """Totals for any combination of year, language and completion, ready for a dashboard."""
     return trends.works_cube(Dataset(spark, data_dir).works)
 
 
 def fandom_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The characters, relationships and free tags that each fandom's writers use most."""
+    """What each fandom is about: its five leading characters, relationships and free tags."""
     data = Dataset(spark, data_dir)
     return tagging.fandom_top_tags(data.spread_works, data.raw_tags)
 
 
 def tag_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules that tell which tag tends to come with which others."""
+    """Which tags imply which others, with confidence and lift, as a basis for suggesting tags."""
     data = Dataset(spark, data_dir)
     return tagging.association_rules(data.spread_works, data.raw_tags)
 
 
 def similar_fandoms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fandom tags that probably mean the same thing, because their works feature the same characters."""
+    """Candidates for merging that titles cannot reveal: fandoms that share most of their cast."""
     data = Dataset(spark, data_dir)
     return tagging.similar_fandoms(data.spread_works, data.raw_tags)
 
 
 def resolve_tag_mergers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tag's final tag along its synonym links, with broken and circular chains exposed."""
+    """Where each tag's chain of synonyms ends, or that it breaks off or loops and needs a curator."""
     return synonyms.resolve_mergers(Dataset(spark, data_dir).raw_tags)
 
 
 def canonical_fandom_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Works per fandom after folding synonym tags into their final tag."""
+    """The true size of each fandom, once works filed under its synonyms are counted with it."""
     data = Dataset(spark, data_dir)
     return synonyms.canonical_fandom_stats(data.spread_works, data.raw_tags)

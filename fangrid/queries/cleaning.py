@@ -13,22 +13,22 @@ SCRATCH_DATABASE = "fangrid_scratch"
 
 
 def clean_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete games with dollar prices, owner estimates, rating and revenue, as published in Parquet."""
+    """The games fit for analysis, with the money and rating figures that every later job relies on."""
     return jobs.publish_games(Dataset(spark, data_dir).raw_games, new_path(spark, "games_cleaned"))
 
 
 def clean_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Works that have a date, a word count and tags, as published in CSV."""
+    """The works fit for analysis. Their text is left as the archive gave it, for each job to read its own way."""
     return jobs.publish_works(Dataset(spark, data_dir).raw_works, new_path(spark, "works_cleaned"))
 
 
 def clean_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named fandom tags, as published in CSV."""
+    """The tags that name a fandom, which are the only ones a game can be matched with."""
     return jobs.publish_tags(Dataset(spark, data_dir).raw_tags, new_path(spark, "tags_cleaned"))
 
 
 def register_cleaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned CSV folders as external SQL tables, with each column's type and contents as SQL sees them."""
+    """Proof that SQL users see the cleaned CSV folders intact: each column's type, fill and total length."""
     data = Dataset(spark, data_dir)
     works_path, tags_path = new_path(spark, "works_cleaned"), new_path(spark, "tags_cleaned")
     jobs.publish_works(data.raw_works, works_path)
@@ -38,38 +38,38 @@ def register_cleaned_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned games with lower-case names and the top-rated flag."""
+    """Whether each game is top rated, with its names in lower case for grouping."""
     flagged = cleaning.flag_games(Dataset(spark, data_dir).games)
     report.preview("games per flag", profiling.value_counts(flagged, ["is_top_rated"]))
     return flagged
 
 
 def flag_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned works with a numeric length, a lower-case language and the long-work flag."""
+    """Whether each work is long, with its length as a number and its language in lower case for grouping."""
     flagged = cleaning.flag_works(Dataset(spark, data_dir).works)
     report.preview("works per flag", profiling.value_counts(flagged, ["is_long_fic"]))
     return flagged
 
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw rows break each of ten rules; the rows themselves are written out."""
+    """How dirty the raw inputs are, rule by rule. The rows at fault are written out for someone to fix."""
     data = Dataset(spark, data_dir)
     return jobs.validate_inputs(data.raw_games, data.raw_works, data.raw_tags, new_path(spark, "offending_rows"))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the inputs and after every cleaning, join and deduplication step."""
+    """How many rows survive each step from the inputs to the paid matches, to see where they are lost."""
     data = Dataset(spark, data_dir)
     return quality.stage_row_counts(data.raw_games, data.raw_works, data.raw_tags)
 
 
 def unknown_tag_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag ids that works use but the tags dump lacks."""
+    """Ids on works that lead to no tag, and whether waiting for a later dump would resolve them."""
     data = Dataset(spark, data_dir)
     return quality.unknown_tag_references(data.works, data.raw_tags, data.table("tag_updates"))
 
 
 def cached_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fandom tags whose cached use count disagrees with the works in the dump."""
+    """Where the archive's own use count for a fandom cannot be trusted, and by how much it is off."""
     data = Dataset(spark, data_dir)
     return quality.cached_count_drift(data.works, data.fandom_tags)

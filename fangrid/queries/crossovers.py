@@ -7,21 +7,21 @@ from fangrid.queries.dataset import Dataset
 
 
 def fandom_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of fandoms that share at least two works, and how far their works overlap."""
+    """Which fandoms share writers' attention: those in two or more works together, with their overlap."""
     return network.crossovers(Dataset(spark, data_dir).fandom_baskets)
 
 
 def fandom_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each fandom is in the network of crossovers, by PageRank."""
+    """The fandoms that hold the crossover network together, scored by PageRank."""
     return network.influence(Dataset(spark, data_dir).fandom_baskets)
 
 
 def crossover_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fandom's nearest game fandom through chains of crossovers."""
+    """How few crossovers separate each fandom from a game's, which points to audiences a game could win."""
     data = Dataset(spark, data_dir)
     return network.crossover_reach(data.games, data.spread_works, data.fandom_tags)
 
 
 def fandom_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of fandoms that are often written about together."""
+    """The circles within which writers mix fandoms, found by maximizing modularity."""
     return network.fandom_communities(Dataset(spark, data_dir).fandom_baskets)

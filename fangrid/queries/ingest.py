@@ -10,12 +10,12 @@ from fangrid.sources.scratch import new_path
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per game from the landed API pages, published as JSON Lines and flat CSV."""
+    """The scraped catalog with each game once. Pages get retried and overlap, so the earliest record is kept."""
     return ingest.ingest_catalog(Dataset(spark, data_dir).table("catalog_pages"), new_path(spark, "catalog"))
 
 
 def ingest_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A scrape's progress: attempts, records and new games per page, with the running total."""
+    """What each page contributed to the catalog, to see where a scrape stalled or began repeating itself."""
     return pages.page_counts(pages.parse_responses(Dataset(spark, data_dir).table("catalog_pages")))
 
 
@@ -25,32 +25,32 @@ def ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games that a new scrape adds, lacks, renames, reprices or moves to another owners range."""
+    """What would change if the latest scrape replaced the stored catalog, game by game."""
     data = Dataset(spark, data_dir)
     return pages.catalog_diff(data.raw_games, pages.catalog_records(pages.parse_responses(data.table("catalog_pages"))))
 
 
 def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw catalog as flat CSV for spreadsheets, as read back from the export."""
+    """The raw catalog as a spreadsheet user would receive it: written to flat CSV and read back."""
     return ingest.export_csv(Dataset(spark, data_dir).raw_games, new_path(spark, "games_csv"))
 
 
 def load_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A JSON Lines scrape as typed games, with broken lines marked and quarantined."""
+    """Each line of a JSON Lines scrape as a typed game, or marked malformed so that nothing vanishes unseen."""
     landed = spread(Dataset(spark, data_dir).table("game_lines"))
     return ingest.load_game_lines(landed, new_path(spark, "games")).drop("file_name")
 
 
 def infer_game_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types found in a JSON Lines scrape, in the order of an export."""
+    """Which fields the API really sends, how often and with which types, to catch changes in its format."""
     return lines.infer_schema(spread(Dataset(spark, data_dir).table("game_lines")))
 
 
 def load_work_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's works CSV files as a table, with broken lines marked and quarantined."""
+    """Each line of the landed works files as six text fields, or marked malformed."""
     return ingest.load_work_lines(Dataset(spark, data_dir).table("work_lines"), new_path(spark, "works"))
 
 
 def load_tag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's tags CSV files as a table, with broken lines marked and quarantined."""
+    """Each line of the landed tags files as six text fields, or marked malformed. Names keep any punctuation."""
     return ingest.load_tag_lines(Dataset(spark, data_dir).table("tag_lines"), new_path(spark, "tags"))

@@ -7,61 +7,61 @@ from fangrid.queries.dataset import Dataset
 
 
 def title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full-title and main-title keys of all games and fandom tags."""
+    """What each game title and fandom name is reduced to for matching, to explain why two do or do not match."""
     data = Dataset(spark, data_dir)
     return synonyms.title_keys(data.raw_games, data.raw_tags)
 
 
 def link_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's fandom by normalized title, as the main analysis finds it."""
+    """The fandom that the analysis assigns to each game, and how many fandoms competed for it."""
     data = Dataset(spark, data_dir)
     linked = linking.link_titles(data.games, data.fandoms)
     return linked.select("appid", "name", "tag_norm", "fandom_name", "fic_count", "candidate_count")
 
 
 def link_main_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games and fandoms linked by full title or by the title before the colon, so that sequels find their series."""
+    """Looser links, under which "Series: Subtitle" also finds the fandoms of its series."""
     data = Dataset(spark, data_dir)
     linked = linking.link_main_titles(data.games, data.fandoms)
     return linked.select("appid", "tag_norm", "fandom_name", "fic_count", "match_kind")
 
 
 def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For games that exact matching misses, the fandom whose title is within two edits."""
+    """Games that miss their fandom by a typo, an accent or a space, each with the nearest one."""
     data = Dataset(spark, data_dir)
     return linking.fuzzy_title_match(data.games, data.fandoms)
 
 
 def match_strategy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many games and fandoms each title-matching strategy links."""
+    """What each loosening of the title comparison gains, from exact names to main titles."""
     data = Dataset(spark, data_dir)
     return link_quality.strategy_yield(data.games, data.fandoms)
 
 
 def title_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles that several fandoms normalize to, and the fan works that keeping one winner discards."""
+    """The price of keeping one fandom per title: which others lose out, and with how many works."""
     data = Dataset(spark, data_dir)
     return link_quality.key_collisions(data.games, data.fandoms)
 
 
 def match_coverage_by_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of games that finds a fandom, by audience size."""
+    """Whether matched games are typical of the catalog, or bigger and richer than the unmatched."""
     data = Dataset(spark, data_dir)
     return link_quality.coverage_by_owners(data.games, data.fandoms)
 
 
 def unmatched_game_fandoms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Video-game fandoms that match no catalog title, ranked by their works."""
+    """The game fandoms that the analysis overlooks, largest first, as a work list for better matching."""
     data = Dataset(spark, data_dir)
     return link_quality.unmatched_game_fandoms(data.games, data.fandoms)
 
 
 def match_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of 20 matches from each grid cell, for checking by eye."""
+    """Twenty matches per grid cell, the same ones on every run, for a person to judge."""
     return link_quality.sample_matches(Dataset(spark, data_dir).analysis)
 
 
 def franchise_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games, sequels, adaptations and synonym tags grouped into franchises."""
+    """Which games and fandom tags belong to one property, so that it can be studied as a whole."""
     data = Dataset(spark, data_dir)
     return synonyms.franchise_groups(data.raw_games, data.raw_tags)

@@ -11,7 +11,7 @@ from fangrid.sources.scratch import materialize, new_path
 
 
 def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned games table after merging in the later scrapes."""
+    """Each game as last scraped in full, and whether later scrapes kept, updated or inserted it."""
     data = Dataset(spark, data_dir)
     table = GamesTable(spark, new_path(spark, "games"))
     table.load_catalog(data.raw_games)
@@ -20,7 +20,7 @@ def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_fandom_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned fandom tags after the inserts, updates and deletes of the later dumps."""
+    """The fandom tags as of the latest dump, including those that have since become or ceased to be one."""
     data = Dataset(spark, data_dir)
     table = FandomTagsTable(spark, new_path(spark, "fandom_tags"))
     table.load_dump(data.raw_tags)
@@ -29,13 +29,13 @@ def upsert_fandom_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def game_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's prices with their validity periods and the players seen in each, as stored."""
+    """How long each price held and how many played meanwhile, to study the effect of sales."""
     history = snapshots.price_history(Dataset(spark, data_dir).table("game_snapshots"))
     return write_parquet(history, new_path(spark, "price_history"))
 
 
 def bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How games move between grid cells once the catalog is refreshed with the later scrapes."""
+    """How stable the grid is: where each cell's games end up when fresher figures are used."""
     data = Dataset(spark, data_dir)
     fandoms = materialize(data.fandoms)
     old, new = (grid.joined_analysis(games, fandoms) for games in (data.games, upsert_games(spark, data_dir)))
@@ -43,7 +43,7 @@ def bucket_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fandom_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored fandom statistics after folding in the newly landed works files."""
+    """Fandom sizes brought up to date at the cost of the new files alone."""
     data = Dataset(spark, data_dir)
     table = FandomStatsTable(spark, new_path(spark, "fandom_stats"), data.fandom_tags)
     table.load_dump(data.raw_works)
@@ -52,7 +52,7 @@ def incremental_fandom_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def works_by_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed works table, stored by year, after adding the newly landed works files."""
+    """Old and new works with proper types, stored so that a question about one year reads only that year."""
     data = Dataset(spark, data_dir)
     table = WorksByYearTable(spark, new_path(spark, "works_by_year"))
     table.load_dump(data.raw_works)

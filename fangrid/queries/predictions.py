@@ -3,38 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fangrid.models import long_works, segments, suggestions, themes, title_matching, top_rated
+from fangrid.parallel import spread
 from fangrid.plans.cleaning import clean_games
 from fangrid.queries.dataset import Dataset
 
 
 def top_rated_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's chance of being top rated, from its price, audience, playtime and genre."""
+    """A stand-in for the rating of games without reviews: each game's chance of being top rated."""
     return top_rated.top_rated_probabilities(clean_games(Dataset(spark, data_dir).raw_games, keep=["genre"]))
 
 
 def long_work_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each work's chance of being long, from its tags, language and completion."""
+    """Each work's chance of being long, which shows how much its tags give away about its length."""
     return long_works.long_work_probabilities(Dataset(spark, data_dir).spread_works)
 
 
 def game_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six market segments by price, audience, playtime, players and rating."""
+    """Six groups of commercially similar games, so that a game can be compared with its peers."""
     return segments.game_segments(Dataset(spark, data_dir).games)
 
 
 def suggest_fandom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fandom for works that name none, learned from the characters and relationships of works that do."""
+    """The likely fandom of works that would otherwise count for none, and of held-out works as a check."""
     data = Dataset(spark, data_dir)
     return suggestions.suggest_fandoms(data.spread_works, data.raw_tags)
 
 
 def tag_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fandom's mix of the story themes learned from free tags."""
+    """What kinds of story each fandom's writers tell, as shares of themes learned from the free tags."""
     data = Dataset(spark, data_dir)
     return themes.fandom_themes(data.spread_works, data.raw_tags)
 
 
 def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's likeliest fandom across spellings, languages and namesakes, and the chance that it is right."""
+    """Each game's likeliest fandom where exact keys fail or mislead, and the chance that it is right."""
     data = Dataset(spark, data_dir)
-    return title_matching.best_title_matches(data.games, data.works, data.raw_tags)
+    return title_matching.best_title_matches(spread(data.games), data.works, data.raw_tags)

@@ -10,66 +10,66 @@ from fangrid.sources.scratch import new_path
 
 
 def profile_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequency of each value in the category columns of the raw dump."""
+    """Every spelling found in the dump's category columns, commonest first, to decide what needs cleaning."""
     data = Dataset(spark, data_dir)
     return profiling.raw_archive(data.raw_works, data.raw_tags)
 
 
 def profile_cleaned_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value frequencies of the cleaned works and tags, beside the raw ones."""
+    """The same categories after cleaning and before, to see whether cleaning has favored any of them."""
     data = Dataset(spark, data_dir)
     return profiling.cleaned_archive(data.works, data.fandom_tags, data.raw_works, data.raw_tags)
 
 
 def profile_raw_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw catalog's record count and the exact number of distinct values in eleven columns."""
+    """How varied each analytic column of the raw catalog is, which exposes constant columns and repeated ids."""
     raw_games = Dataset(spark, data_dir).raw_games
     report.schema("raw games", raw_games)
     return profiling.distinct_counts(raw_games, profiling.COUNTED_GAME_COLUMNS)
 
 
 def profile_game_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, median, standard deviation and extremes of the cleaned catalog's numeric columns."""
+    """The center, spread and range of each of the games' measures."""
     return profiling.describe_numbers(Dataset(spark, data_dir).games, profiling.NUMERIC_GAME_COLUMNS)
 
 
 def profile_game_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five commonest values of each numeric column of the cleaned catalog."""
+    """The values that each measure piles up on, such as zero playtime or the usual price points."""
     return profiling.top_modes(Dataset(spark, data_dir).games, profiling.NUMERIC_GAME_COLUMNS)
 
 
 def profile_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length of fan works and the share of long ones."""
+    """How long fan works are, and how many pass the bar for a long one."""
     return profiling.word_counts(Dataset(spark, data_dir).works)
 
 
 def profile_word_count_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five commonest lengths of fan works."""
+    """The lengths that works pile up on, which point to fixed-length forms and placeholders."""
     return profiling.word_count_modes(Dataset(spark, data_dir).works)
 
 
 def profile_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the top-rated flag divides the games, and the long-work flag the works."""
+    """How the top-rated flag divides the games and the long-work flag the works, to judge both thresholds."""
     data = Dataset(spark, data_dir)
     return profiling.flag_frequencies(data.games, data.works)
 
 
 def approx_game_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sketched median of each numeric column of the cleaned catalog."""
+    """The games' medians from one pass and no sort, for when a nearby value is good enough."""
     return sketches.approximate_medians(Dataset(spark, data_dir).games, profiling.NUMERIC_GAME_COLUMNS)
 
 
 def approx_word_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched quantiles of fan-work length, overall and per language."""
+    """The shape of the length distribution for the whole archive and each language, from one pass."""
     return sketches.word_count_quantiles(Dataset(spark, data_dir).works)
 
 
 def approx_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of tags in use each year and so far, from one stored summary per year."""
+    """How the tag vocabulary grows year by year. A stored sketch per year answers any span of years."""
     summaries = sketches.yearly_tag_summaries(Dataset(spark, data_dir).works)
     return sketches.distinct_tags_by_year(write_parquet(summaries, new_path(spark, "tag_summaries")))
 
 
 def frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags on at least one work in a hundred, found without a count for every tag."""
+    """The tags on at least one work in a hundred, found without keeping a count for the rest."""
     return sketches.frequent_tags(Dataset(spark, data_dir).works)

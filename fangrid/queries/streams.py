@@ -10,51 +10,51 @@ from fangrid.streaming.works import CleanWorksStream, DailyWorksStream, FandomSp
 
 
 def stream_ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first record of each game, kept current as pages land."""
+    """The catalog as it builds up during a scrape, without waiting for the last page."""
     data = Dataset(spark, data_dir)
     return CatalogStream(spark, new_path(spark, "catalog")).catch_up(data.stream("catalog_pages"))
 
 
 def stream_clean_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned works, appended exactly once as their CSV lines land."""
+    """Works made ready for analysis as soon as their lines land; the rest are set aside with a reason."""
     data = Dataset(spark, data_dir)
     return CleanWorksStream(spark, new_path(spark, "works")).catch_up(data.stream("work_lines"))
 
 
 def stream_fandom_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fandom's work count and mean length, kept current as works arrive."""
+    """Live fandom sizes that always agree with a full recount."""
     data = Dataset(spark, data_dir)
     job = FandomStatsStream(spark, new_path(spark, "fandom_stats"), data.fandom_tags)
     return job.catch_up(data.stream("works_raw"))
 
 
 def stream_daily_works(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Works, words and long works per day and language, with past days corrected for late works."""
+    """The archive's daily output by language. A backdated work is added to the day it belongs to."""
     data = Dataset(spark, data_dir)
     return DailyWorksStream(spark, new_path(spark, "daily_works")).catch_up(data.stream("works_raw"))
 
 
 def stream_fandom_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fandom's spells of activity, which end after more than 30 days without a new work."""
+    """When each fandom was alive: its runs of works with no pause longer than 30 days."""
     data = Dataset(spark, data_dir)
     job = FandomSpellsStream(spark, new_path(spark, "spells"), data.fandom_tags)
     return job.catch_up(data.stream("works_raw"))
 
 
 def stream_weekly_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's players and lowest price per week, from scrapes that may be delivered twice."""
+    """Weekly audience and best price per game, unaffected by scrapes that are delivered twice."""
     data = Dataset(spark, data_dir)
     return WeeklyPlayersStream(spark, new_path(spark, "weeks")).catch_up(data.stream("game_snapshots"))
 
 
 def stream_rating_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each time a game gains or loses top-rated status, corrected for late scrapes."""
+    """The moments at which a game crosses the top-rated bar, and so would change its grid cell."""
     data = Dataset(spark, data_dir)
     return RatingFlipsStream(spark, new_path(spark, "flips")).catch_up(data.stream("game_snapshots"))
 
 
 def stream_game_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's engagement ratios, kept current from a stream of scrapes and a stream of works."""
+    """Live engagement ratios, which move when a game is scraped again or its fandom gains works."""
     data = Dataset(spark, data_dir)
     job = GameEngagementStream(spark, new_path(spark, "engagement"), data.fandom_tags)
     return job.catch_up(data.stream("game_snapshots"), data.stream("works_raw"))

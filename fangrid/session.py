@@ -1,4 +1,4 @@
-"""The Spark session used by the command line. The library itself works in any session."""
+"""The Spark session used by the command line. The library itself needs none of these settings."""
 
 from collections.abc import Mapping
 

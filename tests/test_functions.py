@@ -103,6 +103,13 @@ def test_a_repeated_key_counts_once(spark):
     assert evaluate(spark, F.map_values(json_text.parse_object("x")), [text]) == {text: ["1", "2"]}
 
 
+def test_json_values_as_text(spark):
+    values = {"999": "999", "9.99": "9.99", "12345678.9": "12345678.9", "1e9": "1000000000.0", "-2e-5": "-0.00002"}
+    values |= {'" E\\u00e9"': " Eé", "true": "true", "null": None, '[ "E", {} ]': '["E",{}]'}
+    expected = {f'{{"v": {value}}}': text for value, text in values.items()}
+    assert evaluate(spark, json_text.as_text(json_text.member(json_text.parse_object("x"), "v")), expected) == expected
+
+
 def test_setting_a_member_keeps_everything_else(spark):
     record = {"appid": None, 'k"\\': "'q\"\n😀", "nested": {"appid": 0, "'": [None, "{}", 1.5]}, "big": 10**30, "": True}
     text = json.dumps(record)
