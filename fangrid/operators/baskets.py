@@ -84,19 +84,20 @@ class Baskets:
 
     def partner_counts(self) -> DataFrame:
         """For each `item`, the number of other items it shares a basket with, as `partners`."""
-        homes = materialize(self._homes(F.lit(True)))
+        homes = self._homes(F.lit(True))
         met = self._meet(homes, F.col("item") != F.col("partner"))
-        at_home = homes.select("item", (F.col("home_size") - 1).alias("partners"))
+        at_home = homes.rows.select("item", (F.col("home_size") - 1).alias("partners"))
         elsewhere = met.where(F.col("home_weight").isNull()).select("item", F.lit(1).alias("partners"))
         return at_home.unionByName(elsewhere).groupBy("item").agg(F.sum("partners").alias("partners"))
 
-    def _homes(self, eligible: Column) -> DataFrame:
+    def _homes(self, eligible: Column) -> LookupTable:
         widest = self.members.where(eligible).groupBy("item").agg(F.max(F.struct("size", "basket")).alias("widest"))
-        return widest.select("item", F.col("widest.basket").alias("home"), F.col("widest.size").alias("home_size"))
+        homes = widest.select("item", F.col("widest.basket").alias("home"), F.col("widest.size").alias("home_size"))
+        return LookupTable(homes, "item")
 
-    def _meet(self, homes: DataFrame, wanted: Column) -> DataFrame:
+    def _meet(self, homes: LookupTable, wanted: Column) -> DataFrame:
         """Each item's partners away from home. Joining tile by tile spreads a wide basket over many tasks."""
-        away = self.members.join(homes, "item", "left").where(~F.col("basket").eqNullSafe(F.col("home")))
+        away = homes.join(self.members, "left").where(~F.col("basket").eqNullSafe(F.col("home")))
         every_tile = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(self._tile)))
         visitors = away.select("basket", "weight", "item", "home", every_tile.alias("tile"))
         own_tile = F.col("at") - F.col("at") % self._tile

@@ -73,7 +73,7 @@ def _stars(wishes: DataFrame, step: int) -> DataFrame:
 
     to_settled = wishes.join(as_targets(wishes), "neighbor", "anti")
     chained = wishes.join(as_targets(wishes), "neighbor", "semi")
-    by_coin = chained.where(stays("neighbor") & ~stays("node")).join(as_targets(chained), "neighbor", "semi")
+    by_coin = wishes.where(stays("neighbor") & ~stays("node")).join(as_targets(chained), "neighbor", "semi")
     return to_settled.unionByName(by_coin)
 
 
