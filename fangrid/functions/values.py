@@ -3,6 +3,8 @@
 Bad input gives null, whether or not the session runs in ANSI mode.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,12 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.when(column(whole) > 0, column(part) / column(whole))
 
 
+def log_scale(value: Column | str) -> Column:
+    """ln(1 + x), mirrored for negative values and finite even where a derived figure has overflowed."""
+    number = column(value).cast("double")
+    return F.signum(number) * F.log1p(F.least(F.abs(number), F.lit(sys.float_info.max)))
+
+
 def fingerprint(value: Column | str) -> Column:
     """A 128-bit id made from the content, so that a retried task gives every row the same id again."""
     return F.unhex(F.md5(value))

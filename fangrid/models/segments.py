@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fangrid.functions.values import log_scale
 from fangrid.operators.picking import top_overall
 from fangrid.sources.scratch import materialize_measured
 
@@ -15,7 +16,7 @@ MEASURES = (*LOG_MEASURES, "rating")
 def game_segments(games: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
     """Each game's k-means `segment`, numbered by lowest appid, and its `distance` to that segment's mean."""
     usable = games.where(" AND ".join(f"{name} >= 0" for name in MEASURES))
-    logs = usable.select("appid", *(F.log1p(name).alias(name) for name in LOG_MEASURES), "rating")
+    logs = usable.select("appid", *(log_scale(name).alias(name) for name in LOG_MEASURES), "rating")
     spreads = {name: F.array(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name))) for name in MEASURES}
     logs, measured = materialize_measured(logs, **spreads)
     points = logs.select("appid", *(_standardized(name, *measured[name]).alias(name) for name in MEASURES))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fangrid.functions.games import genres, is_top_rated
-from fangrid.functions.values import flag
+from fangrid.functions.values import flag, log_scale
 from fangrid.models.classifier import TEST, TRAIN, fit_and_score
 
 MEASURES = (
@@ -25,15 +25,14 @@ GENRE_BUCKETS = 1024
 
 def _terms(measure: Column) -> list[Column]:
     """The measure on a log scale, and flags for zero and null, which mean "not measured" rather than "little"."""
-    scaled = F.coalesce(F.signum(measure) * F.log1p(F.abs(measure)), F.lit(0.0))
-    return [scaled, flag(measure == 0), flag(measure.isNull())]
+    return [F.coalesce(log_scale(measure), F.lit(0.0)), flag(measure == 0), flag(measure.isNull())]
 
 
 def top_rated_probabilities(games: DataFrame) -> DataFrame:
     """The chance of being top rated, for cleaned games with their `genre`. A third of the rated ones are held out."""
     label = F.when(F.col("rating").isNotNull(), is_top_rated())
     split = F.when(label.isNull(), "unrated").when(F.col("appid") % 3 == 0, TEST).otherwise(TRAIN)
-    numbers = [term for name in MEASURES for term in _terms(F.col(name).cast("double"))]
+    numbers = [term for name in MEASURES for term in _terms(F.col(name))]
     hashing = HashingTF(inputCol="genres", outputCol="genre_flags", numFeatures=GENRE_BUCKETS)
     hashed = hashing.transform(games.withColumn("genres", F.coalesce(genres(), F.array())))
     sized = VectorSizeHint(inputCol="numbers", size=len(numbers), handleInvalid="optimistic").transform(

@@ -45,6 +45,13 @@ def test_reviews_of_held_out_games_change_no_probability(spark, datasets):
     assert_same_rows(before.select("appid", "probability"), after.select("appid", "probability"))
 
 
+def test_an_absurd_owners_range_breaks_no_model(spark, datasets):
+    owners = F.when(F.col("appid") % 10 == 1, "0 .. " + "9" * 400).otherwise(F.col("owners"))
+    games = clean_games(Dataset(spark, datasets["awkward"]).raw_games.withColumn("owners", owners), keep=["genre"])
+    assert_probabilities(top_rated_probabilities(games))
+    assert np.isfinite([row.distance for row in game_segments(games).collect()]).all()
+
+
 def test_long_work_classifier(spark, datasets, dataset):
     scored = predictions.long_work_classifier(spark, datasets[dataset])
     split = "CASE WHEN year(created_on) < 2023 THEN 'train' WHEN created_on NOTNULL THEN 'test' END"

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -83,6 +84,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(file.startswith(shared) for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 SUMS = Table("sums", "key int, amount bigint", summed_by("key"))
 LOG = Table("log", "key int, amount bigint", partition_by=("key",), compact=False)
 
