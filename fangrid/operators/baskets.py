@@ -10,7 +10,7 @@ from fangrid.functions.values import fingerprint
 from fangrid.operators.lookup import LookupTable
 from fangrid.parallel import task_slots
 from fangrid.settings import TILE_ITEMS
-from fangrid.sources.scratch import materialize
+from fangrid.sources.scratch import materialize, materialize_measured
 
 
 def gather(df: DataFrame, keys: Column, identity: Column, table: LookupTable, carry: Sequence[str] = ()) -> DataFrame:
@@ -65,7 +65,9 @@ class Baskets:
             .agg(F.sum("weight").alias("weight"))
             .withColumns({"basket": fingerprint(F.to_json("items")), "size": F.size("items")})
         )
-        self._items = materialize(merged.select("basket", "weight", "size", F.posexplode("items").alias("at", "item")))
+        items = merged.select("basket", "weight", "size", F.posexplode("items").alias("at", "item"))
+        self._items, measured = materialize_measured(items, widest=F.max("size"))
+        self._has_wide_baskets = (measured["widest"] or 0) > self._tile
         self.members = self._items.where(F.col("size") > 1)
 
     def item_weights(self) -> DataFrame:
@@ -100,6 +102,9 @@ class Baskets:
         away = homes.join(self.members, "left").where(~F.col("basket").eqNullSafe(F.col("home")))
         every_tile = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(self._tile)))
         visitors = away.select("basket", "weight", "item", "home", every_tile.alias("tile"))
+        if self._has_wide_baskets:
+            # Few rows cause much work here, so Spark must not size the tasks by their bytes.
+            visitors = visitors.repartition(task_slots(visitors.sparkSession), "basket", "tile")
         own_tile = F.col("at") - F.col("at") % self._tile
         hosts = self.members.select("basket", own_tile.alias("tile"), F.col("item").alias("partner"))
         met = visitors.join(hosts, ["basket", "tile"]).where(wanted)

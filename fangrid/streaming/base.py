@@ -12,6 +12,8 @@ from fangrid.operators.picking import first_per_key
 from fangrid.sources.location import Location
 from fangrid.sources.store import Table, TableStore
 
+CHECKPOINT = "_checkpoint"
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, or a single such file, as a stream."""
@@ -50,7 +52,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch `every` interval, such as "5 minutes". Without one, stop after what has landed so far."""
-        writer = self._writer(*streams).option("checkpointLocation", f"{self.path}/_checkpoint")
+        writer = self._writer(*streams).option("checkpointLocation", f"{self.path}/{CHECKPOINT}")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -78,6 +80,9 @@ class StoredStreamJob(StreamJob):
         """What one batch adds to each table."""
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
+        if self.store.commits() and not (self.store.root / CHECKPOINT).exists():
+            # Batch ids would start again at 0, and new rows would be taken for replays.
+            raise RuntimeError(f"{self.path} has stored batches but no checkpoint; start the stream in a new folder")
         return self._prepare(*streams).writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(self._commit)
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:

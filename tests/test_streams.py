@@ -37,7 +37,9 @@ class Inbox:
 
     def land(self, *files):
         for rows in files:
-            write_table(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", rows, self.schema)
+            unfinished = self.folder / "_landing"
+            write_table(unfinished, rows, self.schema)
+            unfinished.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
         return read_stream(self.spark, str(self.folder), self.schema, files_per_batch=1)
 
 
@@ -105,3 +107,24 @@ def test_a_late_work_joins_two_spells(spark, tmp_path):
     job = FandomSpellsStream(spark, str(tmp_path / "job"), frame(spark, [("7",)], "id string"))
     assert job.catch_up(inbox.land([work("2023-01-01"), work("2023-03-02")])).count() == 2
     assert_same_rows(job.catch_up(inbox.land([work("2023-01-31")])), [("7", date(2023, 1, 1), date(2023, 3, 2), 3)])
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, datasets, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "works_raw"), DailyWorksStream(spark, str(tmp_path / "job"))
+    running = job.start(inbox.land(), every="100 milliseconds")
+    try:
+        for rows in split_at_random(TABLES["works_raw"], 2):
+            inbox.land(rows)
+            running.processAllAvailable()
+        # The first wait may have been answered by a look at the folder from just before the file landed.
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(job.read(), datasets["awkward"], "stream_daily_works")
+
+
+def test_stored_batches_without_their_checkpoint_are_refused(spark, tmp_path):
+    job = DailyWorksStream(spark, str(tmp_path / "job"))
+    job.store.commit("batch 0", {})
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        job.catch_up(Inbox(spark, tmp_path, "works_raw").land())
