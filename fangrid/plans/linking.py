@@ -41,7 +41,8 @@ def link_titles(games: DataFrame, fandoms: DataFrame, drop_empty_keys: bool = Fa
     if drop_empty_keys:
         winners = winners.where(F.col("tag_norm") != "")
     keyed = games.withColumn("name_norm", title_key("name"))
-    return lookup(keyed, winners.withColumn("name_norm", F.col("tag_norm")), "name_norm", how)
+    linked = lookup(keyed, winners.withColumnRenamed("tag_norm", "name_norm"), "name_norm", how)
+    return linked.withColumn("tag_norm", F.when(F.col("fandom_name").isNotNull(), F.col("name_norm")))
 
 
 def _link_keys(full: str, main: str) -> Column:
