@@ -3,14 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fangrid.llm import bpe, language_id
+from fangrid.llm import bpe, graph_search, language_id, mixing, scoring, secret_scan, threshold_search
+from fangrid.llm.near_duplicates import Similarity, duplicate_groups
+from fangrid.llm.ppm import PpmModel
+from fangrid.llm.unigrams import UnigramModel
 from fangrid.parallel import spread
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+NEAR_COPIES = Similarity(shingle_words=4, percent=80)
+TRAINING_MIX = mixing.Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+
+# Every vector whose id is divisible by this is searched for.
+QUERY_STEP = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -18,11 +30,68 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's findings as `kind:start:end`, with counts and a digest of those of the plain patterns."""
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("found", lambda finding: finding["kind"].isin(*kinds))
+
+    scanned = documents(spark, data_dir).select("doc_id", secret_scan.findings("text").alias("found"))
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PLAIN_KINDS),
+        F.sha2(listed(of_kind(*secret_scan.PLAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest integer inner product with each query, exactly."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return threshold_search.top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors nearest by cosine that a graph index finds for each query."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = graph_search.build_index(vectors)
+    return graph_search.nearest_neighbors(index, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return duplicate_groups(documents(spark, data_dir), NEAR_COPIES)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a weighted mix of one and a half times the corpus."""
+    return mixing.mix(documents(spark, data_dir), TRAINING_MIX).drop("draw")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under word unigrams and under PPM, both learned from nine tenths of them."""
+    docs, held_out = documents(spark, data_dir), in_fold(10, 0)
+    unigrams, ppm = UnigramModel(docs.where(~held_out)), PpmModel(docs.where(~held_out))
+    return scoring.score(docs, words=unigrams, bytes=ppm).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("words.units").alias("n_tokens"),
+        F.col("words.known").alias("n_known"),
+        F.lit(unigrams.tokens).cast("bigint").alias("train_tokens"),
+        F.col("words.log10").alias("base_score"),
+        F.col("bytes.log10").alias("score"),
+        (-F.col("bytes.log10") * F.log2(F.lit(10)) / F.col("bytes.units")).alias("bits_per_byte"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.read(VOCABULARY_FILE)
     as_integers = [rank.to_bytes(4, "little") for rank in range(max(vocabulary.ranks.values()) + 1)]
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.encode(documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(bpe.concatenate("ids", as_integers), 256).alias("ids_sha256"),
@@ -32,7 +101,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from three quarters of the documents."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    docs, held_out = documents(spark, data_dir), in_fold(4, 2)
     verdict = language_id.train(docs.where(~held_out)).identify("text")
     judged = docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
     return judged.select("doc_id", "held_out", "verdict.*").withColumnRenamed("language", "lang_pred")
