@@ -7,35 +7,28 @@ and token ids are never shuffled. Decoding looks each id up in a literal array a
 
 import base64
 import heapq
-import json
 import os
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fangrid.llm.arrays import flat_lists, list_array, offsets_of, ranges, text_batches
 from fangrid.llm.corpus import id_and_text, most_frequent
+from fangrid.llm.merge_fold import LONGEST_WORD, NO_TOKEN, literal, merge_words
+from fangrid.llm.word_splitting import SPLIT_PATTERN, split_words
 from fangrid.sources.scratch import materialize
 
-# The split pattern of GPT-2 and of the vocabularies that follow it.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Each step of the fold copies the word, so its cost is quadratic. Longer words are merged with a heap instead.
-FOLDED_WORD_BYTES = 512
-
 CACHED_WORD_BYTES = 32
-RANK_BUCKETS = 1 << 14
-SPARK_HASH_SEED = 42
 SPLIT_BYTES = 4 << 20
 
+KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -47,6 +40,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if not all(0 <= rank < NO_TOKEN for rank in self.ranks.values()):
+            raise ValueError(f"ranks must be at least 0 and below {NO_TOKEN}")
 
     @classmethod
     def read(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -62,16 +57,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     one row, also if it is repeated or has a null id, and other columns are ignored.
     """
     texts = id_and_text(docs)
-    shared = docs.sparkSession.sparkContext.broadcast((_frequent_words(texts, vocabulary), dict(vocabulary.ranks)))
+    shared = docs.sparkSession.sparkContext.broadcast((_known_words(texts, vocabulary), dict(vocabulary.ranks)))
     pattern = vocabulary.pattern
 
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, SPLIT_BYTES):
-            runs, gaps = _runs_and_gaps(_split(batch["text"], pattern), *shared.value)
+            runs, gaps = _runs_and_gaps(split_words(batch["text"], pattern), *shared.value)
             yield pa.record_batch({"doc_id": batch["doc_id"], "runs": runs, "gaps": gaps})
 
     drafts = texts.mapInArrow(fill_in, "doc_id bigint, runs array<array<int>>, gaps array<string>")
-    filled = F.zip_with("runs", merge_words(F.col("gaps"), vocabulary), lambda run, gap: F.array(run, gap))
+    filled = F.zip_with("runs", merge_words(F.col("gaps"), vocabulary.ranks), lambda run, gap: F.array(run, gap))
     return drafts.select("doc_id", F.flatten(F.array_compact(F.flatten(filled))).alias("ids"))
 
 
@@ -83,116 +78,61 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
     """The binary pieces that an array of ids selects, end to end."""
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
     # Spark joins only strings. Its casts between binary and string leave the bytes as they are.
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token).cast("string")), "").cast("binary")
-
-
-def merge_words(words: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of each word in an array of words that are not empty."""
-    spelled = F.transform(words, lambda word: F.hex(word))
-    return _bind(_rank_map(vocabulary), lambda ranks: F.transform(spelled, lambda word: _fold(word, ranks)))
-
-
-def _literal(value: object, data_type: str) -> Column:
-    """A large constant, sent as one JSON text that the optimizer turns into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
-
-
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _rank_map(vocabulary: Vocabulary) -> Column:
-    """Ranks by a token's bytes in hexadecimal. Spark searches a map entry by entry, so it is cut up by hash."""
-    buckets: list[dict[str, int]] = [{} for _ in range(RANK_BUCKETS)]
-    for token, rank in vocabulary.ranks.items():
-        digits = token.hex().upper()
-        buckets[xxhash.xxh64_intdigest(digits.encode(), SPARK_HASH_SEED) % RANK_BUCKETS][digits] = rank
-    return _literal(buckets, "array<map<string,int>>")
-
-
-def _fold(word: Column, rank_map: Column) -> Column:
-    """Merge the bytes of one word, given in hexadecimal.
-
-    The state holds the `parts` so far and, as `seams`, the rank of the token that closing each of their borders would
-    give. The word's two ends count as borders, and a seam is null where there is no such token.
-    """
+    table = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
-    def rank(piece: Column) -> Column:
-        return rank_map[F.xxhash64(piece).bitwiseAND(RANK_BUCKETS - 1)][piece]
 
-    def close(state: Column, seam: Column) -> Column:
-        parts, seams = state["parts"], state["seams"]
-
-        def with_token(token: Column) -> Column:
-            sides = F.array(F.concat(F.get(parts, seam - 2), token), F.concat(token, F.get(parts, seam + 1)))
-            return F.struct(
-                _splice(parts, seam - 1, 2, F.array(token)).alias("parts"),
-                _splice(seams, seam - 1, 3, F.transform(sides, rank)).alias("seams"),
-            )
-
-        return F.when(seam.isNull(), state).otherwise(_bind(F.concat(parts[seam - 1], parts[seam]), with_token))
-
-    def step(state: Column, _: Column) -> Column:
-        best = F.array_position(state["seams"], F.array_min(state["seams"])).cast("int") - 1
-        return _bind(best, lambda seam: close(state, seam))
-
-    def from_bytes(parts: Column) -> Column:
-        seams = F.transform(parts, lambda part, place: _bind(F.concat(part, F.get(parts, place + 1)), rank))
-        start = F.struct(parts.alias("parts"), F.concat(F.array(F.lit(None).cast("int")), seams).alias("seams"))
-        return F.aggregate(parts, start, step, lambda state: F.transform(state["parts"], rank))
-
-    single_bytes = F.transform(F.sequence(F.lit(1), F.length(word), F.lit(2)), lambda at: F.substring(word, at, 2))
-    return F.when(rank(word).isNotNull(), F.array(rank(word))).otherwise(_bind(single_bytes, from_bytes))
-
-
-def _splice(values: Column, kept: Column, removed: int, added: Column) -> Column:
-    return F.concat(F.slice(values, 1, kept), added, F.slice(values, kept + (removed + 1), F.size(values)))
-
-
-def _split(texts: pa.Array, pattern: str) -> pa.ListArray:
-    find_words = regex.compile(pattern).findall
-    return pa.array([find_words(text) for text in texts.to_pylist()], pa.list_(pa.string()))
-
-
-def _frequent_words(texts: DataFrame, vocabulary: Vocabulary) -> pa.Table:
-    """The `ids` of each frequent short `word`. Both their number and their length are bounded."""
+def _known_words(texts: DataFrame, vocabulary: Vocabulary) -> pa.Table:
+    """The `ids` of a bounded number of frequent short words, and of each `word` that is a token and needs no merging."""
     pattern = vocabulary.pattern
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, SPLIT_BYTES):
-            yield pa.record_batch(_split(batch["text"], pattern).flatten().value_counts().flatten(), ["word", "count"])
+            words = split_words(batch["text"], pattern).flatten()
+            yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
     counted = texts.select("text").mapInArrow(count, "word string, count bigint")
     short = counted.where(F.octet_length("word") <= CACHED_WORD_BYTES)
     frequent = most_frequent(materialize(short.groupBy("word").agg(F.sum("count").alias("count"))))
     words = frequent.select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism)
-    return words.withColumn("ids", merge_words(F.array("word"), vocabulary)[0]).toArrow().combine_chunks()
+    merged = words.withColumn("ids", F.flatten(merge_words(F.array("word"), vocabulary.ranks))).toArrow()
+
+    spelt = ((token.decode(errors="ignore"), token, rank) for token, rank in vocabulary.ranks.items())
+    whole = [{"word": word, "ids": [rank]} for word, token, rank in spelt if word.encode() == token]
+    tokens = pa.Table.from_pylist(whole, KNOWN_WORDS)
+    return pa.concat_tables([tokens, merged.filter(~pc.field("word").isin(tokens["word"])).cast(KNOWN_WORDS)])
 
 
 def _runs_and_gaps(texts: pa.ListArray, known: pa.Table, ranks: Mapping[bytes, int]) -> tuple[pa.Array, pa.Array]:
     """For each text, the words that still have to be merged, and the runs of ids before, between and after them."""
     words, text_offsets = texts.flatten(), texts.offsets.to_numpy()
-    long_words = words.filter(pc.greater(pc.binary_length(words), FOLDED_WORD_BYTES)).unique()
-    long_ids = [_merge_long_word(word.encode(), ranks) for word in long_words.to_pylist()]
-    known = pa.concat_tables([known, pa.table([long_words, long_ids], known.schema)]) if long_ids else known
+    encoded = words.dictionary_encode()
+    kinds = encoded.indices.to_numpy().astype(np.intp)
+    known_ids, starts, lengths = _look_up(encoded.dictionary, known, ranks)
+    lengths = lengths[kinds]
+    ids, gaps = known_ids[ranges(starts[kinds], lengths)], np.flatnonzero(lengths == 0)
+
+    gap_offsets = np.searchsorted(gaps, text_offsets)
+    runs = list_array(ids, offsets_of(lengths)[np.sort(np.concatenate([text_offsets, gaps]))])
+    return list_array(runs, gap_offsets + np.arange(len(gap_offsets))), list_array(words.take(gaps), gap_offsets)
 
-    entries = pc.index_in(words, known["word"]).fill_null(len(known)).to_numpy()
-    is_gap = entries == len(known)
-    known_ids, known_offsets = flat_lists(known["ids"])
-    lengths = np.append(np.diff(known_offsets), 0)[entries]
-    ids = known_ids[ranges(known_offsets[entries], lengths)]
 
-    gap_offsets = offsets_of(is_gap)[text_offsets]
-    borders = np.sort(np.concatenate([text_offsets, np.flatnonzero(is_gap)]))
-    runs = list_array(ids, offsets_of(lengths)[borders])
-    return list_array(runs, gap_offsets + np.arange(len(gap_offsets))), list_array(words.filter(is_gap), gap_offsets)
+def _look_up(words: pa.Array, known: pa.Table, ranks: Mapping[bytes, int]) -> tuple[np.ndarray, ...]:
+    """Ids, and for each distinct word where its own start among them and how many it has; none if it is left open."""
+    long_words = words.filter(pc.greater(pc.binary_length(words), LONGEST_WORD))
+    long_ids = [_merge_long_word(word.encode(), ranks) for word in long_words.to_pylist()]
+    known = pa.concat_tables([known, pa.table([long_words, long_ids], KNOWN_WORDS)])
+    places = pc.index_in(known["word"], words)
+    ids, offsets = flat_lists(known["ids"].filter(places.is_valid()))
+    starts, lengths = np.zeros((2, len(words)), np.intp)
+    found = places.drop_null().to_numpy()
+    starts[found], lengths[found] = offsets[:-1], np.diff(offsets)
+    return ids, starts, lengths
 
 
 def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The merges of the fold in the same order. Parts form a linked list, and open seams wait in a heap."""
+    """For a word too long for the fold, its merges in the same order. Parts form a linked list, and seams a heap."""
     if word in ranks:
         return [ranks[word]]
     ends, previous = list(range(1, len(word) + 1)), list(range(-1, len(word)))

@@ -4,12 +4,15 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 
 from fangrid.llm import bpe, queries
 from fangrid.llm.corpus import CACHED_ENTRIES
+from fangrid.llm.word_splitting import SPLIT_PATTERN, split_words
 from tests.helpers import assert_same_rows, frame, spark_conf
 from tests.llm.corpora import ODD_TEXTS, prose, texts_table, with_odd_ids
 
@@ -28,6 +31,15 @@ def encoder(vocabulary):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\w+|\W"])
+def test_words_are_the_matches_of_the_pattern(pattern):
+    rng = random.Random(0)
+    pieces = [*"''   \n\t\x85\x1c\xa0strevmldSé星1½.😀\u0301\0", "'re", "'ll"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(20_000)]
+    assert split_words(pa.array(texts), pattern).to_pylist() == list(map(regex.compile(pattern).findall, texts))
+    assert split_words(pa.array(["", ""]), pattern).to_pylist() == [[], []]
+
+
 def test_cached_folded_and_long_words_encode_as_tiktoken_does_and_decode_exactly(spark, vocabulary):
     rng = random.Random(0)
     characters = [chr(point) for point in [*range(0x3100), *range(0x1F600, 0x1F650)]]
