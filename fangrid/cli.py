@@ -99,12 +99,13 @@ def profile_cleaned(spark: SparkSession, works: str, tags: str, raw_works: str,
 
 
 def profile_numbers(spark: SparkSession, games: str, works: str) -> None:
-    """Show statistics and modes of the cleaned games' numbers and the cleaned works' lengths."""
+    """Show statistics, modes and flag counts of the cleaned games' numbers and the cleaned works' lengths."""
     cleaned_games, cleaned_works = inputs.read_cleaned_games(spark, games), inputs.read_cleaned_works(spark, works)
     report.preview("games", profiling.describe_numbers(cleaned_games, profiling.NUMERIC_GAME_COLUMNS))
     report.preview("game modes", profiling.top_modes(cleaned_games, profiling.NUMERIC_GAME_COLUMNS), REPORT_ROWS)
     report.preview("word counts", profiling.word_counts(cleaned_works))
     report.preview("word count modes", profiling.word_count_modes(cleaned_works))
+    report.preview("flags", profiling.flag_frequencies(cleaned_games, cleaned_works))
 
 
 def analyze(
@@ -123,9 +124,7 @@ def analyze(
     archive = inputs.read_cleaned_works(spark, works), inputs.read_cleaned_tags(spark, tags)
     exact = not approximate
     placed = analysis.publish_analysis(cleaned_games, *archive, output, exact, by_main_title, drop_empty_keys)
-    report.preview("games per cell", grid.bucket_counts(placed))
-    report.preview("revenue of paid games", grid.revenue_by_bucket(placed, exact))
-    report.preview("fan-work length", grid.word_count_by_bucket(placed, exact))
+    analysis.report_cells(placed, exact)
 
 
 def upsert_games(spark: SparkSession, raw_games: str, snapshots: str, table: str, *, batch: str) -> None:
@@ -262,6 +261,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fangrid", description="Relate games to the fan works written about them.")
     parser.add_argument("--master", help="the Spark master; by default the one given to spark-submit, or local[*]")
+    parser.add_argument("--quiet", action="store_true", help="skip counts and previews, and the work they take")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     for command in COMMANDS:
@@ -274,10 +274,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
-    command, master = arguments.pop("command"), arguments.pop("master")
+    command, master, quiet = map(arguments.pop, ("command", "master", "quiet"))
     if command is None:
         print("\n".join(f"{name:30} {function.__doc__}" for name, function in all_queries().items()))
         return
-    logging.basicConfig(format="%(message)s")
-    report.log.setLevel(logging.INFO)
+    if quiet:
+        report.log.setLevel(logging.WARNING)
     command(build_session(master), **arguments)

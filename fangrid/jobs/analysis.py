@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from fangrid import report
 from fangrid.plans import grid
-from fangrid.plans.fandoms import fandom_stats
+from fangrid.plans.fandoms import fandom_stats, top_fandoms
 from fangrid.plans.quality import match_counts
 from fangrid.sources.files import write_parquet
+from fangrid.sources.scratch import materialize
 
 
 def publish_analysis(
@@ -19,9 +20,21 @@ def publish_analysis(
     drop_empty_keys: bool = False,
 ) -> DataFrame:
     """From the three cleaned tables, write every matched game with its grid cell, and return that as stored."""
-    matched = grid.matched_games(games, fandom_stats(works, fandom_tags), by_main_title, drop_empty_keys)
+    fandoms = materialize(fandom_stats(works, fandom_tags))
+    report.preview("fandoms with the most works", top_fandoms(fandoms))
+    matched = grid.matched_games(games, fandoms, by_main_title, drop_empty_keys)
     report.preview("match counts", match_counts(matched))
     report.preview("matches", matched.select("appid", "name", "name_norm", "fandom_name", "tag_norm", "fic_count"))
     cutoffs = grid.median_cutoffs(matched, exact)
     report.figures("medians", **cutoffs)
-    return write_parquet(grid.vote(matched, cutoffs), path)
+    placed = write_parquet(grid.vote(matched, cutoffs), path)
+    report.preview("engagement vote", placed.select("appid", "name", *grid.RATIOS, *grid.VOTES, grid.SCORE, grid.CELL))
+    return placed
+
+
+def report_cells(placed: DataFrame, exact: bool = True) -> None:
+    """Show the games, revenue and fan-work length of each cell of a stored analysis."""
+    if report.wanted():
+        report.preview("games per cell", grid.bucket_counts(placed))
+        report.preview("revenue of paid games", grid.revenue_by_bucket(placed, exact))
+        report.preview("fan-work length", grid.word_count_by_bucket(placed, exact))

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fangrid import report
+from fangrid.sources.scratch import materialize
 
 TRAIN = "train"
 TEST = "test"
 
-MAX_STEPS = 30
+MAX_STEPS = 100
 TOLERANCE = 1e-4
 
 
@@ -20,10 +21,13 @@ def fit_and_score(examples: DataFrame, name: str, **parameters: float | bool) ->
 
     With fewer than two labels to learn from, every row gets the smoothed share of label 1.
     """
+    examples = materialize(examples)
     training = examples.where(F.col("split") == TRAIN)
     rows, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < positive < rows:
         model = LogisticRegression(family="binomial", maxIter=MAX_STEPS, tol=TOLERANCE, **parameters).fit(training)
+        if model.summary.totalIterations >= MAX_STEPS:
+            report.log.warning("%s: not converged after %d steps", name, MAX_STEPS)
         scored = model.transform(examples).withColumn("probability", vector_to_array(F.col("probability"))[1])
     else:
         scored = examples.withColumn("probability", F.lit((positive + 1) / (rows + 2)))

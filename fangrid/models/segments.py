@@ -5,12 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fangrid import report
 from fangrid.functions.values import log_scale
 from fangrid.operators.picking import top_overall
 from fangrid.sources.scratch import materialize_measured
 
 LOG_MEASURES = ("price_usd", "owners_mid", "average_forever", "ccu")
 MEASURES = (*LOG_MEASURES, "rating")
+MAX_STEPS = 50
 
 
 def game_segments(games: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
@@ -25,7 +27,10 @@ def game_segments(games: DataFrame, k: int = 6, seed: int = 0) -> DataFrame:
         return points.select("appid", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     points = points.withColumn("features", array_to_vector(F.array(*MEASURES)))
-    clustered = KMeans(k=k, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points).transform(points)
+    model = KMeans(k=k, seed=seed, maxIter=MAX_STEPS, tol=0.01, predictionCol="cluster").fit(points)
+    if model.summary.numIter >= MAX_STEPS:
+        report.log.warning("game segments: not converged after %d steps", MAX_STEPS)
+    clustered = model.transform(points)
     mean = F.array(*map(F.avg, MEASURES)).alias("mean")
     segments = top_overall(clustered.groupBy("cluster").agg(F.min("appid").alias("first"), mean), ["first"], k)
     squares = sum(F.pow(F.col(name) - F.col("mean")[at], 2) for at, name in enumerate(MEASURES))

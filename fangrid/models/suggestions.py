@@ -40,7 +40,7 @@ def suggest_fandoms(works: DataFrame, raw_tags: DataFrame, held_out_from: date =
     ballots = _learn_votes(described.where(is_training)).join(clues, "left")
     tallies = ballots.groupBy("kind", "split", "suggested_id").agg(F.sum("strength").alias("votes"))
     winners = first_per_key(tallies, ["kind"], [F.desc_nulls_last("votes"), "suggested_id"]).drop("votes")
-    suggestions = lookup(kinds.select("kind", "creation_date", "tags"), winners, "kind").drop("kind")
+    suggestions = materialize(lookup(kinds.select("kind", "creation_date", "tags"), winners, "kind").drop("kind"))
     if report.wanted():
         report.figures("fandom suggestions", held_out_hit_rate=hit_rate(suggestions))
     return suggestions

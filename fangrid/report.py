@@ -1,14 +1,23 @@
-"""What jobs tell the person running them, through the `fangrid` logger at level INFO."""
+"""What jobs tell the person running them, through the `fangrid` logger at level INFO.
+
+Reports are on by default, and go to standard error until the application sets up logging of its own. To do without
+them, and without the Spark jobs that they cost, raise the logger's level: `report.log.setLevel(logging.WARNING)`.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame
 
 log = logging.getLogger("fangrid")
+log.setLevel(log.level or logging.INFO)
+
+_fallback = logging.StreamHandler()
+_fallback.addFilter(lambda _: log.handlers == [_fallback] and not logging.getLogger().handlers)
+log.addHandler(_fallback)
 
 
 def wanted() -> bool:
-    """Whether anyone is listening; reports that cost a Spark job are skipped otherwise."""
+    """False only if reports were switched off."""
     return log.isEnabledFor(logging.INFO)
 
 
