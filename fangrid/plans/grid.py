@@ -16,7 +16,7 @@ from fangrid.operators import quantiles
 from fangrid.parallel import one_task_per_slot
 from fangrid.plans.cleaning import GAME_COLUMNS
 from fangrid.plans.fandoms import FANDOM_COLUMNS
-from fangrid.plans.linking import link_main_titles, link_titles
+from fangrid.plans.linking import link_best_titles, link_titles
 from fangrid.sources.literals import labelled, with_every_label
 from fangrid.sources.scratch import materialize
 
@@ -41,6 +41,9 @@ METRICS = (
 )
 RATIOS = [metric.name for metric in METRICS]
 VOTES = [metric.vote for metric in METRICS]
+
+# All that the vote and the reports per cell need of a game. Other columns are stored and passed on only if given.
+REPORT_INPUTS = ["appid", "name", "rating", "price_usd", "estimated_revenue", *(metric.measure for metric in METRICS)]
 ANALYSIS_COLUMNS = [
     *GAME_COLUMNS,
     *("is_top_rated", "name_norm", "name_main"),
@@ -61,10 +64,10 @@ def matched_games(
 ) -> DataFrame:
     """The linked games with their three ratios, stored so that the works are read once for medians and vote.
 
-    With `by_main_title` a sequel also matches its series, and a game may come once for each fandom it matches.
+    With `by_main_title` a game that has no fandom of its full title takes that of its series.
     """
     if by_main_title:
-        linked = link_main_titles(games, fandoms)
+        linked = link_best_titles(games, fandoms)
     else:
         linked = link_titles(games, fandoms, drop_empty_keys)
         linked = linked.withColumns({"name_main": F.col("name_norm"), "tag_main": F.col("tag_norm")})
@@ -105,12 +108,13 @@ def vote(
 ) -> DataFrame:
     """Place each game in the grid. Each ratio strictly above its cut-off is one vote for high engagement."""
     votes = {metric.vote: flag(F.col(metric.name) > F.lit(cutoffs[metric.name])) for metric in METRICS}
+    left_out = set(GAME_COLUMNS) - set(matched.columns)
     return (
         matched.withColumns({**votes, "is_top_rated": is_top_rated(rating_threshold)})
         .withColumn(SCORE, F.expr(" + ".join(VOTES)))
         .withColumn(IS_ENGAGED, flag(F.col(SCORE) >= min_votes))
         .withColumn(CELL, grid_cell("is_top_rated", IS_ENGAGED))
-        .select(ANALYSIS_COLUMNS)
+        .select([name for name in ANALYSIS_COLUMNS if name not in left_out])
     )
 
 

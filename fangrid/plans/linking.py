@@ -45,10 +45,32 @@ def link_titles(games: DataFrame, fandoms: DataFrame, drop_empty_keys: bool = Fa
     return linked.withColumn("tag_norm", F.when(F.col("fandom_name").isNotNull(), F.col("name_norm")))
 
 
+def _prefixed_keys(full: str, main: str) -> list[Column]:
+    """A title's two keys, prefixed so that a full key only ever equals a full key. An empty key is null."""
+    return [F.when(F.col(name) != "", F.concat(F.lit(prefix), name)) for prefix, name in (("=", full), (":", main))]
+
+
 def _link_keys(full: str, main: str) -> Column:
-    """A generator of a title's non-empty keys, prefixed so that a full key only ever equals a full key."""
-    keys = [F.when(F.col(name) != "", F.concat(F.lit(prefix), name)) for prefix, name in (("=", full), (":", main))]
-    return F.explode(F.array_compact(F.array(*keys)))
+    return F.explode(F.array_compact(F.array(*_prefixed_keys(full, main))))
+
+
+def _fandoms_under_both_keys(fandoms: DataFrame) -> DataFrame:
+    keyed = fandoms.withColumns({"tag_norm": title_key("fandom_name"), "tag_main": main_key("fandom_name")})
+    return keyed.withColumn("link_key", _link_keys("tag_norm", "tag_main"))
+
+
+def link_best_titles(games: DataFrame, fandoms: DataFrame, how: str = "inner") -> DataFrame:
+    """Each game of `link_main_titles` once: with the winner of its full key, or else with that of its main key.
+
+    `how="left"` keeps the games that have neither.
+    """
+    fandom = _winner(*FANDOM_COLUMNS, "tag_norm", "tag_main").withField("candidate_count", F.count("*"))
+    winners = LookupTable(_fandoms_under_both_keys(fandoms).groupBy("link_key").agg(fandom.alias("found")), "link_key")
+    linked = titles = games.withColumns({"name_norm": title_key("name"), "name_main": main_key("name")})
+    for kind, key in zip(("by_full_key", "by_main_key"), _prefixed_keys("name_norm", "name_main")):
+        linked = winners.join(linked.withColumn("link_key", key), "left").withColumnRenamed("found", kind)
+    best = linked.withColumn("found", F.coalesce("by_full_key", "by_main_key")).select(*titles.columns, "found.*")
+    return best if how == "left" else best.where(F.col("fandom_name").isNotNull())
 
 
 def link_main_titles(games: DataFrame, fandoms: DataFrame) -> DataFrame:
@@ -56,9 +78,8 @@ def link_main_titles(games: DataFrame, fandoms: DataFrame) -> DataFrame:
 
     One row per game and full key of a fandom. `match_kind` tells whether the `full` keys or only the `main` agree.
     """
-    keyed = fandoms.withColumns({"tag_norm": title_key("fandom_name"), "tag_main": main_key("fandom_name")})
     winners = (
-        keyed.withColumn("link_key", _link_keys("tag_norm", "tag_main"))
+        _fandoms_under_both_keys(fandoms)
         .groupBy("link_key", "tag_norm")
         .agg(_winner(*FANDOM_COLUMNS, "tag_main").alias("winner"), F.count("*").alias("candidate_count"))
         .select("link_key", "tag_norm", "winner.*", "candidate_count")

@@ -23,23 +23,24 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the matched games divide among the four cells."""
-    return grid.bucket_counts(Dataset(spark, data_dir).analysis)
+    return grid.bucket_counts(Dataset(spark, data_dir).narrow_analysis)
 
 
 def revenue_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """What paid games are estimated to earn in each cell, the question that the project set out to answer."""
-    return grid.revenue_by_bucket(Dataset(spark, data_dir).analysis)
+    return grid.revenue_by_bucket(Dataset(spark, data_dir).narrow_analysis)
 
 
 def word_count_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether fans write longer works about the games of some cells than of others."""
-    return grid.word_count_by_bucket(Dataset(spark, data_dir).analysis)
+    return grid.word_count_by_bucket(Dataset(spark, data_dir).narrow_analysis)
 
 
 def main_title_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid report when sequels also match their series and empty keys match nothing; each match counts."""
+    """The grid report when sequels also match their series and empty keys match nothing; a game counts once."""
     data = Dataset(spark, data_dir)
-    return grid.grid_report(grid.joined_analysis(data.games, data.fandoms, by_main_title=True))
+    games = data.games.select(grid.REPORT_INPUTS)
+    return grid.grid_report(grid.joined_analysis(games, data.fandoms, by_main_title=True))
 
 
 def engagement_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +57,13 @@ def approx_engagement_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the findings survive other choices of the rating bar and of the number of votes."""
-    return breakdowns.threshold_sensitivity(Dataset(spark, data_dir).analysis)
+    return breakdowns.threshold_sensitivity(Dataset(spark, data_dir).narrow_analysis)
 
 
 def genre_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the grid looks the same within each genre, or merely reflects the mix of genres."""
     data = Dataset(spark, data_dir)
-    return breakdowns.genre_grid(data.analysis, data.raw_games)
+    return breakdowns.genre_grid(data.narrow_analysis, data.raw_games)
 
 
 def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,12 @@ def publisher_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_lengths_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length per cell with every work weighing the same, so that tiny fandoms do not dominate."""
     data = Dataset(spark, data_dir)
-    return breakdowns.work_lengths_by_bucket(data.analysis, data.spread_works, data.fandom_tags)
+    return breakdowns.work_lengths_by_bucket(data.narrow_analysis, data.spread_works, data.fandom_tags)
 
 
 def fan_volume_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more fan works go with more revenue and better ratings, in ten steps of volume."""
-    return breakdowns.fan_volume_deciles(Dataset(spark, data_dir).analysis)
+    return breakdowns.fan_volume_deciles(Dataset(spark, data_dir).narrow_analysis)
 
 
 def engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

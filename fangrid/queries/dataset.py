@@ -65,6 +65,11 @@ class Dataset:
     def analysis(self) -> DataFrame:
         return grid.joined_analysis(self.games, self.fandoms)
 
+    @cached_property
+    def narrow_analysis(self) -> DataFrame:
+        """The analysis with only those columns of a game that the reports per cell use."""
+        return grid.joined_analysis(self.games.select(grid.REPORT_INPUTS), self.fandoms)
+
     @cached_property
     def fandom_baskets(self) -> Baskets:
         return network.fandom_baskets(self.spread_works, self.fandom_tags)

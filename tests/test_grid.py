@@ -2,7 +2,7 @@
 
 import pytest
 
-from fangrid.plans import grid, statistics
+from fangrid.plans import breakdowns, grid, linking, statistics
 from fangrid.plans.cleaning import clean_games, clean_tags, clean_works
 from fangrid.plans.fandoms import fandom_stats
 from fangrid.sources.schemas import GAME_ANALYTICS, TAGS_RAW, WORKS_RAW
@@ -89,6 +89,41 @@ def test_matching_options(games, fandoms):
     assert matched(by_main_title=True) == {1, 2, 3, 4, 5}
 
 
+def test_a_game_of_a_series_with_several_fandoms_counts_once(spark):
+    names = ["Vale", "Vale: Dawn", "Vale: Dusk", "Vale: Noon", "Other"]
+    schema = "appid bigint, name string, " + ", ".join(f"{name} double" for name in grid.REPORT_INPUTS[2:])
+    games = frame(spark, [(appid, name, *[float(appid)] * 6) for appid, name in enumerate(names)], schema)
+    sizes = [("Vale: Dawn", 1), ("Vale: Rain", 9), ("Vale: Mist", 9), ("Vale (Video Game)", 4)]
+    fandoms = frame(spark, sizes, "fandom_name string, fic_count bigint, avg_word_count double, cached_count double")
+    analysis = grid.joined_analysis(games, fandoms, by_main_title=True)
+    assert_same_rows(
+        analysis.select("name", "fandom_name"), zip(names, ["Vale (Video Game)", "Vale: Dawn", *["Vale: Mist"] * 2])
+    )
+    linked = linking.link_main_titles(games, fandoms).collect()
+    counted = sum(cell.game_count for cell in grid.grid_report(analysis).collect())
+    assert counted == len({link.appid for link in linked}) == 4 and len(linked) == 16
+
+
+def test_breakdowns_by_genre_publisher_and_volume(spark, games, fandoms):
+    analysis = grid.joined_analysis(games, fandoms)
+    genres = frame(spark, zip((1, 2, 4, 5, 6), ("RPG, Indie", "RPG", None, "", "RPG")), "appid bigint, genre string")
+    assert_same_rows(
+        breakdowns.genre_grid(analysis, genres),
+        [
+            ("RPG", "00", 2, 2 / 3, 125_000.0),
+            ("RPG", "11", 1, 1 / 3, 700_000.0),
+            ("Indie", "11", 1, 1.0, 700_000.0),
+            (None, "10", 1, 0.5, None),
+            (None, "01", 1, 0.5, None),
+        ],
+    )
+    assert_same_rows(breakdowns.publisher_portfolio(games, fandoms), [("p", 6, 1_250_000.0, 325 / 500, 1, 4, 7)])
+    assert_same_rows(
+        breakdowns.fan_volume_deciles(analysis),
+        [(1, 1, 1, 1, 0.0, None, None), (4, 1, 2, 2, 0.0, 1e5, 1e5), (7, 1, 3, 3, 1.0, 7e5, 7e5)],
+    )
+
+
 @pytest.mark.parametrize(
     "points, has_coefficients",
     [
