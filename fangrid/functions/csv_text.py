@@ -21,3 +21,9 @@ def csv_value(field: Column) -> Column:
     """The text of a field without its quoting; null when empty."""
     unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def csv_field(text: Column) -> Column:
+    """Text as a field, quoted where it has to be. Null is blank."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))

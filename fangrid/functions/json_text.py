@@ -2,14 +2,17 @@
 
 `from_json` into a map of strings keeps the members' order and accepts any value, but gives the same text for
 the number 0 and the string "0", or for an object and a string that holds one. So every string literal first
-gets a leading mark. The functions here take and return such *marked* text, unless they say otherwise.
+gets a leading mark. A number with a fraction or an exponent would be rounded to a double, so it becomes a string with
+a mark of its own. The functions here take and return such *marked* text, unless they say otherwise.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARK = "'"
+NUMBER_MARK = "#"
 INTEGER = r"\A-?\d+\z"
+ZERO = rf"\A{NUMBER_MARK}?-?0(\.0+)?([eE][+-]?\d+)?\z"
 
 # Enough decimal places for the smallest double.
 MAX_DECIMALS = 325
@@ -17,20 +20,25 @@ MAX_DECIMALS = 325
 # What follows the opening quote of a string literal, up to its closing quote or the end of cut-off text.
 LITERAL_REST = r'((?:[^"\\]++|\\.)*+"?)'
 
+# A well-formed value with a fraction or an exponent, and all that lies between one such value and the next.
+FLOAT = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+UP_TO_FLOAT = rf'\G(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{FLOAT})[\d-][\d.eE+-]*+)*+'
+
 # Switches off the extensions to JSON that Spark accepts by default.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def mark(json: Column | str) -> Column:
     """Marked text from plain JSON text."""
-    return F.regexp_replace(json, f'"{LITERAL_REST}', f'"{MARK}$1')
+    strings_marked = F.regexp_replace(json, f'"{LITERAL_REST}', f'"{MARK}$1')
+    return F.regexp_replace(strings_marked, f"({UP_TO_FLOAT})({FLOAT})", f'$1"{NUMBER_MARK}$2"')
 
 
 def unmark(marked: Column) -> Column:
     """Plain JSON text from a marked object or array, with all non-ASCII characters unescaped."""
-    plain = F.regexp_replace(marked, f'"{MARK}?{LITERAL_REST}', '"$1')
     # `from_json` escapes emoji in nested values; a pass through the variant type writes them out again.
-    return F.coalesce(F.when(marked.contains("\\uD"), F.to_json(F.try_parse_json(plain))), plain)
+    unescaped = F.coalesce(F.when(marked.contains("\\uD"), F.to_json(F.try_parse_json(marked))), marked)
+    return F.regexp_replace(unescaped, f'"{NUMBER_MARK}([^"]*+)"|("){MARK}?{LITERAL_REST}', "$1$2$3")
 
 
 def members(marked_object: Column) -> Column:
@@ -94,13 +102,19 @@ def string_text(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """Any value as plain text: strings unescaped, nested values as compact JSON, numbers without an exponent."""
-    every_digit = F.format_string(f"%.{MAX_DECIMALS}f", value.try_cast("double"))
+    """Any value as plain text: strings unescaped, nested values as compact JSON, and numbers as they were written.
+
+    Only an exponent is multiplied out, unless that takes the number beyond the range of a double.
+    """
+    number = string_text(value).try_cast("double")
+    in_range = (F.abs(number) < float("inf")) & ((number != 0) | value.rlike(ZERO))
+    every_digit = F.format_string(f"%.{MAX_DECIMALS}f", number)
     return (
         F.when(is_string(value), string_text(value))
         .when(is_object(value) | value.startswith("["), unmark(value))
-        .when(value.contains("E"), F.regexp_replace(every_digit, r"(?<=\d)0+\z", ""))
-        .otherwise(value)
+        .when(~value.startswith(NUMBER_MARK), value)
+        .when(value.rlike("[eE]") & in_range, F.regexp_replace(every_digit, r"(?<=\d)0+\z", ""))
+        .otherwise(string_text(value))
     )
 
 
@@ -124,7 +138,8 @@ def with_member(fields: Column, name: str, value: Column) -> Column:
     """The text of an object with these members, in which `name` comes first and is set to `value`."""
 
     def written(key: Column, item: Column) -> Column:
-        literal = F.when(is_string(item), quote(item)).otherwise(F.coalesce(item, F.lit("null")))
+        is_marked = is_string(item) | item.startswith(NUMBER_MARK)
+        literal = F.when(is_marked, quote(item)).otherwise(F.coalesce(item, F.lit("null")))
         return F.concat(quote(key), F.lit(":"), literal)
 
     key = F.lit(MARK + name)

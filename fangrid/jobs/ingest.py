@@ -1,16 +1,14 @@
 """Turning what has landed, API pages and text files, into tables and exports."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fangrid import report
 from fangrid.parallel import side_by_side
 from fangrid.plans import export, lines, pages
-from fangrid.sources.files import write_csv, write_lines, write_parquet
+from fangrid.sources.files import write_csv, write_csv_lines, write_lines, write_parquet
 from fangrid.sources.schemas import TAGS_RAW, WORKS_RAW
+from fangrid.sources.scratch import materialize
 
 
 def ingest_catalog(landed_pages: DataFrame, folder: str) -> DataFrame:
@@ -35,29 +33,16 @@ def _publish_failures(responses: DataFrame, folder: str) -> None:
 
 
 def _publish_records(responses: DataFrame, folder: str) -> DataFrame:
-    records = write_parquet(pages.catalog_records(responses), f"{folder}/records")
-    write_lines(records.select("record"), f"{folder}/games_jsonl")
-    flat = export.flatten_records(records)
-    with _names_told_apart_by_case(flat):
-        write_csv(flat, f"{folder}/games_csv", replace=True)
+    parsed = materialize(pages.catalog_records(responses))
+    records, *_ = side_by_side(
+        parsed.sparkSession,
+        lambda: write_parquet(parsed.drop("fields"), f"{folder}/records"),
+        lambda: write_lines(parsed.select("record"), f"{folder}/games_jsonl"),
+        lambda: write_csv_lines(*export.flatten_records(parsed), f"{folder}/games_csv"),
+    )
     return records
 
 
-@contextmanager
-def _names_told_apart_by_case(df: DataFrame) -> Iterator[None]:
-    """JSON allows both `name` and `Name` as fields; Spark writes such a header only while it is case sensitive."""
-    conf, key = df.sparkSession.conf, "spark.sql.caseSensitive"
-    before = conf.get(key)
-    clash = len({name.lower() for name in df.columns}) < len(df.columns)
-    if clash:
-        conf.set(key, "true")
-    try:
-        yield
-    finally:
-        if clash:
-            conf.set(key, before)
-
-
 def export_csv(table: DataFrame, path: str) -> DataFrame:
     """Write a flat CSV copy of a table, replacing earlier output, and return it as read back."""
     return write_csv(export.flatten_tables([table]), path, replace=True)

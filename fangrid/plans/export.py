@@ -1,5 +1,6 @@
 """Flat, spreadsheet-friendly views of the catalog."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from fangrid.functions import json_text
+from fangrid.functions.csv_text import csv_field
 
 # The leading columns of an export, in order; any others follow alphabetically.
 PREFERRED_COLUMNS = (
@@ -30,9 +32,6 @@ PREFERRED_COLUMNS = (
     "genre",
 )
 
-# The widest sheet that common spreadsheet programs open.
-MAX_COLUMNS = 16_384
-
 
 def export_order(names: Iterable[str], preferred: Sequence[str] = PREFERRED_COLUMNS) -> list[str]:
     places = {name: place for place, name in enumerate(preferred)}
@@ -64,13 +63,14 @@ def flatten_tables(tables: Sequence[DataFrame], preferred: Sequence[str] = PREFE
     return rows.select([_named(name) for name in export_order(rows.columns, preferred)])
 
 
-def flatten_records(records: DataFrame) -> DataFrame:
-    """The JSON objects in `record` laid out like `flatten_tables`, with a column for every field seen."""
-    parsed = records.select(json_text.members(json_text.mark("record")).alias("fields"))
-    keys = parsed.select(F.explode(F.map_keys("fields")).alias("key")).distinct()
-    names = {name for (name,) in keys.select(json_text.string_text(F.col("key"))).take(MAX_COLUMNS + 1)}
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different fields, too many for a flat export")
-    fields = F.col("fields")
-    cells = [_cell(json_text.as_text(json_text.member(fields, name)), name) for name in export_order(names | {"appid"})]
-    return parsed.select(cells)
+def flatten_records(records: DataFrame) -> tuple[list[str], DataFrame]:
+    """The header and the CSV lines of stored JSON objects, given as `fields`, with a column for every field seen.
+
+    Cells are those of `flatten_tables`. They are elements of an array and not columns of a plan, so there may be any
+    number of them, and their names may differ only in case.
+    """
+    keys = records.select(F.explode(F.map_keys("fields")).alias("key")).distinct()
+    header = export_order({"appid", *(name for (name,) in keys.select(json_text.string_text(F.col("key"))).collect())})
+    columns = F.from_json(F.lit(json.dumps({json_text.MARK + name: 0 for name in header})), "map<string,int>")
+    cells = F.map_values(F.map_zip_with(columns, "fields", lambda _key, _, value: json_text.as_text(value)))
+    return header, records.select(F.array_join(F.transform(cells, csv_field), ",").alias("line"))

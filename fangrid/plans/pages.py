@@ -15,22 +15,25 @@ HEADLINE_FIELDS = ("name", "owners", "price")
 
 
 def parse_responses(pages: DataFrame) -> DataFrame:
-    """One stored row per page and attempt: its `members` if it is one JSON object, or else its raw `payload`."""
+    """Each response, stored: its `members` if it is one JSON object, or else its raw `payload`.
+
+    A redelivered response stays, so that no payload is shuffled. All that is derived from these rows counts it once.
+    """
     require_columns(pages.columns, CATALOG_PAGES.names, "the catalog pages table")
-    distinct = pages.select(*CATALOG_PAGES.names).dropDuplicates(["page", "attempt"])
-    parsed = distinct.withColumn("members", json_text.parse_object("payload"))
+    parsed = pages.select(*CATALOG_PAGES.names).withColumn("members", json_text.parse_object("payload"))
     checked = parsed.withColumn("is_valid", F.col("members").isNotNull())
     return materialize(checked.withColumn("payload", F.when(~F.col("is_valid"), F.col("payload"))))
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
-    return responses.where(~F.col("is_valid")).select(*CATALOG_PAGES.names)
+    return responses.where(~F.col("is_valid")).select(*CATALOG_PAGES.names).distinct()
 
 
 def page_attempts(responses: DataFrame) -> DataFrame:
     """Each page's number of `attempts`, and the first valid one as `used_attempt`."""
     first_valid = F.min(F.when(F.col("is_valid"), F.col("attempt")))
-    return responses.groupBy("page").agg(F.count("*").alias("attempts"), first_valid.alias("used_attempt"))
+    attempts = F.size(F.collect_set("attempt")).cast("bigint")
+    return responses.groupBy("page").agg(attempts.alias("attempts"), first_valid.alias("used_attempt"))
 
 
 def failed_pages(responses: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def _id_from_key(key: Column) -> Column:
 
 
 def page_records(responses: DataFrame) -> DataFrame:
-    """One row per member that is an object, with its place in the payload and its JSON text as `record`.
+    """One row per member that is an object, with its place in the payload, its JSON text as `record`, and its `fields`.
 
     A record whose own appid is missing, null, empty or the number 0 takes it from the member's key.
     """
@@ -73,10 +76,12 @@ def page_records(responses: DataFrame) -> DataFrame:
     value, fields = F.col("value"), F.col("fields")
     objects = entries.where(json_text.is_object(value)).withColumn("fields", json_text.members(value))
     own_id = json_text.member(fields, "appid")
-    lacks_id = own_id.isNull() | own_id.isin(json_text.MARK, "0", "0.0", "-0.0")
+    lacks_id = own_id.isNull() | (own_id == json_text.MARK) | own_id.rlike(json_text.ZERO)
     key_id = _id_from_key(F.col("key"))
     record = F.when(lacks_id, json_text.with_member(fields, "appid", key_id)).otherwise(value)
-    identified = objects.withColumns({"id": F.when(lacks_id, key_id).otherwise(own_id), "value": record})
+    identified = objects.withColumns(
+        {"id": F.when(lacks_id, key_id).otherwise(own_id), "value": record, "was_filled": lacks_id}
+    )
     return identified.select(
         json_text.as_text(F.col("id")).alias("appid"),
         "page",
@@ -84,6 +89,7 @@ def page_records(responses: DataFrame) -> DataFrame:
         "entry_no",
         *(json_text.as_text(json_text.member(fields, name)).alias(name) for name in HEADLINE_FIELDS),
         json_text.unmark(value).alias("record"),
+        F.when(F.col("was_filled"), json_text.members(value)).otherwise(fields).alias("fields"),
     )
 
 
@@ -105,7 +111,7 @@ def page_counts(responses: DataFrame) -> DataFrame:
     record_count = F.size(F.filter(F.map_values("members"), json_text.is_object)).cast("bigint")
     counts = (
         page_attempts(responses)
-        .join(used.select("page", record_count.alias("records")), "page", "left")
+        .join(used.select("page", record_count.alias("records")).distinct(), "page", "left")
         .join(new_games, "page", "left")
         .fillna(0, ["records", "new_games"])
     )

@@ -11,7 +11,8 @@ from fangrid.sources.scratch import new_path
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped catalog with each game once. Pages get retried and overlap, so the earliest record is kept."""
-    return ingest.ingest_catalog(Dataset(spark, data_dir).table("catalog_pages"), new_path(spark, "catalog"))
+    landed = spread(Dataset(spark, data_dir).table("catalog_pages"))
+    return ingest.ingest_catalog(landed, new_path(spark, "catalog"))
 
 
 def ingest_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:

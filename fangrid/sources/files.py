@@ -1,8 +1,11 @@
 """Writing Parquet, CSV and JSON Lines so that every value survives, and reading CSV back."""
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fangrid.sources.location import Location
@@ -64,6 +67,21 @@ def write_lines(lines: DataFrame, path: str, replace: bool = True) -> None:
     _writer(lines, path, replace).text(path)
 
 
+def write_csv_lines(header: Sequence[str], lines: DataFrame, path: str) -> None:
+    """Write a stored table of finished CSV `line`s with a header in each file, replacing earlier output."""
+    first_line = io.StringIO()
+    csv.writer(first_line).writerow(header)
+    names = F.lit(first_line.getvalue().removesuffix("\r\n"))
+    if lines.isEmpty():
+        text = lines.sparkSession.range(1, numPartitions=1).select(names)
+    else:
+        # Each task writes one file, and the low 33 bits of this id count its rows. Readers skip a blank line.
+        opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+        line = F.coalesce(F.nullif("line", F.lit("")), F.lit('""'))
+        text = lines.select(F.concat_ws("\n", F.when(opens_file, names), line))
+    _writer(text, path, replace=True).option("maxRecordsPerFile", 0).text(path)
+
+
 def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 

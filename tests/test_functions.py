@@ -93,6 +93,7 @@ def test_only_exactly_one_well_formed_object_parses(spark):
     good = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"end": 0}', '{"a": "' + '\\"' * 50_000 + '"}']
     trailing = ['{"a":1} x', "{}{}", "{},{}", '{},{"end":0}]} x', '{}],"values":[{}', '{"a":1}}']
     lenient = ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"x\ty"}', '{"a":"\\x"}', '{"a":1 /* */}']
+    lenient += ["{1.5:2}", '{"a":01.5}', '{"a":1.5.5}', '{"a":1.}', '{"a":-.5}', '{"a":1e}']
     other = ['[{"a":1}]', "null", '"{}"', "", None, '{"a":{"b":}}', '{"a": "' + '\\"' * 50_000]
     parsed = evaluate(spark, json_text.parse_object("x").isNotNull(), good + trailing + lenient + other)
     assert [text for text, is_object in parsed.items() if is_object] == good
@@ -106,6 +107,7 @@ def test_a_repeated_key_counts_once(spark):
 def test_json_values_as_text(spark):
     values = {"999": "999", "9.99": "9.99", "12345678.9": "12345678.9", "1e9": "1000000000.0", "-2e-5": "-0.00002"}
     values |= {'" E\\u00e9"': " Eé", "true": "true", "null": None, '[ "E", {} ]': '["E",{}]'}
+    values |= {"19.90": "19.90", "1e400": "1e400", '[1.50,"#1.50,"]': '[1.50,"#1.50,"]', '"#1"': "#1"}
     expected = {f'{{"v": {value}}}': text for value, text in values.items()}
     assert evaluate(spark, json_text.as_text(json_text.member(json_text.parse_object("x"), "v")), expected) == expected
 

@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+from datetime import datetime
 
 import pytest
 
@@ -64,6 +65,17 @@ def test_ingest_publishes_each_games_first_record(spark, datasets, dataset, tmp_
             assert (row[field] if isinstance(value, str) else json.loads(row[field] or "null")) == value
 
 
+def test_ingest_keeps_any_number_of_fields_and_every_digit(spark, tmp_path):
+    numbers = '"fine":0.12345678901234567890123,"huge":[1e400,-0.0],"name":"😀","price":19.90'
+    wide = {"appid": 2, **{f"field {number}": number for number in range(17_000)}}
+    page = (0, 1, datetime(2024, 4, 1), f'{{"1": {{"appid": 0.00, {numbers}}}, "2": {json.dumps(wide)}}}')
+    narrow, _ = sorted(ingest.ingest_catalog(frame(spark, [page], schemas.CATALOG_PAGES), str(tmp_path)).collect())
+    assert (narrow.record, narrow.price) == (f'{{"appid":1,{numbers}}}', "19.90")
+    flat = {row["appid"]: row for row in csv_records(tmp_path / "games_csv")}
+    assert {name: int(cell) for name, cell in flat["2"].items() if cell} == wide
+    assert (flat["1"]["fine"], flat["1"]["huge"]) == ("0.12345678901234567890123", "[1e400,-0.0]")
+
+
 def test_ingest_quarantines_failed_responses_and_lists_failed_pages(spark, data, awkward, tmp_path):
     ingest.ingest_catalog(data.table("catalog_pages"), str(tmp_path))
     valid = set(sql_rows(awkward, "valid_responses", "page, attempt"))
