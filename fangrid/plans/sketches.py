@@ -73,18 +73,17 @@ def distinct_tags_by_year(summaries: DataFrame) -> DataFrame:
 def frequent_tags(works: DataFrame, min_share: float = 0.01, error_share: float = 0.001) -> DataFrame:
     """Every tag on at least `min_share` of the works, with a count that is off by at most `error_share` of them.
 
-    Tags up to twice that error below the share may be listed too. The sketch's size follows from the mean number
-    of tags per work, not from the number of works or tags. If no sketch is large enough, tags are counted exactly.
+    Tags up to twice that error below the share may be listed too. Memory follows from the mean number of tags per
+    work, not from the number of works or tags. Tags are dealt by hash over enough sketches to leave each half empty.
     """
     separators = F.length("tags") - F.length(F.replace("tags", F.lit("+")))
     work_count, tokens_per_work = works.agg(F.count("*"), F.coalesce(F.avg(separators + 1), F.lit(1.0))).first()
     listed_share = min_share - error_share
-    counters = math.ceil(FREQUENT_ITEMS_ERROR * tokens_per_work / error_share)
-    tokens = works.select(F.explode(distinct_tags()).alias("tag_id"))
-    if counters <= MAX_COUNTERS:
-        most_listed = math.ceil(tokens_per_work / (listed_share - error_share))
-        top = F.call_function("approx_top_k", F.col("tag_id"), F.lit(most_listed), F.lit(counters))
-        counts = one_task_per_slot(tokens).agg(top.alias("top")).select(F.inline("top"))
-    else:
-        counts = tokens.groupBy("tag_id").count()
-    return counts.toDF("tag_id", "estimated_works").where(F.col("estimated_works") >= listed_share * work_count)
+    needed = math.ceil(FREQUENT_ITEMS_ERROR * tokens_per_work / error_share)
+    counters, sketch_count = min(needed, MAX_COUNTERS), math.ceil(2 * needed / MAX_COUNTERS)
+    most_listed = min(counters, math.ceil(tokens_per_work / (listed_share - error_share)))
+    top = F.call_function("approx_top_k", F.col("tag_id"), F.lit(most_listed), F.lit(counters))
+    tokens = one_task_per_slot(works.select(F.explode(distinct_tags()).alias("tag_id")))
+    sketches = tokens.groupBy(F.pmod(F.xxhash64("tag_id"), F.lit(sketch_count))).agg(top.alias("top"))
+    counts = sketches.select(F.inline("top")).toDF("tag_id", "estimated_works")
+    return counts.where(F.col("estimated_works") >= listed_share * work_count)
