@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 from fangrid import report
 from fangrid.jobs import analysis, appends, cleaning, ingest, inputs, refresh, upserts
-from fangrid.plans import grid, profiling
+from fangrid.plans import profiling
+from fangrid.plans.lines import infer_schema
 from fangrid.queries import all_queries
 from fangrid.session import build_session
 from fangrid.sources.files import write_jsonl, write_parquet
@@ -37,7 +38,7 @@ def ingest_catalog(spark: SparkSession, pages: str, output: str) -> None:
 
 def export_csv(spark: SparkSession, raw_games: str, output: str) -> None:
     """Export the raw catalog as flat CSV."""
-    report.row_counts("exported", games=ingest.export_csv(inputs.read_all_fields(spark, raw_games), output))
+    report.row_counts("exported", games=ingest.export_csv(spark, raw_games, output))
 
 
 def load_games(spark: SparkSession, lines: str, output: str) -> None:
@@ -55,26 +56,37 @@ def load_tags(spark: SparkSession, lines: str, output: str) -> None:
     ingest.load_tag_lines(inputs.read_lines(spark, lines), output)
 
 
+def _raw_inputs(spark: SparkSession, games: str, works: str, tags: str) -> list[inputs.RawInput]:
+    return [inputs.read_raw_games(spark, games), inputs.read_raw_works(spark, works), inputs.read_raw_tags(spark, tags)]
+
+
 def validate(spark: SparkSession, raw_games: str, raw_works: str, raw_tags: str, output: str) -> None:
     """Write the faulty rows of the three raw inputs, and count them by rule."""
-    games = inputs.read_raw_games(spark, raw_games)
-    works, tags = inputs.read_raw_works(spark, raw_works), inputs.read_raw_tags(spark, raw_tags)
-    report.preview("rules", cleaning.validate_inputs(games, works, tags, output).orderBy("rule"))
+    opened = _raw_inputs(spark, raw_games, raw_works, raw_tags)
+    report.preview("rules", cleaning.validate_inputs(*(raw.rows for raw in opened), output).orderBy("rule"))
+    for raw in opened:
+        raw.quarantine(output)
 
 
 def clean_games(spark: SparkSession, raw_games: str, output: str) -> None:
     """Clean the raw catalog into Parquet, replacing earlier output."""
-    cleaning.publish_games(inputs.read_raw_games(spark, raw_games), output)
+    raw = inputs.read_raw_games(spark, raw_games)
+    cleaning.publish_games(raw.rows, output)
+    raw.quarantine(output)
 
 
 def clean_works(spark: SparkSession, raw_works: str, output: str) -> None:
     """Clean the dump's works into a new CSV folder."""
-    cleaning.publish_works(inputs.read_raw_works(spark, raw_works), output)
+    raw = inputs.read_raw_works(spark, raw_works)
+    cleaning.publish_works(raw.rows, output)
+    raw.quarantine(output)
 
 
 def clean_tags(spark: SparkSession, raw_tags: str, output: str) -> None:
     """Keep the dump's named fandom tags in a new CSV folder."""
-    cleaning.publish_tags(inputs.read_raw_tags(spark, raw_tags), output)
+    raw = inputs.read_raw_tags(spark, raw_tags)
+    cleaning.publish_tags(raw.rows, output)
+    raw.quarantine(output)
 
 
 def register_tables(spark: SparkSession, works: str, tags: str, *, database: str = "default") -> None:
@@ -84,9 +96,11 @@ def register_tables(spark: SparkSession, works: str, tags: str, *, database: str
 
 def profile_raw(spark: SparkSession, raw_games: str, raw_works: str, raw_tags: str) -> None:
     """Show the schema, distinct counts and value frequencies of the raw inputs."""
-    games = inputs.read_raw_games(spark, raw_games)
-    works, tags = inputs.read_raw_works(spark, raw_works), inputs.read_raw_tags(spark, raw_tags)
-    report.schema("raw games", games)
+    games, works, tags = (raw.counted() for raw in _raw_inputs(spark, raw_games, raw_works, raw_tags))
+    if inputs.is_parquet(spark, raw_games):
+        report.schema("raw games", games)
+    else:
+        report.preview("raw games", infer_schema(inputs.text_lines(spark, raw_games)).orderBy("ordinal"), REPORT_ROWS)
     report.preview("distinct values", profiling.distinct_counts(games, profiling.COUNTED_GAME_COLUMNS))
     report.preview("frequencies", profiling.raw_archive(works, tags), REPORT_ROWS)
 
@@ -130,14 +144,18 @@ def analyze(
 def upsert_games(spark: SparkSession, raw_games: str, snapshots: str, table: str, *, batch: str) -> None:
     """Merge a named batch of snapshots into the stored games table, which starts from the raw catalog."""
     games = upserts.GamesTable(spark, table)
-    games.load_catalog(inputs.read_raw_games(spark, raw_games))
+    raw = inputs.read_raw_games(spark, raw_games)
+    if games.load_catalog(raw.rows):
+        raw.quarantine(table)
     report.figures(batch, merged=games.merge(batch, inputs.read_table(spark, snapshots, GAME_SNAPSHOTS.names)))
 
 
 def upsert_tags(spark: SparkSession, raw_tags: str, updates: str, table: str, *, batch: str) -> None:
     """Merge a named batch of tag updates into the stored fandom tags, which start from the raw dump."""
     tags = upserts.FandomTagsTable(spark, table)
-    tags.load_dump(inputs.read_raw_tags(spark, raw_tags))
+    raw = inputs.read_raw_tags(spark, raw_tags)
+    if tags.load_dump(raw.rows):
+        raw.quarantine(table)
     report.figures(batch, merged=tags.merge(batch, inputs.read_table(spark, updates, TAG_UPDATES.names)))
 
 
@@ -148,9 +166,13 @@ def add_works(spark: SparkSession, raw_works: str, tags: str, lines: str, output
         "fandom_stats": appends.FandomStatsTable(spark, f"{output}/fandom_stats", fandom_tags),
         "works_by_year": appends.WorksByYearTable(spark, f"{output}/works_by_year"),
     }
+    raw = inputs.read_raw_works(spark, raw_works)
+    landed = (inputs.read_lines if inputs.is_parquet(spark, lines) else inputs.text_lines)(spark, lines)
     for name, table in tables.items():
-        table.load_dump(inputs.read_raw_works(spark, raw_works))
-        report.figures(name, had_new_files=table.add_files(inputs.read_lines(spark, lines)))
+        if table.load_dump(raw.rows):
+            raw.quarantine(output)
+        report.figures(name, had_new_files=table.add_files(landed))
+        report.row_counts(name, broken_lines_so_far=table.broken_lines())
 
 
 def _run_streams(jobs: Sequence[StreamJob], every: str | None, **folders: str) -> None:

@@ -20,10 +20,11 @@ class WorksConsumer(ABC):
     """The names of the applied files are committed together with their rows, so a stop cannot separate the two."""
 
     APPLIED_FILES = Table("applied_files", "file_name string")
+    BROKEN_LINES = Table("broken_lines", "file_name string, line string", compact=False)
     TABLES: tuple[Table, ...]
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = TableStore(spark, path, [*self.TABLES, self.APPLIED_FILES])
+        self._store = TableStore(spark, path, [*self.TABLES, self.APPLIED_FILES, self.BROKEN_LINES])
 
     @abstractmethod
     def _changes(self, works: DataFrame, from_dump: bool) -> Mapping[Table, DataFrame]:
@@ -39,13 +40,20 @@ class WorksConsumer(ABC):
         new_files = LookupTable(names, "file_name")
         if not new_files.count:
             return False
-        works = clean_works(lines.parse_csv_lines(new_files.join(landed, "semi"), WORKS_RAW))
-        changes = {**self._changes(works, from_dump=False), self.APPLIED_FILES: new_files.rows}
+        parsed = lines.parse_csv_lines(new_files.join(landed, "semi"), WORKS_RAW)
+        changes = {
+            **self._changes(clean_works(parsed), from_dump=False),
+            self.APPLIED_FILES: new_files.rows,
+            self.BROKEN_LINES: parsed.where(~lines.is_ok()),
+        }
         return self._store.commit(f"files {uuid.uuid4().hex}", changes)
 
     def applied_files(self) -> DataFrame:
         return self._store.read(self.APPLIED_FILES)
 
+    def broken_lines(self) -> DataFrame:
+        return self._store.read(self.BROKEN_LINES)
+
 
 class FandomStatsTable(WorksConsumer):
     """Works and mean length per fandom, stored as sums so that old works are never needed again."""

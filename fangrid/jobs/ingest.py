@@ -1,12 +1,15 @@
 """Turning what has landed, API pages and text files, into tables and exports."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fangrid import report
+from fangrid.jobs import inputs
 from fangrid.parallel import side_by_side
 from fangrid.plans import export, lines, pages
-from fangrid.sources.files import write_csv, write_csv_lines, write_lines, write_parquet
+from fangrid.sources.files import read_written_csv, write_csv, write_csv_lines, write_lines, write_parquet
 from fangrid.sources.schemas import TAGS_RAW, WORKS_RAW
 from fangrid.sources.scratch import materialize
 
@@ -43,26 +46,37 @@ def _publish_records(responses: DataFrame, folder: str) -> DataFrame:
     return records
 
 
-def export_csv(table: DataFrame, path: str) -> DataFrame:
-    """Write a flat CSV copy of a table, replacing earlier output, and return it as read back."""
-    return write_csv(export.flatten_tables([table]), path, replace=True)
+def export_csv(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """Write a flat CSV copy of Parquet or JSON Lines, replacing earlier output, and return it as read back."""
+    if inputs.is_parquet(spark, source):
+        return write_csv(export.flatten_tables([spark.read.parquet(source)]), path, replace=True)
+    parsed = materialize(_keeping_broken_lines(lines.json_objects(inputs.text_lines(spark, source))))
+    records = inputs.RawInput.of_lines("games", parsed, ["fields"])
+    header, flat = export.flatten_records(records.rows)
+    write_csv_lines(header, flat, path)
+    records.quarantine(path)
+    # Spark reads no file whose column names differ only in case, so the names are put on afterwards.
+    return read_written_csv(spark, path, [f"column_{at}" for at in range(len(header))]).toDF(*header)
+
+
+def _keeping_broken_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("line", F.when(~lines.is_ok(), F.col("line")))
 
 
-def _load(parsed: DataFrame, path: str) -> DataFrame:
+def _load(name: str, parsed: DataFrame, path: str) -> DataFrame:
     """One pass writes the table, `status=ok`, and the quarantine, `status=malformed`, which keeps the raw lines."""
-    rows = parsed.withColumn("line", F.when(~lines.is_ok(), F.col("line")))
-    stored = write_parquet(rows, path, partition_by=["status"])
-    report.row_counts("lines", ok=stored.where(lines.is_ok()), quarantined=stored.where(~lines.is_ok()))
+    stored = write_parquet(_keeping_broken_lines(parsed), path, partition_by=["status"])
+    report.row_counts(f"{name} lines", ok=stored.where(lines.is_ok()), quarantined=stored.where(~lines.is_ok()))
     return stored.drop("line")
 
 
-def load_game_lines(landed: DataFrame, path: str) -> DataFrame:
-    return _load(lines.parse_json_lines(landed), path)
+def load_game_lines(landed: DataFrame, path: str, texts: Sequence[str] = ()) -> DataFrame:
+    return _load("game", lines.parse_json_lines(landed, texts=texts), path)
 
 
 def load_work_lines(landed: DataFrame, path: str) -> DataFrame:
-    return _load(lines.parse_csv_lines(landed, WORKS_RAW), path)
+    return _load("work", lines.parse_csv_lines(landed, WORKS_RAW), path)
 
 
 def load_tag_lines(landed: DataFrame, path: str) -> DataFrame:
-    return _load(lines.parse_csv_lines(landed, TAGS_RAW), path)
+    return _load("tag", lines.parse_csv_lines(landed, TAGS_RAW), path)

@@ -1,16 +1,23 @@
 """Opening inputs in the formats in which they arrive, and checking their columns before anything is written."""
 
+import csv
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fangrid import report
+from fangrid.operators.lookup import lookup
+from fangrid.operators.ordered import OrderedGroups
 from fangrid.plans.cleaning import GAME_COLUMNS, TAG_COLUMNS, WORK_COLUMNS
-from fangrid.plans.lines import json_fields, parse_json_lines
-from fangrid.sources.files import CSV_DIALECT, read_written_csv
+from fangrid.plans.lines import is_ok, json_fields, parse_csv_lines, parse_json_lines
+from fangrid.sources.files import QUARANTINE, read_written_csv, text_schema, write_parquet
 from fangrid.sources.location import Location
 from fangrid.sources.schemas import (
     CATALOG_PAGES,
     CSV_SPELLINGS,
     GAME_ANALYTICS,
+    GAME_TEXTS,
     LANDED_LINES,
     TAGS_RAW,
     WORKS_RAW,
@@ -21,9 +28,41 @@ from fangrid.sources.schemas import (
 FIRST_RECORDS = 1000
 
 
-def _is_parquet(spark: SparkSession, path: str) -> bool:
+@dataclass(frozen=True)
+class RawInput:
+    """The readable `rows` of an input and, if it is text, the `broken` lines that are not among them."""
+
+    name: str
+    rows: DataFrame
+    broken: DataFrame | None = None
+
+    @classmethod
+    def of_lines(cls, name: str, parsed: DataFrame, columns: list[str]) -> "RawInput":
+        return cls(name, parsed.where(is_ok()).select(columns), parsed.where(~is_ok()).select("file_name", "line"))
+
+    def quarantine(self, output: str) -> None:
+        """Keep the broken lines in a job's output folder, after the job has written it, and say how many there are."""
+        if self.broken is not None:
+            path = f"{output}/{QUARANTINE}/{self.name}"
+            if count := write_parquet(self.broken, path).count():
+                report.log.warning("%s: quarantined=%d broken lines in %s", self.name, count, path)
+
+    def counted(self) -> DataFrame:
+        """The rows, for a job without an output folder: it only says how many lines are broken."""
+        if self.broken is not None and (count := self.broken.count()):
+            report.log.warning("%s: skipped=%d broken lines; load-%s sets them aside", self.name, count, self.name)
+        return self.rows
+
+
+def is_parquet(spark: SparkSession, path: str) -> bool:
     location = Location(spark, path).existing()
-    return any(name.endswith(".parquet") for name in (location.path.rstrip("/"), *location.names()))
+    return location.path.rstrip("/").endswith(".parquet") or location.holds("*.parquet")
+
+
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` of every file at or below a path. `file_name` is the whole path, as base names repeat."""
+    files = spark.read.text(path, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
 def _checked(df: DataFrame, columns: list[str], path: str) -> DataFrame:
@@ -37,32 +76,38 @@ def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return _checked(spark.read.parquet(path), columns, path)
 
 
-def _read_dump(spark: SparkSession, path: str, columns: list[str], csv_options: dict[str, str]) -> DataFrame:
-    if _is_parquet(spark, path):
-        return read_table(spark, path, columns)
+def _read_dump(spark: SparkSession, path: str, name: str, columns: list[str]) -> RawInput:
+    if is_parquet(spark, path):
+        return RawInput(name, read_table(spark, path, columns))
     # No record of a dump spans lines, so even one huge file is split among tasks.
-    return _checked(spark.read.options(**{**CSV_DIALECT, **csv_options}).csv(path), columns, path)
+    lines = text_lines(spark, path)
+    header = "".join(row.line for row in lines.where(F.col("line") != "").take(1))
+    usual = {spelling: column for column, spelling in CSV_SPELLINGS.items()}
+    present = [usual.get(field, field) for field in next(csv.reader([header]))]
+    require_columns(present, columns, path)
+    schema = text_schema([field if field in columns else f"unused_{at}" for at, field in enumerate(present)])
+    return RawInput.of_lines(name, parse_csv_lines(lines, schema, header), columns)
 
 
-def read_raw_works(spark: SparkSession, path: str, **csv_options: str) -> DataFrame:
+def read_raw_works(spark: SparkSession, path: str) -> RawInput:
     """The dump's works, from CSV with a header or from Parquet; every field is text."""
-    return _read_dump(spark, path, WORKS_RAW.names, csv_options)
+    return _read_dump(spark, path, "works", WORKS_RAW.names)
 
 
-def read_raw_tags(spark: SparkSession, path: str, **csv_options: str) -> DataFrame:
+def read_raw_tags(spark: SparkSession, path: str) -> RawInput:
     """The dump's tags, from CSV with a header or from Parquet; every field is text."""
-    return _read_dump(spark, path, TAGS_RAW.names, csv_options)
+    return _read_dump(spark, path, "tags", TAGS_RAW.names)
 
 
-def read_raw_games(spark: SparkSession, path: str) -> DataFrame:
-    """The raw catalog, from Parquet or from JSON Lines read against the 15 declared columns.
+def read_raw_games(spark: SparkSession, path: str) -> RawInput:
+    """The raw catalog, from Parquet or from JSON Lines read against the 15 analytic columns and the plain text ones.
 
     A declared schema would turn a field that no record has into nulls, and cleaning would then drop every game
     without a word. That is an error here.
     """
-    if _is_parquet(spark, path):
-        return read_table(spark, path, GAME_ANALYTICS.names)
-    lines = spark.read.text(path).toDF("line")
+    if is_parquet(spark, path):
+        return RawInput("games", read_table(spark, path, GAME_ANALYTICS.names))
+    lines = text_lines(spark, path)
 
     def declared_fields_in(records: DataFrame) -> list[str]:
         names = json_fields(records).select("field_name").where(F.col("field_name").isin(GAME_ANALYTICS.names))
@@ -70,12 +115,7 @@ def read_raw_games(spark: SparkSession, path: str) -> DataFrame:
 
     if len(declared_fields_in(lines.limit(FIRST_RECORDS))) < len(GAME_ANALYTICS):
         require_columns(declared_fields_in(lines), GAME_ANALYTICS.names, path)
-    return parse_json_lines(lines).select(GAME_ANALYTICS.names)
-
-
-def read_all_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet, or JSON Lines with the schema inferred from all well-formed records."""
-    return spark.read.parquet(path) if _is_parquet(spark, path) else spark.read.json(path, mode="DROPMALFORMED")
+    return RawInput.of_lines("games", parse_json_lines(lines, texts=GAME_TEXTS), [*GAME_ANALYTICS.names, *GAME_TEXTS])
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -83,12 +123,18 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Landed text files as one row per line, or a Parquet table of such rows."""
-    if _is_parquet(spark, path):
+    """Landed text files as one row per line, or a Parquet table of such rows. `line_id` counts on from file to file."""
+    if is_parquet(spark, path):
         return read_table(spark, path, LANDED_LINES.names)
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("_metadata.file_name"), F.col("value").alias("line")
-    )
+    # Spark numbers the lines of one split in order, but not the splits.
+    lines = text_lines(spark, path).select("*", "_metadata.file_block_start")
+    lines = lines.withColumn("split", F.concat_ws(" ", "file_block_start", "file_name"))
+    lines = lines.withColumn("number", F.monotonically_increasing_id())
+    splits = lines.groupBy("split", "file_name", "file_block_start")
+    splits = splits.agg(F.count("*").alias("lines"), F.max("number").alias("last"))
+    ordered = OrderedGroups.of(splits, [], ["file_name", "file_block_start"]).running_sum("so_far", "lines").rows
+    shifted = lookup(lines, ordered.select("split", (F.col("so_far") - F.col("last")).alias("shift")), "split")
+    return shifted.select((F.col("number") + F.col("shift")).alias("line_id"), "file_name", "line")
 
 
 def read_cleaned_games(spark: SparkSession, path: str) -> DataFrame:

@@ -65,11 +65,16 @@ def full_refresh(spark: SparkSession, pages_path: str, works_path: str, tags_pat
         raw_games = games_from_records(spark.read.parquet(records))
         return stages.run("games_cleaned", [records], partial(publish_games, raw_games))
 
+    def clean(publish: Callable[..., DataFrame], raw: inputs.RawInput, path: str) -> DataFrame:
+        cleaned = publish(raw.rows, path, replace=True)
+        raw.quarantine(path)
+        return cleaned
+
     games, works, tags = side_by_side(
         spark,
         prepare_games,
-        lambda: stages.run("works_cleaned", [works_path], partial(publish_works, raw_works, replace=True)),
-        lambda: stages.run("tags_cleaned", [tags_path], partial(publish_tags, raw_tags, replace=True)),
+        lambda: stages.run("works_cleaned", [works_path], partial(clean, publish_works, raw_works)),
+        lambda: stages.run("tags_cleaned", [tags_path], partial(clean, publish_tags, raw_tags)),
     )
 
     def analyze(path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Parsing landed text files line by line, so that a broken line never affects its neighbors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -25,24 +27,31 @@ def _parse_once(lines: DataFrame, fields: Column) -> DataFrame:
     return parsed.withColumn("status", F.when(F.col("fields").isNull(), MALFORMED).otherwise(OK))
 
 
-def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, schema: StructType, header: str | None = None) -> DataFrame:
     """Add `status` and the schema's text columns to each `line`, skipping empty lines and headers."""
-    data = lines.where(~F.col("line").isin("", csv_header(schema)))
+    data = lines.where(~F.col("line").isin("", header or csv_header(schema)))
     values = (csv_value(F.col("fields")[at]).alias(name) for at, name in enumerate(schema.names))
     return _parse_once(data, csv_fields("line", len(schema))).select(*lines.columns, "status", *values)
 
 
-def parse_json_lines(lines: DataFrame, schema: StructType = GAME_ANALYTICS) -> DataFrame:
-    """Add `status` and the schema's string and bigint columns to each `line` that holds more than spaces.
+def json_objects(lines: DataFrame) -> DataFrame:
+    """Add `status` and the parsed `fields` to each `line` that holds more than spaces."""
+    return _parse_once(lines.where(F.trim("line") != ""), json_text.parse_object("line"))
+
+
+def parse_json_lines(lines: DataFrame, schema: StructType = GAME_ANALYTICS, texts: Sequence[str] = ()) -> DataFrame:
+    """Add `status`, the schema's string and bigint columns, and the fields named in `texts` if they are strings.
 
-    Quoted integers and unquoted digits are converted; any other mismatch makes that one value null.
+    Within the schema, quoted integers and unquoted digits are converted; any other mismatch makes that one value null.
     """
-    data = lines.where(F.trim("line") != "")
     values = []
     for field in schema.fields:
         convert = json_text.as_bigint if field.dataType == LongType() else json_text.as_string
         values.append(convert(json_text.member(F.col("fields"), field.name)).alias(field.name))
-    return _parse_once(data, json_text.parse_object("line")).select(*lines.columns, "status", *values)
+    for name in texts:
+        value = json_text.member(F.col("fields"), name)
+        values.append(F.when(json_text.is_string(value), json_text.string_text(value)).alias(name))
+    return json_objects(lines).select(*lines.columns, "status", *values)
 
 
 def json_fields(lines: DataFrame) -> DataFrame:

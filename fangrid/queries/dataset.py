@@ -1,44 +1,50 @@
-"""A folder of Parquet tables, and the derived tables that many queries share."""
+"""A folder of tables, and the derived tables that many queries share."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fangrid.jobs.inputs import read_table
+from fangrid.jobs import inputs
 from fangrid.operators.baskets import Baskets
 from fangrid.parallel import spread
 from fangrid.plans import cleaning, fandoms, grid, network
-from fangrid.sources.schemas import GAME_ANALYTICS, TABLES
+from fangrid.sources.location import Location
+from fangrid.sources.schemas import TABLES
 from fangrid.streaming.base import read_stream
 
+# The text formats in which the three raw inputs may come instead of Parquet.
+TEXT_FORMATS = {"games_raw": "jsonl", "works_raw": "csv", "tags_raw": "csv"}
+
 
 class Dataset:
-    """Each table is the file or folder `<data_dir>/<table>.parquet`. Nothing is kept between queries."""
+    """Each table is the file or folder `<data_dir>/<table>.<format>`. Nothing is kept between queries."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = str(data_dir).rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+        parquet = f"{self._data_dir}/{name}.parquet"
+        is_text = name in TEXT_FORMATS and not Location(self._spark, parquet).exists()
+        return f"{self._data_dir}/{name}.{TEXT_FORMATS[name]}" if is_text else parquet
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self._spark, self.path(name), TABLES[name].names)
+        return inputs.read_table(self._spark, self.path(name), TABLES[name].names)
 
     def stream(self, name: str) -> DataFrame:
-        return read_stream(self._spark, self.path(name), TABLES[name])
+        return read_stream(self._spark, f"{self._data_dir}/{name}.parquet", TABLES[name])
 
     @cached_property
     def raw_games(self) -> DataFrame:
-        return read_table(self._spark, self.path("games_raw"), GAME_ANALYTICS.names)
+        return inputs.read_raw_games(self._spark, self.path("games_raw")).counted()
 
     @cached_property
     def raw_works(self) -> DataFrame:
-        return self.table("works_raw")
+        return inputs.read_raw_works(self._spark, self.path("works_raw")).counted()
 
     @cached_property
     def raw_tags(self) -> DataFrame:
-        return self.table("tags_raw")
+        return inputs.read_raw_tags(self._spark, self.path("tags_raw")).counted()
 
     @cached_property
     def games(self) -> DataFrame:

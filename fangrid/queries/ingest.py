@@ -33,7 +33,7 @@ def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw catalog as a spreadsheet user would receive it: written to flat CSV and read back."""
-    return ingest.export_csv(Dataset(spark, data_dir).raw_games, new_path(spark, "games_csv"))
+    return ingest.export_csv(spark, Dataset(spark, data_dir).path("games_raw"), new_path(spark, "games_csv"))
 
 
 def load_game_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,11 @@ CSV_DIALECT = {
 # Spark keeps those two apart only if it is told that null is spelt otherwise, here with Unicode noncharacters.
 WRITTEN_CSV = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue": "\ufdd0null\ufdd0"}
 
-# How the names of the files in a folder written by Spark begin.
-SPARK_FILE_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+# Where a job keeps the input lines that it could not read, inside its output. Spark's readers skip such a name.
+QUARANTINE = "_quarantine"
+
+# How the names in a job's output folder begin.
+SPARK_FILE_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", QUARANTINE)
 
 
 def _require_free_or_earlier_output(target: Location, partition_by: Sequence[str]) -> None:

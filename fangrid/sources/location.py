@@ -1,5 +1,7 @@
 """A path on any file system that Spark can reach, for the few operations that DataFrames lack."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -36,14 +38,25 @@ class Location:
     def entry_count(self) -> int:
         return len(self._fs.listStatus(self._hadoop_path))
 
-    def signature(self) -> list[int] | None:
-        """File count, size and time of writing. Object stores keep no time for folders, so Spark's marker's is used."""
+    def holds(self, pattern: str) -> bool:
+        """Whether this is a folder with a name that matches a glob pattern."""
+        return self.is_folder() and len(self._fs.globStatus((self / pattern)._hadoop_path) or ()) > 0
+
+    def signature(self) -> str | None:
+        """A digest of the name, size and modification time of every file at or below this path."""
         if not self.exists():
             return None
-        summary = self._fs.getContentSummary(self._hadoop_path)
-        dated = self / "_SUCCESS" if self.is_folder() else self
-        written = self._fs.getFileStatus(dated._hadoop_path).getModificationTime() if dated.exists() else 0
-        return [summary.getFileCount(), summary.getLength(), written]
+        digest, unlisted = 0, [("", self._hadoop_path)]
+        while unlisted:
+            prefix, path = unlisted.pop()
+            for status in self._fs.listStatus(path):
+                name = f"{prefix}/{status.getPath().getName()}"
+                if status.isDirectory():
+                    unlisted.append((name, status.getPath()))
+                else:
+                    state = f"{name} {status.getLen()} {status.getModificationTime()}"
+                    digest ^= int(hashlib.sha256(state.encode()).hexdigest(), 16)
+        return f"{digest:064x}"
 
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)

@@ -28,9 +28,10 @@ GAME_ANALYTICS = StructType(
     + _fields(LongType(), "average_forever", "average_2weeks", "median_forever", "median_2weeks")
     + _fields(LongType(), "ccu", "positive", "negative")
 )
+GAME_TEXTS = ("score_rank", "languages", "genre")
 GAMES_RAW = StructType(
     GAME_ANALYTICS.fields
-    + _fields(StringType(), "score_rank", "languages", "genre")
+    + _fields(StringType(), *GAME_TEXTS)
     + _fields(ArrayType(StructType(_fields(StringType(), "name") + _fields(LongType(), "votes"))), "tags")
 )
 GAME_SNAPSHOTS = StructType(

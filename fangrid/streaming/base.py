@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from fangrid.jobs.inputs import is_parquet
 from fangrid.operators.picking import first_per_key
 from fangrid.sources.location import Location
+from fangrid.sources.schemas import LANDED_LINES
 from fangrid.sources.store import Table, TableStore
 
 CHECKPOINT = "_checkpoint"
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, or a single such file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Location(spark, path).is_folder():
-        return reader.parquet(path)
+    """The files that land in a folder, or a single file, as a stream.
+
+    They are Parquet, except that landed lines come from the text files themselves unless the path ends in `.parquet`
+    or already holds such files. A stream cannot number the lines of a text file, so their `line_id` is null.
+    """
+    location = Location(spark, path).existing()
+    reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
     # The file source takes a folder or a pattern, so a single file is given as a pattern that only it matches.
-    folder, _, name = Location(spark, path).existing().absolute().rpartition("/")
-    return reader.parquet(f"{folder}/{{{name}}}")
+    folder, _, name = location.absolute().rpartition("/")
+    files = path if location.is_folder() else f"{folder}/{{{name}}}"
+    if schema != LANDED_LINES or is_parquet(spark, path):
+        return reader.schema(schema).parquet(files)
+    lines = reader.text(files, recursiveFileLookup=True)
+    return lines.select(F.lit(None).cast("bigint"), "_metadata.file_path", "value").toDF(*schema.names)
 
 
 def latest_batch_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

@@ -19,15 +19,24 @@ def spark(tmp_path_factory):
     return session
 
 
+class Datasets(dict):
+    def __missing__(self, name):
+        """A supplied dataset. The test is skipped where there is none."""
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+        folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+        if not os.path.isdir(folder):
+            pytest.skip(f"TEST_DATA_DIR has no dataset {name}")
+        return folder
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
-    """The folder of each dataset: the supplied ones, one full of odd rows, and one with no rows."""
-    supplied = {name: os.path.join(os.environ["TEST_DATA_DIR"], name) for name in ("sf0.001", "sf0.01", "sf0.1")}
-    return {
-        **supplied,
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """The folder of each dataset: one full of awkward rows, one with no rows, and the supplied ones."""
+    return Datasets(
+        awkward=write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture

@@ -138,7 +138,7 @@ def test_influence(spark, folder):
     assert sum(row.score for row in rows) == pytest.approx(1 if rows else 0)
 
 
-def test_communities(spark, datasets, folder):
+def test_communities(spark, folder):
     edges = sql_rows(folder, "fandom_crossovers", "fandom_a, fandom_b, shared_works")
     rows = crossovers.fandom_communities(spark, folder).collect()
     labels = {row.fandom_id: row.community_id for row in rows}
@@ -148,7 +148,7 @@ def test_communities(spark, datasets, folder):
     assert_same_rows(rows, expected)
     connected = components(edges)
     assert all(any(group <= component for component in connected) for group in partition(labels))
-    if folder == datasets["sf0.1"]:
+    if folder.endswith("sf0.1"):
         assert modularity(edges, labels) >= 0.75
     with spark_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
         assert_same_rows(crossovers.fandom_communities(spark, folder), rows)

@@ -2,7 +2,6 @@
 
 import csv
 import json
-import logging
 from datetime import datetime
 
 import pytest
@@ -199,7 +198,7 @@ def test_a_field_that_no_json_record_has_is_an_error(spark, tmp_path):
     with pytest.raises(schemas.MissingColumnsError, match="owners"):
         inputs.read_raw_games(spark, str(path))
     path.write_text(path.read_text() + json.dumps({"owners": None}))
-    assert inputs.read_raw_games(spark, str(path)).count() == inputs.FIRST_RECORDS + 2
+    assert inputs.read_raw_games(spark, str(path)).rows.count() == inputs.FIRST_RECORDS + 2
 
 
 @pytest.fixture
@@ -222,7 +221,6 @@ def landed(datasets, tmp_path):
 @pytest.fixture
 def run(spark, landed, caplog):
     """Run a command, with locations relative to the landed files, and return what it reported."""
-    caplog.set_level(logging.INFO, "fangrid")
 
     def run_command(command, *locations, options=()):
         caplog.clear()
@@ -237,9 +235,11 @@ def test_command_line_from_raw_files_to_the_grid(spark, datasets, landed, run):
     assert "cleaned works: rows=" in run("clean-works", "works.csv", "works")
     assert "cleaned tags: rows=" in run("clean-tags", "tags.csv", "tags")
     assert "works_cleaned" in run("register-tables", "works", "tags")
-    assert "distinct_count" in run("profile-raw", "games.jsonl", "works.csv", "tags.csv")
+    profile = run("profile-raw", "games.jsonl", "works.csv", "tags.csv")
+    assert all(part in profile for part in ("distinct_count", "inferred_kind", "languages"))
     assert "raw_count" in run("profile-cleaned", "works", "tags", "works.csv", "tags.csv")
-    assert "stddev_value" in run("profile-numbers", "games", "works")
+    profile = run("profile-numbers", "games", "works")
+    assert all(part in profile for part in ("stddev_value", "is_top_rated", "is_long_fic"))
     reported = run("analyze", "games", "works", "tags", "grid")
     assert all(part in reported for part in ("title_matches", "medians: ", "median_estimated_revenue"))
     assert_matches_sql(spark.read.parquet(str(landed / "grid")), datasets["sf0.001"], "joined_analysis")

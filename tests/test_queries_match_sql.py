@@ -16,6 +16,7 @@ OTHER_SESSION = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone"
 # Each case's dataset and session settings.
 CASES = {
     "supplied": ("sf0.01", {}),
+    "odd": ("odd", {}),
     "awkward": ("awkward", {}),
     "empty": ("empty", {}),
     "large data plans": ("awkward", {**LARGE_DATA_PLANS, **OTHER_SESSION}),
@@ -29,9 +30,10 @@ def comparisons(request, spark, datasets):
     dataset, settings = CASES[request.param]
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    folder = datasets[dataset]
 
     def compare(name):
-        assert_matches_sql(EXACT_QUERIES[name](spark, datasets[dataset]), datasets[dataset], name)
+        assert_matches_sql(EXACT_QUERIES[name](spark, folder), folder, name)
 
     with spark_conf(spark, settings), ThreadPoolExecutor(max_workers=5) as pool:
         return {name: pool.submit(compare, name) for name in names}

@@ -32,7 +32,7 @@ class Inbox:
     """A folder in which files of one table land."""
 
     def __init__(self, spark, parent, table):
-        self.spark, self.folder, self.schema = spark, parent / table, schemas.TABLES[table]
+        self.spark, self.folder, self.schema = spark, parent / f"{table}.parquet", schemas.TABLES[table]
         self.folder.mkdir()
 
     def land(self, *files):
