@@ -1,6 +1,7 @@
 """Joining a large, skewed table of facts to a table that describes its keys."""
 
 from collections.abc import Sequence
+from contextvars import copy_context
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,7 @@ class LookupTable:
         sizes = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns)
         row_bytes = sum(sizes, F.lit(FIELD_OVERHEAD_BYTES * len(rows.columns)))
         self.key = key
+        self._scope = copy_context()
         self.rows, measured = materialize_measured(rows, count=F.count("*"), size=F.sum(row_bytes))
         self.count = measured["count"]
         self.is_small = (measured["size"] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
@@ -57,7 +59,9 @@ class LookupTable:
 
     @cached_property
     def _bloom_filter(self) -> BloomFilter | None:
-        return BloomFilter.build(self.rows, self._key_hash(), self.count, BROADCAST_BYTES.get(self.rows.sparkSession))
+        """Built on first use, but stored beside the table, so that it outlasts the batch that happens to need it."""
+        max_bytes = BROADCAST_BYTES.get(self.rows.sparkSession)
+        return self._scope.copy().run(BloomFilter.build, self.rows, self._key_hash(), self.count, max_bytes)
 
     def _likely_matches(self, facts: DataFrame) -> DataFrame:
         return self._bloom_filter.apply(facts, self._key_hash()) if self._bloom_filter else facts

@@ -1,11 +1,12 @@
 """What repeated scrapes tell about each game over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fangrid.functions.games import TOP_RATED_ABOVE, is_top_rated, rating
+from fangrid.functions.games import TOP_RATED_ABOVE, rating
 from fangrid.functions.values import to_number
 from fangrid.operators.ordered import OrderedGroups
+from fangrid.operators.picking import first_per_key
 
 SNAPSHOT_KEY = ["appid", "fetched_at"]
 
@@ -15,6 +16,10 @@ def _timelines(snapshots: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(snapshots.distinct(), ["appid"], ["fetched_at"])
 
 
+def latest_snapshots(snapshots: DataFrame) -> DataFrame:
+    return first_per_key(snapshots, ["appid"], [F.desc("fetched_at")])
+
+
 def price_history(snapshots: DataFrame) -> DataFrame:
     """One row per game and run of snapshots at one price, valid until the next run starts."""
     priced = snapshots.select(*SNAPSHOT_KEY, to_number("price").alias("cents"), "ccu").where("cents IS NOT NULL")
@@ -32,8 +37,11 @@ def ratings(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*SNAPSHOT_KEY, rating().alias("rating")).where(F.col("rating").isNotNull())
 
 
-def rating_flips(rated: DataFrame) -> DataFrame:
-    """The rows of `ratings` at which a game gains or loses top-rated status."""
-    steps = _timelines(rated).previous("previous_rating", "rating").rows
-    flipped = (F.col("rating") > TOP_RATED_ABOVE) != (F.col("previous_rating") > TOP_RATED_ABOVE)
-    return steps.where(flipped).select(*SNAPSHOT_KEY, "previous_rating", "rating", is_top_rated().alias("is_top_rated"))
+def rating_steps(rated: DataFrame) -> DataFrame:
+    """The rows of `ratings`, each with its game's `previous_rating` among them."""
+    return _timelines(rated).previous("previous_rating", "rating").rows
+
+
+def is_flip() -> Column:
+    """Whether a game gains or loses top-rated status in one of its `rating_steps`."""
+    return (F.col("rating") > TOP_RATED_ABOVE) != (F.col("previous_rating") > TOP_RATED_ABOVE)

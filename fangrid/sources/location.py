@@ -1,6 +1,8 @@
 """A path on any file system that Spark can reach, for the few operations that DataFrames lack."""
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,7 +76,19 @@ class Location:
 
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
+        self._make_new_folder()
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    @contextmanager
+    def passing_folder(self) -> Iterator[None]:
+        """Create this folder, which must be new, and remove it again at the end of the block."""
+        self._make_new_folder()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._hadoop_path, True)
+
+    def _make_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._hadoop_path)
-        self._fs.deleteOnExit(self._hadoop_path)

@@ -6,6 +6,9 @@ back. That cuts its lineage, survives the loss of any executor, and tells the op
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +19,7 @@ from fangrid.sources.location import Location
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fangrid-"))
+    own = Location(spark, f"file://{tempfile.gettempdir()}") / f"fangrid-{uuid.uuid4().hex}"
+    own.make_temporary_folder()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
@@ -37,7 +43,19 @@ def new_path(spark: SparkSession, label: str) -> str:
         own = Location(spark, shared) / f"fangrid-{uuid.uuid4().hex}"
         own.make_temporary_folder()
         _run_folders[shared] = own.path
-    return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or _run_folders[shared]}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def freed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Tables stored within this block go to a folder of its own and end with it, as a long-running job needs."""
+    folder = new_path(spark, "batch")
+    with Location(spark, folder).passing_folder():
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:

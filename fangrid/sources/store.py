@@ -5,7 +5,8 @@ stopped write therefore leaves the previous state readable, and a replayed batch
 
 Rows of different batches are combined on reading by the table's `fold`, so a write costs as much as the batch
 and not as much as the table. Every 8th commit also folds the 7 before it into its folder, every 64th the 63
-before it, and so on, which keeps the folders to read few. Nothing is ever deleted. One writer at a time.
+before it, and so on, which keeps the folders to read few. Markers are found by number or by label and never listed,
+so a commit does not slow down with their count. Nothing is ever deleted. One writer at a time.
 """
 
 import uuid
@@ -15,7 +16,7 @@ from functools import cached_property, partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,9 @@ from fangrid.sources.location import Location
 
 FOLD_EVERY = 8
 
+BUCKET = "_bucket"
+BUCKETS = 256
+
 
 def _as_they_are(rows: DataFrame) -> DataFrame:
     return rows
@@ -41,13 +45,17 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
 @dataclass(frozen=True)
 class Table:
-    """`fold` must give the same result however the rows are split into batches and folded beforehand."""
+    """`fold` must give the same result however the rows are split into batches and folded beforehand.
+
+    Files are sorted by a hash bucket of the column `looked_up_by`, so that reading a few keys skips most pages.
+    """
 
     name: str
     schema: str
     fold: Callable[[DataFrame], DataFrame] = _as_they_are
     partition_by: tuple[str, ...] = ()
     compact: bool = True
+    looked_up_by: str | None = None
 
     @cached_property
     def struct(self) -> StructType:
@@ -57,21 +65,16 @@ class Table:
     def columns(self) -> list[str]:
         return self.struct.fieldNames()
 
+    @property
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.looked_up_by).cast(self.struct[self.looked_up_by].dataType)), F.lit(BUCKETS))
+
 
 class Commit(NamedTuple):
     number: int
     attempt: str
     label: str
 
-    @classmethod
-    def from_marker(cls, marker: str) -> "Commit":
-        number, attempt, label = marker.split("-", 2)
-        return cls(int(number), attempt, unquote(label))
-
-    @property
-    def marker(self) -> str:
-        return f"{self.number:08d}-{self.attempt}-{quote(self.label, safe='')}"
-
     @property
     def folder(self) -> str:
         return f"commit={self.number:08d}-{self.attempt}"
@@ -91,60 +94,83 @@ class TableStore:
         self.root = Location(spark, path)
         self.tables = tables
 
-    def commits(self) -> list[Commit]:
-        commits = sorted(map(Commit.from_marker, (self.root / "_commits").names()))
-        if [commit.number for commit in commits] != list(range(1, len(commits) + 1)):
-            raise RuntimeError(f"{self.root.path} has had two writers at once, or has lost a commit marker")
-        return commits
+    def commit_count(self) -> int:
+        """Commits are numbered without gaps, so the last one is found by doubling and halving."""
+        count, step = 0, 1
+        while step:
+            count, step = (count + step, 2 * step) if self._commit(count + step) else (count, step // 2)
+        return count
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
+        tried = (self._commit(int(number)) for number in self._attempts(label).names())
+        return any(commit and commit.label == label for commit in tried)
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last finished commit."""
-        folders = self._folders(table, self.commits())
+        folders = self._folders(table, self.commit_count())
         rows = self._scan(table, folders)
         return table.fold(rows).select(table.columns) if len(folders) > 1 else rows
 
-    def read_unfolded(self, table: Table) -> DataFrame:
-        """The stored rows of all batches, for callers that pick some keys and fold only those."""
-        return self._scan(table, self._folders(table, self.commits()))
+    def read_unfolded(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of all batches in the buckets that stored `keys` fall in, for callers that fold only some keys."""
+        folders = self._folders(table, self.commit_count())
+        buckets = keys.select(table.bucket).distinct().collect() if folders else []
+        # Parquet skips pages for each single equality, but for a list of values only outside their whole range.
+        wanted = " OR ".join(["false", *(f"{BUCKET} = {bucket}" for (bucket,) in buckets)])
+        return self._scan(table, folders, wanted if len(buckets) <= BUCKETS // 2 else "true")
 
     def commit(self, label: str, changes: Mapping[Table, DataFrame]) -> bool:
         """Apply one batch to all its tables, or to none. Returns false if `label` was applied before."""
-        earlier = self.commits()
-        if any(commit.label == label for commit in earlier):
+        if self.has(label):
             return False
-        commit = Commit(len(earlier) + 1, uuid.uuid4().hex, label)
+        earlier = self.commit_count()
+        commit = Commit(earlier + 1, uuid.uuid4().hex, label)
         writes = []
         for table in self.tables:
             absorbed = self._folders(table, earlier, after=commit.number - commit.span) if table.compact else []
             if table in changes or absorbed:
                 writes.append(partial(self._write, table, commit, changes.get(table), absorbed))
         side_by_side(self.spark, *writes)
-        (self.root / "_commits" / commit.marker).write_text("")
+        (self._attempts(label) / str(commit.number)).write_text("")
+        (self._markers(commit.number) / f"{commit.attempt}-{quote(label, safe='')}").write_text("")
         return True
 
+    def _markers(self, number: int) -> Location:
+        return self.root / f"_commits/{number:08d}"
+
+    def _attempts(self, label: str) -> Location:
+        """The numbers under which a label was about to be committed."""
+        return self.root / f"_labels/of-{quote(label, safe='')}"
+
+    def _commit(self, number: int) -> Commit | None:
+        markers = [name.split("-", 1) for name in self._markers(number).names()]
+        if len(markers) > 1:
+            raise RuntimeError(f"{self.root.path} has had two writers at once")
+        return next((Commit(number, attempt, unquote(label)) for attempt, label in markers), None)
+
     def _write(self, table: Table, commit: Commit, change: DataFrame | None, absorbed: list[str]) -> None:
         rows = self._scan(table, absorbed) if change is None else change.select(table.columns)
         if change is not None and absorbed:
             rows = rows.unionByName(self._scan(table, absorbed))
         rows = table.fold(rows).select([F.col(field.name).cast(field.dataType) for field in table.struct])
+        if table.looked_up_by:
+            rows = rows.withColumn(BUCKET, table.bucket).sortWithinPartitions(*table.partition_by, BUCKET)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root.path}/{table.name}/{commit.folder}")
 
-    def _folders(self, table: Table, commits: list[Commit], after: int = 0) -> list[str]:
-        """The folders that together hold each batch after commit number `after` once."""
-        present = set((self.root / table.name).names()) if commits else set()
-        folders, number = [], len(commits)
+    def _folders(self, table: Table, number: int, after: int = 0) -> list[str]:
+        """The folders that together hold each batch from commit `number` back to the one after `after` once."""
+        folders = []
         while number > after:
-            commit = commits[number - 1]
-            if commit.folder in present:
-                folders.append(f"{self.root.path}/{table.name}/{commit.folder}")
+            commit = self._commit(number)
+            if commit is None:
+                raise RuntimeError(f"{self.root.path} has lost the marker of commit {number}")
+            folders.append(self.root / f"{table.name}/{commit.folder}")
             number -= commit.span if table.compact else 1
-        return folders
+        return [folder.path for folder in folders if folder.exists()]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: list[str], condition: str = "true") -> DataFrame:
         if not folders:
             return constant_rows(self.spark, [], table.schema)
-        reader = self.spark.read.schema(table.schema).option("basePath", f"{self.root.path}/{table.name}")
-        return reader.parquet(*folders).select(table.columns)
+        reader = self.spark.read.schema(f"{table.schema}, {BUCKET} bigint")
+        rows = reader.option("basePath", f"{self.root.path}/{table.name}").parquet(*folders)
+        return rows.where(condition).select(table.columns)

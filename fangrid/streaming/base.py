@@ -12,6 +12,7 @@ from fangrid.jobs.inputs import is_parquet
 from fangrid.operators.picking import first_per_key
 from fangrid.sources.location import Location
 from fangrid.sources.schemas import LANDED_LINES
+from fangrid.sources.scratch import freed_afterwards
 from fangrid.sources.store import Table, TableStore
 
 CHECKPOINT = "_checkpoint"
@@ -87,7 +88,7 @@ class StoredStreamJob(StreamJob):
         """What one batch adds to each table."""
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
-        if self.store.commits() and not (self.store.root / CHECKPOINT).exists():
+        if self.store.commit_count() and not (self.store.root / CHECKPOINT).exists():
             # Batch ids would start again at 0, and new rows would be taken for replays.
             raise RuntimeError(f"{self.path} has stored batches but no checkpoint; start the stream in a new folder")
         return self._prepare(*streams).writeStream.outputMode(self.OUTPUT_MODE).foreachBatch(self._commit)
@@ -98,4 +99,5 @@ class StoredStreamJob(StreamJob):
             # Spark advances its own state only for a batch that is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.store.commit(label, self._changes(batch, batch_id))
+            with freed_afterwards(self.spark):
+                self.store.commit(label, self._changes(batch, batch_id))

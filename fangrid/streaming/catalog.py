@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fangrid.functions.games import cents_to_usd
+from fangrid.functions.games import cents_to_usd, is_top_rated
 from fangrid.functions.values import ratio
-from fangrid.operators.lookup import LookupTable
+from fangrid.operators.lookup import LookupTable, lookup
 from fangrid.operators.picking import first_per_key
 from fangrid.plans import pages
-from fangrid.plans.snapshots import SNAPSHOT_KEY, rating_flips, ratings
+from fangrid.plans.snapshots import SNAPSHOT_KEY, is_flip, latest_snapshots, rating_steps, ratings
 from fangrid.sources.scratch import materialize, materialize_measured
 from fangrid.sources.store import Table
 from fangrid.streaming.base import StoredStreamJob, latest_batch_by
@@ -46,6 +46,10 @@ class CatalogStream(StoredStreamJob):
         return self.store.read(self.QUARANTINE)
 
 
+def _week_start() -> Column:
+    return F.trunc(F.col("fetched_at").cast("date"), "week")
+
+
 def _merge_weeks(parts: DataFrame) -> DataFrame:
     return parts.groupBy("appid", "week_start").agg(
         *(F.sum(name).alias(name) for name in ("snapshot_count", "ccu_sum", "ccu_count")),
@@ -72,8 +76,8 @@ class WeeklyPlayersStream(StoredStreamJob):
     TABLES = (SEEN, WEEKS)
 
     def _prepare(self, snapshots: DataFrame) -> DataFrame:
-        monday = F.trunc(F.col("fetched_at").cast("date"), "week")
-        return snapshots.select(*SNAPSHOT_KEY, monday.alias("week_start"), "ccu", cents_to_usd("price").alias("price"))
+        price = cents_to_usd("price").alias("price")
+        return snapshots.select(*SNAPSHOT_KEY, _week_start().alias("week_start"), "ccu", price)
 
     def _changes(self, batch: DataFrame, batch_id: int) -> Mapping[Table, DataFrame]:
         week = F.unix_date("week_start")
@@ -98,33 +102,52 @@ class WeeklyPlayersStream(StoredStreamJob):
 class RatingFlipsStream(StoredStreamJob):
     """Each time a game gains or loses top-rated status.
 
-    A batch replays each of its games from that game's earliest new snapshot on. Flips found there are written
-    anew, and stored ones that a late snapshot has made untrue are withdrawn.
+    A batch replays each of its games from that game's earliest new snapshot on. Every stored step carries the rating
+    before it, and each game's latest rating is kept apart. So the replay needs no week before the batch's first, and
+    a batch that is not late reads only the current one. A flip that the replay makes untrue is overwritten.
     """
 
     SOURCES = ("game_snapshots",)
-    RATINGS = Table("ratings", "appid bigint, fetched_at timestamp_ntz, rating double")
-    FLIPS = Table(
-        "flips",
-        "appid bigint, fetched_at timestamp_ntz, previous_rating double, rating double, is_top_rated int, batch bigint",
+    RATING = "appid bigint, fetched_at timestamp_ntz, rating double"
+    STEP = f"{RATING}, previous_rating double, batch bigint"
+    LATEST = Table("latest", RATING, latest_snapshots, looked_up_by="appid")
+    STEPS = Table(
+        "steps",
+        f"{STEP}, week_start date",
         latest_batch_by(*SNAPSHOT_KEY),
+        partition_by=("week_start",),
+        looked_up_by="appid",
     )
-    TABLES = (RATINGS, FLIPS)
+    FLIPS = Table("flips", STEP, latest_batch_by(*SNAPSHOT_KEY))
+    TABLES = (LATEST, STEPS, FLIPS)
 
     def _prepare(self, snapshots: DataFrame) -> DataFrame:
         return ratings(snapshots)
 
     def _changes(self, batch: DataFrame, batch_id: int) -> Mapping[Table, DataFrame]:
-        arrived = materialize(batch.distinct())
+        arrived, first = materialize_measured(batch.distinct(), week=F.min(F.unix_date(_week_start())))
+        if self.store.commit_count():
+            steps = self._replayed(arrived, first["week"])
+        else:
+            steps = rating_steps(arrived).withColumn("was_flip", F.lit(False))
+        steps = materialize(steps.withColumns({"batch": F.lit(batch_id), "week_start": _week_start()}))
+        return {self.LATEST: arrived, self.STEPS: steps, self.FLIPS: steps.where(is_flip() | F.col("was_flip"))}
+
+    def _replayed(self, arrived: DataFrame, first_week: int | None) -> DataFrame:
+        """The steps of each game from its earliest new snapshot on, and whether each `was_flip` until now."""
         games = LookupTable(arrived.groupBy("appid").agg(F.min("fetched_at").alias("since")), "appid")
-        is_replayed = F.col("fetched_at") >= F.col("since")
-        history = games.join(self.store.read(self.RATINGS))
-        just_before = first_per_key(history.where(~is_replayed), ["appid"], [F.desc("fetched_at")])
-        flips = rating_flips(history.where(is_replayed).unionByName(just_before).drop("since").unionByName(arrived))
-        stored = games.join(self.store.read_unfolded(self.FLIPS)).where(is_replayed).select(SNAPSHOT_KEY).distinct()
-        # A stored flip that is not found again comes out of this join with null values, which withdraws it.
-        corrected = flips.join(stored, SNAPSHOT_KEY, "full").withColumn("batch", F.lit(batch_id))
-        return {self.RATINGS: arrived, self.FLIPS: corrected}
+        recent = self.store.read_unfolded(self.STEPS, games.rows).where(F.unix_date("week_start") >= F.lit(first_week))
+        stored = materialize(self.STEPS.fold(games.join(recent).where("fetched_at >= since")))
+
+        latest = games.join(self.store.read_unfolded(self.LATEST, games.rows))
+        not_late = self.LATEST.fold(latest).where("fetched_at < since").select("appid", "rating")
+        late = first_per_key(stored, ["appid"], ["fetched_at"]).select("appid", "previous_rating")
+        steps = rating_steps(stored.select(arrived.columns).union(arrived))
+        steps = lookup(steps, not_late.union(late).toDF("appid", "rating_before"), "appid", "left")
+        steps = steps.withColumn("previous_rating", F.coalesce("previous_rating", "rating_before"))
+        old_flips = stored.where(is_flip()).select(*SNAPSHOT_KEY, F.lit(True).alias("was_flip"))
+        return steps.join(old_flips, SNAPSHOT_KEY, "left")
 
     def read(self) -> DataFrame:
-        return self.store.read(self.FLIPS).where(F.col("rating").isNotNull()).drop("batch")
+        flips = self.store.read(self.FLIPS).where(is_flip())
+        return flips.select(*SNAPSHOT_KEY, "previous_rating", "rating", is_top_rated().alias("is_top_rated"))

@@ -7,25 +7,22 @@ from pyspark.sql import functions as F
 
 from fangrid.functions.titles import title_key
 from fangrid.operators.lookup import lookup
-from fangrid.operators.picking import first_per_key
 from fangrid.plans import fandoms
 from fangrid.plans.cleaning import clean_works, is_complete_game
 from fangrid.plans.grid import with_ratios
 from fangrid.plans.linking import fandoms_by_key
+from fangrid.plans.snapshots import latest_snapshots
 from fangrid.sources.scratch import materialize
 from fangrid.sources.store import Table, summed_by
 from fangrid.streaming.base import StoredStreamJob, latest_batch_by
 
 
-def _latest_state(states: DataFrame) -> DataFrame:
-    return first_per_key(states, ["appid"], [F.desc("fetched_at")])
-
-
 class GameEngagementStream(StoredStreamJob):
     """Each game's play per fan work, from a stream of scrapes and a stream of works.
 
     The two streams are united in one query, so one checkpoint covers both and no join state is needed. A batch
-    rewrites the ratios of the games that it scraped or whose title gained works, and of no others.
+    rewrites the ratios of the games that it scraped or whose title gained works, and of no others. It finds their state
+    by hash bucket, for which `TITLES` records every title key that a game has had.
     """
 
     SOURCES = ("game_snapshots", "works_raw")
@@ -33,10 +30,15 @@ class GameEngagementStream(StoredStreamJob):
         "games",
         "appid bigint, fetched_at timestamp_ntz, tag_norm string, average_forever bigint, median_forever bigint,"
         " ccu bigint",
-        _latest_state,
+        latest_snapshots,
+        looked_up_by="appid",
     )
+    TITLES = Table("titles", "tag_norm string, appid bigint", lambda rows: rows.distinct(), looked_up_by="tag_norm")
     FANDOMS = Table(
-        "fandoms", "fandom_name string, tag_norm string, fic_count bigint", summed_by("fandom_name", "tag_norm")
+        "fandoms",
+        "fandom_name string, tag_norm string, fic_count bigint",
+        summed_by("fandom_name", "tag_norm"),
+        looked_up_by="tag_norm",
     )
     RATIOS = Table(
         "ratios",
@@ -44,7 +46,7 @@ class GameEngagementStream(StoredStreamJob):
         " med_per_tag double, ccu_per_tag double, batch bigint",
         latest_batch_by("appid"),
     )
-    TABLES = (GAMES, FANDOMS, RATIOS)
+    TABLES = (GAMES, TITLES, FANDOMS, RATIOS)
 
     def __init__(self, spark: SparkSession, path: str, fandom_tags: DataFrame):
         super().__init__(spark, path)
@@ -57,22 +59,23 @@ class GameEngagementStream(StoredStreamJob):
 
     def _changes(self, batch: DataFrame, batch_id: int) -> Mapping[Table, DataFrame]:
         is_game = F.col("appid").isNotNull()
-        scraped = materialize(_latest_state(batch.where(is_game).select(self.GAMES.columns)))
+        scraped = materialize(latest_snapshots(batch.where(is_game).select(self.GAMES.columns)))
         totals = fandoms.fandom_totals(batch.where(~is_game), self._fandoms)
         gained = materialize(totals.withColumn("tag_norm", title_key("fandom_name")).select(self.FANDOMS.columns))
-        games, counts = self._with_stored(scraped, gained) if self.store.commits() else (scraped, gained)
+        games, counts = self._with_stored(scraped, gained) if self.store.commit_count() else (scraped, gained)
         # A game without a fandom gets a row of nulls, which replaces the ratios it had under an earlier title.
         linked = lookup(games, fandoms_by_key(counts.drop("tag_norm")), "tag_norm", "left")
         ratios = with_ratios(linked).withColumn("batch", F.lit(batch_id))
-        return {self.GAMES: scraped, self.FANDOMS: gained, self.RATIOS: ratios}
+        return {self.GAMES: scraped, self.TITLES: scraped, self.FANDOMS: gained, self.RATIOS: ratios}
 
     def _with_stored(self, scraped: DataFrame, gained: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The current state of the games that a batch affects, and the current counts of their titles' fandoms."""
-        stored_games = self.store.read_unfolded(self.GAMES)
-        same_title = lookup(stored_games, gained.select("tag_norm").distinct(), "tag_norm", "semi")
-        affected = same_title.select("appid").union(scraped.select("appid")).distinct()
-        games = materialize(self.GAMES.fold(stored_games.join(affected, "appid", "semi").unionByName(scraped)))
-        all_counts = self.store.read_unfolded(self.FANDOMS).unionByName(gained)
+        titles = self.store.read_unfolded(self.TITLES, gained)
+        same_title = lookup(titles, gained.select("tag_norm").distinct(), "tag_norm", "semi")
+        affected = materialize(same_title.select("appid").union(scraped.select("appid")).distinct())
+        stored_games = self.store.read_unfolded(self.GAMES, affected).join(affected, "appid", "semi")
+        games = materialize(self.GAMES.fold(stored_games.unionByName(scraped)))
+        all_counts = self.store.read_unfolded(self.FANDOMS, games).unionByName(gained)
         return games, self.FANDOMS.fold(lookup(all_counts, games.select("tag_norm").distinct(), "tag_norm", "semi"))
 
     def read(self) -> DataFrame:

@@ -129,3 +129,13 @@ def test_a_stopped_commit_shows_in_no_table_and_can_be_repeated(spark, store):
     store.commit("second", {SUMS: rows, LOG: rows})
     assert_same_rows(store.read(SUMS), [(1, 10)])
     assert_same_rows(store.read(LOG), [(1, 5), (1, 5)])
+
+
+def test_reading_a_few_keys_skips_most_of_a_table(spark, tmp_path):
+    table = Table("keyed", "key bigint", looked_up_by="key")
+    store = TableStore(spark, str(tmp_path), [table])
+    store.commit("all", {table: spark.range(1_000_000, numPartitions=1).toDF("key")})
+    found = store.read_unfolded(table, spark.range(3).toDF("key")).where("key % 999999 < 3")
+    assert {0, 1, 2} <= {row.key for row in found.collect()}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 120_000

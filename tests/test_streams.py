@@ -1,12 +1,13 @@
 """Every stream gives the batch answer when its rows arrive shuffled, in many batches, across stops and replays."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fangrid.queries.dataset import Dataset
-from fangrid.sources import schemas
+from fangrid.sources import schemas, scratch
 from fangrid.streaming.base import read_stream
 from fangrid.streaming.catalog import CatalogStream, RatingFlipsStream, WeeklyPlayersStream
 from fangrid.streaming.engagement import GameEngagementStream
@@ -65,7 +66,7 @@ def test_stream_survives_disorder_and_a_crash_after_storing_a_batch(spark, datas
     for inbox, files in inboxes.items():
         inbox.land(*files[4:])
         result = resumed.catch_up(*(inbox.land() for inbox in inboxes))
-    assert len(resumed.store.commits()) >= 9
+    assert resumed.store.commit_count() >= 9
     assert_matches_sql(result, datasets["awkward"], name)
 
 
@@ -89,10 +90,29 @@ def test_a_late_lower_page_replaces_a_record_and_failures_are_quarantined(spark,
     assert_same_rows(job.quarantine(), [(2, 1, now, "<html>")])
 
 
-def test_a_late_snapshot_moves_a_flip(spark, tmp_path):
-    def snapshot(day, positive):
-        return 1, datetime(2024, 1, day), *[None] * 12, positive, 10 - positive
+def snapshot(day, positive):
+    return 1, datetime(2023, 12, 31) + timedelta(day), *[None] * 12, positive, 10 - positive
+
+
+def test_scratch_space_does_not_grow_with_the_batches(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "game_snapshots"), WeeklyPlayersStream(spark, str(tmp_path / "job"))
+    run_folder = Path(scratch.new_path(spark, "probe").removeprefix("file:")).parent
+    before = set(run_folder.iterdir())
+    weeks = job.catch_up(inbox.land(*([snapshot(day, 5)] for day in range(1, 21))))
+    assert job.store.commit_count() == sum(week.snapshot_count for week in weeks.collect()) == 20
+    assert set(run_folder.iterdir()) == before
+
 
+def test_a_batch_reads_no_rating_from_before_its_first_week(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "game_snapshots"), RatingFlipsStream(spark, str(tmp_path / "job"))
+    job.catch_up(inbox.land([snapshot(1, 9), snapshot(60, 10)]))
+    (old_week,) = (tmp_path / "job" / "steps").glob("*/week_start=2024-01-01/part-*")
+    old_week.write_text("deliberately corrupted, so that reading it would fail")
+    flips = job.catch_up(inbox.land([snapshot(40, 2)]))
+    assert_same_rows(flips.select("previous_rating", "rating"), [(0.9, 0.2), (0.2, 1.0)])
+
+
+def test_a_late_snapshot_moves_a_flip(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "game_snapshots"), RatingFlipsStream(spark, str(tmp_path / "job"))
     flips = job.catch_up(inbox.land([snapshot(1, 8), snapshot(9, 9)]))
     assert_same_rows(flips, [(1, datetime(2024, 1, 9), 0.8, 0.9, 1)])
