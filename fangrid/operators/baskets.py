@@ -20,8 +20,7 @@ def gather(df: DataFrame, keys: Column, identity: Column, table: LookupTable, ca
     in `weight` and the table's matching rows in `matches`. Rows without a match drop out. A group never holds
     more values than one input row did, however often that row is repeated.
     """
-    rows = df.withColumn("_row", fingerprint(identity))
-    found = table.join(rows.select("_row", *carry, F.explode(keys).alias(table.key)))
+    found = table.join_each(df.withColumn("_row", fingerprint(identity)), keys, ["_row", *carry])
     # Sorted, so that a task that is run again hands on exactly what it did before.
     matches = F.sort_array(F.collect_set(F.struct(*table.rows.columns)))
     grouped = found.groupBy("_row", *carry).agg(matches.alias("matches"), F.count("*").alias("found"))
@@ -136,4 +135,4 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int) -> DataFrame:
         # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
         if frequent.count <= len(levels):
             return reduce(DataFrame.unionByName, levels)
-        growing = frequent.join(grown, "semi")
+        growing = materialize(frequent.join(grown.where(F.size("rest") > 0), "semi"))

@@ -2,41 +2,41 @@
 
 Every community picks the neighbor whose merger would raise modularity most. The merges that are carried out
 together form stars, and each is accepted only if it still pays after those accepted before it, so modularity rises
-with every step. The merged graph is then smaller, and the same is done to it.
+with every step. The merged graph is then smaller, and the same is done to it until no merge pays.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fangrid.operators.graph import both_directions
+from fangrid.operators.hubs import Hubs
 from fangrid.operators.ordered import OrderedGroups
-from fangrid.sources.scratch import materialize, materialize_measured
-
-# Merging stops once a step adds no more than this share of all the modularity gained so far.
-MIN_GAIN_SHARE = 0.01
+from fangrid.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
-def communities(edges: DataFrame, min_gain_share: float = MIN_GAIN_SHARE) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges `a`, `b`, `weight` with its summed weight `strength` and a `community` label.
 
     Weights are whole numbers and ties go by id, so the same edges always give the same division.
     """
-    arcs, measured = materialize_measured(both_directions(edges.select("a", "b", "weight")), total=F.sum("weight"))
+    arcs = both_directions(edges.select("a", "b", "weight"))
+    arcs, measured = materialize_measured(arcs, total=F.sum("weight"), rows=F.count("*"))
+    # No later table has more rows than the first arcs, so their count spares counting each one.
+    total, rows = measured["total"], measured["rows"]
     strengths = _strengths(arcs)
     labels = strengths.withColumn("community", F.col("node"))
-    gains = []
-    while measured["total"]:
-        wishes = materialize(_best_neighbors(arcs, strengths, measured["total"]))
-        accepted = _accepted(_stars(wishes, len(gains)), measured["total"])
-        merges, gained = materialize_measured(accepted, weight=F.sum("gain"))
-        labels = _relabel(labels, "community", merges)
-        gains.append(gained["weight"] or 0)
-        if gains[-1] <= min_gain_share * sum(gains):
-            break
-        merged = _relabel(_relabel(arcs, "node", merges), "neighbor", merges)
+    for step in count():
+        hubs = Hubs(arcs, ["node"], rows)
+        wishes, wished = materialize_counted(_best_neighbors(arcs, hubs, strengths, total))
+        if not wished:
+            return labels
+        merges = materialize(_accepted(_stars(wishes, Hubs(wishes, ["neighbor"], wished), step), total))
+        labels = materialize(_relabel(labels, Hubs(labels, ["community"], rows), "community", merges))
+        merged = _relabel(_relabel(arcs, hubs, "node", merges), hubs, "neighbor", merges)
         arcs = materialize(merged.groupBy("node", "neighbor").agg(F.sum("weight").alias("weight")))
         strengths = _strengths(arcs)
-    return labels
 
 
 def _strengths(arcs: DataFrame) -> DataFrame:
@@ -48,21 +48,17 @@ def _gain(their_strength: Column, total: int) -> Column:
     return F.col("weight") - F.col("strength") / total * their_strength
 
 
-def _best_neighbors(arcs: DataFrame, strengths: DataFrame, total: int) -> DataFrame:
+def _best_neighbors(arcs: DataFrame, hubs: Hubs, strengths: DataFrame, total: int) -> DataFrame:
     """Each node's most rewarding neighbor, if it is the stronger of the two, so that wishes never form a loop."""
-    options = (
-        arcs.where(F.col("node") != F.col("neighbor"))
-        .join(strengths, "node")
-        .join(strengths.toDF("neighbor", "their_strength"), "neighbor")
-        .withColumn("gain", _gain(F.col("their_strength"), total))
-        .where(F.col("gain") > 0)
-    )
+    options = hubs.join(arcs.where(F.col("node") != F.col("neighbor")), strengths, "node")
+    options = hubs.join(options, strengths.toDF("neighbor", "their_strength"), "neighbor")
+    options = options.withColumn("gain", _gain(F.col("their_strength"), total)).where(F.col("gain") > 0)
     best = F.max(F.struct("gain", "their_strength", "neighbor", "weight")).alias("best")
     chosen = options.groupBy("node", "strength").agg(best).select("node", "strength", "best.*")
     return chosen.where("their_strength > strength OR (their_strength = strength AND neighbor > node)")
 
 
-def _stars(wishes: DataFrame, step: int) -> DataFrame:
+def _stars(wishes: DataFrame, hubs: Hubs, step: int) -> DataFrame:
     """Wishes whose target stays where it is. Along a chain of wishes, a seeded coin decides who stays."""
 
     def stays(name: str) -> Column:
@@ -71,9 +67,9 @@ def _stars(wishes: DataFrame, step: int) -> DataFrame:
     def as_targets(rows: DataFrame) -> DataFrame:
         return rows.select(F.col("node").alias("neighbor"))
 
-    to_settled = wishes.join(as_targets(wishes), "neighbor", "anti")
-    chained = wishes.join(as_targets(wishes), "neighbor", "semi")
-    by_coin = wishes.where(stays("neighbor") & ~stays("node")).join(as_targets(chained), "neighbor", "semi")
+    to_settled = hubs.join(wishes, as_targets(wishes), "neighbor", "anti")
+    chained = hubs.join(wishes, as_targets(wishes), "neighbor", "semi")
+    by_coin = hubs.join(wishes.where(stays("neighbor") & ~stays("node")), as_targets(chained), "neighbor", "semi")
     return to_settled.unionByName(by_coin)
 
 
@@ -85,6 +81,6 @@ def _accepted(stars: DataFrame, total: int) -> DataFrame:
     return queue.select("node", "neighbor", gain.alias("gain")).where(F.col("gain") > 0)
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    moved = rows.join(merges.select(F.col("node").alias(column), F.col("neighbor").alias("_into")), column, "left")
+def _relabel(rows: DataFrame, hubs: Hubs, column: str, merges: DataFrame) -> DataFrame:
+    moved = hubs.join(rows, merges.select("node", "neighbor").toDF(column, "_into"), column, "left")
     return moved.withColumn(column, F.coalesce("_into", column)).select(rows.columns)

@@ -1,7 +1,7 @@
 """Walks over graphs of any size and depth. Each step of a loop is stored, so plans stay short.
 
-Every join here is between stored tables, which lets Spark broadcast a side that is truly small and otherwise
-split the partitions of a hub.
+Every join here is between stored tables, which lets Spark broadcast a side that is truly small. The edges of a
+hub are dealt over several tasks.
 """
 
 from functools import reduce
@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fangrid.operators.hubs import Hubs
+from fangrid.settings import SLICE_ROWS
 from fangrid.sources.scratch import materialize, materialize_counted, materialize_measured
 
 JUMPS_PER_STEP = 3
@@ -24,15 +26,17 @@ def follow_links(links: DataFrame) -> DataFrame:
     """Follow `node` -> `next` to the `root` that has no link, counting `hops`; both are null on a loop.
 
     Each node has at most one link. Walkers take over the progress of the node they stand on, so the distance
-    covered grows fourfold per step. Chains have no gaps: once a step brings nobody home, the rest are looping.
+    covered at least doubles per step. Chains have no gaps: once a step brings nobody home, the rest are looping.
     """
     start = links.select("node", F.col("next").alias("root"), F.lit(1).cast("bigint").alias("hops"))
-    walking = materialize(start.withColumn("arrived", F.lit(False)))
+    walking, remaining = materialize_counted(start.withColumn("arrived", F.lit(False)))
     arrived = walking.limit(0)
     while True:
         progress = arrived.unionByName(walking).toDF("root", "further", "more_hops", "ends")
-        for _ in range(JUMPS_PER_STEP):
-            walking = walking.join(progress, "root", "left").select(
+        hubs = Hubs(walking, ["root"], remaining)
+        # Each jump may gather the walkers on new hubs, so many walkers are counted again before their next one.
+        for _ in range(JUMPS_PER_STEP if remaining <= SLICE_ROWS.get(links.sparkSession) else 1):
+            walking = hubs.join(walking, progress, "root", "left").select(
                 "node",
                 F.coalesce("further", "root").alias("root"),
                 (F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"),
@@ -40,8 +44,8 @@ def follow_links(links: DataFrame) -> DataFrame:
             )
         moved, counts = materialize_measured(walking, rows=F.count("*"), arrived=F.count_if("arrived"))
         arrived = arrived.unionByName(moved.where("arrived"))
-        walking = moved.where(~F.col("arrived"))
-        if counts["arrived"] in (0, counts["rows"]):
+        walking, remaining = moved.where(~F.col("arrived")), counts["rows"] - counts["arrived"]
+        if not (remaining and counts["arrived"]):
             return arrived.drop("arrived").unionByName(walking.select("node"), allowMissingColumns=True)
 
 
@@ -59,13 +63,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(own, theirs).alias("offer"))
         leaders = materialize(offers.groupBy("node").agg(F.min("offer")["id"].alias("component")))
         merges.append(leaders)
-        merged = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").where("x != y")
+        hubs = Hubs(edges, ["a", "b"], remaining)
+        merged = hubs.join(hubs.join(edges, leaders.toDF("a", "x"), "a"), leaders.toDF("b", "y"), "b").where("x != y")
         edges, remaining = materialize_counted(
             merged.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
         )
     components = merges.pop()
     for leaders in reversed(merges):
-        later = leaders.join(components.toDF("component", "final"), "component", "left")
+        later = Hubs(leaders, ["component"]).join(leaders, components.toDF("component", "final"), "component", "left")
         components = later.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
@@ -76,10 +81,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Breadth first over undirected edges, where a neighbor is new unless it is in one of the last two levels.
     """
     arcs = materialize(both_directions(edges.select("a", "b")))
+    hubs = Hubs(arcs, ["node"])
+    arcs = hubs.scatter(arcs, "node")
     frontier, found = materialize_counted(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
     levels = [frontier]
     while found:
-        reached = arcs.join(frontier, "node").groupBy(F.col("neighbor").alias("node"))
+        reached = hubs.join(arcs, frontier, "node").groupBy(F.col("neighbor").alias("node"))
         candidates = reached.agg(F.lit(len(levels)).alias("hops"), F.min("source").alias("source"))
         known = reduce(DataFrame.unionByName, levels[-2:])
         frontier, found = materialize_counted(candidates.join(known, "node", "anti"))

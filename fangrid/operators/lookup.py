@@ -35,9 +35,15 @@ class LookupTable:
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `facts` to the table on its key; `how` is `inner`, `left`, `semi` or `anti`."""
-        joined = self._broadcast_join(facts, how) if self.is_small else self._salted_join(facts, how)
-        details = [name for name in self.rows.columns if name != self.key and how in ("inner", "left")]
-        return joined.select(*facts.columns, *details)
+        return self._join(facts, how, facts.select(self.key).sample(SAMPLE_FRACTION, seed=0))
+
+    def join_each(self, rows: DataFrame, keys: Column, columns: Sequence[str]) -> DataFrame:
+        """Join each element of the rows' arrays of `keys`, with some of their `columns`.
+
+        Hot keys are judged from a sample of the rows, so that all arrays are built and exploded only once.
+        """
+        key = F.explode(keys).alias(self.key)
+        return self._join(rows.select(*columns, key), "inner", rows.sample(SAMPLE_FRACTION, seed=0).select(key))
 
     def sums(self, facts: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
         """Sum `amounts` over the facts whose key is in the table, grouped `by` columns of either side."""
@@ -69,6 +75,11 @@ class LookupTable:
     def _key_hash(self) -> Column:
         return F.xxhash64(F.col(self.key).cast(self.rows.schema[self.key].dataType))
 
+    def _join(self, facts: DataFrame, how: str, sample: DataFrame) -> DataFrame:
+        joined = self._broadcast_join(facts, how) if self.is_small else self._salted_join(facts, how, sample)
+        details = [name for name in self.rows.columns if name != self.key and how in ("inner", "left")]
+        return joined.select(*facts.columns, *details)
+
     def _broadcast_join(self, facts: DataFrame, how: str) -> DataFrame:
         """Probe by the key's hash, which Spark does several times faster than by text, then compare the keys.
 
@@ -78,11 +89,12 @@ class LookupTable:
         is_match = (self._key_hash() == F.col("_hash")) & F.col(self.key).between(F.col("_key"), F.col("_key"))
         return facts.join(F.broadcast(table), is_match, how)
 
-    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
+    def _salted_join(self, facts: DataFrame, how: str, sample: DataFrame) -> DataFrame:
         """Scatter the facts of each hot key over several salts, and repeat its table rows once per salt."""
         matches_only = how in ("inner", "semi")
-        facts = self._likely_matches(facts) if matches_only else facts
-        hot = F.broadcast(self._hot_keys(facts))
+        if matches_only:
+            facts, sample = self._likely_matches(facts), self._likely_matches(sample)
+        hot = F.broadcast(self._hot_keys(sample))
 
         def with_heat(side: DataFrame) -> DataFrame:
             return side.withColumn("_hash", self._key_hash()).join(hot, "_hash", "left")
@@ -100,11 +112,10 @@ class LookupTable:
         repeated = with_heat(self.rows).select(*self.rows.columns, every_salt.alias("_salt"))
         return scattered.join(repeated, [self.key, "_salt"], how)
 
-    def _hot_keys(self, facts: DataFrame) -> DataFrame:
+    def _hot_keys(self, sample: DataFrame) -> DataFrame:
         """The hashes of the hot keys, judged from a sample. A wrong guess costs time, never rows."""
         key_hash = self._key_hash().alias("_hash")
-        sample = facts.select(key_hash).sample(SAMPLE_FRACTION, seed=0)
-        counts, measured = materialize_measured(sample.groupBy("_hash").count(), rows=F.sum("count"))
+        counts, measured = materialize_measured(sample.groupBy(key_hash).count(), rows=F.sum("count"))
         rows_per_salt = max(1.0, (measured["rows"] or 0) * HOT_SHARE)
         hot = counts.where(F.col("count") > rows_per_salt)
         in_table = self.rows.select(key_hash, F.lit(True).alias("found")).join(F.broadcast(hot), "_hash", "semi")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fangrid.operators.baskets import Baskets
+from fangrid.operators.hubs import Hubs
 from fangrid.sources.scratch import materialize_measured
 
 
@@ -21,6 +22,8 @@ def pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.009)
     if not totals["count"]:
         return nodes.select("item", F.lit(0.0).alias("score"))
 
+    hubs = Hubs(members, ["item"])
+    members = hubs.scatter(members.select("basket", "item", "weight"), "item")
     teleport = (1 - damping) / totals["count"]
     guess = teleport + damping * F.col("strength") / totals["strength"]
     state = nodes.select("item", "strength", guess.alias("current"), guess.alias("earlier"))
@@ -28,7 +31,7 @@ def pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.009)
     boost = 1.0
     while True:
         stepped, measured = materialize_measured(
-            _step(members, state, damping, teleport),
+            _step(members, hubs, state, damping, teleport),
             residual=F.max(F.abs(F.col("score") - F.col("current")) / F.greatest("score", F.lit(teleport))),
             lowest=F.min(per_strength),
             highest=F.max(per_strength),
@@ -40,11 +43,11 @@ def pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.009)
         boost = 1 / (1 - damping**2 * (2 if boost == 1.0 else boost) / 4)
 
 
-def _step(members: DataFrame, state: DataFrame, damping: float, teleport: float) -> DataFrame:
+def _step(members: DataFrame, hubs: Hubs, state: DataFrame, damping: float, teleport: float) -> DataFrame:
     """Add `score`, the result of one power iteration from `current`."""
     shares = state.select("item", (F.col("current") / F.col("strength")).alias("share"))
     from_the_others = F.sum("share").over(Window.partitionBy("basket")) - F.col("share")
-    inflows = members.join(shares, "item").select("item", (F.col("weight") * from_the_others).alias("inflow"))
+    inflows = hubs.join(members, shares, "item").select("item", (F.col("weight") * from_the_others).alias("inflow"))
     return (
         inflows.unionByName(state, allowMissingColumns=True)
         .groupBy("item")

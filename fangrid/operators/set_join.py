@@ -9,6 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fangrid.operators.hubs import balanced_join
 from fangrid.operators.lookup import lookup
 from fangrid.operators.ordered import OrderedGroups
 from fangrid.sources.scratch import materialize
@@ -29,12 +30,9 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         .select("item", "owner", "size", left.alias("left"), "weight")
     )
     candidates = materialize(_candidates(ranked.drop("weight"), threshold))
-    shared = (
-        candidates.join(ranked.select(F.col("owner").alias("small"), "item", "weight"), "small")
-        .join(ranked.select(F.col("owner").alias("large"), "item"), ["large", "item"])
-        .groupBy("small", "large", "sizes")
-        .agg(F.sum("weight").alias("shared"))
-    )
+    offered = balanced_join(candidates, ranked.select(F.col("owner").alias("small"), "item", "weight"), "small")
+    held = offered.join(ranked.select(F.col("owner").alias("large"), "item"), ["large", "item"])
+    shared = held.groupBy("small", "large", "sizes").agg(F.sum("weight").alias("shared"))
     union = F.col("sizes") - F.col("shared")
     return shared.where(F.col("shared") * threshold.denominator >= union * threshold.numerator).select(
         F.least("small", "large").alias("a"),
@@ -62,5 +60,5 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
         (F.col("small_size") == F.col("large_size")) & (F.col("small") < F.col("large"))
     )
     within_reach = F.least("small_left", "large_left") * (p + q) >= sizes * p
-    pairs = smaller.join(larger, "item").where(in_order & within_reach)
+    pairs = balanced_join(smaller, larger, "item").where(in_order & within_reach)
     return pairs.select("small", "large", sizes.alias("sizes")).distinct()

@@ -39,8 +39,8 @@ def named_fandoms(fandom_tags: DataFrame) -> LookupTable:
 def work_fandom_pairs(works: DataFrame, fandom_tags: DataFrame) -> DataFrame:
     """The bridge table: one row per token of a work that is the id of a fandom tag, repeats included."""
     carried = ["creation_date", "language", "complete", "word_count"]
-    tokens = typed_works(works).select(*carried, F.explode(tag_tokens()).alias("fandom_id"))
-    pairs = fandom_lookup(fandom_tags, F.col("name").alias("fandom_name")).join(tokens)
+    names = fandom_lookup(fandom_tags, F.col("name").alias("fandom_name"))
+    pairs = names.join_each(typed_works(works), tag_tokens(), carried)
     return pairs.select(*carried, F.col("fandom_id").alias("tag_id"), "fandom_name")
 
 
@@ -83,9 +83,9 @@ def works_per_tag(works: DataFrame, fandoms: LookupTable) -> DataFrame:
 
 def fandom_profile(works: DataFrame, fandom_tags: DataFrame) -> DataFrame:
     """Each fandom tag's lifetime, languages, completion rate and exact word-count quantiles."""
-    held = held_tags(typed_works(works), ["word_count", "language_clean", "created_on", "is_complete"])
+    carried = ["word_count", "language_clean", "created_on", "is_complete"]
     lengths = quantiles.histogram(
-        fandom_lookup(fandom_tags).join(held),
+        fandom_lookup(fandom_tags).join_each(typed_works(works), F.array_distinct(tag_tokens()), carried),
         ["fandom_id"],
         "word_count",
         F.min("created_on").alias("first_date"),

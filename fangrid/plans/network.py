@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fangrid.operators.baskets import Baskets
 from fangrid.operators.communities import communities
 from fangrid.operators.graph import nearest_sources
+from fangrid.operators.hubs import Hubs
 from fangrid.operators.lookup import lookup
 from fangrid.operators.pagerank import pagerank
 from fangrid.parallel import side_by_side
@@ -28,7 +29,8 @@ def crossovers(baskets: Baskets) -> DataFrame:
     sizes = materialize(baskets.item_weights())
     pairs = materialize(baskets.pairs(MIN_SHARED_WORKS)).toDF("fandom_a", "fandom_b", "shared_works")
     sizes_a, sizes_b = sizes.toDF("fandom_a", "works_a"), sizes.toDF("fandom_b", "works_b")
-    sized = pairs.join(sizes_a, "fandom_a").join(sizes_b, "fandom_b")
+    hubs = Hubs(pairs, ["fandom_a", "fandom_b"])
+    sized = hubs.join(hubs.join(pairs, sizes_a, "fandom_a"), sizes_b, "fandom_b")
     jaccard = F.col("shared_works") / (F.col("works_a") + F.col("works_b") - F.col("shared_works"))
     return sized.select(*pairs.columns, "works_a", "works_b", jaccard.alias("jaccard"))
 

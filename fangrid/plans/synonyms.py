@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fangrid.functions.titles import MEANINGLESS_KEYS, main_key, title_key
 from fangrid.functions.values import ratio
 from fangrid.operators.graph import connected_components, follow_links
+from fangrid.operators.hubs import Hubs
 from fangrid.operators.lookup import LookupTable, lookup
 from fangrid.plans.cleaning import clean_tags, typed_works
 from fangrid.plans.fandoms import fandom_lookup, gather_tags
@@ -16,7 +17,7 @@ def _merger_links(raw_tags: DataFrame) -> DataFrame:
     """Each merged tag as `node` with its merger as `next`, and whether a tag with that id `exists`."""
     merged = raw_tags.select(F.col("id").alias("node"), F.col("merger_id").alias("next")).where("next IS NOT NULL")
     ids = raw_tags.select(F.col("id").alias("next"), F.lit(True).alias("exists"))
-    return materialize(merged.join(ids, "next", "left").fillna(False, ["exists"]))
+    return materialize(Hubs(merged, ["next"]).join(merged, ids, "next", "left").fillna(False, ["exists"]))
 
 
 def resolve_mergers(raw_tags: DataFrame) -> DataFrame:
@@ -98,7 +99,9 @@ def franchise_groups(raw_games: DataFrame, raw_tags: DataFrame) -> DataFrame:
     )
     fandoms = members.where(F.col("source") == "fandom")
     targets = fandoms.select(F.col("source_id").alias("merger_id"), F.col("node").alias("target"))
-    links = members.select("node", "series").union(fandoms.join(targets, "merger_id").select("node", "target"))
+    merged = fandoms.where(F.col("merger_id").isNotNull())
+    mergers = Hubs(merged, ["merger_id"]).join(merged, targets, "merger_id")
+    links = members.select("node", "series").union(mergers.select("node", "target"))
     components = LookupTable(connected_components(links.toDF("a", "b").distinct()), "node")
     placed = components.join(members.select("source", "source_id", "node"), "left")
     placed = materialize(placed.select("source", "source_id", F.coalesce("component", "node").alias("component")))

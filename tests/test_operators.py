@@ -10,15 +10,15 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from fangrid.operators import graph, quantiles
+from fangrid.operators import graph, quantiles, set_join
 from fangrid.operators.baskets import Baskets, count_across, frequent_itemsets
 from fangrid.operators.bloom import BloomFilter
 from fangrid.operators.communities import communities
 from fangrid.operators.edit_join import within_two_edits
+from fangrid.operators.hubs import Hubs
 from fangrid.operators.lookup import LookupTable, lookup
 from fangrid.operators.ordered import SLICE, OrderedGroups
 from fangrid.operators.pagerank import pagerank
-from fangrid.operators.set_join import similar_sets
 from fangrid.settings import BROADCAST_BYTES
 from tests.brute_force import components, exact_pagerank, modularity, partition
 from tests.helpers import assert_same_rows, frame, spark_conf
@@ -222,4 +222,38 @@ def test_set_join_misses_nothing(spark, either_plan, rng, threshold):
         for a, b in combinations([owner for owner in sets if len(sets[owner]) >= 3], 2)
     ]
     expected = [(a, b, shared, float(jaccard)) for a, b, shared, jaccard in overlaps if jaccard >= threshold]
-    assert_same_rows(similar_sets(members, threshold, min_size=3), expected)
+    assert_same_rows(set_join.similar_sets(members, threshold, min_size=3), expected)
+
+
+@pytest.fixture
+def busiest_shares(spark, large_data_plans, monkeypatch):
+    """Watch a join function, without adaptive execution: the share of each result that the busiest of 16 tasks made."""
+
+    def watch(owner, name):
+        join, shares = getattr(owner, name), []
+
+        def watched(*arguments):
+            joined = join(*arguments)
+            sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+            shares.append(max(sizes) / sum(sizes))
+            return joined
+
+        monkeypatch.setattr(owner, name, watched)
+        return shares
+
+    with spark_conf(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+        yield watch
+
+
+def test_an_item_that_pairs_every_set_is_spread_over_the_tasks(spark, busiest_shares):
+    shares = busiest_shares(set_join, "balanced_join")
+    members = frame(spark, product(range(300), range(3)), "owner int, item int")
+    assert set_join.similar_sets(members, Fraction(1, 2)).count() == 300 * 299 // 2
+    assert len(shares) == 2 and max(shares) < 0.16
+
+
+def test_the_hub_of_a_star_is_spread_over_the_tasks_in_every_pagerank_step(spark, busiest_shares):
+    shares = busiest_shares(Hubs, "join")
+    star = Baskets(frame(spark, [([0, leaf], 1) for leaf in range(1, 4000)], "items array<int>, weight bigint"))
+    assert pagerank(star, damping=0.2, tolerance=0.5).count() == 4000
+    assert len(shares) > 1 and max(shares) < 0.12
