@@ -2,56 +2,61 @@
 
 A work has only a few free tags, too few for a per-document topic model to go by, and the number of themes is not
 known. So themes are learned from the whole archive at once, as the communities of the tags' co-occurrence graph.
+A tag that is too rare to be in that graph joins the theme that it is used with most, so every use of a tag counts.
 """
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fangrid.operators.baskets import Baskets, count_across
 from fangrid.operators.communities import communities
 from fangrid.operators.lookup import LookupTable, lookup
-from fangrid.operators.picking import top_per_group
-from fangrid.plans.cleaning import clean_tags, is_named_tag
-from fangrid.plans.fandoms import held_tags
+from fangrid.operators.picking import first_per_key, top_per_group
+from fangrid.plans.cleaning import clean_tags
 from fangrid.plans.tagging import fandoms_and_tags
 from fangrid.sources.scratch import materialize
 
-# A tag can carry a theme if it is on this share of all works, and on at least this many. Rarer ones are one
-# writer's or one fandom's own.
-MIN_SHARE = 0.002
-MIN_WORKS = 5
+# One shared work may be chance; from this many on, two tags are neighbors.
+MIN_SHARED_WORKS = 2
 
 TAGS_PER_LABEL = 3
 
 
-def fandom_themes(works: DataFrame, raw_tags: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """Each fandom's mix of themes. A theme is named by its most used tag and labelled with its leading ones."""
-    needed = max(MIN_WORKS, math.ceil(min_share * works.count()))
-    free_tags = LookupTable(raw_tags.where(F.col("type") == "Freeform").select("id", "type", "name"), "id")
-    uses = free_tags.sums(held_tags(works, name="id"), ["id"], uses=F.lit(1))
-    vocabulary = materialize(uses.where(F.col("uses") >= needed).join(free_tags.rows, "id"))
-    relevant = raw_tags.where(is_named_tag()).unionByName(vocabulary, allowMissingColumns=True)
-    described = materialize(fandoms_and_tags(works, relevant, ["Freeform"]).withColumn("tag", F.col("tag.id")))
+def fandom_themes(works: DataFrame, raw_tags: DataFrame) -> DataFrame:
+    """Each fandom's mix of themes, by the uses of free tags on its works.
 
-    themes = _learn_themes(described, vocabulary)
+    A theme is named by its most used tag and labelled with its leading ones.
+    """
+    described = materialize(fandoms_and_tags(works, raw_tags, ["Freeform"]).withColumn("tag", F.col("tag.id")))
+    themes = _labelled(_learn_themes(Baskets(described.select(F.col("tag").alias("items"), "weight"))), raw_tags)
     tag_uses = count_across(described, "fandom_id", "tag").withColumnRenamed("tag", "id")
     mixes = lookup(tag_uses, themes, "id").groupBy("fandom_id", "theme_id", "theme_label")
-    counted = mixes.agg(F.sum("weight").alias("tag_uses"))
-    share = F.col("tag_uses") / F.sum("tag_uses").over(Window.partitionBy("fandom_id"))
+    counted = materialize(mixes.agg(F.sum("weight").alias("tag_uses")))
     names = clean_tags(raw_tags).select(F.col("id").alias("fandom_id"), F.col("name").alias("fandom_name"))
-    return names.join(counted.withColumn("theme_share", share), "fandom_id")
+    totals = names.join(counted.groupBy("fandom_id").agg(F.sum("tag_uses").alias("all_uses")), "fandom_id")
+    share = (F.col("tag_uses") / F.col("all_uses")).alias("theme_share")
+    return lookup(counted, totals, "fandom_id").select(*names.columns, "theme_id", "theme_label", "tag_uses", share)
+
+
+def _learn_themes(baskets: Baskets) -> DataFrame:
+    """The `community` and `uses` of each tag `id`. A tag that never meets one of the graph is a theme by itself."""
+    in_graph = communities(baskets.pairs(MIN_SHARED_WORKS)).select(F.col("node").alias("item"), "community")
+    in_graph = LookupTable(in_graph, "item")
+    placed = in_graph.join(baskets.members, "left").groupBy("basket", "weight")
+    sides = placed.agg(
+        F.sort_array(F.collect_list(F.when(F.col("community").isNull(), F.col("item")))).alias("item"),
+        F.sort_array(F.collect_list("community")).alias("community"),
+    )
+    attached = first_per_key(count_across(sides, "item", "community"), ["item"], [F.desc("weight"), "community"])
+    tags = baskets.item_weights().join(in_graph.rows.unionByName(attached.drop("weight")), "item", "left")
+    return materialize(tags.select("item", F.coalesce("community", "item"), "weight").toDF("id", "community", "uses"))
 
 
-def _learn_themes(described: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The theme of each tag `id` in the vocabulary. A tag that keeps no company is a theme by itself."""
-    together = Baskets(described.select(F.col("tag").alias("items"), "weight")).pairs(min_weight=2)
-    groups = communities(together).select(F.col("node").alias("id"), "community")
-    members = materialize(vocabulary.join(groups, "id", "left").withColumn("community", F.coalesce("community", "id")))
+def _labelled(members: DataFrame, raw_tags: DataFrame) -> DataFrame:
     leading = top_per_group(members, ["community"], [F.desc("uses"), "id"], TAGS_PER_LABEL)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "id", F.coalesce("name", "id").alias("name"))))
-    labels = leading.groupBy("community").agg(
+    named = leading.join(raw_tags.select("id", F.coalesce("name", "id").alias("name")), "id")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "id", "name")))
+    labels = named.groupBy("community").agg(
         in_order[0]["id"].alias("theme_id"), F.array_join(in_order["name"], " / ").alias("theme_label")
     )
-    return members.join(labels, "community").select("id", "theme_id", "theme_label")
+    return lookup(members, labels, "community").select("id", "theme_id", "theme_label")

@@ -1,7 +1,7 @@
 """The models: which rows they score, how well they do on held-out rows, and what they must not learn from."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -127,10 +127,25 @@ def test_themes_recover_the_ones_the_works_were_drawn_from(spark):
         assert row.theme_share == pytest.approx(leaning.count(row.theme_id[:4]) / len(leaning), abs=0.08)
 
 
-def test_theme_shares_sum_to_one(spark, datasets, dataset):
-    sums = dict(predictions.tag_themes(spark, datasets[dataset]).groupBy("fandom_id").sum("theme_share").collect())
-    assert sums == pytest.approx(dict.fromkeys(sums, 1.0))
-    assert bool(sums) == (dataset != "empty")
+def test_a_theme_on_one_work_in_a_thousand_is_found_and_takes_in_a_tag_used_once(spark):
+    works = ["big+a1+a2", "big+a2+a3", "big+b1+b2"] * 1000 + ["niche+r1+r2", "niche+r1+r2+once", "niche+r1+r2"]
+    tags = [(tag, "Freeform", tag) for tag in "a1 a2 a3 b1 b2 r1 r2 once".split()]
+    tags += [(fandom, "Fandom", fandom) for fandom in ("big", "niche")]
+    mixes = fandom_themes(frame(spark, zip(works), "tags string"), frame(spark, tags, TAGS_RAW))
+    assert_same_rows(mixes.where("fandom_id = 'niche'"), [("niche", "niche", "r1", "r1 / r2 / once", 7, 1.0)])
+
+
+def test_themes_account_for_every_use_of_a_free_tag(spark, datasets, dataset):
+    free_tags, fandoms = defaultdict(set), set()
+    for work, token, tag_type, name in sql_rows(datasets[dataset], "work_tags", "work, token, type, name"):
+        if tag_type == "Freeform":
+            free_tags[work].add(token)
+        elif tag_type == "Fandom" and name is not None:
+            fandoms.add((work, token))
+    uses = Counter(fandom for work, fandom in fandoms for _ in free_tags[work])
+    sums = predictions.tag_themes(spark, datasets[dataset]).groupBy("fandom_id").sum("tag_uses", "theme_share")
+    assert_same_rows(sums, [(fandom, count, 1.0) for fandom, count in uses.items()])
+    assert bool(uses) == (dataset != "empty")
 
 
 def test_title_match_model(spark, datasets, dataset):
