@@ -23,9 +23,6 @@ ROMAN_NUMERALS = ["ii", "iii", "iv", "v", "vi", "vii", "viii", "ix", "x"]
 # An edition, an author or the like after a dash, and the word that turns a title into the name of its series.
 ADDITIONS = r"(?s) - .*|\s+series\s*$"
 
-# Where `aliases` puts the initials.
-INITIALS_FORM = 0
-
 
 def medium(title: Column | str) -> Column:
     """What a title's parentheses call it: `game`, `other`, or null if they hold no word."""
@@ -73,5 +70,5 @@ def with_spelling(df: DataFrame, title: str) -> DataFrame:
 
 
 def aliases(spelling: Column) -> Column:
-    """The forms under which someone might look for the title."""
-    return F.array(*(spelling[form] for form in ("initials", "whole", "original", "core", "series", "keyword")))
+    """The forms under which someone might look for the title. Each names the title or its series, and little else."""
+    return F.array(*(spelling[form] for form in ("whole", "original", "core", "series")))

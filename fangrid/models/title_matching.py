@@ -1,9 +1,10 @@
 """Scoring whether a game and a fandom are the same title, where exact keys are too strict or too generous.
 
-Nobody has labelled such pairs, but the archive's curators have merged the spellings of each fandom. So where a game
+The labels take no hand work, for the archive's curators have merged the spellings of each fandom. Where a game
 has exactly the title of a tag of a video-game fandom, every tag merged into that fandom is an example of a match,
 and any other candidate is an example of a mismatch. So is a tag whose fandom is labelled with another medium. The
 model sees only the two titles and the tag's popularity, and so carries over to games without such an anchor.
+Equal titles both give labels and are a feature, so its quality is measured on pairs whose titles differ.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -14,6 +15,8 @@ from fangrid.functions import spellings
 from fangrid.functions.titles import MEANINGLESS_KEYS
 from fangrid.functions.values import flag, ratio
 from fangrid.models.classifier import TEST, TRAIN, fit_and_score
+from fangrid.operators.edit_join import within_two_edits
+from fangrid.operators.hubs import balanced_join
 from fangrid.operators.lookup import lookup
 from fangrid.operators.picking import first_per_key
 from fangrid.plans.cleaning import clean_tags
@@ -23,6 +26,9 @@ from fangrid.sources.scratch import materialize
 
 HELD_OUT_ONE_IN = 4
 
+# Shorter titles are within two edits of too many unrelated ones.
+MIN_TYPO_LENGTH = 7
+
 
 def best_title_matches(games: DataFrame, works: DataFrame, raw_tags: DataFrame) -> DataFrame:
     """For each game that has a candidate, the likeliest fandom tag and the `probability` that it is the same title.
@@ -45,13 +51,15 @@ def _score(games: DataFrame, works: DataFrame, raw_tags: DataFrame) -> DataFrame
     pairs = _candidates(materialize(titles), fandoms.withColumnsRenamed({"name": "fandom_name", "spelling": "fandom"}))
     # A whole series is held out together, so that the test says something about titles not seen in training.
     held_out = F.pmod(F.xxhash64("game.keyword"), F.lit(HELD_OUT_ONE_IN)) == 0
+    split = F.when(F.col("label").isNull(), "unlabelled").when(~held_out, TRAIN).when(F.col("titles_differ"), TEST)
+    pairs = pairs.withColumn("titles_differ", F.col("title") != F.col("fandom.whole"))
     examples = _spell_out_initials(_labelled(materialize(pairs))).select(
         *("title", "fandom_id", "fandom_name", "root_id"),
-        F.when(F.col("label").isNull(), "unlabelled").when(held_out, TEST).otherwise(TRAIN).alias("split"),
+        split.otherwise("equal titles").alias("split"),
         "label",
         array_to_vector(F.array(*_features())).alias("features"),
     )
-    return fit_and_score(materialize(examples), "title match model", regParam=0.003)
+    return fit_and_score(examples, "title match model", regParam=0.003)
 
 
 def _fandoms(works: DataFrame, raw_tags: DataFrame) -> DataFrame:
@@ -66,32 +74,36 @@ def _spelt(named: DataFrame) -> DataFrame:
     return spelt.where(~F.col("title").isin(*MEANINGLESS_KEYS))
 
 
-def _aliases(rows: DataFrame, spelling: str) -> DataFrame:
-    listed = rows.select("*", F.posexplode(spellings.aliases(F.col(spelling))).alias("form", "alias"))
-    return listed.where(F.col("alias") != "")
+def _keyed(rows: DataFrame, identity: str, keys: Column) -> DataFrame:
+    return rows.select(identity, F.explode(F.array_distinct(keys)).alias("key")).where(F.col("key") != "")
+
+
+def _keys(spelling: Column, as_initials: str, as_spelt: str) -> Column:
+    """A title's aliases, and two marked keys by which initials meet a title spelt that way but never other initials."""
+    marked = ((as_initials, spelling["initials"]), (as_spelt, spelling["core"]))
+    short = (F.when(F.length(form) > 1, F.concat(F.lit(mark), form)) for mark, form in marked)
+    return F.concat(spellings.aliases(spelling), F.array(*short))
 
 
 def _candidates(titles: DataFrame, fandoms: DataFrame) -> DataFrame:
-    """Each side looks its aliases up on the other, so the pairs grow with the titles and not with their square.
+    """Every pair that shares an alias, in which one title is the other's initials, or that is within two edits."""
+    cores = titles.select("title", F.col("game.core").alias("text")).where(F.length("text") >= MIN_TYPO_LENGTH)
+    targets = fandoms.select(F.col("fandom.core").alias("target"))
+    typos = within_two_edits(cores.select("text").distinct(), targets.distinct()).where("distance > 0")
+    misspelt = lookup(cores, typos, "text").select("title", "target")
 
-    A tag finds the game title that is spelt like its alias. A game title finds the tag that its alias stands for:
-    as in exact linking the one with the most works, here one per form and medium.
-    """
-    found_by_tags = lookup(_aliases(fandoms, "fandom").withColumn("title", F.col("alias")), titles, "title")
-    # Initials count against a title that is spelt that way, never against the initials of another.
-    spelt_out = _aliases(fandoms, "fandom").where(F.col("form") != spellings.INITIALS_FORM)
-    leaders = first_per_key(spelt_out, ["alias", "form", "fandom.medium"], [F.desc("work_count"), "fandom_id"])
-    found_by_titles = lookup(_aliases(titles, "game"), leaders.drop("form"), "alias")
-    return found_by_tags.unionByName(found_by_titles).drop("alias", "form").distinct()
+    ours = _keyed(titles, "title", _keys(F.col("game"), "<", ">")).union(misspelt)
+    theirs = _keyed(fandoms, "fandom_id", _keys(F.col("fandom"), ">", "<"))
+    pairs = balanced_join(materialize(ours), theirs, "key").select("title", "fandom_id").distinct()
+    return lookup(lookup(materialize(pairs), titles, "title"), fandoms, "fandom_id")
 
 
 def _labelled(pairs: DataFrame) -> DataFrame:
     is_anchor = (F.col("title") == F.col("fandom.whole")) & (F.col("root_medium") == spellings.GAME)
-    anchors = pairs.where(is_anchor).select("title", "root_id", F.lit(1).alias("matches")).distinct()
-    anchored = anchors.select("title", F.lit(True).alias("is_anchored")).distinct()
-    known = pairs.join(materialize(anchors), ["title", "root_id"], "left").join(materialize(anchored), "title", "left")
-    differs = F.col("is_anchored") | (F.col("root_medium") == spellings.OTHER_MEDIUM)
-    return known.withColumn("label", F.coalesce("matches", F.when(differs, 0)))
+    anchors = pairs.where(is_anchor).groupBy("title").agg(F.sort_array(F.collect_set("root_id")).alias("anchors"))
+    matches = F.array_contains("anchors", F.col("root_id")).cast("int")
+    label = F.coalesce(matches, F.when(F.col("root_medium") == spellings.OTHER_MEDIUM, 0))
+    return lookup(pairs, anchors, "title", "left").withColumn("label", label)
 
 
 def _spell_out_initials(pairs: DataFrame) -> DataFrame:

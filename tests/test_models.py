@@ -158,17 +158,23 @@ def test_title_match_model(spark, datasets, dataset):
 
 def test_title_match_model_on_titles_it_has_no_label_for(spark, datasets):
     data = Dataset(spark, datasets["sf0.01"])
-    # Made-up titles: a translation, a respelling, a namesake, a sequel and an abbreviation.
+    # Made-up titles: a translation, a respelling, a namesake, a sequel, an abbreviation and two typos.
     names = {
         "translated": "星の炉 | Quorvantine Forge II (Video Game)",
         "respelt": "Quorvantíne Forge 2 - Gold Edition (Video Games)",
         "film": "Quorvantine Forge II (Movies)",
         "sequel": "Quorvantine Forge 5",
+        "famous sequel": "Quorvantine Forge 3 (Video Game)",
         "short": "QF2 (Video Game)",
     }
-    tags = data.raw_tags.union(frame(spark, [(tag, "Fandom", name) for tag, name in names.items()], TAGS_RAW))
-    games = data.games.select("appid", "name").union(frame(spark, [(-1, "Quorvantine Forge II")], "a bigint, b string"))
-    pairs = scored_title_pairs(games, data.works, tags).where("title = 'quorvantineforge2'")
-    scores = dict(pairs.select("fandom_id", "probability").collect())
+    typos = {"the drifting kaliluvin": "The Drefting Kaliluvin", "arena of maladarok": "Arena of Maladarook (Video Game)"}
+    added = [(tag, "Fandom", name) for tag, name in (names | typos).items()]
+    tags = data.raw_tags.union(frame(spark, added, TAGS_RAW))
+    new_games = frame(spark, enumerate(["Quorvantine Forge II", *typos], -3), "appid bigint, name string")
+    works = data.works.select("tags").union(frame(spark, [("sequel+famous sequel",)] * 300, "tags string"))
+    pairs = scored_title_pairs(data.games.select("appid", "name").union(new_games), works, tags).collect()
+    assert {(title.replace(" ", ""), title) for title in typos} <= {(pair.title, pair.fandom_id) for pair in pairs}
+    scores = {pair.fandom_id: pair.probability for pair in pairs if pair.title == "quorvantineforge2"}
     assert scores.keys() == names.keys()
-    assert min(scores["translated"], scores["respelt"], scores["short"]) > 0.5 > max(scores["film"], scores["sequel"])
+    matches = [scores.pop(tag) for tag in ("translated", "respelt", "short")]
+    assert min(matches) > 0.5 > max(scores.values())
