@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from fangrid import report
-from fangrid.jobs import analysis, appends, cleaning, ingest, inputs, refresh, upserts
+from fangrid.jobs import analysis, appends, cleaning, ingest, inputs, landed, refresh, upserts
 from fangrid.plans import profiling
 from fangrid.plans.lines import infer_schema
 from fangrid.queries import all_queries
@@ -141,6 +141,11 @@ def analyze(
     analysis.report_cells(placed, exact)
 
 
+def analyze_files(spark: SparkSession, games: str, works: str, tags: str, output: str) -> None:
+    """Go from JSON Lines and CSV files to each game's grid cell in one run, with every count and preview."""
+    landed.analyze_landed_files(*(inputs.read_lines(spark, path) for path in (games, works, tags)), output)
+
+
 def upsert_games(spark: SparkSession, raw_games: str, snapshots: str, table: str, *, batch: str) -> None:
     """Merge a named batch of snapshots into the stored games table, which starts from the raw catalog."""
     games = upserts.GamesTable(spark, table)
@@ -227,7 +232,7 @@ def stream_engagement(
 def query(
     spark: SparkSession, name: str, data_dir: str, *, output: str | None = None, as_jsonl: bool = False, rows: int = 20
 ) -> None:
-    """Run a named query over a folder of Parquet tables and show its first rows, or write all to --output."""
+    """Run a named query over a folder of tables and show its first rows, or write all to --output."""
     result = all_queries()[name](spark, data_dir)
     if output is None:
         report.preview(name, result, rows)
@@ -253,6 +258,7 @@ COMMANDS = (
     profile_cleaned,
     profile_numbers,
     analyze,
+    analyze_files,
     upsert_games,
     upsert_tags,
     add_works,

@@ -54,6 +54,11 @@ def parse_json_lines(lines: DataFrame, schema: StructType = GAME_ANALYTICS, text
     return json_objects(lines).select(*lines.columns, "status", *values)
 
 
+def one_per_id(parsed: DataFrame, id_column: str, order: Column) -> DataFrame:
+    """The first row of each id in the given order. Rows without an id are left out."""
+    return first_per_key(parsed.where(F.col(id_column).isNotNull()), [id_column], [order])
+
+
 def json_fields(lines: DataFrame) -> DataFrame:
     """The `field_name` and `kind` of every top-level member of every line that is a JSON object."""
     members = lines.select(F.explode(json_text.parse_object("line")).alias("key", "value"))

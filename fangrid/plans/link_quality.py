@@ -1,6 +1,8 @@
 """How well title matching works: what it finds, what it loses and whom it favors."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fangrid.functions.games import paid_revenue
@@ -113,3 +115,43 @@ def sample_matches(analysis: DataFrame, per_cell: int = 20, seed: int = 0) -> Da
     matches = analysis.select("appid", "name", "fandom_name", "fic_count", CELL)
     draw = F.xxhash64(F.xxhash64(F.lit(seed)), "appid")
     return top_per_group(matches, [CELL], [draw, "appid"], per_cell).drop("place")
+
+
+def judged_pairs(games: DataFrame, judgments: DataFrame) -> DataFrame:
+    """Each judged pair of a game's `name` and a `fandom_name`, and whether most judges found that it `is_same`.
+
+    A redelivered judgment counts once, only the verdicts `same` and `different` count, and tied pairs are left out.
+    """
+    vote = F.when(F.col("verdict") == "same", 1).when(F.col("verdict") == "different", -1)
+    votes = judgments.select("judgment_id", "appid", "fandom_name", vote.alias("vote")).dropna().distinct()
+    margins = votes.groupBy("appid", "fandom_name").agg(F.sum("vote").alias("margin")).where("margin != 0")
+    named = lookup(margins, games.select("appid", "name"), "appid")
+    return named.select("appid", "name", "fandom_name", (F.col("margin") > 0).alias("is_same"))
+
+
+def precision_and_recall(judged: DataFrame) -> DataFrame:
+    """How each matching strategy's decisions on `judged_pairs` compare with those of the judges."""
+    game, fandom = F.col("name"), F.col("fandom_name")
+
+    def share_a(key: Callable[[Column], Column]) -> Column:
+        return (key(game) == key(fandom)) & (key(game) != "")
+
+    accepts = {
+        "exact": game == fandom,
+        "lower_case": F.lower(game) == F.lower(fandom),
+        "normalized": title_key(game) == title_key(fandom),
+        "normalized_non_empty": share_a(title_key),
+        "full_or_main": share_a(title_key) | share_a(main_key),
+    }
+    decisions = judged.select("is_same", labelled(accepts, "strategy", "accepted"))
+    accepted, is_same = F.col("accepted"), F.col("is_same")
+    found = F.count_if(accepted & is_same)
+    strategies = with_every_label(decisions, "strategy", STRATEGIES).groupBy("strategy")
+    return strategies.agg(
+        found.alias("true_positives"),
+        F.count_if(accepted & ~is_same).alias("false_positives"),
+        F.count_if(~accepted & is_same).alias("false_negatives"),
+        F.count_if(~accepted & ~is_same).alias("true_negatives"),
+        ratio(found, F.count_if(accepted)).alias("match_precision"),
+        ratio(found, F.count_if(is_same)).alias("match_recall"),
+    )

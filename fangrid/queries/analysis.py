@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fangrid.jobs import refresh
+from fangrid import report
+from fangrid.jobs import landed, refresh
 from fangrid.jobs.analysis import publish_analysis
-from fangrid.plans import breakdowns, grid, statistics
+from fangrid.parallel import spread
+from fangrid.plans import breakdowns, causes, cleaning, grid, lines, linking, statistics
 from fangrid.queries.dataset import Dataset
-from fangrid.sources.scratch import new_path
+from fangrid.sources.schemas import WORKS_RAW
+from fangrid.sources.scratch import materialize, new_path
 
 
 def joined_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +24,13 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, *paths, new_path(spark, "refresh"))
 
 
+def landed_files_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's genre and grid cell, from the scraped lines and from the dump with the files that landed since."""
+    data = Dataset(spark, data_dir)
+    files = (spread(data.table(name)) for name in ("game_lines", "work_lines", "tag_lines"))
+    return landed.analyze_landed_files(*files, new_path(spark, "landed"), data.raw_works, data.raw_tags)
+
+
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the matched games divide among the four cells."""
     return grid.bucket_counts(Dataset(spark, data_dir).narrow_analysis)
@@ -101,3 +111,20 @@ def revenue_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFram
 def revenue_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """What fan works add to explaining revenue beyond rating and playtime, as a log-linear fit."""
     return statistics.revenue_regression(Dataset(spark, data_dir).analysis)
+
+
+def matched_control_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether games with a fandom earn and please more than games of the same price, genre and playtime without."""
+    data = Dataset(spark, data_dir)
+    matched = materialize(causes.matched_controls(cleaning.clean_games(data.raw_games, keep=["genre"]), data.fandoms))
+    report.preview("games against their controls", causes.control_differences(matched))
+    return matched
+
+
+def play_writing_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether fans write in the weeks after a game is played more, or the other way round."""
+    data = Dataset(spark, data_dir)
+    new_works = lines.parse_csv_lines(data.table("work_lines"), WORKS_RAW).select(WORKS_RAW.names)
+    works = data.raw_works.select(WORKS_RAW.names).union(new_works)
+    linked = linking.link_titles(data.games, data.fandoms, drop_empty_keys=True)
+    return causes.play_writing_lags(linked, data.table("game_snapshots"), works, data.fandom_tags)

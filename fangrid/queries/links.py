@@ -38,6 +38,12 @@ def match_strategy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_quality.strategy_yield(data.games, data.fandoms)
 
 
+def match_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each way of comparing titles is right, and how much it misses, by the pairs judged by hand."""
+    data = Dataset(spark, data_dir)
+    return link_quality.precision_and_recall(link_quality.judged_pairs(data.games, data.table("title_judgments")))
+
+
 def title_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of keeping one fandom per title: which others lose out, and with how many works."""
     data = Dataset(spark, data_dir)

@@ -49,6 +49,11 @@ WORKS_RAW = StructType(
 TAGS_RAW = StructType(_fields(StringType(), "id", "type", "name", "canonical", "cached_count", "merger_id"))
 TAG_UPDATES = StructType(TAGS_RAW.fields + _fields(DateType(), "dump_date"))
 LANDED_LINES = StructType(_fields(LongType(), "line_id") + _fields(StringType(), "file_name", "line"))
+TITLE_JUDGMENTS = StructType(
+    _fields(LongType(), "judgment_id", "appid")
+    + _fields(StringType(), "fandom_name", "verdict", "judge")
+    + _fields(DateType(), "judged_on")
+)
 
 TABLES = {
     "games_raw": GAMES_RAW,
@@ -60,6 +65,7 @@ TABLES = {
     "game_lines": LANDED_LINES,
     "work_lines": LANDED_LINES,
     "tag_lines": LANDED_LINES,
+    "title_judgments": TITLE_JUDGMENTS,
 }
 
 # Columns that the header of the archive's CSV files spells differently.

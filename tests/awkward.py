@@ -99,6 +99,12 @@ def _payload(rng: random.Random) -> str | None:
     return _mostly(rng, [text], [None, "", "[]", "{}", "null", "<html>", text[:-9], text + "x", text + text], 0.35)
 
 
+def _judgment(rng: random.Random, number: int) -> tuple:
+    verdict = _mostly(rng, ["same", "different"], ["unsure", "SAME", "same ", None])
+    appid = rng.choice([1, 2, rng.randrange(170)])
+    return number, appid, _mostly(rng, [_title(rng)], [None], 0.05), verdict, "judge", date(2024, 2, 1)
+
+
 def _csv_lines(rng: random.Random, rows: list[tuple], header: str) -> list[tuple]:
     lines = []
     for row in rows:
@@ -143,4 +149,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "game_lines": _numbered(game_lines + game_lines[:3], "jsonl"),
         "work_lines": _csv_lines(rng, [_work(rng) for _ in range(150)], csv_header(WORKS_RAW)),
         "tag_lines": _csv_lines(rng, [_tag(rng, number) for number in range(80)], csv_header(TAGS_RAW)),
+        "title_judgments": _with_repeats(rng, [_judgment(rng, number) for number in range(900)]),
     }

@@ -56,7 +56,7 @@ def write_table(path: Path, rows: Iterable[Sequence], schema: StructType) -> Non
 
 
 def write_dataset(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
-    """Write all nine tables; those not given are empty."""
+    """Write all tables; those not given are empty."""
     for name, schema in TABLES.items():
         write_table(folder / f"{name}.parquet", tables.get(name, []), schema)
     return str(folder)
