@@ -34,7 +34,10 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     # A word is a run of one class. It takes along a space before it, which is thereby cut off from other white space.
     changes = classes[1:] != classes[:-1]
     starts[1:] |= changes & (data[:-1] != ord(" "))
-    starts[:-1] |= changes & (classes[:-1] == WHITE_SPACE) & ~is_border[1:]
+    last_spaces = np.flatnonzero(changes & (classes[:-1] == WHITE_SPACE) & ~is_border[1:])
+    while (inside_character := data[last_spaces] >> 6 == 0b10).any():
+        last_spaces -= inside_character
+    starts[last_spaces] = True
 
     apostrophes = np.flatnonzero(starts & (data == ord("'")))
     for ending in CONTRACTIONS:
