@@ -1,10 +1,13 @@
 """Scoring whether a game and a fandom are the same title, where exact keys are too strict or too generous.
 
-The labels take no hand work, for the archive's curators have merged the spellings of each fandom. Where a game
-has exactly the title of a tag of a video-game fandom, every tag merged into that fandom is an example of a match,
-and any other candidate is an example of a mismatch. So is a tag whose fandom is labelled with another medium. The
-model sees only the two titles and the tag's popularity, and so carries over to games without such an anchor.
-Equal titles both give labels and are a feature, so its quality is measured on pairs whose titles differ.
+The model learns from pairs judged by hand if it is given any. Judges also accept a fandom of a game's whole series.
+
+Otherwise it learns from the archive's curators, who have merged the spellings of each fandom. Where a game has exactly
+the title of a tag of a video-game fandom, every tag merged into that fandom is an example of a match, and any other
+candidate is an example of a mismatch. So is a tag whose fandom is labelled with another medium.
+
+It sees only the two titles and the tag's popularity, and so carries over to games without a label. Equal titles are
+easy, and are themselves a source of labels, so quality is measured on held-out pairs whose titles differ.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -30,30 +33,36 @@ HELD_OUT_ONE_IN = 4
 MIN_TYPO_LENGTH = 7
 
 
-def best_title_matches(games: DataFrame, works: DataFrame, raw_tags: DataFrame) -> DataFrame:
+def best_title_matches(
+    games: DataFrame, works: DataFrame, raw_tags: DataFrame, judged: DataFrame | None = None
+) -> DataFrame:
     """For each game that has a candidate, the likeliest fandom tag and the `probability` that it is the same title.
 
-    `root_id` is that tag's final tag, which may bear the title in another language altogether.
+    `root_id` is that tag's final tag, which may bear the title in another language altogether. `judged` has a game's
+    `name`, a `fandom_name`, and whether it `is_same`.
     """
     spelt = _spelt(games.select("appid", "name"))
-    best = first_per_key(_score(spelt, works, raw_tags), ["title"], [F.desc("probability"), "fandom_id"])
+    best = first_per_key(_score(spelt, works, raw_tags, judged), ["title"], [F.desc("probability"), "fandom_id"])
     return lookup(spelt.select("appid", "name", "title"), best, "title").drop("title")
 
 
-def scored_title_pairs(games: DataFrame, works: DataFrame, raw_tags: DataFrame) -> DataFrame:
+def scored_title_pairs(
+    games: DataFrame, works: DataFrame, raw_tags: DataFrame, judged: DataFrame | None = None
+) -> DataFrame:
     """Every candidate pair of a distinct game `title` and a fandom tag, with its `probability`."""
-    return _score(_spelt(games.select("appid", "name")), works, raw_tags)
+    return _score(_spelt(games.select("appid", "name")), works, raw_tags, judged)
 
 
-def _score(games: DataFrame, works: DataFrame, raw_tags: DataFrame) -> DataFrame:
+def _score(games: DataFrame, works: DataFrame, raw_tags: DataFrame, judged: DataFrame | None) -> DataFrame:
     titles = first_per_key(games, ["title"], ["appid"]).select("title", F.col("spelling").alias("game"))
     fandoms = _spelt(_fandoms(works, raw_tags)).drop("title")
     pairs = _candidates(materialize(titles), fandoms.withColumnsRenamed({"name": "fandom_name", "spelling": "fandom"}))
     # A whole series is held out together, so that the test says something about titles not seen in training.
     held_out = F.pmod(F.xxhash64("game.keyword"), F.lit(HELD_OUT_ONE_IN)) == 0
     split = F.when(F.col("label").isNull(), "unlabelled").when(~held_out, TRAIN).when(F.col("titles_differ"), TEST)
-    pairs = pairs.withColumn("titles_differ", F.col("title") != F.col("fandom.whole"))
-    examples = _spell_out_initials(_labelled(materialize(pairs))).select(
+    pairs = materialize(pairs.withColumn("titles_differ", F.col("title") != F.col("fandom.whole")))
+    labelled = _labelled_by_mergers(pairs) if judged is None else _labelled_by_judges(pairs, judged)
+    examples = _spell_out_initials(labelled).select(
         *("title", "fandom_id", "fandom_name", "root_id"),
         split.otherwise("equal titles").alias("split"),
         "label",
@@ -98,7 +107,13 @@ def _candidates(titles: DataFrame, fandoms: DataFrame) -> DataFrame:
     return lookup(lookup(materialize(pairs), titles, "title"), fandoms, "fandom_id")
 
 
-def _labelled(pairs: DataFrame) -> DataFrame:
+def _labelled_by_judges(pairs: DataFrame, judged: DataFrame) -> DataFrame:
+    label = flag(F.avg(F.col("is_same").cast("int")) > 0.5).alias("label")
+    pair = F.concat_ws(" ", "title", "fandom_name").alias("pair")
+    return lookup(pairs.select("*", pair), _spelt(judged).groupBy(pair).agg(label), "pair", "left")
+
+
+def _labelled_by_mergers(pairs: DataFrame) -> DataFrame:
     is_anchor = (F.col("title") == F.col("fandom.whole")) & (F.col("root_medium") == spellings.GAME)
     anchors = pairs.where(is_anchor).groupBy("title").agg(F.sort_array(F.collect_set("root_id")).alias("anchors"))
     matches = F.array_contains("anchors", F.col("root_id")).cast("int")
@@ -130,6 +145,9 @@ def _features() -> list[Column]:
         ratio(shared_words, F.size(game["words"])),
         ratio(shared_words, F.size(fandom["words"])),
         flag(F.col("abbreviated")),
+        flag(game["series"] == fandom["core"]),
+        flag((fandom["number"] != "") & (fandom["number"] != game["number"])),
+        flag((fandom["subtitle"] != "") & (fandom["subtitle"] != game["subtitle"])),
         flag(game["subtitle"] != ""),
         flag(fandom["subtitle"] != ""),
         flag(fandom["medium"] == spellings.GAME),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fangrid.models import long_works, segments, suggestions, themes, title_matching, top_rated
 from fangrid.parallel import spread
 from fangrid.plans.cleaning import clean_games
+from fangrid.plans.link_quality import judged_pairs
 from fangrid.queries.dataset import Dataset
 
 
@@ -39,3 +40,10 @@ def title_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's likeliest fandom where exact keys fail or mislead, and the chance that it is right."""
     data = Dataset(spark, data_dir)
     return title_matching.best_title_matches(spread(data.games), data.works, data.raw_tags)
+
+
+def judged_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's likeliest fandom as the judges would see it, learned from the pairs that they have ruled on."""
+    data = Dataset(spark, data_dir)
+    judged = judged_pairs(data.games, data.table("title_judgments"))
+    return title_matching.best_title_matches(spread(data.games), data.works, data.raw_tags, judged)

@@ -14,6 +14,7 @@ from fangrid.models.themes import fandom_themes
 from fangrid.models.title_matching import scored_title_pairs
 from fangrid.models.top_rated import top_rated_probabilities
 from fangrid.plans.cleaning import clean_games
+from fangrid.plans.link_quality import judged_pairs
 from fangrid.queries import predictions
 from fangrid.queries.dataset import Dataset
 from fangrid.sources.schemas import TAGS_RAW
@@ -153,7 +154,22 @@ def test_title_match_model(spark, datasets, dataset):
     best = predictions.title_match_model(spark, datasets[dataset])
     assert_probabilities(best)
     assert best.count() == best.select("appid").distinct().count()
-    assert dataset != "sf0.01" or held_out_auc(scored_title_pairs(data.games, data.works, data.raw_tags)) >= 0.9
+    if dataset == "sf0.01":
+        pairs = scored_title_pairs(data.games, data.works, data.raw_tags)
+        assert held_out_auc(pairs.replace("equal titles", "test", "split")) >= 0.9
+
+
+@pytest.mark.parametrize("labels", ["mergers", "judges"])
+def test_title_model_on_held_out_pairs_with_unequal_titles(spark, datasets, labels):
+    data = Dataset(spark, datasets["sf0.1"])
+    judged = judged_pairs(data.games, data.table("title_judgments")) if labels == "judges" else None
+    assert held_out_auc(scored_title_pairs(data.games, data.works, data.raw_tags, judged)) >= 0.9
+
+
+def test_judged_title_matches_name_one_fandom_per_game(spark, datasets):
+    best = predictions.judged_title_matches(spark, datasets["awkward"])
+    assert_probabilities(best)
+    assert 0 < best.count() == best.select("appid").distinct().count()
 
 
 def test_title_match_model_on_titles_it_has_no_label_for(spark, datasets):
