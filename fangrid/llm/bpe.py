@@ -84,7 +84,7 @@ def concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
 
 
 def _known_words(texts: DataFrame, vocabulary: Vocabulary) -> pa.Table:
-    """The `ids` of a bounded number of frequent short words, and of each `word` that is a token and needs no merging."""
+    """The `ids` of a bounded number of frequent short words, and of each `word` that is a token by itself."""
     pattern = vocabulary.pattern
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,8 @@ def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     if word in ranks:
         return [ranks[word]]
     ends, previous = list(range(1, len(word) + 1)), list(range(-1, len(word)))
-    seams = [(ranks[word[at : at + 2]], at, at + 1, at + 2) for at in range(len(word) - 1) if word[at : at + 2] in ranks]
+    pairs = (word[at : at + 2] for at in range(len(word) - 1))
+    seams = [(ranks[pair], at, at + 1, at + 2) for at, pair in enumerate(pairs) if pair in ranks]
     heapq.heapify(seams)
     while seams:
         _, start, middle, end = heapq.heappop(seams)

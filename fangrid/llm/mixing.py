@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fangrid.llm.apportionment import sainte_lague
+from fangrid.llm.corpus import whole_text
 from fangrid.operators.lookup import lookup
 from fangrid.operators.ordered import OrderedGroups
 from fangrid.operators.picking import first_per_key
@@ -46,14 +47,15 @@ class Recipe:
 
     def __post_init__(self) -> None:
         weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
-        if not weights or min(*weights, self.volume) < 0 or min(self.max_epochs, self.block_words, self.shard_words) < 1:
+        counts = self.max_epochs, self.block_words, self.shard_words
+        if not weights or min(*weights, self.volume) < 0 or min(counts) < 1:
             raise ValueError("a recipe needs weights and a volume of 0 or more, and epochs and lengths of 1 or more")
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For each row: `doc_id`, its `size`, its source's `source_size` and `target`, and the words `taken` from it.
 
-    `source`, `shard` and that source's `blocks` in the shard follow, and what `block_pieces` needs. What a capped source
+    `source`, `shard` and the source's `blocks` there follow, and what `block_pieces` needs. What a capped source
     cannot supply is shared by weight among the others; if all are capped, the mix is smaller. `taken` counts repeats,
     and is a multiple of `size` for all but one document per source and shard.
 
@@ -66,7 +68,7 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
             "doc_id",
             _row_key(recipe).alias("draw"),
             source.alias("source"),
-            F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+            F.regexp_count(whole_text("text"), F.lit(WORD)).cast("bigint").alias("size"),
         )
     )
     # As a key that is never null, and that sorts null last.
@@ -147,7 +149,8 @@ def _source_quotas(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
     sources = _weighted(sized.groupBy("name").agg(F.sum("size").alias("source_size")), recipe)
     cap = F.when(F.col("weight") > 0, F.col("source_size") * recipe.max_epochs).otherwise(0)
     sources = sources.withColumns({"cap": cap, "full_at": F.try_divide(cap, "weight")})
-    filling = OrderedGroups.of(sources, [], ["full_at", "name"]).running_sum("caps", "cap").running_sum("weights", "weight")
+    filling = OrderedGroups.of(sources, [], ["full_at", "name"])
+    filling = filling.running_sum("caps", "cap").running_sum("weights", "weight")
     filling = filling.total("all_weights", "weight").total("all_words", "source_size").rows
     left = F.col("all_words") * recipe.volume - F.col("caps") + F.col("cap")
     level = F.try_divide(left, F.col("all_weights") - F.col("weights") + F.col("weight"))
@@ -168,7 +171,8 @@ def _source_quotas(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
         F.least("cap", F.col("weight") * (totals["level"] or 0.0)).alias("target"),
         F.least(F.greatest(shards, F.lit(1)), F.lit(shard_count)).alias("shards"),
     )
-    house = {"house_votes": volume, "house_parties": totals["parties"], "house_seats": round(volume / recipe.block_words)}
+    blocks = round(volume / recipe.block_words)
+    house = {"house_votes": volume, "house_parties": totals["parties"], "house_seats": blocks}
     parties = sources.where("target > 0").select("name", F.col("target").alias("votes"))
     seats = sainte_lague(parties.withColumns({name: F.lit(value) for name, value in house.items()}), [], "name")
     return sources.join(seats.select("name", "seats"), "name", "left"), shard_count

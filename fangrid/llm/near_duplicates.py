@@ -92,7 +92,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _node(), whole_text("text").alias("text"))
     signed = materialize(_signatures(texts, similarity))
     whole_row = F.struct(F.expr(RANK).alias("first"), "node", "n_shingles", "sketch", "bands")
-    sets = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(whole_row).alias("row"), F.count("*").alias("copies"))
+    sets = signed.where("n_shingles > 0").groupBy("digest")
+    sets = sets.agg(F.min(whole_row).alias("row"), F.count("*").alias("copies"))
     originals = materialize(sets.select("digest", "copies", "row.*"))
 
     linked = _components(originals, texts.drop("doc_id"), similarity)
@@ -176,7 +177,8 @@ def _across_components(members: DataFrame, joined: DataFrame) -> DataFrame:
     def tile(other: Column) -> Column:
         own = F.col("part")
         side = F.when(own == other, F.col("node")).otherwise(own)
-        return F.struct(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("id"), side.alias("side"))
+        tile_id = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+        return F.struct(tile_id.alias("id"), side.alias("side"))
 
     placed = lookup(members, layout, "bucket").withColumn("part", part)
     return placed.select("node", "component", F.transform(met, tile).alias("tiles"))

@@ -47,7 +47,8 @@ def band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int)
     """One key per set and band. Two sets with Jaccard similarity J have the same key with probability J ** rows."""
     filled = np.flatnonzero(np.diff(offsets))
     starts, elements = offsets[filled], (shingles >> 12).astype(np.uint32) | 1
-    permutations = (scramble(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | 1).reshape(rows, bands)
+    seeds = np.arange(1, bands * rows + 1, dtype=np.uint64).reshape(rows, bands)
+    permutations = scramble(seeds).astype(np.uint32) | 1
     keys = np.tile(np.arange(bands, dtype=np.uint64) << 32, (len(offsets) - 1, 1))
     for multipliers in permutations:
         minima = np.stack([np.minimum.reduceat(elements * multiplier, starts) for multiplier in multipliers], axis=1)

@@ -52,7 +52,8 @@ class PpmModel:
         entry = F.col("unit").bitwiseAND(_mask(self._fork)).alias("entry")
         crown = self.counts.groupBy(entry).agg(F.sum("count").alias("count"), F.count("*").alias("leaves")).toArrow()
         self._size = int(crown["leaves"].to_numpy().sum())
-        self._crown = training.sparkSession.sparkContext.broadcast((crown["entry"].to_numpy(), crown["count"].to_numpy()))
+        context = training.sparkSession.sparkContext
+        self._crown = context.broadcast((crown["entry"].to_numpy(), crown["count"].to_numpy()))
 
     def price(self, units: DataFrame) -> DataFrame:
         order, fork, crown = self.order, self._fork, self._crown

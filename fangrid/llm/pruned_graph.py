@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from fangrid.llm.arrays import run_starts
+from fangrid.llm.arrays import ranges, run_starts
 
 BATCH = 256
 
@@ -103,7 +103,7 @@ def _link_back(points: np.ndarray, graph: np.ndarray, new: np.ndarray, shape: Gr
     room = graph.shape[1]
     grown = np.repeat(nodes[:, None], max(room, (used + arriving).max()), axis=1)
     grown[:, :room] = graph[nodes]
-    grown[np.repeat(np.arange(len(nodes)), arriving), np.arange(len(ends)) + np.repeat(used - starts, arriving)] = sources
+    grown[np.repeat(np.arange(len(nodes)), arriving), ranges(used, arriving)] = sources
     overfull = np.flatnonzero(used + arriving > room)
     for first in range(0, len(overfull), BATCH):
         some = overfull[first : first + BATCH]

@@ -74,7 +74,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
         F.col("role").cast("string").alias("role"),
         whole_text("text").alias("text"),
     )
-    return rows.mapInArrow(split, f"{rows.schema.toDDL()}, passages array<struct<hash: bigint, level: int, length: int>>")
+    added = "passages array<struct<hash: bigint, level: int, length: int>>"
+    return rows.mapInArrow(split, f"{rows.schema.toDDL()}, {added}")
 
 
 def _parents(messages: DataFrame, min_share: float) -> DataFrame:

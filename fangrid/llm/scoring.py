@@ -75,7 +75,7 @@ def score(docs: DataFrame, **models: Model) -> DataFrame:
     parts = [scanned.select("row", "doc_id", *(F.col(name).dropFields("rare").alias(name) for name in models))]
     for name, model in models.items():
         rare = scanned.select("row", F.explode(F.col(name)["rare"]).alias("unit"))
-        amounts = F.struct(F.lit(0).cast("bigint").alias("units"), F.col("known").cast("bigint").alias("known"), "log10")
+        amounts = F.struct(F.lit(0).alias("units"), F.col("known").cast("bigint").alias("known"), "log10")
         priced = lookup(rare, model.price(rare.select("unit").distinct()), "unit", "left")
         parts.append(priced.select("row", amounts.alias(name)))
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

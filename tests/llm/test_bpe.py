@@ -27,7 +27,7 @@ def vocabulary():
 
 
 def encoder(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 

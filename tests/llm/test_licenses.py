@@ -42,7 +42,7 @@ def test_headers_license_files_and_inheritance(spark):
         (None, None, None, None, None),
     ]
     result = scan_licenses(table(spark, [(None, path, text) for path, text, *_ in cases], FILES))
-    assert_same_rows(result.select("path", "license", "origin", "declared_in"), [(path, *rest) for path, _, *rest in cases])
+    assert_same_rows(result.drop("doc_id", "similarity"), [(path, *rest) for path, _, *rest in cases])
 
 
 def test_similarity_is_the_cosine_of_dense_vectors_and_a_tie_goes_to_the_first_name(spark):
@@ -53,7 +53,8 @@ def test_similarity_is_the_cosine_of_dense_vectors_and_a_tie_goes_to_the_first_n
         return Counter([*text.split(), *zip(text.split(), text.split()[1:])])
 
     def unit_vector(text: str) -> dict:
-        idf = {term: math.log(4 / (1 + sum(term in terms(other) for other in templates.values()))) + 1 for term in terms(text)}
+        holders = Counter(term for template in templates.values() for term in terms(template))
+        idf = {term: math.log(4 / (1 + holders[term])) + 1 for term in terms(text)}
         weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 

@@ -22,7 +22,8 @@ def seat_by_seat(votes: list[int], house: int) -> list[int]:
 def reshared_targets(sizes: dict, weights: dict, volume: float) -> dict:
     capped = {}
     while True:
-        left, weight = volume * sum(sizes.values()) - sum(capped.values()), sum(weights[s] for s in sizes.keys() - capped)
+        left = volume * sum(sizes.values()) - sum(capped.values())
+        weight = sum(weights[source] for source in sizes.keys() - capped)
         targets = {source: left * weights[source] / weight for source in sizes.keys() - capped}
         above = {source: 2.0 * sizes[source] for source, target in targets.items() if target > 2 * sizes[source]}
         if not above:
@@ -51,7 +52,7 @@ def test_sources_meet_their_targets_in_whole_blocks_whatever_the_row_order(spark
     recipe = Recipe(weights=(3, 1, 2), volume=1.5, block_words=8, shard_words=20_000)
     mixed = mixing.mix(table(spark, rows, DOCS), recipe)
     result = mixed.collect()
-    assert Counter((row.doc_id, row.size) for row in result) == Counter((key, len(words(text))) for key, text, _ in rows)
+    assert_same_rows([row[:2] for row in result], [(key, len(words(text))) for key, text, _ in rows])
 
     sizes = {name: sum(len(words(text)) for _, text, source in rows if source == name) for name in names}
     targets = reshared_targets(sizes, dict(zip(names, (3, 1, 2) * 3)), 1.5)
@@ -66,14 +67,16 @@ def test_sources_meet_their_targets_in_whole_blocks_whatever_the_row_order(spark
     for piece in mixing.block_pieces(mixed, recipe).collect():
         blocks[piece.source, piece.shard, piece.block] += range(piece.place, piece.place + piece.end - piece.start)
     assert sum(map(len, blocks.values())) == sum(row.taken for row in result)
-    assert all(sorted(places) == list(range(8)) for (name, *_), places in blocks.items() if targets[name] < 2 * sizes[name])
+    for (name, *_), places in blocks.items():
+        assert sorted(places) == list(range(8)) or targets[name] == 2 * sizes[name]
     assert_same_rows(mixing.mix(table(spark, rows[::-1], DOCS).repartition(3), recipe), result)
 
 
 def test_the_mix_repeats_and_cuts_documents(spark):
-    rows = [(1, " a b\tc ", "twice"), (1, " a b\tc ", "twice"), (2, "one  two\nthree four", None), (3, "x " * 4, "unlisted")]
+    rows = [(1, " a b\tc ", "twice")] * 2 + [(2, "one  two\nthree four", None), (3, "x " * 4, "unlisted")]
     recipe = Recipe(weights={"twice": 100, None: 1}, block_words=1)
-    taken = mixing.take(table(spark, [*rows, (4, None, "twice")], DOCS), recipe).select("document.doc_id", "epoch", "text")
+    taken = mixing.take(table(spark, [*rows, (4, None, "twice")], DOCS), recipe)
+    taken = taken.select("document.doc_id", "epoch", "text")
     assert_same_rows(taken, [*[(1, 0, " a b\tc "), (1, 1, " a b\tc ")] * 2, (2, 0, "one  two")])
 
 

@@ -22,7 +22,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     # The password is made up for the test.
     leaky = (50, prose(rng, 80) + " password=hunter2hunter2", None, None, 1)
     unnamed = (None, prose(rng, 20_000), None, "source0", 5)
-    rejected = [(60, None, "north", "source0", 0), (61, "", None, None, 0), (62, "χωρίς γνωστή γλώσσα " * 9, None, None, 9)]
+    rejected = [(60, None, "north", "source0", 0), (61, "", None, None, 0), (62, "άγνωστη γλώσσα " * 9, None, None, 9)]
     copies = [clean[0], (70, edited(rng, clean[1][1], 1), "south", "source2", 7)]
 
     docs, seen = table(spark, [*clean, leaky, unnamed, *rejected, *copies], DOCUMENTS), {}

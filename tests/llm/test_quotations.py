@@ -10,7 +10,8 @@ MESSAGES = "message_id bigint, sent int, role string, text string"
 
 
 def test_levels_survive_rewrapping_and_attributions_are_dropped():
-    own, passages = parse("On Monday, Kim wrote:\r\n> Ana wrote:\r\n>> WHERE is the\r\n> > key?\r\n> No idea.\r\n\r\nHere, a > b.")
+    lines = ["On Monday, Kim wrote:", "> Ana wrote:", ">> WHERE is the", "> > key?", "> No idea.", "", "Here, a > b."]
+    own, passages = parse("\r\n".join(lines))
     assert own == "Here, a > b."
     assert [passage.level for passage in passages] == [2, 1, 0]
     assert passages[0].hash == parse("Where is the key?")[1][0].hash
@@ -51,13 +52,15 @@ def test_conversations_are_rebuilt_from_quotations(spark):
 
 
 def test_a_sentence_that_everyone_writes_links_to_its_latest_author_across_slices(spark):
-    messages = [(key, key, "user", "> Hello there.\nHello there." if key % 50 else "Hello there.") for key in range(100)]
+    messages = [(key, key, "user", "> Hello.\nHello." if key % 50 else "Hello.") for key in range(100)]
     with spark_conf(spark, {SLICE_ROWS.key: "30"}):
-        result = link_conversations(table(spark, messages, MESSAGES)).select("conversation_id", "turn", "parent_id", "depth")
-    assert_same_rows(result, [(key - key % 50, key % 50, key - 1 if key % 50 else None, key % 50) for key in range(100)])
+        result = link_conversations(table(spark, messages, MESSAGES))
+    expected = [(key - key % 50, key % 50, key - 1 if key % 50 else None, key % 50) for key in range(100)]
+    assert_same_rows(result.select("conversation_id", "turn", "parent_id", "depth"), expected)
 
 
 def test_chat_form_and_an_empty_table(spark):
-    turns = frame(spark, [("assistant", "100%s"), (None, None)], "role string, text string").select(chat_turn("role", "text"))
+    turns = frame(spark, [("assistant", "100%s"), (None, None)], "role string, text string")
+    turns = turns.select(chat_turn("role", "text"))
     assert_same_rows(turns, [("<|im_start|>assistant\n100%s<|im_end|>\n",), ("<|im_start|>user\n<|im_end|>\n",)])
     assert link_conversations(table(spark, [], MESSAGES)).collect() == []

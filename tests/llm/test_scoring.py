@@ -60,7 +60,8 @@ def test_scores_equal_the_textbook_models_when_most_units_are_not_cached(spark):
     known = texts_table(spark, enumerate(training))
     with spark_conf(spark, {CACHED_ENTRIES.key: "400"}):
         models = {"words": UnigramModel(known), "short": PpmModel(known, order=2), "long": PpmModel(known, order=5)}
-        scores = scoring.score(texts_table(spark, rows), **models).select("doc_id", "words.*", "short.log10", "long.log10")
+        scores = scoring.score(texts_table(spark, rows), **models)
+    scores = scores.select("doc_id", "words.*", "short.log10", "long.log10")
     unigrams, short, long = unigram_scorer(training), TextbookPpm(training, 2), TextbookPpm(training, 5)
     assert_same_rows(scores, [(key, *unigrams(text), short.log10(text), long.log10(text)) for key, text in rows])
 
@@ -68,8 +69,10 @@ def test_scores_equal_the_textbook_models_when_most_units_are_not_cached(spark):
 @pytest.mark.parametrize("context", [b"ab", b"ra", b"za", b"zz", START * 2])
 def test_the_probabilities_after_any_context_sum_to_one(context):
     trie = TextbookPpm(["abracadabra", "barbara"], 2).trie
-    entries = {(len(seen), int.from_bytes(seen + bytes([symbol]), "big")): count for seen in trie for symbol, count in trie[seen].items()}
-    levels = [np.array([(key, count) for (at, key), count in sorted(entries.items()) if at == depth]).T for depth in range(3)]
+    entries = [[], [], []]
+    for seen, counts in trie.items():
+        entries[len(seen)] += [(int.from_bytes(seen, "big") * 256 + symbol, count) for symbol, count in counts.items()]
+    levels = [np.array(sorted(level)).T for level in entries]
     assert probabilities(levels, int.from_bytes(context, "big") * 256 + np.arange(SYMBOLS)).sum() == pytest.approx(1)
 
 
@@ -82,7 +85,8 @@ def test_empty_training_and_empty_input(spark):
 
 
 def test_query_learns_from_nine_tenths_and_predicts_the_rest(spark, datasets):
-    texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{datasets['sf0.001']}/documents.parquet").to_pylist()}
+    docs = pq.read_table(f"{datasets['sf0.001']}/documents.parquet").to_pylist()
+    texts = {row["doc_id"]: row["text"] for row in docs}
     held_out = {key for key in texts if zlib.crc32(str(key).encode()) % 10 == 0}
     training = [text for key, text in texts.items() if key not in held_out]
     unigrams, tokens = unigram_scorer(training), sum(len(words(text)) + 1 for text in training)

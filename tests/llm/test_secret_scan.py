@@ -110,8 +110,9 @@ def test_repetitive_texts_take_linear_time(unit):
 
 def test_plain_findings_and_redaction_in_spark(spark):
     rng = random.Random(1)
-    pieces = ["Token", "api_KEY", "ſecret", "passwd", "=", ": ", "'", " ", "😀", "AKIA", "ABC123", "0af3" * 4, "x.y", "\n"]
-    texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=40)) for _ in range(300)), "word " * 300_000 + "secret=12345678"]
+    pieces = ["Token", "api_KEY", "ſecret", "passwd", "AKIA", "ABC123", "0af3" * 4, "x.y", ": ", *"=' 😀\n"]
+    very_long = "word " * 300_000 + "secret=12345678"
+    texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=40)) for _ in range(300)), very_long]
     rows = with_odd_ids([*texts, *(secret for _, secret in CONFIRMED)])
     docs = texts_table(spark, rows)
     result = docs.select("text", secret_scan.findings("text"), secret_scan.redact("text")).collect()

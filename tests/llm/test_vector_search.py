@@ -38,7 +38,8 @@ def supplied(datasets, name: str) -> list[tuple]:
 
 def test_threshold_search_equals_brute_force_across_shards_and_blocks(spark):
     coarse = np.random.default_rng(0).integers(-2, 3, (200, 3)) / 3
-    rows = [*enumerate(coarse.tolist(), -30), (300, []), (303, [0.5]), (306, [1e30, -1e9, 3.0]), (309, [2e6, 1.0, 0.0, 9.0])]
+    rows = [*enumerate(coarse.tolist(), -30), (300, []), (303, [0.5])]
+    rows += [(306, [1e30, -1e9, 3.0]), (309, [2e6, 1.0, 0.0, 9.0])]
     vectors = table(spark, [*rows, *UNUSABLE, rows[0], (303, [0.75])], VECTORS)
     with spark_conf(spark, {BLOCK_QUERIES.key: "30"}):
         result = threshold_search.top_inner_products(vectors, vectors.where("vec_id % 3 = 0"), shard_rows=50)
@@ -60,14 +61,16 @@ def test_graph_search_with_ties_copies_and_odd_vectors(spark):
     vectors = table(spark, [*rows, *UNUSABLE, (309, []), (312, [0.0, -0.0]), rows[0]], VECTORS)
     index = graph_search.build_index(vectors, shard_rows=60)
     assert sorted(row.vec_id for row in index.collect()) == [vec_id for vec_id, _ in rows]
-    assert_same_rows(graph_search.nearest_neighbors(index, vectors.where("vec_id % 3 = 0")), brute_force(rows, 3, cosine))
+    found = graph_search.nearest_neighbors(index, vectors.where("vec_id % 3 = 0"))
+    assert_same_rows(found, brute_force(rows, 3, cosine))
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [-1.0, 0.5])]], ids=["empty", "few"])
 def test_fewer_rows_than_asked_for(spark, rows):
     vectors = table(spark, rows, VECTORS)
     assert_same_rows(threshold_search.top_inner_products(vectors, vectors), brute_force(rows, 1, inner_product))
-    assert_same_rows(graph_search.nearest_neighbors(graph_search.build_index(vectors), vectors), brute_force(rows, 1, cosine))
+    index = graph_search.build_index(vectors)
+    assert_same_rows(graph_search.nearest_neighbors(index, vectors), brute_force(rows, 1, cosine))
 
 
 def test_pruning_prefers_a_far_edge_in_a_new_direction_to_a_covered_near_one():
@@ -83,6 +86,7 @@ def test_exact_query_on_the_supplied_vectors(spark, datasets):
 
 
 def test_recall_on_the_supplied_vectors(spark, datasets):
-    truth = {(query, found) for query, _, found, _ in brute_force(supplied(datasets, "sf0.1"), queries.QUERY_STEP, cosine)}
+    nearest = brute_force(supplied(datasets, "sf0.1"), queries.QUERY_STEP, cosine)
+    truth = {(query_id, vec_id) for query_id, _, vec_id, _ in nearest}
     found = {(row.query_id, row.vec_id) for row in queries.nearest_neighbors(spark, datasets["sf0.1"]).collect()}
     assert len(found) == len(truth) and len(found & truth) >= 0.95 * len(truth)
