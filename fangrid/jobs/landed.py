@@ -31,7 +31,7 @@ def analyze_landed_files(
 
     A game is its first record and a tag its last line, and a line beats the dump. Those are chosen before cleaning,
     so an incomplete first record drops its game. Under `folder`, replacing earlier output, `games`, `works` and `tags`
-    hold the parsed lines with the broken ones as `status=malformed`, `joined_analysis` all columns, and `grid` the result.
+    hold the parsed lines, the broken ones as `status=malformed`. `grid` is the result, and `joined_analysis` has more.
     """
     loaded = side_by_side(
         game_lines.sparkSession,

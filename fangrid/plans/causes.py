@@ -36,7 +36,8 @@ def matched_controls(games: DataFrame, fandoms: DataFrame) -> DataFrame:
     )
 
     control = F.when(F.col("is_control"), F.struct("appid", "playtime", "estimated_revenue", "rating"))
-    points = described.groupBy("peers", "playtime").agg(F.min(control).alias("here"), F.count(control).alias("controls"))
+    points = described.groupBy("peers", "playtime")
+    points = points.agg(F.min(control).alias("here"), F.count(control).alias("controls"))
     in_order = OrderedGroups.of(points, ["peers"], ["playtime"]).total("candidate_count", "controls")
     neighbors = in_order.previous("below", "here").following("above", "here").rows
 
@@ -45,7 +46,8 @@ def matched_controls(games: DataFrame, fandoms: DataFrame) -> DataFrame:
         return F.when(gap.isNotNull(), F.struct(gap.alias("gap"), F.col(name).alias("game")))
 
     point = F.concat_ws(" ", "playtime", "peers").alias("point")
-    nearest = neighbors.select(point, "candidate_count", F.least(*map(option, ("below", "here", "above"))).alias("best"))
+    best = F.least(*map(option, ("below", "here", "above")))
+    nearest = neighbors.select(point, "candidate_count", best.alias("best"))
     return lookup(described.where(~F.col("is_control")).select("*", point), nearest, "point").select(
         *("appid", "main_genre", "candidate_count"),
         F.col("best.game.appid").alias("control_appid"),
@@ -86,7 +88,8 @@ def play_writing_lags(
     plays = materialize(games.join(weekly.agg(F.avg("ccu").alias("play"))))
     lagged = plays.withColumn("lag_weeks", F.explode(F.lit(lags))).withColumn("week", F.expr("week + lag_weeks"))
 
-    works = lookup(raw_works.withColumn("week", _week(to_date("creation_date"))), lagged.select("week").distinct(), "week")
+    dated = raw_works.withColumn("week", _week(to_date("creation_date")))
+    works = lookup(dated, lagged.select("week").distinct(), "week")
     tokens = works.where(is_complete_work()).select("week", F.explode(tag_tokens()).alias("fandom_id"))
     names = fandom_lookup(fandom_tags, F.col("name").alias("fandom_name"))
     fandom_week = F.concat_ws(" ", "week", "fandom_name").alias("fandom_week")

@@ -1,5 +1,6 @@
 WITH scraped AS (
-    SELECT g.*, CASE WHEN status = 'ok' THEN if(json_type(line, 'genre') = 'VARCHAR', line ->> 'genre', NULL) END AS genre
+    SELECT g.*,
+        CASE WHEN status = 'ok' THEN if(json_type(line, 'genre') = 'VARCHAR', line ->> 'genre', NULL) END AS genre
     FROM {{load_game_lines}} g JOIN game_lines USING (line_id)
     WHERE appid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY appid ORDER BY line_id) = 1

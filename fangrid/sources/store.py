@@ -67,7 +67,8 @@ class Table:
 
     @property
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.looked_up_by).cast(self.struct[self.looked_up_by].dataType)), F.lit(BUCKETS))
+        key = self.struct[self.looked_up_by]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(BUCKETS))
 
 
 class Commit(NamedTuple):

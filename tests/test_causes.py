@@ -23,7 +23,8 @@ def test_the_nearest_control_wins_and_a_tie_goes_to_the_lowest_appid(spark):
         " rating double, estimated_revenue double"
     )
     games = frame(spark, [(*game, 5.0, 5.0, game[0] / 10, game[0] * 100.0) for game in described], schema)
-    fandoms = frame(spark, [("Vale", 1)], "fandom_name string, fic_count long, avg_word_count double, cached_count double")
+    statistics = "fandom_name string, fic_count bigint, avg_word_count double, cached_count double"
+    fandoms = frame(spark, [("Vale", 1)], statistics)
     matched = causes.matched_controls(games, fandoms)
     assert_same_rows(
         matched,
@@ -37,7 +38,8 @@ def test_the_nearest_control_wins_and_a_tie_goes_to_the_lowest_appid(spark):
 
 
 def test_writing_that_follows_play_by_a_week(spark):
-    players = [(1, datetime(2024, 1, day), ccu) for day, ccu in ((1, 5), (1, 5), (7, 15), (8, 30), (15, 20), (22, None))]
+    counts = (1, 5), (1, 5), (7, 15), (8, 30), (15, 20), (22, None)
+    players = [(1, datetime(2024, 1, day), ccu) for day, ccu in counts]
     days = {"2024-01-08": "7", "2024-01-21": "7+7+8", "2024-01-22": "7+8", "2024-02-30": "7"}
     lags = causes.play_writing_lags(
         frame(spark, [(1, "Vale")], "appid bigint, fandom_name string"),

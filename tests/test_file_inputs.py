@@ -50,7 +50,8 @@ def test_lines_are_numbered_in_order_across_splits_and_files(spark, tmp_path):
 
 def test_cleaning_quarantines_and_counts_broken_csv_lines(spark, tmp_path, caplog):
     cli.clean_works(spark, land(tmp_path / "works.csv", HEADER, WORK.format(5), SHIFTED), str(tmp_path / "out"))
-    assert_same_rows(inputs.read_cleaned_works(spark, str(tmp_path / "out")), [("2024-01-05", "en", "true", "5", "7+8")])
+    cleaned = inputs.read_cleaned_works(spark, str(tmp_path / "out"))
+    assert_same_rows(cleaned, [("2024-01-05", "en", "true", "5", "7+8")])
     assert quarantined(tmp_path / "out", "works") == [SHIFTED] and "quarantined=1" in caplog.text
 
 

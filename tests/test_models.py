@@ -183,7 +183,10 @@ def test_title_match_model_on_titles_it_has_no_label_for(spark, datasets):
         "famous sequel": "Quorvantine Forge 3 (Video Game)",
         "short": "QF2 (Video Game)",
     }
-    typos = {"the drifting kaliluvin": "The Drefting Kaliluvin", "arena of maladarok": "Arena of Maladarook (Video Game)"}
+    typos = {
+        "the drifting kaliluvin": "The Drefting Kaliluvin",
+        "arena of maladarok": "Arena of Maladarook (Video Game)",
+    }
     added = [(tag, "Fandom", name) for tag, name in (names | typos).items()]
     tags = data.raw_tags.union(frame(spark, added, TAGS_RAW))
     new_games = frame(spark, enumerate(["Quorvantine Forge II", *typos], -3), "appid bigint, name string")
