@@ -84,7 +84,7 @@ def concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
 
 
 def _known_words(texts: DataFrame, vocabulary: Vocabulary) -> pa.Table:
-    """The `ids` of a bounded number of frequent short words, and of each `word` that is a token by itself."""
+    """The `ids` of each `word` that is a token by itself, and then of a bounded number of frequent short words."""
     pattern = vocabulary.pattern
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,10 +98,9 @@ def _known_words(texts: DataFrame, vocabulary: Vocabulary) -> pa.Table:
     words = frequent.select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism)
     merged = words.withColumn("ids", F.flatten(merge_words(F.array("word"), vocabulary.ranks))).toArrow()
 
-    spelt = ((token.decode(errors="ignore"), token, rank) for token, rank in vocabulary.ranks.items())
-    whole = [{"word": word, "ids": [rank]} for word, token, rank in spelt if word.encode() == token]
-    tokens = pa.Table.from_pylist(whole, KNOWN_WORDS)
-    return pa.concat_tables([tokens, merged.filter(~pc.field("word").isin(tokens["word"])).cast(KNOWN_WORDS)])
+    whole = [token for token in vocabulary.ranks if token.decode(errors="ignore").encode() == token]
+    tokens = pa.table([whole, [[vocabulary.ranks[token]] for token in whole]], KNOWN_WORDS)
+    return pa.concat_tables([tokens, merged.cast(KNOWN_WORDS)])
 
 
 def _runs_and_gaps(texts: pa.ListArray, known: pa.Table, ranks: Mapping[bytes, int]) -> tuple[pa.Array, pa.Array]:
@@ -126,8 +125,8 @@ def _look_up(words: pa.Array, known: pa.Table, ranks: Mapping[bytes, int]) -> tu
     places = pc.index_in(known["word"], words)
     ids, offsets = flat_lists(known["ids"].filter(places.is_valid()))
     starts, lengths = np.zeros((2, len(words)), np.intp)
-    found = places.drop_null().to_numpy()
-    starts[found], lengths[found] = offsets[:-1], np.diff(offsets)
+    found, first_entries = np.unique(places.drop_null().to_numpy(), return_index=True)
+    starts[found], lengths[found] = offsets[first_entries], np.diff(offsets)[first_entries]
     return ids, starts, lengths
 
 

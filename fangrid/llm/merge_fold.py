@@ -7,6 +7,7 @@ the next merge, the leftmost among equals. A part that merges with nothing stand
 
 import json
 from collections.abc import Callable, Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ END = NO_MERGE | NO_TOKEN
 # Each step copies the word, so the cost of the fold is quadratic in its length.
 LONGEST_WORD = 512
 
-# Odd, so that it spreads the low ranks, which most pairs begin with, over all buckets.
-BUCKET_MULTIPLIER = 0x9E3779B1
+# Spark searches a map entry by entry, so the rank map is cut into this prime number of small ones.
+RANK_BUCKETS = 16_001
 
 
 def literal(value: object, data_type: str) -> Column:
@@ -35,12 +36,12 @@ def literal(value: object, data_type: str) -> Column:
 def merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
     """The token ids that merging gives for each of an array of words of 1 to `LONGEST_WORD` bytes."""
     byte_tokens = literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
-    bucket_count = 1 << max(ranks.values()).bit_length()
 
     def with_rank_map(rank_map: Column) -> Column:
         def seam(left: Column, right: Column) -> Column:
-            bucket = rank_map[(left * BUCKET_MULTIPLIER).bitwiseXOR(right).bitwiseAND(bucket_count - 1)]
-            return F.coalesce(bucket[F.shiftleft(left, TOKEN_BITS).bitwiseOR(right)], F.lit(NO_MERGE))
+            pair = F.shiftleft(left, TOKEN_BITS).bitwiseOR(right)
+            rank = _bind(pair, lambda key: rank_map[key % RANK_BUCKETS][key])
+            return F.coalesce(F.shiftleft(rank, PART_BITS), F.lit(NO_MERGE))
 
         def merged(word: Column) -> Column:
             single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
@@ -48,7 +49,7 @@ def merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
 
         return F.transform(words, merged)
 
-    return _bind(_rank_map(ranks, bucket_count), with_rank_map)
+    return _bind(_rank_map(ranks), with_rank_map)
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -56,18 +57,27 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
-def _rank_map(ranks: Mapping[bytes, int], bucket_count: int) -> Column:
-    """The shifted rank of every pair of tokens that forms one. Spark searches a map entry by entry, so it is cut up."""
-    buckets: list[dict[int, int] | None] = [None] * bucket_count
+def _rank_map(ranks: Mapping[bytes, int]) -> Column:
+    buckets: list[dict[int, int]] = [{} for _ in range(RANK_BUCKETS)]
     for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                bucket = (left * BUCKET_MULTIPLIER ^ right) % bucket_count
-                buckets[bucket] = {**(buckets[bucket] or {}), left << TOKEN_BITS | right: rank << PART_BITS}
+        if len(halves := _before_last_merge(token, ranks)) == 2:
+            pair = ranks[halves[0]] << TOKEN_BITS | ranks[halves[1]]
+            buckets[pair % RANK_BUCKETS][pair] = rank
     return literal(buckets, "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
 
 
+def _before_last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
+    """Wherever a token forms, its bytes merge in the same order, so only one of its splits ever needs a rank."""
+    parts = [token[at : at + 1] for at in range(len(token))]
+    while len(parts) > 2:
+        seams = [ranks.get(left + right, NO_TOKEN) for left, right in pairwise(parts)]
+        at = seams.index(min(seams))
+        if seams[at] == NO_TOKEN:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
 def _fold(tokens: Column, seam: Callable[[Column, Column], Column]) -> Column:
     def token_of(part: Column) -> Column:
         return part.bitwiseAND(TOKEN_MASK)
@@ -76,8 +86,8 @@ def _fold(tokens: Column, seam: Callable[[Column, Column], Column]) -> Column:
         """Merge the part `best`, whose `place` counts from 1, with the next one."""
         token, before, after = F.shiftright(best, PART_BITS), parts[place - 2], parts[place + 1]
         renewed = F.array(
-            _bind(token_of(before), lambda left: seam(left, token)).bitwiseOR(before.bitwiseAND(PART_MASK)),
-            _bind(token_of(after), lambda right: seam(token, right)) + best.bitwiseAND(PART_MASK ^ TOKEN_MASK) + token,
+            seam(token_of(before), token).bitwiseOR(before.bitwiseAND(PART_MASK)),
+            seam(token, token_of(after)) + best.bitwiseAND(PART_MASK ^ TOKEN_MASK) + token,
         )
         return F.concat(F.slice(parts, 1, place - 2), renewed, F.slice(parts, place + 2, LONGEST_WORD))
 
