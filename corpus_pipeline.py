@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fangrid.llm import bpe, language_id, mixing, secret_scan
 from fangrid.llm.near_duplicates import drop_near_duplicates
-from fangrid.llm.queries import NEAR_COPIES, TRAINING_MIX, VOCABULARY_FILE, documents
+from fangrid.llm.queries import TRAINING_MIX, VOCABULARY_FILE, documents
 from fangrid.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -24,8 +24,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: that with the smallest id. Wordless texts form no groups."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), NEAR_COPIES)
+    """Of each group that shares 80% of its five-word shingles, keep the smallest id. Wordless texts form no groups."""
+    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
