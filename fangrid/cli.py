@@ -108,7 +108,7 @@ def profile_raw(spark: SparkSession, raw_games: str, raw_works: str, raw_tags: s
 def profile_cleaned(spark: SparkSession, works: str, tags: str, raw_works: str, raw_tags: str) -> None:
     """Show value frequencies of the cleaned works and tags beside the raw ones."""
     cleaned = inputs.read_cleaned_works(spark, works), inputs.read_cleaned_tags(spark, tags)
-    raw = inputs.read_raw_works(spark, raw_works), inputs.read_raw_tags(spark, raw_tags)
+    raw = inputs.read_raw_works(spark, raw_works).counted(), inputs.read_raw_tags(spark, raw_tags).counted()
     report.preview("frequencies", profiling.cleaned_archive(*cleaned, *raw), REPORT_ROWS)
 
 
