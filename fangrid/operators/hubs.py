@@ -19,9 +19,14 @@ PAIRS_PER_ROW = 10
 SALT = "_salt"
 
 
+def _hash(key: str) -> Column:
+    """Through text, so that both sides of a join agree even if their integers differ in width."""
+    return F.xxhash64(F.col(key).cast("string"))
+
+
 def _salted(rows: DataFrame, key: str, hubs: DataFrame, **salts: Column) -> DataFrame:
     """Add columns that are computed from those of the row's hub, which are null if its key is none."""
-    marked = rows.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(hubs), "_hash", "left")
+    marked = rows.withColumn("_hash", _hash(key)).join(F.broadcast(hubs), "_hash", "left")
     return marked.select(*rows.columns, *(salt.alias(name) for name, salt in salts.items()))
 
 
@@ -46,7 +51,7 @@ class Hubs:
         limit = max(SLICE_ROWS.get(stored.sparkSession), uses / MAX_HUBS)
         self.count = 0
         if uses > limit:
-            hashes = stored.select(F.explode(F.array(*map(F.xxhash64, columns))).alias("_hash"))
+            hashes = stored.select(F.explode(F.array(*map(_hash, columns))).alias("_hash"))
             sizes = hashes.groupBy("_hash").agg(F.ceil(F.count("*") / limit).alias("_parts"))
             self._hubs, self.count = materialize_counted(sizes.where("_parts > 1"))
 
@@ -81,7 +86,7 @@ def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         return left.join(right, key)
 
     high = F.least(F.ceil(work / limit), F.ceil((F.col("m") + 1) / math.sqrt(limit)))
-    hubs = sizes.where(work > limit).groupBy(F.xxhash64(key).alias("_hash"))
+    hubs = sizes.where(work > limit).groupBy(_hash(key).alias("_hash"))
     hubs = materialize(hubs.agg(F.max(high).alias("_high"), F.max(F.ceil(work / limit / high)).alias("_wide")))
     left = _salted(left, key, hubs, _row=_one_of("_high", left), _column=_each_of("_wide"))
     right = _salted(right, key, hubs, _row=_each_of("_high"), _column=_one_of("_wide", right))

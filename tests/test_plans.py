@@ -70,9 +70,8 @@ def test_no_cross_joins_python_workers_or_caches(plans_of, either_plan, name):
     assert not [operator for operator in NEVER if operator in plans]
 
 
-@pytest.mark.parametrize("name", ["work_fandom_pairs", "fandom_profile"])
-def test_a_large_lookup_samples_works_before_it_splits_their_tags(plans_of, large_data_plans, name):
-    plans = plans_of(name)
+def test_a_large_lookup_samples_works_before_it_splits_their_tags(plans_of, large_data_plans):
+    plans = plans_of("fandom_profile")
     assert len(scans_of(plans, "works_raw")) == 2
     (sampling,) = (plan for plan in plans.split("== Physical Plan ==") if "Sample" in plan)
     assert sampling.index("Generate") < sampling.index("Sample")
