@@ -5,12 +5,16 @@ Each stage takes a session, the documents that the stage before it kept, and the
 may be null and rows may repeat, and no documents in means no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fangrid.llm import bpe, language_id, mixing, secret_scan
 from fangrid.llm.near_duplicates import drop_near_duplicates
 from fangrid.llm.queries import TRAINING_MIX, VOCABULARY_FILE, documents
+from fangrid.session import build_session
+from fangrid.sources.files import write_parquet
 from fangrid.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -71,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    write_parquet(run(build_session(), arguments.data_dir), arguments.output, replace=False)
