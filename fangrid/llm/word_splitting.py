@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from fangrid.llm.arrays import offsets_of
@@ -10,9 +11,10 @@ from fangrid.llm.arrays import offsets_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-# A character's class is the number of the group that it matches.
-CLASSES = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
-WHITE_SPACE = 1
+OTHER, WHITE_SPACE, LETTER, NUMBER = range(4)
+
+# Control characters that Arrow counts as spaces, but that are not white space to Unicode or to the pattern.
+SEPARATORS = range(0x1C, 0x20)
 
 
 def split_words(texts: pa.Array, pattern: str) -> pa.ListArray:
@@ -51,7 +53,10 @@ def _byte_classes(data: np.ndarray) -> np.ndarray:
     """The class of the character that each byte of valid UTF-8 belongs to."""
 
     def classes_of(points: np.ndarray) -> np.ndarray:
-        return np.array([CLASSES.match(chr(point)).lastindex for point in points], np.uint8)
+        characters = pa.array(map(chr, points), pa.string())
+        tests = (pc.utf8_is_space, pc.utf8_is_alpha, pc.utf8_is_numeric)
+        passed = [np.isin(points, SEPARATORS), *(test(characters).to_numpy(zero_copy_only=False) for test in tests)]
+        return np.select(passed, [OTHER, WHITE_SPACE, LETTER, NUMBER], OTHER).astype(np.uint8)
 
     classes = classes_of(np.arange(256))[data]
     wide = np.flatnonzero(data >= 0x80)
