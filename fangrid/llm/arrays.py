@@ -76,6 +76,20 @@ def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
 
 
+def packed(rows: pa.RecordBatch) -> bytes:
+    """The rows as a compressed Arrow stream."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(parts: Iterable[bytes]) -> pa.Table:
+    """The rows of one or more `packed` parts, in their order."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.concat_tables(pa.ipc.open_stream(part, options=options).read_all() for part in parts)
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of whole texts that have about `size` bytes together. A longer text is a run of its own."""
     offsets = offsets_of(pc.binary_length(texts).to_numpy())

@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fangrid.llm.arrays import flat_lists, list_array, offsets_of, ranges, text_batches
+from fangrid.llm.arrays import flat_lists, list_array, offsets_of, packed, ranges, text_batches, unpacked
 from fangrid.llm.corpus import id_and_text, most_frequent
-from fangrid.llm.merge_fold import LONGEST_WORD, NO_TOKEN, literal, merge_words
+from fangrid.llm.merge_fold import LONGEST_WORD, NO_TOKEN, Merger, bind, literal, with_merger
 from fangrid.llm.word_splitting import SPLIT_PATTERN, split_words
 from fangrid.sources.scratch import materialize
 
@@ -61,13 +61,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     pattern = vocabulary.pattern
 
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, ranks = shared.value
+        known = unpacked(parts)
         for batch in text_batches(batches, SPLIT_BYTES):
-            runs, gaps = _runs_and_gaps(split_words(batch["text"], pattern), *shared.value)
+            runs, gaps = _runs_and_gaps(split_words(batch["text"], pattern), known, ranks)
             yield pa.record_batch({"doc_id": batch["doc_id"], "runs": runs, "gaps": gaps})
 
+    def close_gaps(merge: Merger) -> Column:
+        filled = F.zip_with("runs", F.transform("gaps", merge), lambda run, gap: F.array(run, gap))
+        return F.flatten(F.array_compact(F.flatten(filled)))
+
     drafts = texts.mapInArrow(fill_in, "doc_id bigint, runs array<array<int>>, gaps array<string>")
-    filled = F.zip_with("runs", merge_words(F.col("gaps"), vocabulary.ranks), lambda run, gap: F.array(run, gap))
-    return drafts.select("doc_id", F.flatten(F.array_compact(F.flatten(filled))).alias("ids"))
+    return drafts.select("doc_id", with_merger(vocabulary.ranks, close_gaps).alias("ids"))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -78,13 +83,20 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 def concatenate(ids: Column | str, pieces: Sequence[bytes]) -> Column:
     """The binary pieces that an array of ids selects, end to end."""
+
+    def join(table: Column) -> Column:
+        return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+
     # Spark joins only strings. Its casts between binary and string leave the bytes as they are.
-    table = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+    binary = literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    return bind(binary.cast("array<string>"), join)
 
 
-def _known_words(texts: DataFrame, vocabulary: Vocabulary) -> pa.Table:
-    """The `ids` of each `word` that is a token by itself, and then of a bounded number of frequent short words."""
+def _known_words(texts: DataFrame, vocabulary: Vocabulary) -> list[bytes]:
+    """The `ids` of each `word` that is a token by itself, and then of a bounded number of short words that repeat.
+
+    Tasks pack the table and tasks unpack it, so in between it takes only its compressed size.
+    """
     pattern = vocabulary.pattern
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,15 +104,22 @@ def _known_words(texts: DataFrame, vocabulary: Vocabulary) -> pa.Table:
             words = split_words(batch["text"], pattern).flatten()
             yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"part": [packed(batch.cast(KNOWN_WORDS))]})
+
     counted = texts.select("text").mapInArrow(count, "word string, count bigint")
     short = counted.where(F.octet_length("word") <= CACHED_WORD_BYTES)
-    frequent = most_frequent(materialize(short.groupBy("word").agg(F.sum("count").alias("count"))))
-    words = frequent.select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism)
-    merged = words.withColumn("ids", F.flatten(merge_words(F.array("word"), vocabulary.ranks))).toArrow()
+    repeated = materialize(short.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1"))
+    words = most_frequent(repeated).select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    # Sorted words compress better. They are stored, as a shuffle would have Spark plan the rank map several times.
+    words = materialize(words.sortWithinPartitions("word"))
+    ids = with_merger(vocabulary.ranks, lambda merge: merge(F.col("word")))
+    merged = words.withColumn("ids", ids).mapInArrow(pack, "part binary")
 
     whole = [token for token in vocabulary.ranks if token.decode(errors="ignore").encode() == token]
-    tokens = pa.table([whole, [[vocabulary.ranks[token]] for token in whole]], KNOWN_WORDS)
-    return pa.concat_tables([tokens, merged.cast(KNOWN_WORDS)])
+    tokens = pa.record_batch([whole, [[vocabulary.ranks[token]] for token in whole]], schema=KNOWN_WORDS)
+    return [packed(tokens), *(row.part for row in merged.collect())]
 
 
 def _runs_and_gaps(texts: pa.ListArray, known: pa.Table, ranks: Mapping[bytes, int]) -> tuple[pa.Array, pa.Array]:

@@ -27,32 +27,39 @@ LONGEST_WORD = 512
 # Spark searches a map entry by entry, so the rank map is cut into this prime number of small ones.
 RANK_BUCKETS = 16_001
 
+# Turns a word of 1 to `LONGEST_WORD` bytes into its token ids.
+Merger = Callable[[Column], Column]
+
 
 def literal(value: object, data_type: str) -> Column:
     """A large constant, sent as one JSON text that the optimizer turns into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def merge_words(words: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The token ids that merging gives for each of an array of words of 1 to `LONGEST_WORD` bytes."""
+def with_merger(ranks: Mapping[bytes, int], body: Callable[[Merger], Column]) -> Column:
+    """The expression that `body` builds from a function that merges words by these ranks.
+
+    To describe a plan, Spark copies a literal's text once for each expression around it. So the rank map stands
+    outermost, and all that uses it belongs in `body`.
+    """
     byte_tokens = literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
 
     def with_rank_map(rank_map: Column) -> Column:
         def seam(left: Column, right: Column) -> Column:
             pair = F.shiftleft(left, TOKEN_BITS).bitwiseOR(right)
-            rank = _bind(pair, lambda key: rank_map[key % RANK_BUCKETS][key])
+            rank = bind(pair, lambda key: rank_map[key % RANK_BUCKETS][key])
             return F.coalesce(F.shiftleft(rank, PART_BITS), F.lit(NO_MERGE))
 
         def merged(word: Column) -> Column:
             single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-            return _bind(F.transform(single_bytes, lambda byte: byte_tokens[F.ascii(byte)]), lambda of: _fold(of, seam))
+            return bind(F.transform(single_bytes, lambda byte: byte_tokens[F.ascii(byte)]), lambda of: _fold(of, seam))
 
-        return F.transform(words, merged)
+        return body(merged)
 
-    return _bind(_rank_map(ranks), with_rank_map)
+    return bind(_rank_map(ranks), with_rank_map)
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it. Unlike `transform`, an empty fold copies no result."""
     return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
@@ -94,9 +101,9 @@ def _fold(tokens: Column, seam: Callable[[Column, Column], Column]) -> Column:
     def step(parts: Column, _: Column) -> Column:
         def with_best(best: Column) -> Column:
             place = F.array_position(parts, best).cast("int")
-            return F.when(best >= NO_MERGE, parts).otherwise(_bind(place, lambda at: close(parts, best, at)))
+            return F.when(best >= NO_MERGE, parts).otherwise(bind(place, lambda at: close(parts, best, at)))
 
-        return _bind(F.array_min(parts), with_best)
+        return bind(F.array_min(parts), with_best)
 
     def first_part(token: Column, position: Column) -> Column:
         return seam(token, F.get(tokens, position + 1)) + F.shiftleft(position.cast("bigint"), TOKEN_BITS) + token

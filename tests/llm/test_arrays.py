@@ -24,6 +24,13 @@ def test_gram_windows_cover_every_gram_once_across_window_borders(monkeypatch):
     assert found == [list(range(low, high - 2)) for low, high in zip(offsets, offsets[1:])]
 
 
+def test_packed_parts_unpack_in_order_and_are_smaller():
+    rows = pa.record_batch({"word": ["é", "", None] * 1000, "ids": [[1, 2], [], None] * 1000})
+    parts = [arrays.packed(part) for part in (rows[:1], rows[:0], rows[1:])]
+    assert arrays.unpacked(parts).to_pylist() == rows.to_pylist()
+    assert sum(map(len, parts)) < rows.nbytes
+
+
 def test_whole_groups_never_split_a_key():
     keys = [1, 1, 1, 1, 2, 2, 3, 4, 4, 4, 4, 4, 5]
     for size in (1, 2, 3, 20):
