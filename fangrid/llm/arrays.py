@@ -101,10 +101,14 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose `text` column has about `size` bytes."""
+    """The same rows in batches whose `text` column has about `size` bytes.
+
+    A worker outlives its task, so at the end Arrow gives back the memory that it has set aside.
+    """
     for batch in batches:
         for rows in chunks(batch["text"], size):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

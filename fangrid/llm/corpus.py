@@ -1,6 +1,6 @@
 """What the text operators share: reading a text column, and finding the frequent part of a vocabulary."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fangrid.functions.values import column
@@ -9,6 +9,18 @@ from fangrid.settings import Setting
 # The most words or n-grams that are copied to every executor. Rarer ones take a slower way to the same result.
 CACHED_ENTRIES = Setting("spark.fangrid.llm.cachedEntries", 1 << 20)
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, size: int = 4_000_000) -> None:
+    """From now on, have the session hand rows to Python about `size` bytes at a time, unless it has chosen a size.
+
+    Spark's own limit lets a batch of documents reach 64 MB. Every task holds several copies of its batch outside the
+    executor's heap, and allocators keep that room after the task has ended. No result depends on the size.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, size)
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as tasks receive it: null is empty, and bytes that are not UTF-8 are replacement characters."""
