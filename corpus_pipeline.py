@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fangrid.llm import bpe, language_id, mixing, secret_scan
+from fangrid.llm.corpus import limit_batches
 from fangrid.llm.near_duplicates import drop_near_duplicates
 from fangrid.llm.queries import TRAINING_MIX, VOCABULARY_FILE, documents
 from fangrid.session import build_session
@@ -22,6 +23,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, drop those that fit no language or have no letter, and set `lang`."""
+    limit_batches(spark)
     verdict = language_id.train(docs).identify("text")
     kept = docs.select(*DOCUMENT_COLUMNS, verdict.alias("verdict")).where(~F.col("verdict.rejected"))
     return kept.withColumn("lang", F.col("verdict.language")).drop("verdict")
@@ -29,11 +31,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that shares 80% of its five-word shingles, keep the smallest id. Wordless texts form no groups."""
+    limit_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and recount the characters of the texts that this changes. All documents stay."""
+    limit_batches(spark)
     masked = docs.select(*DOCUMENT_COLUMNS, secret_scan.redact("text").alias("new_text"))
     return _with_new_text(masked)
 
@@ -46,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids` and their number, and a digest of the bytes that they decode to. A null text is empty."""
+    limit_batches(spark)
     vocabulary = bpe.Vocabulary.read(VOCABULARY_FILE)
     return bpe.encode(docs, vocabulary).select(
         "doc_id",
