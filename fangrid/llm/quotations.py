@@ -1,13 +1,13 @@
 """Turning mail and forum posts into chat conversations by following their quotations.
 
-Each quoted sentence is traced to the latest earlier message whose author wrote it. The message that accounts for most
-of a reply's outermost traceable quotation is its parent, and parents lead to the start of the conversation.
+Of all earlier messages, the one whose author wrote most of a reply's outermost traceable quotation is its parent, and
+parents lead to the start of the conversation.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fangrid.llm.arrays import text_batches
@@ -16,10 +16,13 @@ from fangrid.llm.quote_levels import parse
 from fangrid.operators.graph import follow_links
 from fangrid.operators.ordered import OrderedGroups
 from fangrid.operators.picking import first_per_key
-from fangrid.sources.scratch import materialize
+from fangrid.sources.scratch import materialize, materialize_counted
 
 PASSAGES = pa.list_(pa.struct({"hash": pa.int64(), "level": pa.int32(), "length": pa.int32()}))
 
+# An author's claim to one level of what a message quotes, which has `total` letters.
+CLAIM = ("message_id", "level", "total", "author")
+
 # The ChatML form of one turn: its role and its text.
 TURN_FORMAT = "<|im_start|>%s\n%s<|im_end|>\n"
 DEFAULT_ROLE = "user"
@@ -38,7 +41,7 @@ def link_conversations(messages: DataFrame, min_share: float = 0.5) -> DataFrame
     """
     parsed = materialize(_parsed(messages))
     named = materialize(first_per_key(parsed.where("message_id IS NOT NULL"), ["message_id"], parsed.columns))
-    parents = materialize(_parents(named, min_share))
+    parents = _parents(named, min_share)
     roots = follow_links(parents.toDF("node", "next")).select(F.col("node").alias("message_id"), "root", "hops")
 
     placed = named.select("message_id", "sent").join(parents, "message_id", "left").join(roots, "message_id", "left")
@@ -81,17 +84,81 @@ def _parsed(messages: DataFrame) -> DataFrame:
 def _parents(messages: DataFrame, min_share: float) -> DataFrame:
     """The `parent_id` of each `message_id` that has one.
 
-    A sentence that many messages write and quote is never joined pair by pair. Its occurrences are put in order of
-    time, in slices if they are many, and each quotation takes the nearest original before it.
+    The result is that of comparing every reply with every earlier message. So that common sentences are not joined
+    pair by pair, each step follows up only the sentences through which the best claim so far can still be beaten:
+
+    1. Each sentence counts for its latest author, which settles a quotation whose sentences all have the same one.
+    2. Those authors are credited with all that they wrote of the quotation.
+    3. So are all other authors of the sentences that are still open.
     """
     passages = messages.select("message_id", "sent", F.inline("passages"))
+    written = passages.where("level = 0").select("hash", F.struct("sent", "message_id").alias("author"))
+    quoted = materialize(_traced(passages))
+
+    def best(claims: DataFrame) -> DataFrame:
+        credible = claims.where(F.col("letters") / F.col("total") >= min_share)
+        return first_per_key(credible, ["message_id"], ["level", F.desc("letters"), F.desc("author")])
+
+    def still_open(sentences: DataFrame, leaders: DataFrame) -> DataFrame:
+        to_beat = leaders.select("message_id", _strength("letters").alias("to_beat"))
+        enough = sentences.where(F.col("reach") / F.col("total") >= min_share).join(to_beat, "message_id", "left")
+        return enough.where(F.col("to_beat").isNull() | (_strength("reach") > F.col("to_beat"))).drop("to_beat")
+
+    leaders, sentences = materialize(best(_letters(quoted.repartition("message_id"), CLAIM))), quoted
+    for claims in (_claims_of_latest_authors, _claims_of_all_authors):
+        sentences, count = materialize_counted(still_open(sentences, leaders))
+        if not count:
+            break
+        leaders = materialize(best(leaders.unionByName(claims(sentences, quoted, written))))
+    return leaders.select("message_id", F.col("author.message_id").alias("parent_id"))
+
+
+def _traced(passages: DataFrame) -> DataFrame:
+    """The quoted sentences that were written earlier, with their latest `author` and their quotation's `total` letters.
+
+    A quotation's sentences are ordered by their number of authors. `reach` is the letters of a sentence and all more
+    common ones: the most that a message can have if it has no rarer one. `wording` is the hash of all of them.
+    """
     passages = passages.withColumn("is_own", F.col("level") == 0)
-    author = F.when(F.col("is_own"), F.struct("sent", "message_id"))
-    traced = OrderedGroups.of(passages, ["hash"], ["sent", "message_id", "is_own"]).previous("origin", author).rows
-
-    quoted = traced.where("level > 0").repartition("message_id")
-    votes = quoted.groupBy("message_id", "level", "origin").agg(F.sum("length").alias("letters"))
-    votes = votes.withColumn("share", F.expr("letters / sum(letters) OVER (PARTITION BY message_id, level)"))
-    credible = votes.where(F.col("origin").isNotNull() & (F.col("share") >= min_share))
-    best = first_per_key(credible, ["message_id"], ["level", F.desc("letters"), F.desc("origin")])
-    return best.select("message_id", F.col("origin.message_id").alias("parent_id"))
+    ordered = OrderedGroups.of(passages, ["hash"], ["sent", "message_id", "is_own"])
+    ordered = ordered.previous("author", F.when(F.col("is_own"), F.struct("sent", "message_id")))
+    quoted = ordered.running_sum("authors", F.col("is_own").cast("int")).rows.where("level > 0")
+
+    quotation = Window.partitionBy("message_id", "level")
+    traced = quoted.withColumn("total", F.sum("length").over(quotation)).where("author IS NOT NULL")
+    reach = F.sum("length").over(quotation.orderBy(F.desc("authors"), "hash"))
+    return traced.withColumns({"reach": reach, "wording": F.bit_xor("hash").over(quotation)}).drop("is_own", "authors")
+
+
+def _claims_of_latest_authors(sentences: DataFrame, quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """The `letters` of its quotation that the latest author of each of the `sentences` wrote."""
+    candidates = sentences.select(*CLAIM).distinct()
+    wanted = candidates.join(quoted.select("message_id", "level", "hash", "length"), ["message_id", "level"])
+    return _letters(wanted.join(written, ["author", "hash"], "semi"), CLAIM)
+
+
+def _claims_of_all_authors(sentences: DataFrame, quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """For each quotation, the best claim of any earlier author of its `sentences`.
+
+    An author is compared once with each wording, however many replies quote it. Each reply takes the best before it.
+    """
+    quotations = sentences.select("wording", "sent", "message_id", "level", "total").distinct()
+    contents = quoted.join(quotations.select("message_id", "level"), ["message_id", "level"], "semi")
+    candidates = sentences.select("wording", "hash").distinct().join(written, "hash").drop("hash").distinct()
+    wanted = candidates.join(contents.select("wording", "hash", "length").distinct(), "wording")
+    offers = _letters(wanted.join(written, ["author", "hash"], "semi"), ["wording", "author"])
+
+    offers = offers.select("wording", "author.*", F.struct("letters", "author").alias("offer"))
+    timeline = quotations.unionByName(offers, allowMissingColumns=True).withColumn("is_own", F.isnull("level"))
+    ordered = OrderedGroups.of(timeline, ["wording"], ["sent", "message_id", "is_own", "level"])
+    answered = ordered.running_max("best", "offer").rows.where("NOT is_own")
+    return answered.select("message_id", "level", "total", "best.*")
+
+
+def _letters(sentences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sentences.groupBy(*keys).agg(F.sum("length").alias("letters"))
+
+
+def _strength(letters: str) -> Column:
+    """What makes one claim greater than another: an outer level, then more letters, then a later author."""
+    return F.struct((-F.col("level")).alias("outer"), F.col(letters).alias("letters"), "author")

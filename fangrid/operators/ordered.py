@@ -68,6 +68,12 @@ class OrderedGroups:
         earlier = F.sum(SUMMARY).over(_before(Window.partitionBy(GROUP).orderBy(SLICE)))
         return self._add(name, F.sum(weight).over(inside) + F.coalesce(CARRY, F.lit(0)), F.sum(weight), earlier)
 
+    def running_max(self, name: str, value: Column | str) -> "OrderedGroups":
+        """Add the greatest non-null value among the group's rows up to and including each row."""
+        inside = self._window().orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = F.max(SUMMARY).over(_before(Window.partitionBy(GROUP).orderBy(SLICE)))
+        return self._add(name, F.greatest(F.max(value).over(inside), CARRY), F.max(value), earlier)
+
     def total(self, name: str, weight: Column | str) -> "OrderedGroups":
         """Add the sum of a non-null weight over the whole group."""
         group = Window.partitionBy(GROUP)

@@ -1,5 +1,9 @@
 """All messages here are made up for the tests."""
 
+import random
+
+import pytest
+
 from fangrid.llm.quotations import chat_turn, link_conversations
 from fangrid.llm.quote_levels import parse
 from fangrid.settings import SLICE_ROWS
@@ -59,6 +63,46 @@ def test_a_sentence_that_everyone_writes_links_to_its_latest_author_across_slice
     assert_same_rows(result.select("conversation_id", "turn", "parent_id", "depth"), expected)
 
 
+def test_interleaved_threads_that_share_a_long_footer_stay_apart(spark):
+    footer = "This list is run by volunteers " + "and their friends " * 10 + "for everyone."
+    texts = [
+        (f"Where is the key to the shed? {footer}", None),
+        (f"Who feeds the cat? {footer}", None),
+        (f"> Where is the key to the shed? {footer}\nUnder the mat. {footer}", 0),
+        (f"> Who feeds the cat? {footer}\nI do. {footer}", 1),
+        # From here on, message 0 is the latest author of none of its sentences.
+        ("Where is the key to the shed?", None),
+        (f"> Where is the key to the shed? {footer}\nIn the lock.", 0),
+    ]
+    messages = [(key, key, "user", text) for key, (text, _) in enumerate(texts)]
+    result = link_conversations(table(spark, messages, MESSAGES)).select("message_id", "parent_id")
+    assert_same_rows(result, [(key, parent) for key, (_, parent) in enumerate(texts)])
+
+
+@pytest.mark.parametrize(("min_share", "slice_rows"), [(0.5, 20), (0.8, 100_000)])
+def test_parents_are_those_found_by_comparing_all_pairs(spark, min_share, slice_rows):
+    rng = random.Random(0)
+    sentences = [f"{letter * rng.randint(1, 4)}." for letter in "abcdefghijkl"]
+
+    def text() -> str:
+        return "\n".join(marks + " ".join(rng.sample(sentences, rng.randint(0, 5))) for marks in ("", "> ", ">> "))
+
+    messages = [(key, rng.choice([None, *range(1, 20)]), "user", text()) for key in range(120)]
+    expected, earlier = [], []
+    for key, _, _, body in sorted(messages, key=lambda message: (message[1] or 0, message[0])):
+        passages, claims = parse(body)[1], []
+        for level in {passage.level for passage in passages} - {0}:
+            quoted = {passage.hash: passage.length for passage in passages if passage.level == level}
+            for place, (author, own) in enumerate(earlier):
+                share = sum(quoted.get(sentence, 0) for sentence in own) / sum(quoted.values())
+                claims += [(-level, share, place, author)] * (share >= min_share)
+        expected.append((key, max(claims)[-1] if claims else None))
+        earlier.append((key, [passage.hash for passage in passages if passage.level == 0]))
+    with spark_conf(spark, {SLICE_ROWS.key: str(slice_rows)}):
+        result = link_conversations(table(spark, messages, MESSAGES), min_share)
+    assert_same_rows(result.select("message_id", "parent_id"), expected)
+
+
 def test_chat_form_and_an_empty_table(spark):
     turns = frame(spark, [("assistant", "100%s"), (None, None)], "role string, text string")
     turns = turns.select(chat_turn("role", "text"))
