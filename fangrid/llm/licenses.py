@@ -5,19 +5,21 @@ nothing inherits from the license file of the nearest folder above it. The same
 distinct passage is scored once and each distinct folder is resolved once.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fangrid.llm.license_templates import built_in_templates
 from fangrid.operators.lookup import LookupTable, lookup
 from fangrid.operators.picking import first_per_key
-from fangrid.sources.scratch import materialize
+from fangrid.sources.scratch import materialize, materialize_measured
 
 # SPDX's word for a license that is there but was not identified.
 UNIDENTIFIED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w-]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
-LEGAL_WORDS = "licen[cs]e|rights reserved|released under|public domain|permission (is hereby|to use)|redistribution"
 
 # A header is a line with the comment lines and indented lines that follow it.
 HEADER_BREAK = r"\n(?![ \t#*;%]|//|--)"
@@ -29,6 +31,12 @@ COPYRIGHT_STATEMENT = r"(copyright|©|\(c\))[ ©(c)]{0,8}\d{4}[^\n]{0,200}?(?=\n
 # Words and version numbers, the latter without a final `.0`.
 TOKEN = r"(\p{L}+|\d+(?:\.[1-9]\d*)?)(?:\.0\b)?"
 
+# A term that occurs n times has the frequency 1 + ln(n), whose square is at most this many times n.
+SQUARE_PER_USE = 4 / math.e
+
+# Bounds on the similarity are loosened by this, so that rounding cannot lose a match.
+ROUNDING = 1e-6
+
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_similarity: float = 0.7) -> DataFrame:
     """For each row's `doc_id` and `path`: its `license`, the `similarity` behind it, its `origin` and `declared_in`.
@@ -43,14 +51,14 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_simi
     row gives one row, also if it is repeated or has a null id, and other columns are ignored.
     """
     templates = built_in_templates(files.sparkSession) if templates is None else templates
-    listed = materialize(_with_passages(files))
-    notices = listed.where(F.size("passages") > 0).dropDuplicates(["notices"])
-    passages = notices.select("notices", F.explode("passages").alias("text")).withColumn("passage", F.xxhash64("text"))
+    files = _located(files)
+    listed = materialize(files.drop("text"))
+    passages = materialize(_passages(files, templates, min_similarity))
     matches = best_templates(passages.select("passage", "text").distinct(), templates)
     matched = lookup(passages.drop("text"), matches.where(F.col("similarity") >= min_similarity), "passage")
     declared = first_per_key(matched, ["notices"], [F.desc("evidence"), "license", F.desc("similarity")])
 
-    own = lookup(listed.drop("passages"), declared.select("notices", "license", "similarity"), "notices", "left")
+    own = lookup(listed, declared.select("notices", "license", "similarity"), "notices", "left")
     name = F.coalesce("license", F.when(F.col("is_license_file"), UNIDENTIFIED))
     claim = F.struct(name.alias("license"), "similarity", F.col("path").alias("declared_in"))
     own = own.withColumn("own", F.when(name.isNotNull(), claim))
@@ -71,20 +79,13 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     `evidence` is the dot product behind it. Terms are words and pairs of adjacent words. Their inverse document
     frequency comes from the templates, so that a verdict does not depend on what else is scanned.
     """
-    templates = templates.select("license", "text").dropna().distinct()
-    template_count = templates.count()
-
-    def idf(templates_with_term: Column) -> Column:
-        return F.log((1 + template_count) / (1 + templates_with_term)) + 1
-
-    known = _term_frequencies(templates.withColumn("template", F.xxhash64("license", "text")), "template", "license")
-    known = known.withColumn("weight", F.col("tf") * idf(F.count("*").over(Window.partitionBy("term"))))
-    known = known.withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template"))))
+    known, template_count = _template_terms(templates)
     postings = F.collect_list(F.struct("template", "license", "weight", "norm")).alias("postings")
     index = LookupTable(known.groupBy("term").agg(postings), "term")
 
     terms = index.join(_term_frequencies(passages, "passage"), "left")
-    terms = terms.withColumn("own_weight", F.col("tf") * idf(F.coalesce(F.array_size("postings"), F.lit(0))))
+    idf = _idf(F.coalesce(F.array_size("postings"), F.lit(0)), template_count)
+    terms = terms.withColumn("own_weight", F.col("tf") * idf)
     own_norm = F.sqrt(F.sum(F.col("own_weight") ** 2).over(Window.partitionBy("passage")))
     products = terms.withColumn("own_norm", own_norm).select("passage", "own_weight", "own_norm", F.inline("postings"))
     product = F.col("own_weight") * F.col("weight")
@@ -96,34 +97,121 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     return first_per_key(scored, ["passage"], [F.desc("similarity"), "license", "template"]).drop("template")
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
-    """Each file's `folder`, the `passages` that may grant a license, and their joint hash as `notices`."""
+def _template_terms(templates: DataFrame) -> tuple[DataFrame, int]:
+    """The `weight` of each `term` in each `template`, with that one's `license` and `norm`; and their number."""
+    templates = templates.select("license", "text").dropna().distinct()
+    count = templates.count()
+    known = _term_frequencies(templates.withColumn("template", F.xxhash64("license", "text")), "template", "license")
+    known = known.withColumn("weight", F.col("tf") * _idf(F.count("*").over(Window.partitionBy("term")), count))
+    return known.withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))), count
+
+
+def _idf(templates_with_term: Column, template_count: int) -> Column:
+    return F.log((1 + template_count) / (1 + templates_with_term)) + 1
+
+
+def _located(files: DataFrame) -> DataFrame:
+    """Each file with its `folder`, and a hash `notices` that is equal for files that have the same passages."""
     parts = F.array_remove(F.split(F.col("path").cast("string"), "/"), "")
     is_license_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    folder = _folder(parts, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder")
+    listed = files.select("doc_id", "path", folder, is_license_file.alias("is_license_file"), text)
+    return listed.withColumn("notices", F.xxhash64("is_license_file", "text"))
+
 
-    def is_legal(passage: Column) -> Column:
-        return passage.rlike(f"(?i){LEGAL_WORDS}")
+def _passages(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    """For each `notices`, the `text` and hash `passage` of its headers, paragraphs and runs, and of a license file.
 
-    passages = (
-        F.when(is_license_file, F.array_append(F.filter(F.split(text, PARAGRAPH_BREAK), is_legal), text))
-        .otherwise(F.filter(F.split(text, HEADER_BREAK), is_legal))
-        .alias("passages")
+    Only what cannot reach `min_similarity` is left out. A squared cosine is at most the share of either vector's
+    squared weight that lies on common terms: the template's share rules out files, the passage's share passages.
+    """
+    least_share = max(min_similarity - ROUNDING, ROUNDING) ** 2
+    known, measured = materialize_measured(
+        _template_terms(templates)[0], vocabulary=F.collect_set(F.substring_index("term", " ", 1))
     )
-    folder = _folder(parts, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder")
-    listed = files.select("doc_id", "path", folder, is_license_file.alias("is_license_file"), passages)
-    return listed.withColumn("notices", F.xxhash64("passages"))
+    vocabulary = measured["vocabulary"]
+    longest = templates.agg(F.max(F.array_size(_words("text")))).first()[0] or 0
+
+    texts = lookup(files, _covering(files, known, vocabulary, least_share), "notices", "semi")
+    texts = texts.select("notices", "is_license_file", "text")
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(tasks, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    texts = materialize(texts.dropDuplicates(["notices"])).repartition(tasks, "notices")
+
+    whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
+    pieces = F.concat(F.split("text", HEADER_BREAK), F.split("text", PARAGRAPH_BREAK), whole)
+    passages = texts.select("notices", F.explode(F.array_distinct(pieces)).alias("text"))
+    passages = passages.unionByName(_runs(texts, vocabulary, math.ceil(longest / least_share)))
+
+    def may_match(words: Column) -> Column:
+        # Each use of a word brings at most one known pair, and each foreign word at least one foreign pair.
+        foreign = F.filter(words, lambda word: ~word.isin(vocabulary))
+        most_known = SQUARE_PER_USE * (F.size(words) - F.size(foreign))
+        return most_known * (1 - least_share) > F.size(F.array_distinct(foreign)) * least_share
+
+    return passages.where(F.exists(F.array(_words("text")), may_match)).withColumn("passage", F.xxhash64("text"))
+
+
+def _covering(files: DataFrame, known: DataFrame, vocabulary: Sequence[str], least_share: float) -> DataFrame:
+    """The `notices` of the files whose terms make up `least_share` of some template's squared weight."""
+    words = F.transform(_words("text"), lambda word: F.when(word.isin(vocabulary), word))
+    held = files.select("notices", words.alias("words")).select("notices", F.array_distinct(_terms()).alias("terms"))
+    terms = materialize(held).dropDuplicates(["notices"]).select("notices", F.explode("terms").alias("term"))
+    shares = known.select("term", "template", ((F.col("weight") / F.col("norm")) ** 2).alias("share"))
+    covered = lookup(terms, shares, "term").groupBy("notices", "template").agg(F.sum("share").alias("share"))
+    return covered.where(F.col("share") >= least_share).select("notices").distinct()
+
+
+def _runs(texts: DataFrame, vocabulary: Sequence[str], span: int) -> DataFrame:
+    """For each `notices`, the `text` from every legal block to itself and to each that starts within `span` words.
+
+    A line is legal if at least half of its words occur in templates. A block is adjacent lines that are all legal, all
+    not, or all without words. So a run crosses paragraphs and holders' names, but sheds the code or prose around it.
+    """
+    lines = texts.select("notices", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.withColumn("words", _words("text"))
+    known = F.size(F.filter("words", lambda word: word.isin(vocabulary)))
+    is_legal = F.when(F.size("words") > 0, 2 * known >= F.size("words"))
+    lines = lines.select("notices", "line", "text", F.size("words").alias("size"), is_legal.alias("is_legal"))
+
+    file = Window.partitionBy("notices")
+    starts = ~F.col("is_legal").eqNullSafe(F.lag("is_legal").over(file.orderBy("line")))
+    lines = lines.withColumn("starts", starts.cast("int")).withColumns(
+        {
+            "block": F.sum("starts").over(file.orderBy("line")),
+            "offset": F.sum("size").over(file.orderBy("line")) - F.col("size"),
+        }
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], "\n")
+    blocks = lines.groupBy("notices", "block", "is_legal").agg(F.min("offset").alias("offset"), text.alias("text"))
+
+    ahead = F.collect_list(F.struct("block", "is_legal", "text")).over(file.orderBy("offset").rangeBetween(0, span))
+    firsts = blocks.withColumn("ahead", ahead).where("is_legal")
+    firsts = firsts.withColumn("ahead", F.filter(F.sort_array("ahead"), lambda later: later.block >= F.col("block")))
+
+    def run_to(last: Column, place: Column) -> Column:
+        return F.when(last.is_legal, F.array_join(F.slice("ahead", 1, place + 1)["text"], "\n"))
+
+    return firsts.select("notices", F.explode(F.array_compact(F.transform("ahead", run_to))).alias("text"))
 
 
 def _folder(parts: Column, depth: Column) -> Column:
     return F.array_join(F.slice(parts, 1, depth), "/")
 
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    wording = F.regexp_replace(F.lower("text"), COPYRIGHT_STATEMENT, " ")
-    tokenized = texts.select(*keys, F.regexp_extract_all(wording, F.lit(TOKEN)).alias("words"))
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, " "), F.lit(TOKEN))
+
+
+def _terms() -> Column:
+    """The `words` and their adjacent pairs, without nulls."""
     pairs = F.transform("words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1)))
-    terms = tokenized.select(*keys, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+    return F.array_compact(F.concat("words", pairs))
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    terms = texts.select(*keys, _words("text").alias("words")).select(*keys, F.explode(_terms()).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 

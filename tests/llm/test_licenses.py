@@ -1,6 +1,7 @@
 """The projects and copyright holders here are made up for the tests."""
 
 import math
+import re
 import textwrap
 from collections import Counter
 
@@ -10,6 +11,7 @@ from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import table
 
 FILES = "doc_id bigint, path string, text string"
+LINE_ENDS = ("\n", "\r\n")
 
 
 def commented(text: str, mark: str) -> str:
@@ -45,6 +47,33 @@ def test_headers_license_files_and_inheritance(spark):
     assert_same_rows(result.drop("doc_id", "similarity"), [(path, *rest) for path, _, *rest in cases])
 
 
+def test_wrapped_notices_that_start_in_the_first_column_are_compared_whole(spark):
+    def wrapped(*paragraphs: str) -> str:
+        return "Copyright (c) 2019 Quill Nobody\n" + "\n\n".join(textwrap.fill(text, 60) for text in paragraphs)
+
+    clauses = ["All rights reserved.", *re.split(r"(?=[12]\. )", wording.BSD_GRANT)]
+    notices = [
+        ("MIT", wording.MIT_GRANT.strip()),
+        ("MIT", wrapped(wording.MIT_GRANT, wording.MIT_DISCLAIMER)),
+        ("BSD-2-Clause", wrapped(*clauses, wording.BSD_DISCLAIMER)),
+        ("BSD-3-Clause", wrapped(*clauses, wording.BSD_THIRD_CLAUSE, wording.BSD_DISCLAIMER)),
+    ]
+    code = "\n".join(f"total = add(total, {number})" for number in range(300))
+    frames = ["%s", f'"""%s"""\n{code}', f"<!--\n%s\n-->\n{code}", f"{code}\n%s\n{code}"]
+    cases = [(name, (form % text).replace("\n", end)) for name, text in notices for form in frames for end in LINE_ENDS]
+    files = [(key, f"app/{key}.txt", text) for key, (_, text) in enumerate(cases)]
+    result = scan_licenses(table(spark, [*files, (None, "app/LICENSE", wording.APACHE_HEADER)], FILES))
+    expected = [(key, name, "header") for key, (name, _) in enumerate(cases)]
+    assert_same_rows(result.where("doc_id IS NOT NULL").select("doc_id", "license", "origin"), expected)
+
+
+def test_a_template_is_found_whatever_words_it_uses(spark):
+    grant = "If we meet some day, you can buy me a tea."
+    templates = frame(spark, [("Teaware", grant)], "license string, text string")
+    files = table(spark, [(1, "a.py", f"# {grant}\nx = y"), (2, "b.py", "# Some day.")], FILES)
+    assert_same_rows(scan_licenses(files, templates, 1.0).select("doc_id", "license"), [(1, "Teaware"), (2, None)])
+
+
 def test_similarity_is_the_cosine_of_dense_vectors_and_a_tie_goes_to_the_first_name(spark):
     templates = {"b": "use it freely", "a": "use it freely", "c": "never use it and never copy it"}
     passages = ["please use it freely", "never ever copy it", "unrelated"]
