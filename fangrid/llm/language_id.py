@@ -29,7 +29,8 @@ CALIBRATION_STEP = 5
 SHORTEST_COUNTED = 200
 
 # However uniform the calibration texts are, a text needs this many times their usual bits to be rejected.
-LOWEST_LIMIT = 2.0
+# It has to stay well under 2, which is about what a related language needs.
+LOWEST_LIMIT = 1.25
 
 # Bits per character vary by about 2.5, so a text of n characters is allowed three standard errors more: 7.5 / sqrt(n).
 SHORT_TEXT_ALLOWANCE = 7.5

@@ -65,6 +65,16 @@ def test_known_languages_are_named_and_the_rest_is_rejected(spark):
         assert verdict.language in ([language] if language else SYLLABLES)
 
 
+def test_a_related_language_is_rejected_though_it_needs_under_twice_the_usual_bits(spark):
+    rng = random.Random(2)
+    identifier = language_id.train(table(spark, [(at, prose(rng, 50), "north") for at in range(120)], LABELLED))
+    # The dialect is made up for the test.
+    docs = texts_table(spark, [(0, prose(rng, 500)), (1, prose(rng, 500).replace("dag", "dog"))])
+    verdicts = dict(docs.select("doc_id", identifier.identify("text")).collect())
+    assert verdicts[1].cross_entropy < 2 * verdicts[0].cross_entropy
+    assert (verdicts[0].rejected, verdicts[1].rejected) == (False, True)
+
+
 def test_a_tie_goes_to_the_first_language_and_no_labels_reject_nothing_with_a_letter(spark):
     docs = table(spark, [(1, "the same words", "b"), (2, "the same words", "a"), (3, None, None)], LABELLED)
     verdicts = [language_id.train(rows).identify("text") for rows in (docs, docs.limit(0))]
