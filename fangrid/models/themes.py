@@ -8,13 +8,13 @@ A tag that is too rare to be in that graph joins the theme that it is used with
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fangrid.operators.baskets import Baskets, count_across
+from fangrid.operators.baskets import Baskets, count_across, list_across
 from fangrid.operators.communities import communities
 from fangrid.operators.lookup import LookupTable, lookup
 from fangrid.operators.picking import first_per_key, top_per_group
 from fangrid.plans.cleaning import clean_tags
 from fangrid.plans.tagging import fandoms_and_tags
-from fangrid.sources.scratch import materialize
+from fangrid.sources.scratch import materialize, stored_compactly
 
 # One shared work may be chance; from this many on, two tags are neighbors.
 MIN_SHARED_WORKS = 2
@@ -22,41 +22,47 @@ MIN_SHARED_WORKS = 2
 TAGS_PER_LABEL = 3
 
 
+@stored_compactly()
 def fandom_themes(works: DataFrame, raw_tags: DataFrame) -> DataFrame:
     """Each fandom's mix of themes, by the uses of free tags on its works.
 
     A theme is named by its most used tag and labelled with its leading ones.
     """
     described = materialize(fandoms_and_tags(works, raw_tags, ["Freeform"]).withColumn("tag", F.col("tag.id")))
-    themes = _labelled(_learn_themes(Baskets(described.select(F.col("tag").alias("items"), "weight"))), raw_tags)
-    tag_uses = count_across(described, "fandom_id", "tag").withColumnRenamed("tag", "id")
-    mixes = lookup(tag_uses, themes, "id").groupBy("fandom_id", "theme_id", "theme_label")
+    themes = _learn_themes(Baskets(described.select(F.col("tag").alias("items"), "weight"), merge_narrow=False))
+    tag_uses = list_across(described, "fandom_id", "tag").withColumnRenamed("tag", "id")
+    mixes = lookup(tag_uses, themes.select("id", "community"), "id").groupBy("fandom_id", "community")
     counted = materialize(mixes.agg(F.sum("weight").alias("tag_uses")))
     names = clean_tags(raw_tags).select(F.col("id").alias("fandom_id"), F.col("name").alias("fandom_name"))
     totals = names.join(counted.groupBy("fandom_id").agg(F.sum("tag_uses").alias("all_uses")), "fandom_id")
     share = (F.col("tag_uses") / F.col("all_uses")).alias("theme_share")
-    return lookup(counted, totals, "fandom_id").select(*names.columns, "theme_id", "theme_label", "tag_uses", share)
+    labelled = lookup(counted, _labels(themes, raw_tags), "community")
+    return lookup(labelled, totals, "fandom_id").select(*names.columns, "theme_id", "theme_label", "tag_uses", share)
 
 
 def _learn_themes(baskets: Baskets) -> DataFrame:
     """The `community` and `uses` of each tag `id`. A tag that never meets one of the graph is a theme by itself."""
     in_graph = communities(baskets.pairs(MIN_SHARED_WORKS)).select(F.col("node").alias("item"), "community")
     in_graph = LookupTable(in_graph, "item")
-    placed = in_graph.join(baskets.members, "left").groupBy("basket", "weight")
+    tags = materialize(baskets.item_weights().join(in_graph.rows, "item", "left"))
+    rare = tags.where(F.col("community").isNull()).drop("community")
+    with_rare = lookup(baskets.members, rare.select("item"), "item", "semi").select("basket").distinct()
+    beside_rare = materialize(lookup(baskets.members.select("basket", "weight", "item"), with_rare, "basket", "semi"))
+    placed = in_graph.join(beside_rare, "left").repartition("basket").groupBy("basket", "weight")
     sides = placed.agg(
         F.sort_array(F.collect_list(F.when(F.col("community").isNull(), F.col("item")))).alias("item"),
         F.sort_array(F.collect_list("community")).alias("community"),
     )
-    attached = first_per_key(count_across(sides, "item", "community"), ["item"], [F.desc("weight"), "community"])
-    tags = baskets.item_weights().join(in_graph.rows.unionByName(attached.drop("weight")), "item", "left")
+    meetings = count_across(materialize(sides.drop("basket")), "item", "community")
+    attached = first_per_key(meetings, ["item"], [F.desc("weight"), "community"]).drop("weight")
+    tags = tags.where(F.col("community").isNotNull()).unionByName(rare.join(attached, "item", "left"))
     return materialize(tags.select("item", F.coalesce("community", "item"), "weight").toDF("id", "community", "uses"))
 
 
-def _labelled(members: DataFrame, raw_tags: DataFrame) -> DataFrame:
+def _labels(members: DataFrame, raw_tags: DataFrame) -> DataFrame:
     leading = top_per_group(members, ["community"], [F.desc("uses"), "id"], TAGS_PER_LABEL)
-    named = leading.join(raw_tags.select("id", F.coalesce("name", "id").alias("name")), "id")
+    named = lookup(raw_tags.select("id", F.coalesce("name", "id").alias("name")), leading, "id")
     in_order = F.sort_array(F.collect_list(F.struct("place", "id", "name")))
-    labels = named.groupBy("community").agg(
+    return named.groupBy("community").agg(
         in_order[0]["id"].alias("theme_id"), F.array_join(in_order["name"], " / ").alias("theme_label")
     )
-    return lookup(members, labels, "community").select("id", "theme_id", "theme_label")

@@ -7,23 +7,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fangrid.functions.values import fingerprint
-from fangrid.operators.lookup import LookupTable
+from fangrid.operators.lookup import LookupTable, lookup
 from fangrid.parallel import task_slots
 from fangrid.settings import TILE_ITEMS
 from fangrid.sources.scratch import materialize, materialize_measured
 
+# Up to this many items, listing a basket's pairs where it lies costs less than shuffling the items to one another.
+NARROW_ITEMS = 32
 
-def gather(df: DataFrame, keys: Column, identity: Column, table: LookupTable, carry: Sequence[str] = ()) -> DataFrame:
-    """Look up each row's array of distinct `keys`, and bring the row's matches back together.
 
-    Rows equal in `identity` must have equal keys. Those also equal in `carry` become one row, with their number
-    in `weight` and the table's matching rows in `matches`. Rows without a match drop out. A group never holds
-    more values than one input row did, however often that row is repeated.
+def gather(df: DataFrame, keys: Column, source: str, table: LookupTable, carry: Sequence[str] = ()) -> DataFrame:
+    """Look up each row's array of distinct `keys`, made from its column `source`, and bring the matches back together.
+
+    Rows equal in `source` and `carry` may become one row; `weight` is the number that it stands for, and `matches` has
+    the table's matching rows. Rows without a match drop out. A group never holds more values than one input row did,
+    however often that row is repeated.
     """
-    found = table.join_each(df.withColumn("_row", fingerprint(identity)), keys, ["_row", *carry])
+    match = F.struct(*table.rows.columns)
     # Sorted, so that a task that is run again hands on exactly what it did before.
-    matches = F.sort_array(F.collect_set(F.struct(*table.rows.columns)))
-    grouped = found.groupBy("_row", *carry).agg(matches.alias("matches"), F.count("*").alias("found"))
+    totals = [F.sort_array(F.collect_set("_match")).alias("matches"), F.count("_match").alias("found")]
+    if table.is_small:
+        found = table.join_each(df.withColumn("_row", fingerprint(source)), keys, ["_row", *carry])
+        grouped = found.withColumn("_match", match).groupBy("_row", *carry).agg(*totals)
+    else:
+        # Every key is shuffled to the table and back, so it takes along a row number, which unlike a fingerprint
+        # compresses well. The numbers are stored, so that a task that is run again reads the same ones.
+        rows = materialize(df.select(F.monotonically_increasing_id().alias("_row"), *dict.fromkeys([source, *carry])))
+        found = table.join_each(rows, keys, ["_row", *carry]).select("_row", *carry, match.alias("_match"))
+        # The join has scattered each row's keys, so collecting them before the shuffle would only make them larger.
+        grouped = found.repartition("_row").groupBy("_row", *carry).agg(*totals)
     return grouped.select(*carry, "matches", F.expr("found div size(matches)").alias("weight"))
 
 
@@ -33,41 +45,55 @@ def _tiles(items: str, size: int) -> Column:
 
 
 def count_across(baskets: DataFrame, left: str, right: str) -> DataFrame:
-    """Sum `weight` for each item of the array `left` and item of the array `right` that share a row.
+    """Sum `weight` for each item of the array `left` and item of the array `right` that share a stored row."""
+    return list_across(baskets, left, right).groupBy(left, right).agg(F.sum("weight").alias("weight"))
+
 
-    Rows are first cut into tiles of bounded size and dealt out, so no task expands a very wide row on its own.
+def list_across(baskets: DataFrame, left: str, right: str) -> DataFrame:
+    """Each item of the array `left` with each item of the array `right` in the same stored row, and its `weight`.
+
+    A row with few combinations is expanded where it lies. The others are merged if equal, cut into tiles of bounded
+    size and dealt out, so no task expands a very wide row on its own.
     """
     spark = baskets.sparkSession
     tile = TILE_ITEMS.get(spark)
+    is_wide = F.size(left).cast("bigint") * F.size(right) > tile
+    wide = baskets.where(is_wide).groupBy(left, right).agg(F.sum("weight").alias("weight"))
     pieces = (
-        baskets.select(F.explode(_tiles(left, tile)).alias(left), right, "weight")
+        wide.withColumn(left, F.explode(_tiles(left, tile)))
         .withColumn(right, F.explode(_tiles(right, tile)))
         .repartition(task_slots(spark))
+        .unionByName(baskets.where(~is_wide).select(left, right, "weight"))
     )
-    combinations = pieces.withColumn(left, F.explode(left)).withColumn(right, F.explode(right))
-    return combinations.groupBy(left, right).agg(F.sum("weight").alias("weight"))
+    return pieces.withColumn(left, F.explode(left)).withColumn(right, F.explode(right))
 
 
 class Baskets:
     """Weighted baskets, equal ones merged. `members` has one row per item of each basket of two or more.
 
-    Listing every pair in every basket would cost the square of the widest one. Instead each item has a *home*,
-    its widest basket, where it is not paired at all. It meets partners in its other baskets only, and a lookup
-    then tells which of those are also at its home.
+    A narrow basket lists its pairs where it lies. Doing so in every basket would cost the square of the widest one.
+    Instead an item of wide baskets has a *home*, the widest of them, and a pair's home is that of the item that is in
+    fewer of them. A pair is listed in its other baskets only, and a lookup then tells whether it is at its home too.
     """
 
-    def __init__(self, baskets: DataFrame):
-        """`baskets` has `items`, an array of distinct values, and `weight`."""
+    def __init__(self, baskets: DataFrame, merge_narrow: bool = True):
+        """`baskets` has `items`, an array of distinct values, and `weight`.
+
+        Merging narrow baskets is not worth its shuffle where few are equal. Without it `baskets` is read twice.
+        """
         self._tile = TILE_ITEMS.get(baskets.sparkSession)
-        merged = (
-            baskets.groupBy(F.sort_array("items").alias("items"))
-            .agg(F.sum("weight").alias("weight"))
-            .withColumns({"basket": fingerprint(F.to_json("items")), "size": F.size("items")})
-        )
-        items = merged.select("basket", "weight", "size", F.posexplode("items").alias("at", "item"))
-        self._items, measured = materialize_measured(items, widest=F.max("size"))
-        self._has_wide_baskets = (measured["widest"] or 0) > self._tile
+        self._is_wide = F.col("size") > min(self._tile, NARROW_ITEMS)
+        rows = baskets.select(F.sort_array("items").alias("items"), F.size("items").alias("size"), "weight")
+        to_merge = rows if merge_narrow else rows.where(self._is_wide)
+        merged = to_merge.groupBy("items", "size").agg(F.sum("weight").alias("weight"))
+        if not merge_narrow:
+            merged = merged.unionByName(rows.where(~self._is_wide))
+        numbered = merged.withColumn("basket", F.monotonically_increasing_id())
+        self._stored, measured = materialize_measured(numbered, widest=F.max("size"))
+        self._has_tiled_baskets = (measured["widest"] or 0) > self._tile
+        self._items = self._stored.select("basket", "weight", "size", F.posexplode("items").alias("at", "item"))
         self.members = self._items.where(F.col("size") > 1)
+        self._wide = self.members.where(self._is_wide)
 
     def item_weights(self) -> DataFrame:
         """The summed `weight` of the baskets that hold each `item`."""
@@ -78,40 +104,76 @@ class Baskets:
 
         Only a basket too light to qualify a pair by itself serves as a home, so no such pair is missed.
         """
-        met = self._meet(self._homes(F.col("weight") < min_weight), F.col("item") < F.col("partner"))
-        weight = F.col("away_weight") + F.coalesce("home_weight", F.lit(0))
-        pairs = met.select(F.col("item").alias("a"), F.col("partner").alias("b"), weight.alias("weight"))
-        return pairs.where(F.col("weight") >= min_weight)
+        homes = self._homes(F.col("weight") < min_weight)
+        listed = in_narrow = self._narrow_pairs().where(F.col("item") < F.col("partner"))
+        if homes.count:
+            hosts = homes.join(self._wide).withColumnRenamed("places", "their_places").drop("home", "home_size")
+            in_wide = self._meet(homes, materialize(hosts), _is_rarer())
+            away = in_wide.drop("weight").unionByName(_with_home(in_narrow.drop("weight"), homes))
+            at_home = self._with_partner_at_home(away).select("item", "partner", "home_weight").distinct()
+            listed = in_narrow.union(in_wide.drop("home")).union(at_home)
+        pairs = listed.groupBy(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
+        return pairs.agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_weight)
 
     def partner_counts(self) -> DataFrame:
         """For each `item`, the number of other items it shares a basket with, as `partners`."""
         homes = self._homes(F.lit(True))
-        met = self._meet(homes, F.col("item") != F.col("partner"))
+        met = self._meet(homes, self._wide, F.col("item") != F.col("partner"))
+        in_narrow = self._narrow_pairs().where(F.col("item") != F.col("partner"))
+        away = materialize(met.drop("home").unionByName(in_narrow).select("item", "partner").distinct())
         at_home = homes.rows.select("item", (F.col("home_size") - 1).alias("partners"))
-        elsewhere = met.where(F.col("home_weight").isNull()).select("item", F.lit(1).alias("partners"))
-        return at_home.unionByName(elsewhere).groupBy("item").agg(F.sum("partners").alias("partners"))
+        counted_twice = self._with_partner_at_home(materialize(homes.join(away))).select("item", F.lit(-1))
+        counts = at_home.union(away.select("item", F.lit(1))).union(counted_twice)
+        return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
 
     def _homes(self, eligible: Column) -> LookupTable:
-        widest = self.members.where(eligible).groupBy("item").agg(F.max(F.struct("size", "basket")).alias("widest"))
-        homes = widest.select("item", F.col("widest.basket").alias("home"), F.col("widest.size").alias("home_size"))
+        """Each item of wide baskets with their number, `places`. Its home is null if none of them is eligible."""
+        widest = F.max(F.when(eligible, F.struct("size", "basket")))
+        homes = self._wide.groupBy("item").agg(
+            widest["basket"].alias("home"), widest["size"].alias("home_size"), F.count("*").alias("places")
+        )
         return LookupTable(homes, "item")
 
-    def _meet(self, homes: LookupTable, wanted: Column) -> DataFrame:
-        """Each item's partners away from home. Joining tile by tile spreads a wide basket over many tasks."""
-        away = homes.join(self.members, "left").where(~F.col("basket").eqNullSafe(F.col("home")))
+    def _narrow_pairs(self) -> DataFrame:
+        narrow = self._stored.where(~self._is_wide).withColumn("item", F.explode("items"))
+        return narrow.select("item", F.explode("items").alias("partner"), "weight")
+
+    def _meet(self, homes: LookupTable, hosts: DataFrame, wanted: Column) -> DataFrame:
+        """Each item's partners in wide baskets away from home. Joining tile by tile spreads one over many tasks."""
+        away = homes.join(self._wide).where(~F.col("basket").eqNullSafe(F.col("home")))
         every_tile = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(self._tile)))
-        visitors = away.select("basket", "weight", "item", "home", every_tile.alias("tile"))
-        if self._has_wide_baskets:
+        visitors = materialize(away).select("basket", "weight", "item", "home", "places", every_tile.alias("tile"))
+        if self._has_tiled_baskets:
             # Few rows cause much work here, so Spark must not size the tasks by their bytes.
             visitors = visitors.repartition(task_slots(visitors.sparkSession), "basket", "tile")
-        own_tile = F.col("at") - F.col("at") % self._tile
-        hosts = self.members.select("basket", own_tile.alias("tile"), F.col("item").alias("partner"))
-        met = visitors.join(hosts, ["basket", "tile"]).where(wanted)
-        residents = self.members.select(
-            F.col("basket").alias("home"), F.col("item").alias("partner"), F.col("weight").alias("home_weight")
-        )
-        totals = met.groupBy("item", "home", "partner").agg(F.sum("weight").alias("away_weight"))
-        return totals.join(residents, ["home", "partner"], "left")
+        tiled = hosts.withColumn("tile", F.col("at") - F.col("at") % self._tile)
+        met = visitors.join(tiled.withColumnRenamed("item", "partner").drop("weight"), ["basket", "tile"])
+        return met.where(wanted).select("item", "partner", "weight", "home")
+
+    def _with_partner_at_home(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `partner` is in the basket `home`, with that basket's `home_weight`."""
+
+        def place(basket: str, item: str) -> Column:
+            return F.concat_ws(" ", basket, item).alias("place")
+
+        residents = self._wide.select(place("basket", "item"), F.col("weight").alias("home_weight"))
+        return lookup(rows.select("*", place("home", "partner")), residents, "place")
+
+
+def _with_home(pairs: DataFrame, homes: LookupTable) -> DataFrame:
+    """The distinct pairs of items that are both in wide baskets, with the rarer one as `item`, and its `home`."""
+    theirs = homes.rows.select("item", "home", "places").toDF("partner", "their_home", "their_places")
+    theirs = LookupTable(theirs, "partner")
+    likely = materialize(homes.likely_matches(theirs.likely_matches(pairs)).distinct())
+    both = theirs.join(materialize(homes.join(likely)))
+    swapped = {"item": "partner", "partner": "item", "home": "their_home"}
+    ends = (F.when(_is_rarer(), F.col(name)).otherwise(F.col(other)).alias(name) for name, other in swapped.items())
+    return materialize(both.select(*ends))
+
+
+def _is_rarer() -> Column:
+    """Whether `item` is in fewer wide baskets than `partner`; ties go to the lower of the two."""
+    return F.expr("places < their_places OR (places = their_places AND item < partner)")
 
 
 def frequent_itemsets(baskets: DataFrame, min_weight: int) -> DataFrame:

@@ -21,10 +21,11 @@ def communities(edges: DataFrame) -> DataFrame:
 
     Weights are whole numbers and ties go by id, so the same edges always give the same division.
     """
-    arcs = both_directions(edges.select("a", "b", "weight"))
-    arcs, measured = materialize_measured(arcs, total=F.sum("weight"), rows=F.count("*"))
+    edges, measured = materialize_measured(edges.select("a", "b", "weight"), total=F.sum("weight"), rows=F.count("*"))
+    # Each edge is stored and merged once, and read as two arcs.
+    arcs = both_directions(edges)
     # No later table has more rows than the first arcs, so their count spares counting each one.
-    total, rows = measured["total"], measured["rows"]
+    total, rows = 2 * (measured["total"] or 0), 2 * measured["rows"]
     strengths = _strengths(arcs)
     labels = strengths.withColumn("community", F.col("node"))
     for step in count():
@@ -34,8 +35,10 @@ def communities(edges: DataFrame) -> DataFrame:
             return labels
         merges = materialize(_accepted(_stars(wishes, Hubs(wishes, ["neighbor"], wished), step), total))
         labels = materialize(_relabel(labels, Hubs(labels, ["community"], rows), "community", merges))
-        merged = _relabel(_relabel(arcs, hubs, "node", merges), hubs, "neighbor", merges)
-        arcs = materialize(merged.groupBy("node", "neighbor").agg(F.sum("weight").alias("weight")))
+        merged = _relabel(_relabel(edges, hubs, "a", merges), hubs, "b", merges)
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        edges = materialize(merged.groupBy(*ends).agg(F.sum("weight").alias("weight")))
+        arcs = both_directions(edges)
         strengths = _strengths(arcs)
 
 
@@ -50,8 +53,10 @@ def _gain(their_strength: Column, total: int) -> Column:
 
 def _best_neighbors(arcs: DataFrame, hubs: Hubs, strengths: DataFrame, total: int) -> DataFrame:
     """Each node's most rewarding neighbor, if it is the stronger of the two, so that wishes never form a loop."""
-    options = hubs.join(arcs.where(F.col("node") != F.col("neighbor")), strengths, "node")
+    options = arcs.where(F.col("node") != F.col("neighbor"))
     options = hubs.join(options, strengths.toDF("neighbor", "their_strength"), "neighbor")
+    # Joined last, so that a node's options lie together and only the best of them is shuffled again.
+    options = hubs.join(options, strengths, "node")
     options = options.withColumn("gain", _gain(F.col("their_strength"), total)).where(F.col("gain") > 0)
     best = F.max(F.struct("gain", "their_strength", "neighbor", "weight")).alias("best")
     chosen = options.groupBy("node", "strength").agg(best).select("node", "strength", "best.*")

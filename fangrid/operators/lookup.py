@@ -60,18 +60,21 @@ class LookupTable:
         rows = facts.select(*kept, *(amount.alias(name) for name, amount in amounts.items()))
         if self.is_small:
             return self.join(rows)
-        per_key = self._likely_matches(rows).groupBy(kept).agg(*(F.sum(name).alias(name) for name in amounts))
+        per_key = self.likely_matches(rows).groupBy(kept).agg(*(F.sum(name).alias(name) for name in amounts))
         return per_key.join(self.rows, self.key)
 
+    def likely_matches(self, facts: DataFrame) -> DataFrame:
+        """Every fact whose key is in the table, and as few others as is possible without a shuffle."""
+        if self.is_small:
+            return self._broadcast_join(facts, "semi")
+        return self._bloom_filter.apply(facts, self._key_hash()) if self._bloom_filter else facts
+
     @cached_property
     def _bloom_filter(self) -> BloomFilter | None:
         """Built on first use, but stored beside the table, so that it outlasts the batch that happens to need it."""
         max_bytes = BROADCAST_BYTES.get(self.rows.sparkSession)
         return self._scope.copy().run(BloomFilter.build, self.rows, self._key_hash(), self.count, max_bytes)
 
-    def _likely_matches(self, facts: DataFrame) -> DataFrame:
-        return self._bloom_filter.apply(facts, self._key_hash()) if self._bloom_filter else facts
-
     def _key_hash(self) -> Column:
         return F.xxhash64(F.col(self.key).cast(self.rows.schema[self.key].dataType))
 
@@ -93,7 +96,7 @@ class LookupTable:
         """Scatter the facts of each hot key over several salts, and repeat its table rows once per salt."""
         matches_only = how in ("inner", "semi")
         if matches_only:
-            facts, sample = self._likely_matches(facts), self._likely_matches(sample)
+            facts, sample = self.likely_matches(facts), self.likely_matches(sample)
         hot = F.broadcast(self._hot_keys(sample))
 
         def with_heat(side: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def held_tags(works: DataFrame, columns: Sequence[str] = (), name: str = "fandom
 
 
 def gather_tags(works: DataFrame, tags: LookupTable, carry: Sequence[str] = ()) -> DataFrame:
-    """Each work's distinct `matches` in a table of tags. Equal works make one row, with their number as `weight`."""
-    return gather(works, F.array_distinct(tag_tokens()), F.col("tags"), tags, carry)
+    """Each work's distinct `matches` in a table of tags. A row stands for `weight` equal works."""
+    return gather(works, F.array_distinct(tag_tokens()), "tags", tags, carry)
 
 
 def named_fandoms(fandom_tags: DataFrame) -> LookupTable:

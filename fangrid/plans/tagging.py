@@ -23,7 +23,7 @@ def fandoms_and_tags(
 ) -> DataFrame:
     """Each work's fandom tags as the array `fandom_id`, and its tags of the given types as the array `tag`.
 
-    Equal works make one row, with their number as `weight`.
+    A row stands for `weight` equal works.
     """
     wanted = raw_tags.where(is_named_tag() | F.col("type").isin(*tag_types))
     return gather_tags(works, LookupTable(wanted.select("id", "type"), "id"), carry).select(
@@ -39,7 +39,8 @@ def fandom_tag_counts(works: DataFrame, raw_tags: DataFrame, tag_types: Sequence
 
     Each fandom also has one row with a null `tag_id`, which counts all its works.
     """
-    sides = fandoms_and_tags(works, raw_tags, tag_types).withColumn("tag", F.array_append("tag", F.lit(None)))
+    described = materialize(fandoms_and_tags(works, raw_tags, tag_types))
+    sides = described.withColumn("tag", F.array_append("tag", F.lit(None)))
     return count_across(sides, "fandom_id", "tag").select(
         "fandom_id",
         F.col("tag.type").alias("tag_type"),

@@ -20,6 +20,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_compression: ContextVar[str | None] = ContextVar("compression", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,8 +59,19 @@ def freed_afterwards(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(outer)
 
 
+@contextmanager
+def stored_compactly() -> Iterator[None]:
+    """Tables stored within this block use Zstandard, which suits lists of ids far better than the default codec."""
+    outer = _compression.set("zstd")
+    try:
+        yield
+    finally:
+        _compression.reset(outer)
+
+
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, compression=_compression.get())
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from fangrid.session import build_session
+from fangrid.sources import scratch
 from tests.awkward import awkward_tables
 from tests.helpers import LARGE_DATA_PLANS, spark_conf, write_dataset
 
@@ -39,6 +40,19 @@ def datasets(tmp_path_factory):
     )
 
 
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """Every intermediate table that is stored during the test."""
+    tables, store = [], scratch._store
+
+    def store_and_note(df, path):
+        tables.append(store(df, path))
+        return tables[-1]
+
+    monkeypatch.setattr(scratch, "_store", store_and_note)
+    return tables
+
+
 @pytest.fixture
 def large_data_plans(spark):
     with spark_conf(spark, LARGE_DATA_PLANS):
