@@ -13,7 +13,7 @@ from fangrid.operators.picking import top_per_group
 from fangrid.operators.set_join import similar_sets
 from fangrid.plans.cleaning import is_named_tag
 from fangrid.plans.fandoms import gather_tags, held_tags
-from fangrid.sources.scratch import materialize
+from fangrid.sources.scratch import materialize, stored_compactly
 
 STORY_TAG_TYPES = ("Character", "Relationship", "Freeform")
 
@@ -34,6 +34,7 @@ def fandoms_and_tags(
     )
 
 
+@stored_compactly()
 def fandom_tag_counts(works: DataFrame, raw_tags: DataFrame, tag_types: Sequence[str]) -> DataFrame:
     """The `work_count` that each fandom tag shares with each tag of the given types.
 
@@ -51,13 +52,14 @@ def fandom_tag_counts(works: DataFrame, raw_tags: DataFrame, tag_types: Sequence
 
 def fandom_top_tags(works: DataFrame, raw_tags: DataFrame, k: int = 5) -> DataFrame:
     """Each fandom's `k` most used characters, relationships and free tags, with the share of its works they are on."""
-    counts = materialize(fandom_tag_counts(works, raw_tags, STORY_TAG_TYPES))
+    counts = fandom_tag_counts(works, raw_tags, STORY_TAG_TYPES)
+    # A fandom's total has no type and so leads a group of its own. Only the leading rows are ever stored.
+    top = materialize(top_per_group(counts, ["fandom_id", "tag_type"], [F.desc("work_count"), "tag_id"], k))
     is_total = F.col("tag_id").isNull()
-    totals = counts.where(is_total).select("fandom_id", F.col("work_count").alias("fandom_works"))
-    top = top_per_group(counts.where(~is_total), ["fandom_id", "tag_type"], [F.desc("work_count"), "tag_id"], k)
+    totals = top.where(is_total).select("fandom_id", F.col("work_count").alias("fandom_works"))
     names = raw_tags.select(F.col("id").alias("tag_id"), F.col("name").alias("tag_name"))
     share = (F.col("work_count") / F.col("fandom_works")).alias("work_share")
-    named = lookup(top.join(totals, "fandom_id"), names, "tag_id")
+    named = lookup(top.where(~is_total), names, "tag_id").join(totals, "fandom_id")
     return named.select("fandom_id", "tag_type", "place", "tag_id", "tag_name", "work_count", share)
 
 
