@@ -2,8 +2,9 @@
 
 Two filters find candidates, and neither misses a pair.
 
-Segments (Li et al., Pass-Join, 2011): cut a target in three, and two edits leave one part intact. This is cheap
-until a part is a common phrase, shared by more targets the larger the table gets.
+Segments (after Li et al., Pass-Join, 2011): cut a target in five, and two edits leave three segments intact. Each
+choice of three is a *part*. It covers most of the string, so a common phrase alone seldom makes strings share one.
+This is cheap until even a whole part is common, shared by more targets the larger the table gets.
 
 Deletions (Bocek et al., FastSS, 2007): two strings within two edits are equal once up to two characters are
 deleted from each. This costs the square of a string's length, whatever the other strings are.
@@ -11,13 +12,19 @@ deleted from each. This costs the square of a string's length, whatever the othe
 Each string takes whichever is cheaper for it, judged by counting the targets that share its parts.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fangrid.operators.lookup import lookup
 from fangrid.sources.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
-PARTS = MAX_EDITS + 1
+SEGMENTS = 5
+
+# A part is named by the two segments that it leaves out.
+GAPS = list(combinations(range(SEGMENTS), MAX_EDITS))
 
 # Deletion variants are shuffled and sorted; one costs about as much as this many direct comparisons.
 COMPARISONS_PER_VARIANT = 30
@@ -30,21 +37,26 @@ def within_two_edits(
 ) -> DataFrame:
     """Each `text` and `target` with a Levenshtein `distance` of at most 2. Both inputs hold distinct strings."""
     sketched = targets.select("target", _bigrams("target").alias("target_bigrams"))
-    parts = materialize(sketched.withColumn("part", F.explode(_target_parts())))
-    sharing = materialize(parts.groupBy("part").agg(F.count("*").alias("candidates")))
-    probes = _probe(texts.select("text", _bigrams("text").alias("text_bigrams"))).join(sharing, "part")
+    parts = materialize(_parts(sketched, "target", [(*gaps, 0, 0) for gaps in GAPS]))
+    sharing = parts.groupBy("part").agg(F.count("*").alias("candidates"))
+    probes = materialize(lookup(_probe(texts.select("text", _bigrams("text").alias("text_bigrams"))), sharing, "part"))
+    # Most parts have so few targets that comparing them costs less than planning how to.
+    is_rare = F.col("candidates") <= comparisons_per_variant
 
     budget = comparisons_per_variant * F.pow(F.length("text"), 2) / 2
     candidates = F.sum("candidates").over(Window.partitionBy("text"))
+    common = probes.where(~is_rare)
     planned, measured = materialize_measured(
-        probes.withColumns({"crowded": candidates > budget, "effort": F.least(budget / candidates, F.lit(1.0))}),
+        common.withColumns({"crowded": candidates > budget, "effort": F.least(budget / candidates, F.lit(1.0))}),
         crowded=F.count_if("crowded"),
         work=F.sum(F.col("candidates") * F.col("effort")),
     )
     # The rows are few and the work per row is large, so the number of tasks follows the work.
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, int(measured["work"] or 0) // COMPARISONS_PER_TASK)
 
-    pairs = _by_segments(planned.where(~F.col("crowded")), parts, tasks)
+    pairs = _alike(probes.where(is_rare), parts, ["part"])
+    if measured["work"]:
+        pairs = pairs.unionByName(_by_segments(planned.where(~F.col("crowded")), parts, tasks))
     if measured["crowded"]:
         pairs = pairs.unionByName(_by_deletions(planned.where("crowded"), parts, tasks))
     compared = pairs.withColumn("distance", F.levenshtein("text", "target", MAX_EDITS))
@@ -57,10 +69,14 @@ def _by_segments(probes: DataFrame, parts: DataFrame, tasks: int) -> DataFrame:
     ours = probes.join(salts, "part").withColumn("salt", F.pmod(F.xxhash64("text"), "salts") + 1)
     theirs = parts.join(salts, "part").withColumn("salt", F.explode(F.sequence(F.lit(1), "salts")))
     ours, theirs = (side.repartition(tasks, "part", "salt") for side in (ours, theirs))
+    return _alike(ours, theirs, ["part", "salt"])
+
+
+def _alike(probes: DataFrame, parts: DataFrame, on: list[str]) -> DataFrame:
     # An edit destroys at most two bigrams, which rules out most pairs far faster than their distance would.
     a, b = F.col("text_bigrams"), F.col("target_bigrams")
     lost = F.greatest(F.bit_count(a.bitwiseAND(F.bitwise_not(b))), F.bit_count(b.bitwiseAND(F.bitwise_not(a))))
-    return ours.join(theirs.hint("merge"), ["part", "salt"]).where(lost <= 2 * MAX_EDITS).select("text", "target")
+    return probes.join(parts.hint("merge"), on).where(lost <= 2 * MAX_EDITS).select("text", "target")
 
 
 def _by_deletions(probes: DataFrame, parts: DataFrame, tasks: int) -> DataFrame:
@@ -81,30 +97,38 @@ def _bigrams(string: str) -> Column:
     return F.expr(f"aggregate({bits}, 0L, (seen, bit) -> seen | bit)")
 
 
-def _part(string: str, target_length: Column, index: Column, shift: Column) -> Column:
-    """A hash of the text found `shift` characters from where a target of that length has its `index`th part."""
-    start, end = ((target_length * boundary / PARTS).cast("int") for boundary in (index, index + 1))
-    return F.xxhash64(target_length, index, F.substr(string, start + shift + 1, end - start))
+def _parts(strings: DataFrame, string: str, placements: list[tuple[int, int, int, int]]) -> DataFrame:
+    """For each placement, a hash of the `part` that a target would have in common with the string.
+
+    A placement names the two gaps, and by how much the string is longer than the target in the first and in both.
+    """
+    names = ("first", "second", "shift", "longer_by")
+    rows = (F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row))) for row in placements)
+    first, second, shift, longer_by = map(F.col, names)
+    target_length = F.col("length") - longer_by
 
+    def start(segment: Column) -> Column:
+        return (target_length * segment / SEGMENTS).cast("int")
 
-def _target_parts() -> Column:
-    return F.array(*(_part("target", F.length("target"), F.lit(index), F.lit(0)) for index in range(PARTS)))
+    head = F.substring(string, 1, start(first))
+    middle = F.substring(string, start(first + 1) + shift + 1, start(second) - start(first + 1))
+    tail = F.substring(string, start(second + 1) + longer_by + 1, target_length)
+    placed = strings.withColumn("length", F.length(string)).select("*", F.inline(F.array(*rows)))
+    return placed.select(*strings.columns, F.xxhash64(target_length, first, second, head, middle, tail).alias("part"))
 
 
 def _probe(texts: DataFrame) -> DataFrame:
     """The parts under which each text's targets may be filed.
 
-    Some intact part has at most as many edits before it as it has parts before it, and likewise after it.
+    Each gap takes one edit. Adjacent gaps have nothing between them to shift, and also serve two edits in one segment.
     """
-    placements = [
-        F.struct(F.lit(longer_by).alias("longer_by"), F.lit(index).alias("index"), F.lit(shift).alias("shift"))
-        for longer_by in range(-MAX_EDITS, MAX_EDITS + 1)
-        for index in range(PARTS)
-        for shift in range(-index, index + 1)
-        if abs(longer_by - shift) <= MAX_EDITS - index
-    ]
-    part = _part("text", F.length("text") - F.col("longer_by"), F.col("index"), F.col("shift"))
-    return texts.select("*", F.inline(F.array(*placements))).select(*texts.columns, part.alias("part"))
+    placements = {
+        (first, second, shift if second > first + 1 else 0, shift + further)
+        for first, second in GAPS
+        for shift in (-1, 0, 1)
+        for further in (-1, 0, 1)
+    }
+    return _parts(texts, "text", sorted(placements))
 
 
 def _variants(strings: DataFrame, string: str) -> DataFrame:
