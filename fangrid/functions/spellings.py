@@ -40,16 +40,24 @@ def _run_together(words: Column | str) -> Column:
     return F.array_join(words, "")
 
 
+def _plain(title: str) -> Column:
+    return without_asides(F.translate(F.lower(title), "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values())))
+
+
+def whole(title: str) -> Column:
+    """The `whole` form of `with_spelling`, without the cost of the others."""
+    return _run_together(_words(_plain(title)))
+
+
 def with_spelling(df: DataFrame, title: str) -> DataFrame:
     """Add the struct `spelling`. Its forms are written without spaces, which are often misplaced.
 
     `whole` is all of the title outside parentheses. Of a title given in two languages, `original` is the text before
     the bar, and `core` the text after it without additions. `series` is the core without `subtitle` and `number`.
     """
-    folded = F.translate(F.lower(title), "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
     text, core, words, lead = map(F.col, ("_text", "_core", "_words", "_lead"))
     steps = (
-        df.withColumn("_text", without_asides(folded))
+        df.withColumn("_text", _plain(title))
         .withColumn("_core", F.regexp_replace(F.substring_index(text, "|", -1), ADDITIONS, ""))
         .withColumns({"_words": _words(core), "_lead": _words(F.substring_index(core, ":", 1))})
     )
