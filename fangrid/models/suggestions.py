@@ -14,7 +14,7 @@ from fangrid.operators.baskets import count_across
 from fangrid.operators.lookup import LookupTable, lookup
 from fangrid.operators.picking import first_per_key
 from fangrid.plans.tagging import fandoms_and_tags
-from fangrid.sources.scratch import materialize
+from fangrid.sources.scratch import materialize, stored_compactly
 
 CLUE_TYPES = ("Character", "Relationship")
 
@@ -22,6 +22,7 @@ CLUE_TYPES = ("Character", "Relationship")
 VOTE_SCALE = 1_000_000
 
 
+@stored_compactly()
 def suggest_fandoms(works: DataFrame, raw_tags: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """A `suggested_id` for each work with a clue, other than the earlier works with a fandom that it learns from.
 
@@ -32,9 +33,11 @@ def suggest_fandoms(works: DataFrame, raw_tags: DataFrame, held_out_from: date =
     kinds = works.withColumn("is_early", is_early).withColumn("kind", fingerprint(F.concat_ws(" ", "is_early", "tags")))
     described = fandoms_and_tags(kinds, raw_tags, CLUE_TYPES, ["kind", "is_early"]).where(F.size("tag") > 0)
     has_fandom = F.size("fandom_id") > 0
-    described = materialize(described.withColumn("clue", F.col("tag.id")).drop("tag"))
-
     is_training = F.col("is_early") & has_fandom
+    # Training works get no suggestion, so nothing needs their `kind` to find them again.
+    kept = {"clue": F.col("tag.id"), "kind": F.when(~is_training, F.col("kind"))}
+    described = materialize(described.withColumns(kept).drop("tag"))
+
     split = F.when(has_fandom, TEST).otherwise("unlabelled").alias("split")
     clues = described.where(~is_training).select("kind", split, F.explode("clue").alias("clue"))
     ballots = _learn_votes(described.where(is_training)).join(clues, "left")

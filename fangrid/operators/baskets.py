@@ -33,9 +33,13 @@ def gather(df: DataFrame, keys: Column, source: str, table: LookupTable, carry:
         # Every key is shuffled to the table and back, so it takes along a row number, which unlike a fingerprint
         # compresses well. The numbers are stored, so that a task that is run again reads the same ones.
         rows = materialize(df.select(F.monotonically_increasing_id().alias("_row"), *dict.fromkeys([source, *carry])))
-        found = table.join_each(rows, keys, ["_row", *carry]).select("_row", *carry, match.alias("_match"))
+        found = table.join_each(rows, keys, ["_row"]).select("_row", match.alias("_match"))
+        if carry:
+            # Carried columns travel once per row, in a row of their own, instead of twice with every key.
+            found = found.unionByName(rows.select("_row", *carry), allowMissingColumns=True)
         # The join has scattered each row's keys, so collecting them before the shuffle would only make them larger.
-        grouped = found.repartition("_row").groupBy("_row", *carry).agg(*totals)
+        by_row = found.repartition("_row").groupBy("_row")
+        grouped = by_row.agg(*totals, *(F.max(name).alias(name) for name in carry)).where("found > 0")
     return grouped.select(*carry, "matches", F.expr("found div size(matches)").alias("weight"))
 
 
