@@ -1,5 +1,6 @@
 """Counting which items occur together. A basket is the set of items named by one input row."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from fangrid.functions.values import fingerprint
 from fangrid.operators.lookup import LookupTable, lookup
 from fangrid.parallel import task_slots
-from fangrid.settings import TILE_ITEMS
+from fangrid.settings import GATHER_BYTES, TILE_ITEMS
 from fangrid.sources.scratch import materialize, materialize_measured
 
 # Up to this many items, listing a basket's pairs where it lies costs less than shuffling the items to one another.
@@ -23,22 +24,26 @@ def gather(df: DataFrame, keys: Column, source: str, table: LookupTable, carry:
     the table's matching rows. Rows without a match drop out. A group never holds more values than one input row did,
     however often that row is repeated.
     """
-    match = F.struct(*table.rows.columns)
+    match = F.when(F.col(table.key).isNotNull(), F.struct(*table.rows.columns))
     # Sorted, so that a task that is run again hands on exactly what it did before.
-    totals = [F.sort_array(F.collect_set("_match")).alias("matches"), F.count("_match").alias("found")]
+    totals = [F.sort_array(F.collect_set(match)).alias("matches"), F.count(table.key).alias("found")]
     if table.is_small:
         found = table.join_each(df.withColumn("_row", fingerprint(source)), keys, ["_row", *carry])
-        grouped = found.withColumn("_match", match).groupBy("_row", *carry).agg(*totals)
+        grouped = found.groupBy("_row", *carry).agg(*totals)
     else:
         # Every key is shuffled to the table and back, so it takes along a row number, which unlike a fingerprint
         # compresses well. The numbers are stored, so that a task that is run again reads the same ones.
-        rows = materialize(df.select(F.monotonically_increasing_id().alias("_row"), *dict.fromkeys([source, *carry])))
-        found = table.join_each(rows, keys, ["_row"]).select("_row", match.alias("_match"))
+        numbered = df.select(F.monotonically_increasing_id().alias("_row"), *dict.fromkeys([source, *carry]))
+        rows, measured = materialize_measured(numbered, size=F.sum(F.octet_length(source)))
+        found = table.join_each(rows, keys, ["_row"])
         if carry:
             # Carried columns travel once per row, in a row of their own, instead of twice with every key.
             found = found.unionByName(rows.select("_row", *carry), allowMissingColumns=True)
         # The join has scattered each row's keys, so collecting them before the shuffle would only make them larger.
-        by_row = found.repartition("_row").groupBy("_row")
+        # A task sorts all the keys that it collects, which take many times their shuffled size, so tasks are kept small.
+        spark = df.sparkSession
+        tasks = max(task_slots(spark), math.ceil((measured["size"] or 0) / GATHER_BYTES.get(spark)))
+        by_row = found.repartition(tasks, "_row").groupBy("_row")
         grouped = by_row.agg(*totals, *(F.max(name).alias(name) for name in carry)).where("found > 0")
     return grouped.select(*carry, "matches", F.expr("found div size(matches)").alias("weight"))
 
@@ -48,9 +53,13 @@ def _tiles(items: str, size: int) -> Column:
     return F.when(F.size(items) > size, cut).when(F.size(items) > 0, F.array(items))
 
 
-def count_across(baskets: DataFrame, left: str, right: str) -> DataFrame:
-    """Sum `weight` for each item of the array `left` and item of the array `right` that share a stored row."""
-    return list_across(baskets, left, right).groupBy(left, right).agg(F.sum("weight").alias("weight"))
+def count_across(baskets: DataFrame, left: str, right: str, fields: Sequence[str] = ()) -> DataFrame:
+    """Sum `weight` for each item of the array `left` and item of the array `right` that share a stored row.
+
+    If `right` holds structs, their `fields` can take its place as plain columns, which need less room in a task.
+    """
+    item = [f"{right}.{name}" for name in fields] or [right]
+    return list_across(baskets, left, right).groupBy(left, *item).agg(F.sum("weight").alias("weight"))
 
 
 def list_across(baskets: DataFrame, left: str, right: str) -> DataFrame:

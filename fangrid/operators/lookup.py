@@ -1,5 +1,6 @@
 """Joining a large, skewed table of facts to a table that describes its keys."""
 
+import math
 from collections.abc import Sequence
 from contextvars import copy_context
 from functools import cached_property
@@ -8,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fangrid.operators.bloom import BloomFilter
-from fangrid.settings import BROADCAST_BYTES
+from fangrid.parallel import task_slots
+from fangrid.settings import BROADCAST_BYTES, SLICE_ROWS
 from fangrid.sources.scratch import materialize, materialize_measured
 
 FIELD_OVERHEAD_BYTES = 16
@@ -40,10 +42,12 @@ class LookupTable:
     def join_each(self, rows: DataFrame, keys: Column, columns: Sequence[str]) -> DataFrame:
         """Join each element of the rows' arrays of `keys`, with some of their `columns`.
 
-        Hot keys are judged from a sample of the rows, so that all arrays are built and exploded only once.
+        Hot keys are judged from a sample of the rows, so that all arrays are built and exploded only once. The elements
+        far outnumber the table's rows, so they are streamed past those, unsorted. The table has few rows per key.
         """
         key = F.explode(keys).alias(self.key)
-        return self._join(rows.select(*columns, key), "inner", rows.sample(SAMPLE_FRACTION, seed=0).select(key))
+        sample = rows.sample(SAMPLE_FRACTION, seed=0).select(key)
+        return self._join(rows.select(*columns, key), "inner", sample, streamed=True)
 
     def sums(self, facts: DataFrame, by: Sequence[str], **amounts: Column) -> DataFrame:
         """Sum `amounts` over the facts whose key is in the table, grouped `by` columns of either side."""
@@ -78,8 +82,8 @@ class LookupTable:
     def _key_hash(self) -> Column:
         return F.xxhash64(F.col(self.key).cast(self.rows.schema[self.key].dataType))
 
-    def _join(self, facts: DataFrame, how: str, sample: DataFrame) -> DataFrame:
-        joined = self._broadcast_join(facts, how) if self.is_small else self._salted_join(facts, how, sample)
+    def _join(self, facts: DataFrame, how: str, sample: DataFrame, streamed: bool = False) -> DataFrame:
+        joined = self._broadcast_join(facts, how) if self.is_small else self._salted_join(facts, how, sample, streamed)
         details = [name for name in self.rows.columns if name != self.key and how in ("inner", "left")]
         return joined.select(*facts.columns, *details)
 
@@ -92,7 +96,7 @@ class LookupTable:
         is_match = (self._key_hash() == F.col("_hash")) & F.col(self.key).between(F.col("_key"), F.col("_key"))
         return facts.join(F.broadcast(table), is_match, how)
 
-    def _salted_join(self, facts: DataFrame, how: str, sample: DataFrame) -> DataFrame:
+    def _salted_join(self, facts: DataFrame, how: str, sample: DataFrame, streamed: bool) -> DataFrame:
         """Scatter the facts of each hot key over several salts, and repeat its table rows once per salt."""
         matches_only = how in ("inner", "semi")
         if matches_only:
@@ -113,7 +117,13 @@ class LookupTable:
         scattered = scattered.select(*facts.columns, salt.alias("_salt"))
         every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
         repeated = with_heat(self.rows).select(*self.rows.columns, every_salt.alias("_salt"))
-        return scattered.join(repeated, [self.key, "_salt"], how)
+        on = [self.key, "_salt"]
+        if not streamed:
+            return scattered.join(repeated, on, how)
+        # A hash join cannot spill, so the number of tasks follows the table and each holds a bounded share of it.
+        spark = facts.sparkSession
+        tasks = max(task_slots(spark), math.ceil(self.count / SLICE_ROWS.get(spark)))
+        return scattered.repartition(tasks, *on).join(repeated.repartition(tasks, *on).hint("shuffle_hash"), on, how)
 
     def _hot_keys(self, sample: DataFrame) -> DataFrame:
         """The hashes of the hot keys, judged from a sample. A wrong guess costs time, never rows."""

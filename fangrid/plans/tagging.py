@@ -23,44 +23,43 @@ def fandoms_and_tags(
 ) -> DataFrame:
     """Each work's fandom tags as the array `fandom_id`, and its tags of the given types as the array `tag`.
 
+    A tag is its `id` and its `type_no`, the place from 1 of its type in `tag_types`, which is smaller than the name.
     A row stands for `weight` equal works.
     """
     wanted = raw_tags.where(is_named_tag() | F.col("type").isin(*tag_types))
-    return gather_tags(works, LookupTable(wanted.select("id", "type"), "id"), carry).select(
+    type_no = (F.array_position(F.lit(["Fandom", *tag_types]), F.col("type")) - 1).cast("int").alias("type_no")
+    return gather_tags(works, LookupTable(wanted.select("id", type_no), "id"), carry).select(
         *carry,
-        F.filter("matches", lambda tag: tag["type"] == "Fandom")["id"].alias("fandom_id"),
-        F.filter("matches", lambda tag: tag["type"] != "Fandom").alias("tag"),
+        F.filter("matches", lambda tag: tag["type_no"] == 0)["id"].alias("fandom_id"),
+        F.filter("matches", lambda tag: tag["type_no"] > 0).alias("tag"),
         "weight",
     )
 
 
 @stored_compactly()
 def fandom_tag_counts(works: DataFrame, raw_tags: DataFrame, tag_types: Sequence[str]) -> DataFrame:
-    """The `work_count` that each fandom tag shares with each tag of the given types.
+    """The `work_count` that each fandom tag shares with each tag of the given types, which `type_no` numbers from 1.
 
     Each fandom also has one row with a null `tag_id`, which counts all its works.
     """
     described = materialize(fandoms_and_tags(works, raw_tags, tag_types))
     sides = described.withColumn("tag", F.array_append("tag", F.lit(None)))
-    return count_across(sides, "fandom_id", "tag").select(
-        "fandom_id",
-        F.col("tag.type").alias("tag_type"),
-        F.col("tag.id").alias("tag_id"),
-        F.col("weight").alias("work_count"),
-    )
+    counts = count_across(sides, "fandom_id", "tag", fields=["type_no", "id"])
+    return counts.withColumnsRenamed({"id": "tag_id", "weight": "work_count"})
 
 
 def fandom_top_tags(works: DataFrame, raw_tags: DataFrame, k: int = 5) -> DataFrame:
     """Each fandom's `k` most used characters, relationships and free tags, with the share of its works they are on."""
     counts = fandom_tag_counts(works, raw_tags, STORY_TAG_TYPES)
     # A fandom's total has no type and so leads a group of its own. Only the leading rows are ever stored.
-    top = materialize(top_per_group(counts, ["fandom_id", "tag_type"], [F.desc("work_count"), "tag_id"], k))
+    top = materialize(top_per_group(counts, ["fandom_id", "type_no"], [F.desc("work_count"), "tag_id"], k))
     is_total = F.col("tag_id").isNull()
     totals = top.where(is_total).select("fandom_id", F.col("work_count").alias("fandom_works"))
     names = raw_tags.select(F.col("id").alias("tag_id"), F.col("name").alias("tag_name"))
     share = (F.col("work_count") / F.col("fandom_works")).alias("work_share")
     named = lookup(top.where(~is_total), names, "tag_id").join(totals, "fandom_id")
-    return named.select("fandom_id", "tag_type", "place", "tag_id", "tag_name", "work_count", share)
+    tag_type = F.element_at(F.lit(list(STORY_TAG_TYPES)), F.col("type_no")).alias("tag_type")
+    return named.select("fandom_id", tag_type, "place", "tag_id", "tag_name", "work_count", share)
 
 
 def similar_fandoms(

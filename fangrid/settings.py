@@ -20,5 +20,8 @@ BROADCAST_BYTES = Setting("spark.fangrid.broadcastBytes", 64 * 1024 * 1024)
 # About how many rows one task sorts when ranking or sequencing; larger inputs are cut into slices of this size.
 SLICE_ROWS = Setting("spark.fangrid.sliceRows", 500_000)
 
+# About how many bytes of key lists, such as the tags of works, one task puts back together after a large lookup.
+GATHER_BYTES = Setting("spark.fangrid.gatherBytes", 4 * 1024 * 1024)
+
 # The most partners that one row expands to when the items of a basket are paired.
 TILE_ITEMS = Setting("spark.fangrid.tileItems", 256)
