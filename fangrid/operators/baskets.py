Count each fandom's tags in small tasks in fandom_top_tags

Symptom: fandom_top_tags held every distinct pair of a fandom and a tag of a whole split in one task, and again per shuffle partition, so its tasks grew with the input until they had to spill.
Evidence: On 1.2 million works the summing stages held up to 117 and 101 MB a task, and shuffled 6.0 million partial sums and 2.6 million ranking candidates for 0.7 million kept rows.
Fix: A work's tag list now goes to its fandom's task before it is expanded, and the number of tasks follows the number of pairs. Only hot fandoms are still summed where they lie, so none lands in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1728 -> 1180 s, shuffle 5.76 -> 5.38 GB, spill 0.79 -> 0.00 GB, read 2.52 -> 3.74 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 940 -> 168 MB; at 6 GB of input CPU 7081 -> 4805 s, shuffle 37.44 -> 33.86 GB, spill 8.79 -> 0.00 GB, read 15.33 -> 22.10 GB, longest task 76 -> 43 s, peak JVM execution memory of a task 3087 -> 570 MB; with hot keys, at 1 GB of input CPU 1250 -> 1115 s, shuffle 5.76 -> 5.37 GB, spill 0.79 -> 0.00 GB, read 2.52 -> 3.75 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 940 -> 168 MB.

@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fangrid.functions.values import fingerprint
-from fangrid.operators.lookup import LookupTable, lookup
+from fangrid.operators.lookup import HOT_SHARE, LookupTable, lookup
 from fangrid.parallel import task_slots
-from fangrid.settings import GATHER_BYTES, TILE_ITEMS
+from fangrid.settings import GATHER_BYTES, SLICE_ROWS, TILE_ITEMS
 from fangrid.sources.scratch import materialize, materialize_measured
 
 # Up to this many items, listing a basket's pairs where it lies costs less than shuffling the items to one another.
 NARROW_ITEMS = 32
 
+# Items are dealt to tasks by their hash, so tasks stay even only if no item has more than this share of one.
+ITEM_SHARE_OF_TASK = 0.25
+
 
 def gather(df: DataFrame, keys: Column, source: str, table: LookupTable, carry: Sequence[str] = ()) -> DataFrame:
     """Look up each row's array of distinct `keys`, made from its column `source`, and bring the matches back together.
@@ -53,17 +56,46 @@ def _tiles(items: str, size: int) -> Column:
     return F.when(F.size(items) > size, cut).when(F.size(items) > 0, F.array(items))
 
 
-def count_across(baskets: DataFrame, left: str, right: str, fields: Sequence[str] = ()) -> DataFrame:
+def count_across(
+    baskets: DataFrame, left: str, right: str, fields: Sequence[str] = (), deal_by_left: bool = False
+) -> DataFrame:
     """Sum `weight` for each item of the array `left` and item of the array `right` that share a stored row.
 
     If `right` holds structs, their `fields` can take its place as plain columns, which need less room in a task.
+
+    A task that sums pairs where they lie holds every distinct pair of its split. With `deal_by_left`, which suits rows
+    with few `left` and many `right` items, only hot `left` items are summed that way. Any other is first brought to one
+    of many small tasks, and has all its pairs listed and summed there.
     """
     item = [f"{right}.{name}" for name in fields] or [right]
-    return list_across(baskets, left, right).groupBy(left, *item).agg(F.sum("weight").alias("weight"))
+    parts = _hot_and_dealt_pairs(baskets, left, right) if deal_by_left else [list_across(baskets, left, right)]
+    counts = (pairs.groupBy(left, *item).agg(F.sum("weight").alias("weight")) for pairs in parts)
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _hot_and_dealt_pairs(baskets: DataFrame, left: str, right: str) -> list[DataFrame]:
+    """The pairs of hot `left` items where they lie, and all other pairs partitioned by their `left` item."""
+    spark = baskets.sparkSession
+    slots, limit = task_slots(spark), SLICE_ROWS.get(spark)
+    uses = baskets.select(left, F.size(right).alias("pairs")).withColumn(left, F.explode(left))
+    sizes, measured = materialize_measured(uses.groupBy(left).agg(F.sum("pairs").alias("pairs")), pairs=F.sum("pairs"))
+    total = measured["pairs"] or 0
+    # The second bound keeps the hot items few enough to broadcast, however many tasks there are.
+    is_hot = F.col("pairs") > max(min(limit, total / slots) * ITEM_SHARE_OF_TASK, total * HOT_SHARE)
+    hot = F.broadcast(sizes.where(is_hot).select(left))
+    (to_deal,) = sizes.where(~is_hot).agg(F.sum("pairs")).first()
+    tasks = max(slots, math.ceil((to_deal or 0) / limit))
+    dealt = _each_left_item(baskets, left, right).join(hot, left, "anti").repartition(tasks, left)
+    return [list_across(baskets, left, right).join(hot, left, "semi"), dealt.withColumn(right, F.explode(right))]
 
 
 def list_across(baskets: DataFrame, left: str, right: str) -> DataFrame:
-    """Each item of the array `left` with each item of the array `right` in the same stored row, and its `weight`.
+    """Each item of the array `left` with each item of the array `right` in the same stored row, and its `weight`."""
+    return _each_left_item(baskets, left, right).withColumn(right, F.explode(right))
+
+
+def _each_left_item(baskets: DataFrame, left: str, right: str) -> DataFrame:
+    """Each item of the array `left` with the array `right` of its row, or a tile of that, and its `weight`.
 
     A row with few combinations is expanded where it lies. The others are merged if equal, cut into tiles of bounded
     size and dealt out, so no task expands a very wide row on its own.
@@ -78,7 +110,7 @@ def list_across(baskets: DataFrame, left: str, right: str) -> DataFrame:
         .repartition(task_slots(spark))
         .unionByName(baskets.where(~is_wide).select(left, right, "weight"))
     )
-    return pieces.withColumn(left, F.explode(left)).withColumn(right, F.explode(right))
+    return pieces.withColumn(left, F.explode(left))
 
 
 class Baskets:

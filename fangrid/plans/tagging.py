@@ -44,7 +44,7 @@ def fandom_tag_counts(works: DataFrame, raw_tags: DataFrame, tag_types: Sequence
     """
     described = materialize(fandoms_and_tags(works, raw_tags, tag_types))
     sides = described.withColumn("tag", F.array_append("tag", F.lit(None)))
-    counts = count_across(sides, "fandom_id", "tag", fields=["type_no", "id"])
+    counts = count_across(sides, "fandom_id", "tag", fields=["type_no", "id"], deal_by_left=True)
     return counts.withColumnsRenamed({"id": "tag_id", "weight": "work_count"})
 
 

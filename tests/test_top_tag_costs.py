@@ -1,8 +1,13 @@
-"""A fandom's leading tags are picked before anything per fandom and tag is stored."""
+"""A fandom's tags are counted in small tasks, and the leading ones are picked before any count is stored."""
 
-from fangrid.plans.tagging import fandom_top_tags
+import pytest
+from pyspark.sql import functions as F
+
+from fangrid.operators.baskets import count_across
+from fangrid.plans.tagging import fandom_tag_counts, fandom_top_tags
+from fangrid.settings import SLICE_ROWS
 from fangrid.sources.schemas import TAGS_RAW
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, spark_conf
 
 
 def test_only_the_leading_counts_are_stored(spark, either_plan, stored_tables):
@@ -13,3 +18,41 @@ def test_only_the_leading_counts_are_stored(spark, either_plan, stored_tables):
     leading = [(1, "t99", "t99", 2, 1.0), (2, "t00", "t00", 1, 0.5)]
     assert_same_rows(top, [(fandom, "Freeform", *row) for fandom in fandoms for row in leading])
     assert max(table.count() for table in stored_tables) <= len(tags)
+
+
+def counts_by_task(spark, fandom_of_each_work, slice_rows):
+    """The counts of works with one fandom and nine free tags of their own, each with the `task` that summed it."""
+    works = [[fandom, *(f"t{at}-{n}" for n in range(9))] for at, fandom in enumerate(fandom_of_each_work)]
+    tags = {(tag, "Freeform" if tag.startswith("t") else "Fandom", tag) for work in works for tag in work}
+    tables = frame(spark, zip(map("+".join, works)), "tags string"), frame(spark, tags, TAGS_RAW)
+    with spark_conf(spark, {SLICE_ROWS.key: str(slice_rows), "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return fandom_tag_counts(*tables, ["Freeform"]).withColumn("task", F.spark_partition_id()).toPandas()
+
+
+@pytest.mark.parametrize("fandoms", [200, 800])
+def test_more_fandoms_make_more_tasks_and_not_larger_ones(spark, fandoms):
+    counts = counts_by_task(spark, [f"f{n}" for n in range(fandoms)], slice_rows=200)
+    assert len(counts) == fandoms * 10
+    assert counts.groupby("task").size().max() <= 2 * 200
+
+
+def test_only_a_hot_fandom_is_spread_over_tasks(spark):
+    counts = counts_by_task(spark, ["hot"] * 200 + [f"f{n}" for n in range(800)], SLICE_ROWS.default)
+    tasks = counts.groupby("fandom_id")["task"].nunique()
+    assert list(tasks[tasks > 1].index) == ["hot"]
+
+
+def test_dealing_keeps_null_empty_and_repeated_items(spark, either_plan):
+    rows = [([1, 2, 2], [7, 7, None], 2), ([None], [7], 1), ([3], [], 1), ([4], None, 1), ([], [7], 1), (None, [7], 1)]
+    rows += [([1, n], [7, n], 1) for n in range(10, 200)] + [([5], [8], None)]
+    for some in (rows, []):
+        baskets = frame(spark, some, "x array<int>, y array<int>, weight bigint")
+        assert_same_rows(count_across(baskets, "x", "y", deal_by_left=True), count_across(baskets, "x", "y"))
+
+
+def test_top_tags_of_null_empty_and_repeated_works_and_tags(spark, either_plan):
+    tags = [("f", "Fandom", "F"), ("g", "Fandom", None), ("c", "Character", None), (None, "Freeform", "no id")]
+    tags += [("d", "Fandom", "D"), ("t", "Freeform", "T")] * 2
+    works = frame(spark, zip(["f+c+c", "f+c+c", "f", "f++x", "g+c", "d+t", "", None]), "tags string")
+    expected = [("f", "Character", 1, "c", None, 2, 0.5)] + [("d", "Freeform", 1, "t", "T", 2, 1.0)] * 2
+    assert_same_rows(fandom_top_tags(works, frame(spark, tags, TAGS_RAW)), expected)
