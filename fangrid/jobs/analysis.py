Count rows while writing them in full_refresh

Symptom: full_refresh read its outputs back only to count them, the cleaned tables once for the log and once for the receipt, and parsed the games' JSON a second time for one count.
Evidence: On 1.8 million input rows it read 6,969,561. The cleaned works and tags CSV were each scanned three times, and the stage that parses and ranks the games ran twice.
Fix: Each stage observes its row count during its write, and the log and the receipt share it. The stages run in a session of their own with the caller's settings, since in Spark 4.1 an observation breaks logistic models in its session.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 745 -> 564 s, shuffle 0.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.51 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 2567 -> 2214 s, shuffle 4.99 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 29.85 -> 15.39 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 696 -> 696 MB; with hot keys, at 1 GB of input CPU 676 -> 749 s, shuffle 0.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.51 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -8,6 +8,7 @@ from fangrid.plans.fandoms import fandom_stats, top_fandoms
 from fangrid.plans.quality import match_counts
 from fangrid.sources.files import write_parquet
 from fangrid.sources.scratch import materialize
+from fangrid.sources.tally import Tally, tallied
 
 
 def publish_analysis(
@@ -18,6 +19,7 @@ def publish_analysis(
     exact: bool = True,
     by_main_title: bool = False,
     drop_empty_keys: bool = False,
+    tally: Tally | None = None,
 ) -> DataFrame:
     """From the three cleaned tables, write every matched game with its grid cell, and return that as stored."""
     fandoms = materialize(fandom_stats(works, fandom_tags))
@@ -27,7 +29,7 @@ def publish_analysis(
     report.preview("matches", matched.select("appid", "name", "name_norm", "fandom_name", "tag_norm", "fic_count"))
     cutoffs = grid.median_cutoffs(matched, exact)
     report.figures("medians", **cutoffs)
-    placed = write_parquet(grid.vote(matched, cutoffs), path)
+    placed = write_parquet(tallied(grid.vote(matched, cutoffs), tally), path)
     report.preview("engagement vote", placed.select("appid", "name", *grid.RATIOS, *grid.VOTES, grid.SCORE, grid.CELL))
     return placed
 

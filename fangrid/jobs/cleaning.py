@@ -10,6 +10,7 @@ from fangrid.plans import quality
 from fangrid.plans.cleaning import TAG_COLUMNS, WORK_COLUMNS, clean_games, clean_tags, clean_works
 from fangrid.sources.files import write_csv, write_parquet
 from fangrid.sources.sql_tables import register_csv_table
+from fangrid.sources.tally import Tally, tallied
 
 
 def validate_inputs(raw_games: DataFrame, raw_works: DataFrame, raw_tags: DataFrame, path: str) -> DataFrame:
@@ -18,26 +19,30 @@ def validate_inputs(raw_games: DataFrame, raw_works: DataFrame, raw_tags: DataFr
     return quality.rule_counts(offending, raw_games, raw_works, raw_tags)
 
 
-def publish_games(raw: DataFrame, path: str) -> DataFrame:
-    """Write the cleaned games as Parquet, replacing earlier output, and return them as stored."""
-    games = write_parquet(clean_games(raw), path)
-    report.row_counts("dropped incomplete games", before=raw, after=games)
+def publish_games(raw: DataFrame, path: str, tally: Tally | None = None) -> DataFrame:
+    """Write the cleaned games as Parquet, replacing earlier output, and return them as stored.
+
+    With a `tally` of the cleaned games, the raw ones are counted during the write too.
+    """
+    raw_tally = Tally() if tally else None
+    games = write_parquet(tallied(clean_games(tallied(raw, raw_tally)), tally), path)
+    report.row_counts("dropped incomplete games", before=raw_tally or raw, after=tally or games)
     report.schema("cleaned games", games)
     report.preview("cleaned games", games, 10)
     return games
 
 
-def publish_works(raw: DataFrame, path: str, replace: bool = False) -> DataFrame:
+def publish_works(raw: DataFrame, path: str, replace: bool = False, tally: Tally | None = None) -> DataFrame:
     """Write the cleaned works as CSV and return them as stored. An existing target is an error unless `replace`."""
-    works = write_csv(clean_works(raw), path, replace)
-    report.row_counts("cleaned works", rows=works)
+    works = write_csv(tallied(clean_works(raw), tally), path, replace)
+    report.row_counts("cleaned works", rows=tally or works)
     return works
 
 
-def publish_tags(raw: DataFrame, path: str, replace: bool = False) -> DataFrame:
+def publish_tags(raw: DataFrame, path: str, replace: bool = False, tally: Tally | None = None) -> DataFrame:
     """Write the fandom tags as CSV and return them as stored. An existing target is an error unless `replace`."""
-    tags = write_csv(clean_tags(raw), path, replace)
-    report.row_counts("cleaned tags", rows=tags)
+    tags = write_csv(tallied(clean_tags(raw), tally), path, replace)
+    report.row_counts("cleaned tags", rows=tally or tags)
     return tags
 
 

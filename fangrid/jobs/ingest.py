@@ -12,9 +12,10 @@ from fangrid.plans import export, lines, pages
 from fangrid.sources.files import read_written_csv, write_csv, write_csv_lines, write_lines, write_parquet
 from fangrid.sources.schemas import TAGS_RAW, WORKS_RAW
 from fangrid.sources.scratch import materialize
+from fangrid.sources.tally import Tally, tallied
 
 
-def ingest_catalog(landed_pages: DataFrame, folder: str) -> DataFrame:
+def ingest_catalog(landed_pages: DataFrame, folder: str, tally: Tally | None = None) -> DataFrame:
     """Publish one record per game under `folder`, replacing earlier output, and return the records.
 
     `records` is Parquet, `games_jsonl` has the full JSON and `games_csv` a flat copy. `quarantine` keeps the
@@ -23,7 +24,7 @@ def ingest_catalog(landed_pages: DataFrame, folder: str) -> DataFrame:
     responses = pages.parse_responses(landed_pages)
     records, _ = side_by_side(
         responses.sparkSession,
-        lambda: _publish_records(responses, folder),
+        lambda: _publish_records(responses, folder, tally),
         lambda: _publish_failures(responses, folder),
     )
     return records
@@ -35,11 +36,11 @@ def _publish_failures(responses: DataFrame, folder: str) -> None:
     report.preview("pages without a valid response", failed.orderBy("page"))
 
 
-def _publish_records(responses: DataFrame, folder: str) -> DataFrame:
+def _publish_records(responses: DataFrame, folder: str, tally: Tally | None) -> DataFrame:
     parsed = materialize(pages.catalog_records(responses))
     records, *_ = side_by_side(
         parsed.sparkSession,
-        lambda: write_parquet(parsed.drop("fields"), f"{folder}/records"),
+        lambda: write_parquet(tallied(parsed.drop("fields"), tally), f"{folder}/records"),
         lambda: write_lines(parsed.select("record"), f"{folder}/games_jsonl"),
         lambda: write_csv_lines(*export.flatten_records(parsed), f"{folder}/games_csv"),
     )

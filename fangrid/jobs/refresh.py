@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +15,7 @@ from fangrid.plans.grid import CELL, grid_report
 from fangrid.plans.lines import games_from_records
 from fangrid.sources.files import write_parquet
 from fangrid.sources.location import Location
+from fangrid.sources.tally import Tally, tallied, tally_session
 
 
 class Stages:
@@ -29,8 +29,8 @@ class Stages:
         self._spark = spark
         self._folder = Location(spark, folder)
 
-    def run(self, name: str, sources: list[str], write: Callable[[str], DataFrame]) -> str:
-        """Bring one stage up to date and return its folder. `write` fills a folder and returns what it wrote."""
+    def run(self, name: str, sources: list[str], write: Callable[[str], DataFrame | Tally]) -> str:
+        """Bring one stage up to date and return its folder. `write` fills it, and returns the rows or their tally."""
         output = self._folder / name
         read = [[source, Location(self._spark, source).signature()] for source in sources]
         receipt = self.receipt(name)
@@ -53,40 +53,57 @@ class Stages:
         return self._folder / "_receipts" / f"{name}.json"
 
 
+def _with_tally(publish: Callable[..., DataFrame], *arguments: object) -> Callable[[str], Tally]:
+    """A stage's `write`, in which one count taken while writing serves both the job's report and the receipt."""
+
+    def write(path: str) -> Tally:
+        tally = Tally()
+        publish(*arguments, path, tally=tally)
+        return tally
+
+    return write
+
+
 def full_refresh(spark: SparkSession, pages_path: str, works_path: str, tags_path: str, folder: str) -> DataFrame:
     """Ingest, clean, link and report into `folder`, and return the report."""
+    report_path = _run_stages(tally_session(spark), pages_path, works_path, tags_path, folder)
+    return spark.read.parquet(report_path).orderBy(CELL)
+
+
+def _run_stages(spark: SparkSession, pages_path: str, works_path: str, tags_path: str, folder: str) -> str:
     pages = inputs.read_pages(spark, pages_path)
     raw_works = inputs.read_raw_works(spark, works_path)
     raw_tags = inputs.read_raw_tags(spark, tags_path)
     stages = Stages(spark, folder)
 
     def prepare_games() -> str:
-        records = stages.run("catalog", [pages_path], partial(ingest_catalog, pages)) + "/records"
+        records = stages.run("catalog", [pages_path], _with_tally(ingest_catalog, pages)) + "/records"
         raw_games = games_from_records(spark.read.parquet(records))
-        return stages.run("games_cleaned", [records], partial(publish_games, raw_games))
+        return stages.run("games_cleaned", [records], _with_tally(publish_games, raw_games))
 
-    def clean(publish: Callable[..., DataFrame], raw: inputs.RawInput, path: str) -> DataFrame:
-        cleaned = publish(raw.rows, path, replace=True)
+    def clean(publish: Callable[..., DataFrame], raw: inputs.RawInput, path: str, tally: Tally) -> DataFrame:
+        cleaned = publish(raw.rows, path, replace=True, tally=tally)
         raw.quarantine(path)
         return cleaned
 
     games, works, tags = side_by_side(
         spark,
         prepare_games,
-        lambda: stages.run("works_cleaned", [works_path], partial(clean, publish_works, raw_works)),
-        lambda: stages.run("tags_cleaned", [tags_path], partial(clean, publish_tags, raw_tags)),
+        lambda: stages.run("works_cleaned", [works_path], _with_tally(clean, publish_works, raw_works)),
+        lambda: stages.run("tags_cleaned", [tags_path], _with_tally(clean, publish_tags, raw_tags)),
     )
 
-    def analyze(path: str) -> DataFrame:
+    def analyze(path: str, tally: Tally) -> DataFrame:
         return publish_analysis(
             inputs.read_cleaned_games(spark, games),
             inputs.read_cleaned_works(spark, works),
             inputs.read_cleaned_tags(spark, tags),
             path,
+            tally=tally,
         )
 
-    def summarize(path: str) -> DataFrame:
-        return write_parquet(grid_report(spark.read.parquet(analysis)), path)
+    def summarize(path: str, tally: Tally) -> DataFrame:
+        return write_parquet(tallied(grid_report(spark.read.parquet(analysis)), tally), path)
 
-    analysis = stages.run("joined_analysis", [games, works, tags], analyze)
-    return spark.read.parquet(stages.run("grid_report", [analysis], summarize)).orderBy(CELL)
+    analysis = stages.run("joined_analysis", [games, works, tags], _with_tally(analyze))
+    return stages.run("grid_report", [analysis], _with_tally(summarize))

@@ -8,6 +8,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from fangrid.sources.tally import Tally
+
 log = logging.getLogger("fangrid")
 log.setLevel(log.level or logging.INFO)
 
@@ -25,7 +27,7 @@ def figures(title: str, **values: object) -> None:
     log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in values.items()))
 
 
-def row_counts(title: str, **tables: DataFrame) -> None:
+def row_counts(title: str, **tables: DataFrame | Tally) -> None:
     if wanted():
         figures(title, **{name: table.count() for name, table in tables.items()})
 
